@@ -1,0 +1,45 @@
+"""Comparing DataFrames with expected rows and with SQL."""
+
+from pathlib import Path
+
+import duckdb
+import pytest
+from pyspark.sql import DataFrame
+
+from topicmill.schemas import TABLES
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first, with times in UTC."""
+    table = frame.select(*(columns or frame.columns)).toArrow()
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def in_order(tuples) -> list[tuple]:
+    return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def query_tables(data_dir: str, sql: str) -> list[tuple]:
+    """The sorted result of DuckDB SQL over the tables in a folder."""
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for name in TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        return in_order(database.sql(sql).fetchall())
+
+
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+    """Floating-point columns may differ by rounding; all others must be equal."""
+    exact = [name for name, kind in frame.dtypes if kind != "double"]
+    columns = exact + [name for name in frame.columns if name not in exact]
+    actual = rows(frame, *columns)
+    quoted = ", ".join(f'"{name}"' for name in columns)
+    expected = query_tables(data_dir, f"SELECT {quoted} FROM ({sql})")
+
+    split = len(exact)
+    assert [row[:split] for row in actual] == [row[:split] for row in expected]
+    assert [row[split:] for row in actual] == [
+        pytest.approx(row[split:], rel=1e-9, abs=1e-9) for row in expected
+    ]
