@@ -1,0 +1,109 @@
+"""Small tables for tests. Each row function fills the columns that a test does not name."""
+
+import json
+from datetime import UTC, datetime, timedelta
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from topicmill.schemas import TABLES
+
+START = datetime(2025, 3, 6, tzinfo=UTC)
+
+
+def at(seconds: float = 0, micros: int = 0) -> datetime:
+    return START + timedelta(seconds=seconds, microseconds=micros)
+
+
+def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
+    """``schema`` is a table's name or a list of columns; a row may leave out null columns."""
+    columns = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
+
+
+def frame(spark: SparkSession, schema: str, rows: list[dict] | list[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def message(id="m", payload="p", produced_at=START, source="producer", seq_number=0) -> bytes:
+    """A value as the producer lays it out."""
+    fields = {
+        "id": id,
+        "payload": payload,
+        "timestamp": produced_at.isoformat().replace("+00:00", "Z"),
+        "source": source,
+        "seq_number": seq_number,
+    }
+    return json.dumps(fields, separators=(",", ":"), ensure_ascii=False).encode()
+
+
+def record(offset: int, value: bytes | None = message(), time=START, **columns) -> dict:
+    return {
+        "topic": "t",
+        "partition_no": 0,
+        "record_offset": offset,
+        "record_value": value,
+        "record_ts": time,
+        "ts_type": 0,
+        "fetched_at": time,
+    } | columns
+
+
+def request(request_id: int, count: int = 1, **columns) -> dict:
+    body = json.dumps({"count": count})
+    return {"request_id": request_id, "topic": "t", "requested_at": START, "body": body} | columns
+
+
+def outcome(message_id: str, ok: bool | None = True, time=START, **columns) -> dict:
+    return {
+        "message_id": message_id,
+        "request_id": 1,
+        "seq_number": 0,
+        "topic": "t",
+        "ok": ok,
+        "started_at": time,
+        "finished_at": time,
+    } | columns
+
+
+def outbox_row(seq_number: int, message_id: str | None, **columns) -> dict:
+    return {
+        "batch_id": 1,
+        "seq_number": seq_number,
+        "topic": "t",
+        "message_id": message_id,
+        "payload": "p",
+        "produced_at": START,
+        "source": "s",
+    } | columns
+
+
+def commit(commit_id: int, offset: int, time=START, **columns) -> dict:
+    return {
+        "commit_id": commit_id,
+        "group_id": "g",
+        "topic": "t",
+        "partition_no": 0,
+        "committed_offset": offset,
+        "committed_at": time,
+    } | columns
+
+
+def line(line_id: int, text: str | None, time=START, **columns) -> dict:
+    return {
+        "line_id": line_id,
+        "pod": "p",
+        "app": "consumer",
+        "group_id": "g",
+        "topic": "t",
+        "logged_at": time,
+        "log_line": text,
+    } | columns
+
+
+def receipt(id="m", seq=0, partition=0, offset=0, latency="1ms") -> str:
+    place = f"partition={partition} offset={offset}"
+    return f"message received: id={id} seq={seq} {place} latency={latency}"

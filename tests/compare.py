@@ -37,9 +37,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     actual = rows(frame, *columns)
     quoted = ", ".join(f'"{name}"' for name in columns)
     expected = query_tables(data_dir, f"SELECT {quoted} FROM ({sql})")
+    assert actual == [tuple(map(_up_to_rounding, row)) for row in expected]
 
-    split = len(exact)
-    assert [row[:split] for row in actual] == [row[:split] for row in expected]
-    assert [row[split:] for row in actual] == [
-        pytest.approx(row[split:], rel=1e-9, abs=1e-9) for row in expected
-    ]
+
+def _up_to_rounding(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from topicmill.session import build_session
+from tests.odd_tables import OddTables, write_tables
+from topicmill.operators import joins, ordered
+from topicmill.session import build_session, default_settings
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,23 @@ def spark(tmp_path_factory):
 def data_dir() -> str:
     """A folder with all nine tables."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), OddTables(0).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small data take the paths of large data: many blocks, and nothing fits a broadcast."""
+    monkeypatch.setattr(ordered, "OFFSET_BLOCK_BITS", 2)
+    monkeypatch.setattr(ordered, "SAMPLED_BLOCK_ROWS", 8)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -11,3 +11,13 @@ WITH_SQL = [name for name in QUERIES if sql_of(name)]
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_the_sample_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_matches_sql_on_odd_rows_by_the_paths_of_large_data(spark, odd_dir, as_if_large, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_of(name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

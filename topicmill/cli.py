@@ -13,7 +13,7 @@ from topicmill.jobs import inspection
 from topicmill.jobs.archive import Archive
 from topicmill.jobs.backup import dump_log, restore_log
 from topicmill.jobs.catch_up import GroupCatchUp
-from topicmill.jobs.message_store import MessageStore
+from topicmill.jobs.message_store import MessageStore, changes_in
 from topicmill.jobs.outbox import publish_missing, publish_outbox
 from topicmill.jobs.produce import produce, produce_to_broker
 from topicmill.jobs.republish import republish
@@ -161,7 +161,7 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge records into a table of each id's newest message."""
-    MessageStore(spark, args.folder).merge(_records(spark, args))
+    MessageStore(spark, args.folder).merge(changes_in(_records(spark, args)))
 
 
 def _dump(spark: SparkSession, args: Namespace) -> None:

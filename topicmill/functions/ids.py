@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from topicmill.functions.text import byte_slice
+
 _UUID_V4 = r"\A[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
 
@@ -10,15 +12,15 @@ def uuid_from(*parts: Column | str) -> Column:
     """A version-4 UUID whose random bits are a digest of ``parts``."""
     digest = F.md5(F.concat_ws(":", *parts))
     return F.concat(
-        F.substring(digest, 1, 8),
+        byte_slice(digest, 1, 8),
         F.lit("-"),
-        F.substring(digest, 9, 4),
+        byte_slice(digest, 9, 4),
         F.lit("-4"),
-        F.substring(digest, 13, 3),
+        byte_slice(digest, 13, 3),
         F.lit("-8"),
-        F.substring(digest, 16, 3),
+        byte_slice(digest, 16, 3),
         F.lit("-"),
-        F.substring(digest, 19, 12),
+        byte_slice(digest, 19, 12),
     )
 
 
@@ -28,6 +30,9 @@ def is_uuid_v4(text: Column) -> Column:
 
 
 def in_sample(message_id: Column, out_of_256: int) -> Column:
-    """Whether a non-empty id is in the sample. Every table and every run agrees on this."""
-    first_byte = F.conv(F.substring(F.md5(message_id), 1, 2), 16, 10).cast("int")
-    return (message_id != "") & (first_byte < out_of_256)
+    """Whether a non-empty id is in the sample. Every table and every run agrees on this.
+
+    It is if the first byte of its MD5 digest is below ``out_of_256``.
+    """
+    highest_digest = f"{out_of_256 - 1:02x}".ljust(32, "f")
+    return (message_id != "") & (F.md5(message_id) <= highest_digest)

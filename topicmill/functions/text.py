@@ -1,7 +1,6 @@
 """Bytes and text."""
 
 import re
-import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,16 +31,16 @@ def utf8_text(raw: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower A to Z and leave every other character alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def byte_length(value: Column | str) -> Column:
     """The length in bytes as a bigint, 0 for null."""
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
 
 
+def byte_slice(ascii_text: Column, start: int, length: Column | int) -> Column:
+    """A substring of ASCII text, without the cost of counting characters."""
+    return F.substr(ascii_text.cast("binary"), F.lit(start), F.lit(length)).cast("string")
+
+
 def printable_ascii(excluded: str) -> str:
     """A character class of printable ASCII without the ``excluded`` characters.
 

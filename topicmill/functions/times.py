@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import div, floor_div
+from topicmill.functions.text import byte_slice
 
 # Lengths of time in microseconds.
 MILLISECOND = 1_000
@@ -71,8 +72,8 @@ def rfc3339_micros(text: Column) -> Column:
     The zone is applied by hand because a cast refuses offsets beyond 18 hours.
     """
     in_utc = text.endswith("Z")
-    wall_clock = F.left(text, F.octet_length(text) - F.when(in_utc, 1).otherwise(6))
+    wall_clock = byte_slice(text, 1, F.octet_length(text) - F.when(in_utc, 1).otherwise(6))
     zone = F.when(in_utc, F.expr("INTERVAL '0:00' HOUR TO MINUTE")).when(
-        text != "", F.substring(text, -6, 6).try_cast("interval hour to minute")
+        text != "", byte_slice(text, -6, 6).try_cast("interval hour to minute")
     )
     return div(wall_clock.try_cast("timestamp_ntz") - F.expr(_EPOCH) - zone, F.expr(_MICROSECOND))

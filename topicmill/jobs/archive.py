@@ -1,35 +1,31 @@
 """Archive records in folders by topic and day, through loads that may overlap or be repeated."""
 
-import random
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.numbers import or_zero
+from topicmill.functions.numbers import INT_MAX
 from topicmill.functions.text import byte_length
 from topicmill.functions.times import utc_day
-from topicmill.jobs.quarantine import Quarantine
-from topicmill.operators.decode import messages
-from topicmill.schemas import POSITION, column_names
-from topicmill.session import concurrently
+from topicmill.operators.decode import decode_records
+from topicmill.operators.offsets import without_positions
+from topicmill.operators.outcomes import RECEIVED, REJECTED, raw_bytes_where, record_status
+from topicmill.schemas import TOPIC_LOG, column_names
 from topicmill.sources import files
 from topicmill.sources.tables import empty_table
 
-_MESSAGES = (
-    "partition_no int, record_offset bigint, record_ts timestamp, fetched_at timestamp, "
-    "id string, payload string, produced_at timestamp, source string, seq_number bigint, "
-    "topic string, record_day date"
-)
-_FOLDERS = ["topic", "record_day"]
+_FIELDS = "id string, payload string, produced_at timestamp, source string, seq_number bigint"
+_SCHEMA = f"{TOPIC_LOG}, {_FIELDS}, error string, status string, record_day date"
+_FOLDERS = ["status", "topic", "record_day"]
 
 
 class Archive:
-    """Typed messages under ``path/messages`` and raw rejects under ``path/quarantine``."""
+    """Typed messages under ``path/status=received``, raw rejects under ``path/status=rejected``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.quarantine = Quarantine(spark, f"{path}/quarantine")
-        self._messages_path = f"{path}/messages"
+        self.path = path
 
     def load(self, records: DataFrame) -> None:
         """Store the records whose positions are not archived yet.
@@ -37,47 +33,49 @@ class Archive:
         Files are only ever added, so late records join their day without touching what it holds,
         and a load that stopped half way is completed by running it again.
         """
-        concurrently(
-            self.spark,
-            lambda: self._add_messages(records),
-            lambda: self.quarantine.add_rejects(records),
+        new = records.withColumn("record_day", utc_day("record_ts"))
+        if files.exists(self.spark, self.path):
+            days = [row.record_day for row in new.select("record_day").distinct().collect()]
+            new = without_positions(new, self._read().where(F.col("record_day").isin(days)))
+        (
+            decode_records(new)
+            .withColumns(raw_bytes_where(F.col("error").isNotNull()))
+            # Ordinary names stay as they are; the others become safe for any file system.
+            .withColumns({"topic": F.url_encode("topic"), "status": record_status()})
+            .select(*column_names(_SCHEMA))
+            # Few files per folder, while a large folder is still written by many tasks.
+            .hint("rebalance", *_FOLDERS)
+            .write.partitionBy(*_FOLDERS)
+            # With a working folder of its own, this load cannot commit a killed load's files.
+            .option("mapreduce.job.application.attempt.id", secrets.randbelow(INT_MAX))
+            .parquet(self.path, mode="append")
         )
 
     def messages(self) -> DataFrame:
-        """The archived messages. Filters on topic and day skip whole folders."""
-        if not files.exists(self.spark, self._messages_path):
-            return empty_table(self.spark, _MESSAGES)
-        stored = self.spark.read.schema(_MESSAGES).parquet(self._messages_path)
-        # Spark reads the folder of the empty name back as null.
-        return stored.withColumn("topic", F.url_decode(F.coalesce("topic", F.lit(""))))
+        """The archived messages. A filter on ``record_day`` skips whole folders."""
+        stored = self._read().where(F.col("status") == RECEIVED)
+        return stored.drop("status", "error", "record_key", "record_value")
+
+    def quarantine(self) -> DataFrame:
+        """The archived rejects, with their error and raw bytes."""
+        stored = self._read().where(F.col("status") == REJECTED)
+        return stored.drop("status", *column_names(_FIELDS))
 
     def contents(self) -> DataFrame:
         """Messages, rejects and payload bytes per topic and day."""
-        stored = self.messages().select(*_FOLDERS, byte_length("payload").alias("bytes"))
-        rejected = self.quarantine.read().select("topic", utc_day("record_ts").alias("record_day"))
         return (
-            stored.unionByName(rejected, allowMissingColumns=True)
-            .groupBy(*_FOLDERS)
+            self._read()
+            .groupBy("topic", "record_day")
             .agg(
-                F.count("bytes").alias("messages"),
-                F.count_if(F.col("bytes").isNull()).alias("rejects"),
-                or_zero(F.sum("bytes")).alias("payload_bytes"),
+                F.count_if(F.col("status") == RECEIVED).alias("messages"),
+                F.count_if(F.col("status") == REJECTED).alias("rejects"),
+                F.sum(byte_length("payload")).alias("payload_bytes"),
             )
         )
 
-    def _add_messages(self, records: DataFrame) -> None:
-        dated = records.withColumn("record_day", utc_day("record_ts"))
-        days = dated.agg(F.collect_set("record_day")).first()[0]
-        archived = self.messages().where(F.col("record_day").isin(days)).select(*POSITION)
-        (
-            messages(dated.join(archived, POSITION, "left_anti"))
-            .select(*column_names(_MESSAGES))
-            # Ordinary names stay as they are; the others become safe for any file system.
-            .withColumn("topic", F.url_encode("topic"))
-            # Few files per folder, while a large folder is still written by many tasks.
-            .hint("rebalance", *_FOLDERS)
-            .write.partitionBy(*_FOLDERS)
-            # With a working folder of its own, this load cannot commit a killed load's files.
-            .option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
-            .parquet(self._messages_path, mode="append")
-        )
+    def _read(self) -> DataFrame:
+        if not files.exists(self.spark, self.path):
+            return empty_table(self.spark, _SCHEMA)
+        stored = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        # Spark reads the folder of the empty name back as null.
+        return stored.withColumn("topic", F.url_decode(F.coalesce("topic", F.lit(""))))

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from topicmill.operators.offsets import group_positions
 from topicmill.reports import groups as group_reports
 from topicmill.reports import topics as topic_reports
 from topicmill.session import concurrently
@@ -27,13 +28,14 @@ def inspect_cluster(
     snapshot however the tables grow meanwhile. All but the peek share one pass over the log.
     """
     summaries = checkpoint(topic_reports.partition_summaries(log))
+    positions = checkpoint(group_positions(commits))
     reports = {
         "topics": partial(topic_reports.describe_topics, summaries, topics),
         "end_offsets": partial(topic_reports.end_offsets, summaries, topics),
-        "lag": partial(group_reports.consumer_lag, summaries, commits, groups),
+        "lag": partial(group_reports.consumer_lag, summaries, positions, groups),
         "members": partial(group_reports.member_report, summaries, members),
         "first_records": partial(topic_reports.peek, log),
-        "groups": partial(group_reports.group_overview, summaries, commits, groups, members),
+        "groups": partial(group_reports.group_overview, summaries, positions, groups, members),
     }
 
     def write(name: str) -> None:

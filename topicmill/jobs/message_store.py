@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.times import utc_day
 from topicmill.jobs.quarantine import Quarantine
 from topicmill.operators.decode import decode_records
+from topicmill.operators.outcomes import raw_bytes_where
 from topicmill.schemas import TOPIC_LOG, column_names
 from topicmill.session import concurrently
 from topicmill.sources.batch_table import MergeTable, new_label
+from topicmill.sources.scratch import stage
 
 _STORE = (
     "topic string, id string, payload string, source string, seq_number bigint, "
@@ -15,6 +18,22 @@ _STORE = (
 )
 
 
+def changes_in(records: DataFrame) -> DataFrame:
+    """The records decoded once and for all, in folders by their UTC ``fetch_day``.
+
+    Those that cannot enter a store have an ``error``, which is ``no_id`` for a message without
+    an id, and only they keep their raw bytes.
+    """
+    return stage(
+        decode_records(records)
+        .withColumn("error", F.coalesce("error", F.when(F.col("id") == "", "no_id")))
+        .withColumns(raw_bytes_where(F.col("error").isNotNull()))
+        .withColumn("fetch_day", utc_day("fetched_at"))
+        .drop("latency_us"),
+        "fetch_day",
+    )
+
+
 class MessageStore:
     """One row per topic and id under ``path/messages``; unusable records in ``path/set_aside``."""
 
@@ -23,16 +42,16 @@ class MessageStore:
         self.set_aside = Quarantine(spark, f"{path}/set_aside")
         self._table = MergeTable(spark, f"{path}/messages", _STORE, _newest_versions)
 
-    def merge(self, records: DataFrame) -> None:
-        """Insert new ids and update known ones. Order and repetition of merges do not matter."""
-        decoded = decode_records(records)
-        versions = decoded.where("id != ''").withColumnRenamed("fetched_at", "first_fetched")
-        unusable = decoded.where("error IS NOT NULL OR id = ''").select(
-            *column_names(TOPIC_LOG), F.coalesce("error", F.lit("no_id")).alias("error")
-        )
+    def merge(self, changes: DataFrame) -> None:
+        """Insert new ids and update known ones, from rows that ``changes_in`` has made.
+
+        The order and repetition of merges do not matter.
+        """
+        usable = changes.where("error IS NULL").withColumnRenamed("fetched_at", "first_fetched")
+        unusable = changes.where("error IS NOT NULL").select(*column_names(TOPIC_LOG), "error")
         concurrently(
             self.spark,
-            lambda: self._table.merge(versions.select(*column_names(_STORE)), new_label()),
+            lambda: self._table.merge(usable.select(*column_names(_STORE)), new_label()),
             lambda: self.set_aside.add(unusable),
         )
 

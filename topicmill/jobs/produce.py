@@ -5,11 +5,12 @@ import time
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import or_zero
-from topicmill.operators.encode import encode_records
+from topicmill.functions.times import format_rfc3339
+from topicmill.operators.encode import encode_plain_records
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
 from topicmill.operators.requests import generate_messages, validate_requests
 from topicmill.operators.routing import DEFAULT_PARTITIONS, route_records
@@ -45,8 +46,8 @@ def produce(
     """
     label = label or new_label()
     started = time.monotonic()
-    checked = stage(validate_requests(requests))
-    records = log.append(_records(checked, partitions, log.end_offsets(), seed=label), label)
+    checked, records = _serve(requests, partitions, log.end_offsets(), seed=label)
+    records = log.append(records, label)
     duration_ms = _millis_since(started)
 
     is_first = F.col("seq_number") == 0
@@ -55,11 +56,9 @@ def produce(
         F.min(F.when(is_first, F.col("partition_no"))).alias("first_partition"),
         F.min(F.when(is_first, F.col("record_offset"))).alias("first_offset"),
     )
+    served = checked.join(written, "request_id", "left")
     results = request_results(log)
-    results.append(
-        _results(checked.join(written, "request_id", "left"), duration_ms, "first_partition", "first_offset"),
-        label,
-    )
+    results.append(_results(served, duration_ms, "first_partition", "first_offset"), label)
     return results.read_batches(label)
 
 
@@ -73,36 +72,40 @@ def produce_to_broker(
     again repeats the same ids, so readers can drop the copies.
     """
     started = time.monotonic()
-    checked = stage(validate_requests(requests))
+    checked, records = _serve(requests, partitions, ends=None, seed="")
     written = F.col("requested_count")
     try:
-        broker.write(_records(checked, partitions, ends=None, seed=""))
+        broker.write(records)
     except (Py4JJavaError, PythonException):
         logger.exception("failed to write messages")
         written = F.lit(0)
     return _results(checked.withColumn("written", written), _millis_since(started))
 
 
-def _records(checked: DataFrame, partitions: int, ends: DataFrame | None, seed: str) -> DataFrame:
-    """The accepted requests' records, in each topic dealt out by request, then sequence.
+def _serve(
+    requests: DataFrame, partitions: int, ends: DataFrame | None, seed: str
+) -> tuple[DataFrame, DataFrame]:
+    """The checked requests, and their records, in each topic dealt out by request, then sequence.
 
     Numbering the requests is enough to number their messages, so no message is shuffled.
     """
-    accepted = checked.where("accepted").select("request_id", "topic", "requested_at", "requested_count")
-    requests, total = accepted.agg(F.count("*"), or_zero(F.sum("requested_count"))).first()
-    numbered = with_earlier(
-        accepted,
-        ["topic"],
-        ["request_id"],
-        sampled_block(accepted, "request_id", row_count=requests),
-        first_number=earlier_sum("requested_count"),
+    asked, size = F.when(F.col("accepted"), F.col("requested_count")), Observation()
+    checked = stage(
+        validate_requests(requests.select("request_id", "topic", "requested_at", "body")).observe(
+            size, F.count(asked).alias("requests"), or_zero(F.sum(asked)).alias("messages")
+        )
     )
-    return (
-        generate_messages(numbered, seed, total)
-        .withColumn("number", F.col("first_number") + F.col("seq_number"))
+    accepted = checked.where("accepted")
+    block = sampled_block(accepted, "request_id", row_count=size.get.get("requests"))
+    records = (
+        with_earlier(accepted, ["topic"], ["request_id"], block, dealt=earlier_sum(asked))
+        .withColumn("time_text", format_rfc3339(F.col("requested_at")))
+        .transform(generate_messages, seed, size.get.get("messages"))
+        .withColumn("number", F.col("dealt") + F.col("seq_number"))
         .transform(route_records, partitions, ends)
-        .transform(encode_records)
+        .transform(encode_plain_records)
     )
+    return checked, records
 
 
 def _results(checked: DataFrame, duration_ms: int, *details: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.operators.offsets import without_positions
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
 from topicmill.operators.routing import DEFAULT_PARTITIONS, route_records
 from topicmill.schemas import POSITION
@@ -26,11 +27,12 @@ def republish(
     keep their order. Those that the target already has are skipped: a rerun copies only what is
     new. Returns the whole map of positions.
     """
-    copied = target.appended.read().select(*_OLD_POSITION)
+    if target.appended.labels():
+        log = without_positions(log, target.appended.read().select(*_OLD_POSITION).toDF(*POSITION))
     order = ["old_offset", "old_partition"]
     originals = log.withColumnsRenamed(dict(zip(POSITION, _OLD_POSITION)))
     numbered = with_earlier(
-        originals.join(copied, _OLD_POSITION, "left_anti"),
+        originals,
         ["old_topic"],
         order,
         sampled_block(originals, *order),

@@ -1,74 +1,131 @@
-"""Each topic's normal latency band, by sigma clipping."""
+"""Each topic's normal latency band, by sigma clipping.
 
-from pyspark.sql import DataFrame
+Clipping can take dozens of steps, so they are not run on the latencies but on a histogram whose
+*cells* carry exact sums. That gives the exact answer unless a limit falls inside a cell. Such
+cells are split and the clipping is repeated, which takes a few passes over the latencies in all.
+"""
+
+import math
+import sys
+from bisect import bisect_left, bisect_right
+from fractions import Fraction
+from itertools import accumulate
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators.decode import timed_messages
-from topicmill.operators.joins import fits_broadcast, join_salted
+from topicmill.operators.joins import join_lookup
 from topicmill.sources.scratch import checkpoint, stage
 
-_STEPS_PER_CHECKPOINT = 5
-# Keeps a value that lies exactly on the limit from being dropped by floating-point error.
-_TOLERANCE = 1 + 1e-12
+# A cell is 2^shift wide. There are 256 to each doubling of the latency, and to each split.
+_SPLIT_BITS = 8
+# Keeps a cell's sum of squares within 38 digits.
+_MAX_SHIFT = 40
+# Limits move a little once a cell is split, so this many cells on either side are split with it.
+_NEIGHBOURS = 3
+
+_CELLS = (
+    "topic string, origin bigint, shift int, base bigint, size bigint, low bigint, high bigint, "
+    "total decimal(38,0), squares decimal(38,0)"
+)
+_VERDICTS = "kept boolean, to_split boolean, rounds int, mean_us double, stddev_us double"
+_BASE = "shiftleft(shiftright(latency_us, shift), shift)"
 
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def latency_baseline(log: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """Drop latencies more than ``deviations`` from their topic's mean until none is left to drop.
 
-    What is kept is always an interval, so a topic's whole state is one row, and a step is one
-    aggregation of the distinct latencies inside that interval.
+def latency_baseline(log: DataFrame, deviations: float = 3) -> DataFrame:
+    """Drop latencies more than ``deviations`` from their topic's mean until none is to be dropped.
+
+    Returns per topic the ``messages``, how many are ``kept``, how many times some were dropped,
+    and the range, mean and population standard deviation of the kept ones.
     """
-    values = stage(timed_messages(log).groupBy("topic", "latency_us").count())
-    weighted = F.col("latency_us").cast("double") * F.col("count")
-    bands = checkpoint(
-        values.groupBy("topic").agg(
-            F.sum("count").alias("messages"),
-            F.sum("count").alias("kept"),
-            F.lit(0).alias("rounds"),
-            (F.sum(weighted) / F.sum("count")).cast("bigint").alias("centre"),
-            F.lit(0.0).alias("shift"),
-            F.lit(float("inf")).alias("stddev_us"),
-        )
+    if deviations < 1:
+        raise ValueError("with less than one deviation, every latency could be dropped")
+    latencies = (
+        stage(timed_messages(log).select("topic", "latency_us"))
+        .withColumn("shift", _shift_for(F.abs("latency_us")))
+        .withColumn("origin", F.expr(_BASE))
     )
-    broadcast = fits_broadcast(bands)
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            if broadcast:
-                joined = values.join(F.broadcast(bands), "topic")
-            else:
-                joined = join_salted(values, bands, ["topic"])
-            bands = _clip(joined, deviations)
-        bands = checkpoint(bands)
-        if bands.where(f"NOT ({_within('low_us', deviations)} AND {_within('high_us', deviations)})").isEmpty():
-            return bands.selectExpr(
-                "topic", "messages", "kept", "rounds", "low_us", "high_us", "centre + shift AS mean_us", "stddev_us"
-            )
 
+    def clip(cells: DataFrame) -> DataFrame:
+        schema = f"{_CELLS}, {_VERDICTS}"
+        by_topic = cells.groupBy("topic")
+        return checkpoint(by_topic.applyInPandas(lambda own: _clip(own, deviations), schema))
+
+    cells = clip(_summarise(latencies))
+    while not (coarse := cells.where("to_split")).isEmpty():
+        width = F.col("high") - F.col("low")
+        splits = coarse.select("topic", "origin", "low", "high", _shift_for(width))
+        inside = join_lookup(latencies.drop("shift"), splits, ["topic", "origin"])
+        finer = _summarise(inside.where("latency_us BETWEEN low AND high"))
+        cells = clip(finer.unionByName(cells.where("NOT to_split").select(*finer.columns)))
 
-def _within(value: str, deviations: float) -> str:
-    return f"abs({value} - centre - shift) <= {deviations * _TOLERANCE!r}D * stddev_us"
+    return cells.groupBy("topic").agg(
+        F.sum("size").alias("messages"),
+        F.expr("sum(size) FILTER (WHERE kept) AS kept"),
+        F.max("rounds").alias("rounds"),
+        F.expr("min(low) FILTER (WHERE kept) AS low_us"),
+        F.expr("max(high) FILTER (WHERE kept) AS high_us"),
+        F.max("mean_us").alias("mean_us"),
+        F.max("stddev_us").alias("stddev_us"),
+    )
 
 
-def _clip(values_with_band: DataFrame, deviations: float) -> DataFrame:
-    """The band of the values that the previous band keeps.
+def _shift_for(length: Column) -> Column:
+    """The ``shift`` of cells that cut this length into a few hundred parts."""
+    magnitude = F.log2(F.greatest(length, F.lit(2**_SPLIT_BITS))).cast("int")
+    return F.least(magnitude - _SPLIT_BITS, F.lit(_MAX_SHIFT)).alias("shift")
 
-    A mean is held as an integer ``centre`` plus a ``shift``. Moments are taken about the
-    previous mean, so huge latencies with a small spread lose no precision.
-    """
-    return values_with_band.sparkSession.sql(
-        f"""
-        SELECT topic, messages, new_centre AS centre,
-               sum(count) AS kept,
-               max(old.rounds) + int(sum(count) < max(old.kept)) AS rounds,
-               min(latency_us) AS low_us,
-               max(latency_us) AS high_us,
-               sum(distance * count) / sum(count) AS shift,
-               sqrt(greatest(0, sum(distance * distance * count) / sum(count)
-                                - pow(sum(distance * count) / sum(count), 2))) AS stddev_us
-        FROM (SELECT *, centre + bigint(shift) AS new_centre,
-                     double(latency_us - new_centre) AS distance
-              FROM {{rows}} WHERE {_within("latency_us", deviations)}) AS old
-        GROUP BY topic, messages, new_centre
-        """,
-        rows=values_with_band,
+
+def _summarise(latencies: DataFrame) -> DataFrame:
+    """Cells of the width that each latency names, with sums of the distances from their base."""
+    distance = (F.col("latency_us") - F.col("base")).cast("decimal(18,0)")
+    return (
+        latencies.withColumn("base", F.expr(_BASE))
+        .groupBy("topic", "origin", "shift", "base")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("latency_us").alias("low"),
+            F.max("latency_us").alias("high"),
+            F.sum(distance).alias("total"),
+            F.sum(distance * distance).alias("squares"),
+        )
+    )
+
+
+def _clip(cells: pd.DataFrame, deviations: float) -> pd.DataFrame:
+    """Clip one topic's cells, in integers, so that a latency right on a limit is always kept."""
+    cells = cells.sort_values("low", ignore_index=True)
+    lows, highs = cells["low"].tolist(), cells["high"].tolist()
+    terms = [tuple(map(int, cell)) for cell in cells[["size", "base", "total", "squares"]].values]
+    sizes = [0, *accumulate(n for n, _, _, _ in terms)]
+    totals = [0, *accumulate(n * base + total for n, base, total, _ in terms)]
+    squares = [0, *accumulate((n * base + 2 * total) * base + sq for n, base, total, sq in terms)]
+
+    first, end, steps = 0, len(cells), 0
+    near_limit = pd.Series(False, cells.index)
+    while True:
+        n, total, square = (sums[end] - sums[first] for sums in (sizes, totals, squares))
+        spread = n * square - total**2
+        reach = math.isqrt(int(Fraction(deviations) ** 2 * spread))
+        lowest, highest = -((reach - total) // n), (total + reach) // n
+        kept = bisect_left(highs, lowest, first, end), bisect_right(lows, highest, first, end)
+        for edge in (kept[0], kept[1] - 1):
+            if lows[edge] < lowest or highs[edge] > highest or near_limit.any():
+                near_limit.iloc[max(edge - _NEIGHBOURS, 0) : edge + _NEIGHBOURS + 1] = True
+        if kept == (first, end):
+            break
+        (first, end), steps = kept, steps + 1
+
+    return cells.assign(
+        kept=(cells.index >= first) & (cells.index < end),
+        to_split=near_limit & (cells["low"] < cells["high"]),
+        rounds=steps,
+        mean_us=total / n,
+        stddev_us=math.sqrt(spread) / n,
     )

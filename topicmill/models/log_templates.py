@@ -14,30 +14,36 @@ from topicmill.sources.scratch import checkpoint
 
 VARIABLE = "<*>"
 
-_VALUE_OR_NUMBER = r'(?<==)[^\s"]*+|(?<![\w.µ-])[A-Za-z_.µ-]*+[0-9][\w.µ-]*+'
+_VALUE = r'=[^\s"]*+'
+_WORD_WITH_DIGIT = r"(?<![\w.µ-])[A-Za-z_.µ-]*+[0-9][\w.µ-]*+"
 _STRUCTURED_LINE = r'(?s)\A\{"level":"(\w+)","service":"([^"]*)","msg":"((?:[^"\\]++|\\.)*+).*'
 
 
-def mine_log_templates(logs: DataFrame, min_variants: int = 8, rare_share: float = 0.001) -> DataFrame:
+def mine_log_templates(
+    logs: DataFrame, min_variants: int = 8, rare_share: float = 0.001
+) -> DataFrame:
     """One row per app and template, with its lines, pods, time range, an example and a ``kind``.
 
     A template with at least ``rare_share`` of all lines is ``common``. Any other is ``cut`` if a
     common one starts with it, as with lines that lost their end in shipping, and else ``rare``.
     """
-    shape = _shape(F.col("log_line")).alias("shape")
+    # Masking values is cheap and folds most lines; the costlier rules see only what is left.
+    text = F.regexp_replace("log_line", _VALUE, f"={VARIABLE}").alias("text")
     seen = checkpoint(
-        once_per_line(logs.where("log_line IS NOT NULL"), "app", "pod", "logged_at", shape)
-        .groupBy("app", "shape", "pod")
+        once_per_line(logs.where("log_line IS NOT NULL"), "app", "pod", "logged_at", text)
+        .groupBy("app", "text", "pod")
         .agg(
             F.count("*").alias("lines"),
             F.min("logged_at").alias("first_seen"),
             F.max("logged_at").alias("last_seen"),
             F.min("line_id").alias("example_line_id"),
         )
+        .withColumn("shape", _shape(F.col("text")))
+        .drop("text")
     )
     learned = _learn_templates(seen.select("app", "shape").distinct(), min_variants)
     templates = checkpoint(
-        seen.join(learned, ["app", "shape"])
+        join_lookup(seen, checkpoint(learned), ["app", "shape"])
         .groupBy("app", "template")
         .agg(
             F.sum("lines").alias("lines"),
@@ -63,7 +69,7 @@ def mine_log_templates(logs: DataFrame, min_variants: int = 8, rare_share: float
 def _shape(line: Column) -> Column:
     """The line as plain text, masked, with the repeated rows of a stack trace kept once."""
     plain = F.regexp_replace(line, _STRUCTURED_LINE, "$1 [$2] $3")
-    masked = F.regexp_replace(plain, _VALUE_OR_NUMBER, VARIABLE)
+    masked = F.regexp_replace(plain, _WORD_WITH_DIGIT, VARIABLE)
     return F.array_join(F.array_distinct(F.split(masked, "\n")), "\n")
 
 

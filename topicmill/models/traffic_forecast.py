@@ -26,7 +26,9 @@ def forecast_topic_traffic(
     """
     start = (day - date(1970, 1, 1)).days * 24
     hour = F.col("hour")
-    counts = log.groupBy("topic", period_number("record_ts", HOUR).alias("hour")).count()
+    counts = checkpoint(
+        log.groupBy("topic", period_number("record_ts", HOUR).alias("hour")).count()
+    )
     every_hour = F.sequence(F.lit(start - 24 * history_days), F.lit(start + 23))
     series = checkpoint(
         counts.where(hour < start)

@@ -119,20 +119,19 @@ def _cut_fields(text: Column) -> dict[str, Column]:
     Only the payload can hold escaped quotes, and it lies between the two counts.
     """
 
-    def before_quote(value: Column, count: int) -> Column:
-        return F.substring_index(value, '"', count)
+    def after_quote(count: int) -> Column:
+        return F.split(text, '"', count + 2)[count]
 
-    def after_quote_from_end(value: Column, count: int) -> Column:
-        return F.substring_index(value, '"', -count)
+    def after_quote_from_end(count: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', -count), '"', 1)
 
+    unescaped_payload = F.get_json_object(text, "$.payload")
     last_number = F.substring_index(F.substring_index(text, ":", -1), "}", 1)
     return {
-        "id": after_quote_from_end(before_quote(text, 4), 1),
-        "payload": F.when(text.contains("\\"), F.get_json_object(text, "$.payload")).otherwise(
-            after_quote_from_end(before_quote(text, 8), 1)
-        ),
-        "timestamp": before_quote(after_quote_from_end(text, 8), 1),
-        "source": before_quote(after_quote_from_end(text, 4), 1),
+        "id": after_quote(3),
+        "payload": F.when(text.contains("\\"), unescaped_payload).otherwise(after_quote(7)),
+        "timestamp": after_quote_from_end(8),
+        "source": after_quote_from_end(4),
         "seq_number": last_number.try_cast("bigint"),
     }
 

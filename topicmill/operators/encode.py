@@ -1,5 +1,6 @@
 """Turn messages into keyed records in the wire format."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -19,32 +20,50 @@ def encode_records(messages: DataFrame) -> DataFrame:
     null ``produced_at`` is the no-time instant. ``fetched_at`` is the time of writing, the
     earliest at which a reader can have the record.
     """
-    return messages.withColumns(_record_columns())
+    return messages.withColumns(_escaped_record())
+
+
+def encode_plain_records(messages: DataFrame) -> DataFrame:
+    """The same at half the cost, for messages that hold nothing to escape.
+
+    They bring their time as ``time_text``, so one that many of them share is formatted only once.
+    """
+    return messages.withColumns(_plain_record())
+
+
+@cache
+def _escaped_record() -> dict[str, Column]:
+    time_text = F.coalesce(format_rfc3339(F.col("produced_at")), F.lit(NO_TIME_TEXT))
+    document = _document(lambda name: escape_quotes(F.coalesce(name, F.lit(""))), time_text)
+    return _record(escape_unsafe(document))
 
 
 @cache
-def _record_columns() -> dict[str, Column]:
-    def text(name: str) -> Column:
-        return escape_quotes(F.coalesce(name, F.lit("")))
+def _plain_record() -> dict[str, Column]:
+    return _record(_document(F.col, F.col("time_text")))
+
 
-    produced_at = F.col("produced_at")
-    document = F.concat(
+def _document(text: Callable[[str], Column], time_text: Column) -> Column:
+    return F.concat(
         F.lit('{"id":"'),
         text("id"),
         F.lit('","payload":"'),
         text("payload"),
         F.lit('","timestamp":"'),
-        F.coalesce(format_rfc3339(produced_at), F.lit(NO_TIME_TEXT)),
+        time_text,
         F.lit('","source":"'),
         text("source"),
         F.lit('","seq_number":'),
         F.col("seq_number").cast("string"),
         F.lit("}"),
     )
+
+
+def _record(document: Column) -> dict[str, Column]:
     return {
         "record_key": F.col("id").cast("binary"),
-        "record_value": escape_unsafe(document).cast("binary"),
-        "record_ts": F.coalesce(produced_at, F.current_timestamp()),
-        "ts_type": F.when(produced_at.isNull(), LOG_CLOCK).otherwise(WRITER_CLOCK),
+        "record_value": document.cast("binary"),
+        "record_ts": F.coalesce("produced_at", F.current_timestamp()),
+        "ts_type": F.when(F.col("produced_at").isNull(), LOG_CLOCK).otherwise(WRITER_CLOCK),
         "fetched_at": F.current_timestamp(),
     }

@@ -1,6 +1,6 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Bringing rows of a key together, in balance even if one key holds a large share of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import byte_length
@@ -11,7 +11,9 @@ _BYTES_PER_FIELD = 16
 _MIN_SALTS, _MAX_SALTS = 32, 1024
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
     """Join many rows to a table that is usually small, such as one row per partition.
 
     The lookup is measured first. It is broadcast if it fits, which spares ``facts`` a shuffle;
@@ -22,32 +24,75 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: list[str], how: str = "
     return join_salted(facts, lookup, on, how)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """One side of a join without frequent keys: broadcast if it fits, and else shuffled."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a table of flat columns takes at most ``MAX_BROADCAST_BYTES`` in memory."""
-    lengths = [byte_length(name) for name, kind in lookup.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(lookup.columns)))
+    """Whether a table takes at most ``MAX_BROADCAST_BYTES``. Its arrays must hold numbers."""
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(lookup.columns))
+    for name, kind in lookup.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += byte_length(name)
+        elif kind.startswith("array"):
+            row_bytes += F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") * _BYTES_PER_FIELD
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def join_salted(facts: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def join_salted(
+    facts: DataFrame,
+    other: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left shuffle join that spreads each frequent key of ``facts`` over many tasks.
 
     Only the rows of ``other`` with such a key are copied, except that a stream's frequent keys
-    cannot be known in advance. The salt is a hash of the row, so a retried task repeats it
-    exactly; remove exact copies from ``facts`` first.
+    cannot be known in advance. They are found in ``facts``, or in a ``sample`` of them if one is
+    cheaper to get. The salt is the number of the task that a row comes from, so it also spreads
+    rows that are exact copies, and a retried task repeats it.
     """
-    salts = min(max(shuffle_partitions(facts.sparkSession), _MIN_SALTS), _MAX_SALTS)
-    key = F.xxhash64(*on)
-    if facts.isStreaming:
-        is_frequent = F.lit(True)
-    else:
-        is_frequent = F.array_contains(frequent_values(facts, key, 1 / salts).scalar(), key)
-    copies = F.when(is_frequent, salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), copies).cast("int"))
+    frequent = F.lit(True) if facts.isStreaming else _is_frequent(sample or facts, on)
+    copies = F.when(frequent, _salts(facts)).otherwise(1)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % copies)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def without_lone_rows(rows: DataFrame, keys: list[str], sample: DataFrame) -> DataFrame:
+    """Thin out rows that are the only ones with their key; all rows of a repeated key stay.
+
+    Counting distinct things per key takes several shuffles. When few keys repeat, this one
+    shuffle leaves those little to do. Keys that are frequent in the ``sample`` are not gathered:
+    their rows stay grouped by the task that read them.
+    """
+    task = F.when(_is_frequent(sample, keys), F.spark_partition_id())
+    alike = Window.partitionBy(F.xxhash64(*keys), "_task")
+    return (
+        rows.withColumn("_task", task)
+        .withColumn("_alike", F.count("*").over(alike))
+        .where("_alike > 1 OR _task IS NOT NULL")
+        .drop("_task", "_alike")
+    )
+
+
+def key_sample(table: DataFrame) -> DataFrame:
+    """Enough of a table's rows to show its frequent keys, for when keys are costly to parse."""
+    return table.sample(0.01, seed=0)
+
+
+def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
+    """At most ``1 / share`` values, among them all that exceed that share of the rows."""
+    return rows.select(value.alias("value")).stat.freqItems(["value"], share).first()[0]
+
+
+def _is_frequent(sample: DataFrame, keys: list[str]) -> Column:
+    """The keys are fixed in the expression, so that all its uses agree on them."""
+    key = F.xxhash64(*keys)
+    return key.isin(frequent_values(sample, key, 1 / _salts(sample)))
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
-    """One array of at most ``1 / share`` values, among them all that exceed that share of rows."""
-    return rows.select(value.alias("value")).stat.freqItems(["value"], share)
+def _salts(rows: DataFrame) -> int:
+    return min(max(shuffle_partitions(rows.sparkSession), _MIN_SALTS), _MAX_SALTS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.durations import DURATION, duration_micros, format_duration
 from topicmill.functions.evaluation import fenced
 from topicmill.functions.numbers import BIGINT_MAX, BIGINT_PATTERN, INT_MAX, digits_up_to
+from topicmill.functions.text import byte_slice
 
 # The wording of the services' log messages.
 RECEIVED = "message received"
@@ -86,16 +87,18 @@ def once_per_line(lines: DataFrame, *columns: Column | str) -> DataFrame:
 
 @cache
 def _receipt_reader() -> tuple[Column, list[Column]]:
-    receipt = F.nullif(F.col("_receipt"), F.lit(""))
+    """The text from a receipt's id to its end, empty if there is none, and the values in it."""
+    parsed = F.col("_receipt") != ""
+    words = F.split(F.when(parsed, F.col("_receipt")), " ")
 
-    def value(place: int) -> Column:
-        return F.substring_index(F.substring_index(receipt, " ", place), "=", -1)
+    def value(place: int, name: str) -> Column:
+        return byte_slice(words[place], len(f"{name}=") + 1, F.octet_length(words[place]))
 
     return fenced(_receipt=F.regexp_extract("log_line", _RECEIPT, 1)), [
-        (F.col("_receipt") != "").alias("parsed"),
-        F.substring_index(receipt, " ", 1).alias("id"),
-        value(2).cast("bigint").alias("seq_number"),
-        value(3).cast("int").alias("partition_no"),
-        value(4).cast("bigint").alias("record_offset"),
-        duration_micros(F.substring_index(receipt, "=", -1)).alias("latency_us"),
+        parsed.alias("parsed"),
+        words[0].alias("id"),
+        value(1, "seq").cast("bigint").alias("seq_number"),
+        value(2, "partition").cast("int").alias("partition_no"),
+        value(3, "offset").cast("bigint").alias("record_offset"),
+        duration_micros(value(4, "latency")).alias("latency_us"),
     ]

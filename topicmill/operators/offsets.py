@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.text import byte_length
-from topicmill.operators.joins import join_lookup
-from topicmill.operators.ordered import earlier_min, earlier_sum, offset_block, with_earlier
+from topicmill.operators.bitsets import bit_of, to_bitsets, without_numbers, word_of
+from topicmill.operators.joins import join_salted
+from topicmill.operators.ordered import earlier_sum, offset_block, with_earlier
 from topicmill.schemas import GROUP_PARTITION, PARTITION
-
-_STRETCH_BITS = 10
+from topicmill.sources.scratch import checkpoint
 
 
 def partition_extents(log: DataFrame, *more: Column) -> DataFrame:
@@ -37,46 +36,34 @@ def group_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*GROUP_PARTITION).agg(last_committed().alias("current_offset"))
 
 
-def with_tail_totals(marks: DataFrame, offset: str, log: DataFrame) -> DataFrame:
-    """Add to each mark what its partition holds at or above the mark's ``offset`` column.
+def without_positions(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records whose positions are not in ``stored``. Unshuffled if that is compact enough."""
+    sets = checkpoint(to_bitsets(stored, PARTITION, "record_offset"))
+    return without_numbers(records, sets, PARTITION, "record_offset")
+
 
-    The new columns are ``tail_records``, ``tail_bytes`` (of values) and ``tail_oldest_ts``.
-    ``marks`` is read several times, so checkpoint it.
+def with_records_from(marks: DataFrame, offset: str, log: DataFrame) -> DataFrame:
+    """Add ``records_from``: how many records a mark's partition has at or above its ``offset``.
 
-    Marks and records are never paired. Stretches of the log without a mark shrink to one row
-    before the shuffle, and a running total from the partition's end passes by every mark.
+    Marks and records are never paired. The log shrinks to bit sets, with a word for every mark,
+    and a running count goes through the words from the partition's end. ``marks`` must be
+    distinct, and is read several times, so checkpoint it.
     """
-    marked = marks.select(
-        *PARTITION, F.shiftright(offset, _STRETCH_BITS).alias("_stretch"), F.lit(True).alias("_marked")
-    ).distinct()
-    records = log.select(
-        *PARTITION,
-        "record_offset",
-        "record_ts",
-        byte_length("record_value").alias("_bytes"),
-        F.shiftright("record_offset", _STRETCH_BITS).alias("_stretch"),
-    )
-    place = F.when(F.col("_marked"), F.col("record_offset")).otherwise(
-        F.shiftleft("_stretch", _STRETCH_BITS)
+    words = (
+        log.select(*PARTITION, word_of("record_offset"), bit_of("record_offset").alias("bits"))
+        .unionByName(marks.select(*PARTITION, word_of(offset), F.lit(0).alias("bits")))
+        .groupBy(*PARTITION, "word")
+        .agg(F.bit_or("bits").alias("bits"))
     )
-    shrunk = (
-        join_lookup(records, marked, [*PARTITION, "_stretch"], "left")
-        .groupBy(*PARTITION, place.alias(offset))
-        .agg(
-            F.count("*").alias("_records"),
-            F.sum("_bytes").alias("_bytes"),
-            F.min("record_ts").alias("_oldest"),
-        )
-    )
-    # Marks have a null `_records`, which puts them after the record at their own offset.
-    totals = with_earlier(
-        marks.unionByName(shrunk, allowMissingColumns=True),
+    counted = with_earlier(
+        words,
         PARTITION,
-        [offset, "_records"],
-        offset_block(offset),
+        ["word"],
+        offset_block("word"),
         descending=True,
-        tail_records=earlier_sum("_records"),
-        tail_bytes=earlier_sum("_bytes"),
-        tail_oldest_ts=earlier_min("_oldest"),
+        beyond=earlier_sum(F.bit_count("bits")),
+    )
+    rest_of_word = F.bit_count(F.expr(f"shiftrightunsigned(bits, int({offset} & 63))"))
+    return join_salted(marks.select("*", word_of(offset)), counted, [*PARTITION, "word"]).select(
+        *marks.columns, (F.col("beyond") + rest_of_word).alias("records_from")
     )
-    return totals.where(F.col("_records").isNull()).drop("_records", "_bytes", "_oldest")

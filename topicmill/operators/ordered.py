@@ -1,4 +1,4 @@
-"""Running totals and gaps along an order, without sorting a whole key in one task.
+"""Running totals along an order, without sorting a whole key in one task.
 
 A window over a key sends all of its rows to one task, and one topic, partition or pod may hold
 much of the data. So the order is cut into *blocks*. Rows are sorted only inside their block, and
@@ -35,25 +35,28 @@ def instant_block(micros: Column | str) -> Column:
     return F.shiftright(micros, INSTANT_BLOCK_BITS)
 
 
-def sampled_block(rows: DataFrame, *order: Column | str, row_count: int | None = None) -> Column:
+def sampled_block(
+    rows: DataFrame, *order: Column | str, row_count: int | None = None
+) -> Column | None:
     """For bigint order columns of any distribution: blocks of about equally many ``rows``.
 
     The boundaries come from a sample of bounded size and are fixed in the expression, so every
     use of it and every retried task agrees on them. They affect only balance, never results.
+    Returns None if all the rows fit one block.
     """
     row_count = rows.count() if row_count is None else row_count
     blocks = min(math.ceil(row_count / SAMPLED_BLOCK_ROWS), _MAX_SAMPLED_BLOCKS)
     if blocks <= 1:
-        return F.lit(0)
+        return None
     place = F.array(*order)
     sample = rows.select(place).sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / row_count), seed=0)
     starts = sorted(row[0] for row in sample.collect())[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
     boundaries = F.from_json(F.lit(json.dumps(starts)), "array<array<bigint>>")
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(boundaries, passed + step - 1) <= place, passed + step).otherwise(passed)
+        return passed + F.when(F.get(boundaries, passed + step - 1) <= place, step).otherwise(0)
 
-    halving_steps = [2**power for power in range(len(starts).bit_length(), -1, -1)]
+    halving_steps = [2**power for power in range(max(len(starts).bit_length() - 1, 0), -1, -1)]
     return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
 
 
@@ -75,16 +78,11 @@ def earlier_max(value: Column | str) -> Earlier:
     return Earlier(F.max(value), F.max, F.greatest)
 
 
-def earlier_min(value: Column | str) -> Earlier:
-    """The least value in the earlier rows, null if they have none."""
-    return Earlier(F.min(value), F.min, F.least)
-
-
 def with_earlier(
     rows: DataFrame,
     keys: list[str],
     order: list[str],
-    block: Column,
+    block: Column | None,
     *,
     descending: bool = False,
     **columns: Earlier,
@@ -96,10 +94,21 @@ def with_earlier(
     """
     direction = F.desc if descending else F.asc
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    if block is None:
+        in_key = earlier.partitionBy(*keys).orderBy(*map(direction, order))
+        return rows.withColumns(
+            {
+                name: column.combine(F.lit(None), column.over_rows.over(in_key))
+                for name, column in columns.items()
+            }
+        )
     earlier_rows = earlier.partitionBy(*keys, "_block").orderBy(*map(direction, order))
     earlier_blocks = earlier.partitionBy(*keys).orderBy(direction("_block"))
 
-    blocked = in_blocks(rows, keys, block)
+    # The join would add null checks to each side at a different depth. Settling them here keeps
+    # the two sides alike, so that Spark computes a shuffle under them only once.
+    known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    blocked = rows.where(known).withColumn("_block", or_zero(block))
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(*(column.over_rows.alias(f"_{name}") for name, column in columns.items()))
@@ -115,41 +124,3 @@ def with_earlier(
         for name, column in columns.items()
     )
     return blocked.join(carried, [*keys, "_block"]).select(*rows.columns, *totals)
-
-
-def in_blocks(rows: DataFrame, keys: list[str], block: Column) -> DataFrame:
-    """Add ``_block`` to rows that will be joined to their own summaries.
-
-    The join would add null checks to each side at a different depth. Settling them here keeps
-    the two sides alike, so that Spark computes a shuffle under them only once.
-    """
-    known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    return rows.where(known).withColumn("_block", or_zero(block))
-
-
-def find_gaps(rows: DataFrame, keys: list[str], number: str, detail: str | None = None) -> DataFrame:
-    """The stretches missing between the distinct numbers of each key.
-
-    Returns the keys, ``first_missing`` and ``last_missing``, and as ``before`` and ``after``
-    the ``detail`` column of the two rows around the gap.
-    """
-    detail = detail or number
-
-    def between(spans: DataFrame, within: list[str], last: str, last_detail: str) -> DataFrame:
-        neighbours = Window.partitionBy(*within).orderBy(number)
-        return spans.select(
-            *keys,
-            (F.lag(last).over(neighbours) + 1).alias("first_missing"),
-            (F.col(number) - 1).alias("last_missing"),
-            F.lag(last_detail).over(neighbours).alias("before"),
-            F.col(detail).alias("after"),
-        ).where("first_missing <= last_missing")
-
-    blocked = rows.withColumn("_block", offset_block(number))
-    whole_blocks = blocked.groupBy(*keys, "_block").agg(
-        *(F.min_by(name, number).alias(name) for name in {number, detail}),
-        F.max(number).alias("_last"),
-        F.max_by(detail, number).alias("_last_detail"),
-    )
-    inside_blocks = between(blocked, [*keys, "_block"], number, detail)
-    return inside_blocks.unionByName(between(whole_blocks, keys, "_last", "_last_detail"))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import div
-from topicmill.operators.ordered import in_blocks
+from topicmill.operators.joins import join_lookup
+from topicmill.sources.scratch import checkpoint, stage
 
 
 def percentile_rank(count: Column, percent: int) -> Column:
@@ -20,40 +21,40 @@ def exact_percentiles(
     Each percentile is a value that occurs; 0 gives the minimum and 100 the maximum. ``sums``
     are expressions of ``value`` to add up on the way. Keys and values must not be null.
 
-    A histogram tells which buckets hold the wanted ranks, and only those are sorted. Buckets are
-    whole steps of the value's square root, so their number and the distinct values in each stay
-    within a few times the root of the largest value, however many rows there are.
+    A histogram tells which buckets hold the wanted ranks, and only their values are shuffled and
+    sorted. Buckets are whole steps of the value's square root, so their number and the distinct
+    values in each stay within a few times the root of the largest value, however many rows there
+    are.
     """
-    root = F.signum(value) * F.floor(F.sqrt(F.abs(value)))
-    values = in_blocks(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")), keys, root.cast("bigint"))
+    bucket = (F.signum(value) * F.sqrt(F.abs(value))).cast("bigint")
+    values = stage(rows.select(*keys, value)).withColumn("_bucket", bucket)
 
     group = Window.partitionBy(*keys)
-    buckets = (
-        values.groupBy(*keys, "_block")
-        .agg(
-            F.sum("_rows").alias("_size"),
-            *(F.sum(term * F.col("_rows")).alias(name) for name, term in sums.items()),
-        )
+    ranks = {name: percentile_rank(F.col("count"), percent) for name, percent in percents.items()}
+    holds_a_rank = F.exists(
+        F.array(*ranks.values()), lambda rank: (rank - F.col("_below")).between(1, F.col("_size"))
+    )
+    wanted = checkpoint(
+        values.groupBy(*keys, "_bucket")
+        .agg(F.count("*").alias("_size"), *(F.sum(term).alias(name) for name, term in sums.items()))
         .withColumns(
             {
-                "_below": F.sum("_size").over(group.orderBy("_block")) - F.col("_size"),
+                "_below": F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size"),
                 "count": F.sum("_size").over(group),
                 **{name: F.sum(name).over(group) for name in sums},
             }
         )
-    )
-    ranks = {name: percentile_rank(F.col("count"), percent) for name, percent in percents.items()}
-    holds_a_rank = F.exists(
-        F.array(*ranks.values()), lambda rank: (rank - F.col("_below")).between(1, F.col("_size"))
+        .where(holds_a_rank)
     )
 
-    reached = F.col("_below") + F.sum("_rows").over(Window.partitionBy(*keys, "_block").orderBy(value))
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value)
     return (
-        values.join(buckets.where(holds_a_rank), [*keys, "_block"])
-        .withColumn("_reached", reached)
-        .groupBy(*keys)
+        join_lookup(values, wanted, [*keys, "_bucket"])
+        .groupBy(*wanted.columns, value)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_reached", F.col("_below") + F.sum("_rows").over(in_bucket))
+        .groupBy(*keys, "count", *sums)
         .agg(
-            *(F.max(name).alias(name) for name in ["count", *sums]),
             *(
                 F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name)
                 for name, rank in ranks.items()

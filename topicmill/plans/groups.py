@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.jobs import inspection
-from topicmill.operators.offsets import partition_extents
+from topicmill.operators.offsets import group_positions, partition_extents
 from topicmill.plans.shared_sql import OFFSETS
 from topicmill.reports import groups as reports
 from topicmill.sources.scratch import scratch_folder
@@ -12,8 +12,10 @@ from topicmill.sources.tables import read_tables
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group is behind in each partition."""
-    log, commits, groups = read_tables(spark, data_dir, "topic_log", "offset_commits", "consumer_groups")
-    return reports.consumer_lag(partition_extents(log), commits, groups)
+    log, commits, groups = read_tables(
+        spark, data_dir, "topic_log", "offset_commits", "consumer_groups"
+    )
+    return reports.consumer_lag(partition_extents(log), group_positions(commits), groups)
 
 
 CONSUMER_LAG_SQL = f"""

@@ -5,15 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.times import utc_day
 from topicmill.jobs import retention
 from topicmill.jobs.archive import Archive
 from topicmill.jobs.backup import dump_log, restore_log
-from topicmill.jobs.message_store import MessageStore
+from topicmill.jobs.message_store import MessageStore, changes_in
 from topicmill.jobs.republish import republish
 from topicmill.plans.shared_sql import MESSAGES
 from topicmill.schemas import POSITION
-from topicmill.sources.scratch import scratch_folder, stage
+from topicmill.sources.scratch import scratch_folder
 from topicmill.sources.tables import read_table, read_tables
 from topicmill.sources.topic_log import TopicLog
 
@@ -65,12 +64,11 @@ FROM topic_log
 
 def upsert_message_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into a new store day by day, the last day twice, and return the store."""
-    log = read_table(spark, data_dir, "topic_log")
-    by_day = stage(log.withColumn("day", utc_day("fetched_at")), "day")
-    days = sorted(by_day.agg(F.collect_set("day")).first()[0])
+    changes = changes_in(read_table(spark, data_dir, "topic_log"))
+    days = sorted(row.fetch_day for row in changes.select("fetch_day").distinct().collect())
     store = MessageStore(spark, scratch_folder(spark, "store"))
     for day in days + days[-1:]:
-        store.merge(by_day.where(F.col("day") == day))
+        store.merge(changes.where(F.col("fetch_day") == day))
     return store.read()
 
 

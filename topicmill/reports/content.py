@@ -13,8 +13,10 @@ from topicmill.operators.decode import (
     messages,
     timed_messages,
 )
-from topicmill.operators.ordered import earlier_max, in_blocks, offset_block, with_earlier
+from topicmill.operators.joins import key_sample, without_lone_rows
+from topicmill.operators.ordered import earlier_max, offset_block, with_earlier
 from topicmill.schemas import MESSAGE_FIELDS, PARTITION, POSITION
+from topicmill.sources.scratch import stage
 
 
 def reject_reasons(log: DataFrame) -> DataFrame:
@@ -52,21 +54,15 @@ def message_quality(log: DataFrame) -> DataFrame:
 def duplicate_messages(log: DataFrame) -> DataFrame:
     """Ids stored more than once in a topic. Several ``versions`` mean that the content differs.
 
-    Content is compared by its SHA-256 digest, which keeps payloads out of the shuffle.
+    Content is compared by a 128-bit hash, which keeps payloads out of the shuffle.
     """
-    content = F.concat_ws(
-        ":",
-        "seq_number",
-        F.coalesce(F.unix_micros("produced_at").cast("string"), F.lit("")),
-        F.octet_length("source"),
-        "source",
-        "payload",
-    )
+    content = ["payload", "source", "seq_number", "produced_at"]
+    version = F.struct(*(F.xxhash64(F.lit(seed), *content) for seed in range(2)))
+    versions = messages(log).select(*PARTITION, "id", "fetched_at", version.alias("version"))
     is_version = F.col("version").isNotNull()
     return (
-        messages(log)
+        without_lone_rows(versions, ["topic", "id"], messages(key_sample(log)))
         .where("id != ''")
-        .withColumn("version", F.unhex(F.sha2(content, 256)))
         .groupingSets(
             [["topic", "id", "partition_no"], ["topic", "id", "version"]],
             *["topic", "id", "partition_no", "version"],
@@ -90,15 +86,12 @@ def duplicate_messages(log: DataFrame) -> DataFrame:
 
 def message_disorder(log: DataFrame) -> DataFrame:
     """Per partition, how often and how far a message is older than one at a lower offset."""
-    block = offset_block("record_offset")
-    # Shuffled here so that the rows and their block summaries share one decoding of the log.
-    times = (
-        in_blocks(timed_messages(log), PARTITION, block)
-        .select(*POSITION, "produced_at", F.col("_block").alias("block"))
-        .repartition(*PARTITION, "block")
-    )
     with_newest = with_earlier(
-        times, PARTITION, ["record_offset"], F.col("block"), newest=earlier_max("produced_at")
+        stage(timed_messages(log).select(*POSITION, "produced_at")),
+        PARTITION,
+        ["record_offset"],
+        offset_block("record_offset"),
+        newest=earlier_max("produced_at"),
     )
     delay = F.greatest(micros_between("produced_at", "newest"), F.lit(0))
     return with_newest.groupBy(*PARTITION).agg(

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from topicmill.functions.ids import in_sample
 from topicmill.functions.numbers import or_zero
 from topicmill.functions.times import micros_between
+from topicmill.operators.bitsets import to_bitsets, without_numbers
 from topicmill.operators.decode import messages
-from topicmill.operators.joins import join_lookup
+from topicmill.operators.joins import fits_broadcast, join_lookup, key_sample, without_lone_rows
 from topicmill.operators.log_lines import labelled_receipts, once_per_line, receipts
 from topicmill.operators.requests import PRODUCER_SOURCE
-from topicmill.reports.writes import once_per_message
 from topicmill.schemas import GROUP_PARTITION, PARTITION, POSITION
-from topicmill.sources.scratch import checkpoint, stage
+from topicmill.sources.scratch import checkpoint
 
 _GROUP_POSITION = ["group_id", *POSITION]
 
@@ -74,22 +74,33 @@ def screen_missing_messages(outcomes: DataFrame, log: DataFrame) -> DataFrame:
 
 def lost_receipts(log: DataFrame, logs: DataFrame) -> DataFrame:
     """Messages that lie between offsets a group has receipts for, but have none themselves."""
-    received = stage(labelled_receipts(logs).select(*_GROUP_POSITION))
-    covered = received.groupBy(*GROUP_PARTITION).agg(
-        F.min("record_offset").alias("lowest"), F.max("record_offset").alias("highest")
+    extent = [F.min("record_offset").alias("lowest"), F.max("record_offset").alias("highest")]
+    received = checkpoint(
+        to_bitsets(labelled_receipts(logs), GROUP_PARTITION, "record_offset", *extent)
     )
-    return (
-        join_lookup(messages(log).select(*POSITION, "id", "fetched_at"), covered, PARTITION)
-        .where("record_offset BETWEEN lowest AND highest")
-        .join(received.distinct(), _GROUP_POSITION, "left_anti")
-        .select(*_GROUP_POSITION, "id", "fetched_at")
+    covered = received.groupBy(*GROUP_PARTITION).agg(
+        F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
     )
 
+    def passed_over(records: DataFrame) -> DataFrame:
+        return (
+            join_lookup(records, covered, PARTITION)
+            .where("record_offset BETWEEN lowest AND highest")
+            .transform(without_numbers, received, GROUP_PARTITION, "record_offset")
+        )
+
+    # Decoding last spares most of the log, unless whole values would have to be shuffled for it.
+    lost = messages(passed_over(log)) if fits_broadcast(received) else passed_over(messages(log))
+    return lost.select(*_GROUP_POSITION, "id", "fetched_at")
+
 
 def redelivered_records(logs: DataFrame) -> DataFrame:
     """Records for which one group logged more than one receipt."""
+    repeated = without_lone_rows(
+        labelled_receipts(logs), _GROUP_POSITION, labelled_receipts(key_sample(logs))
+    )
     return (
-        once_per_line(labelled_receipts(logs), *_GROUP_POSITION, "pod", "logged_at")
+        once_per_line(repeated, *_GROUP_POSITION, "pod", "logged_at")
         .groupBy(*_GROUP_POSITION)
         .agg(
             F.count("*").alias("deliveries"),
@@ -110,31 +121,40 @@ def first_receipts(logs: DataFrame) -> DataFrame:
     )
 
 
+def acknowledged_writes(outcomes: DataFrame) -> DataFrame:
+    """Each acknowledged message once, left partitioned for a join by topic and id."""
+    details = (F.max(name).alias(name) for name in ["request_id", "started_at", "finished_at"])
+    # A join would add the null checks itself, and its shuffle could then not be shared.
+    known = outcomes.where("ok AND topic IS NOT NULL AND message_id IS NOT NULL")
+    return known.groupBy("topic", "message_id").agg(*details)
+
+
 def request_drain_time(outcomes: DataFrame, logs: DataFrame) -> DataFrame:
     """Per request and group on its topic: the time until it had received all that was sent."""
     request = ["request_id", "topic"]
-    acknowledged = once_per_message(outcomes.where("ok"), *request, "started_at")
-    sent = acknowledged.groupBy(*request).agg(
-        F.count("*").alias("acknowledged"), F.min("started_at").alias("started_at")
-    )
-    # Receipts of unknown messages stay, under a null request, so that every reader is listed.
-    progress = checkpoint(
+    writes = acknowledged_writes(outcomes)
+    # Writes are totalled under a null group, and receipts of unknown messages under a null request.
+    totals = checkpoint(
         first_receipts(logs)
-        .join(acknowledged, ["topic", "message_id"], "left")
+        .join(writes, ["topic", "message_id"], "left")
+        .unionByName(writes, allowMissingColumns=True)
         .groupBy(*request, "group_id")
-        .agg(F.count("*").alias("received"), F.max("received_at").alias("drained_at"))
+        .agg(
+            F.count("*").alias("messages"),
+            micros_between(F.min("started_at"), F.max("received_at")).alias("elapsed"),
+        )
     )
-    readers = progress.select("topic", "group_id").distinct()
-    drained = F.col("received") == F.col("acknowledged")
+    sent = totals.where("group_id IS NULL").selectExpr(*request, "messages AS acknowledged")
+    progress = totals.where("group_id IS NOT NULL")
     return (
-        join_lookup(sent, readers, ["topic"])
+        join_lookup(sent, progress.select("topic", "group_id").distinct(), ["topic"])
         .join(progress, [*request, "group_id"], "left")
         .select(
             *request,
             "group_id",
             "acknowledged",
-            or_zero("received").alias("received"),
-            F.when(drained, micros_between("started_at", "drained_at")).alias("drain_us"),
+            or_zero("messages").alias("received"),
+            F.when(F.col("messages") == F.col("acknowledged"), F.col("elapsed")).alias("drain_us"),
         )
     )
 

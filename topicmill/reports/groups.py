@@ -1,36 +1,35 @@
 """How far consumer groups have read, and who reads what.
 
-``extents`` is one row per partition, from ``partition_extents``.
+``extents`` is one row per partition, from ``partition_extents``, and ``positions`` one per group
+and partition, from ``group_positions``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import or_zero
+from topicmill.functions.text import byte_length
 from topicmill.functions.times import HOUR, micros_between, period_number
-from topicmill.operators.offsets import (
-    group_positions,
-    last_committed,
-    listed_partitions,
-    with_tail_totals,
-)
+from topicmill.operators.joins import join_lookup
+from topicmill.operators.offsets import group_positions, last_committed, with_records_from
 from topicmill.operators.ordered import earlier_max, sampled_block, with_earlier
-from topicmill.schemas import GROUP_PARTITION, PARTITION
+from topicmill.reports.topics import end_offsets
+from topicmill.schemas import GROUP_PARTITION, PARTITION, POSITION
 from topicmill.sources.scratch import checkpoint
 
 _IS_ASSIGNED = "topic IS NOT NULL AND partition_no IS NOT NULL"
 
 
-def consumer_lag(extents: DataFrame, commits: DataFrame, groups: DataFrame) -> DataFrame:
+def consumer_lag(extents: DataFrame, positions: DataFrame, groups: DataFrame) -> DataFrame:
     """Lag per group and used partition of the topics it is set up for or has committed in.
 
     Lag is null without a commit, and negative for a position beyond the end.
     """
-    subscriptions = groups.select("group_id", "topic").union(commits.select("group_id", "topic"))
+    subscriptions = groups.select("group_id", "topic").union(positions.select("group_id", "topic"))
     return (
         subscriptions.distinct()
         .join(extents, "topic")
-        .join(group_positions(commits), GROUP_PARTITION, "left")
+        .join(positions, GROUP_PARTITION, "left")
         .select(
             *GROUP_PARTITION,
             "current_offset",
@@ -54,12 +53,12 @@ def member_report(extents: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def group_overview(
-    extents: DataFrame, commits: DataFrame, groups: DataFrame, members: DataFrame
+    extents: DataFrame, positions: DataFrame, groups: DataFrame, members: DataFrame
 ) -> DataFrame:
     """One row per group that is named anywhere: its members, partitions, records and lag."""
     subscriptions = groups.select("group_id", "topic").union(members.select("group_id", "topic"))
     reading = (
-        consumer_lag(extents, commits, subscriptions)
+        consumer_lag(extents, positions, subscriptions)
         .join(extents.select(*PARTITION, "records"), PARTITION)
         .groupBy("group_id")
         .agg(
@@ -79,7 +78,7 @@ def group_overview(
     counts = ["members", "idle_members", "partitions", "uncommitted_partitions", "records"]
     return (
         subscriptions.select("group_id")
-        .union(commits.select("group_id"))
+        .union(positions.select("group_id"))
         .distinct()
         .join(staffing, "group_id", "left")
         .join(reading, "group_id", "left")
@@ -97,45 +96,56 @@ def assignment_problems(
     extents: DataFrame, topics: DataFrame, groups: DataFrame, members: DataFrame
 ) -> DataFrame:
     """Partitions that a group leaves unowned, gives to several members, or claims in error."""
-    existing = extents.join(listed_partitions(topics), PARTITION, "full").select(
-        *PARTITION, "records", F.lit(True).alias("exists")
-    )
-    owners = (
-        members.where(_IS_ASSIGNED)
-        .groupBy(*GROUP_PARTITION)
-        .agg(F.count_distinct("member_id").alias("owners"))
-    )
+    # Every partition that exists, once for each group on its topic or else under a null group.
+    duties = end_offsets(extents, topics).join(groups.select("group_id", "topic"), "topic", "left")
+    owners, records = F.col("owners"), F.col("records")
     problem = (
-        F.when(F.col("exists").isNull(), "no_such_partition")
-        .when(F.col("owners").isNull(), "unowned")
-        .when(F.col("owners") > 1, "shared")
+        F.when(records.isNull(), "no_such_partition")
+        .when(owners == 0, "unowned")
+        .when(owners > 1, "shared")
     )
     return (
-        groups.join(existing, "topic")
-        .select(*GROUP_PARTITION)
-        .join(owners, GROUP_PARTITION, "full")
-        .join(existing, PARTITION, "left")
-        .select(
-            *GROUP_PARTITION,
-            problem.alias("problem"),
-            or_zero("owners").alias("owners"),
-            or_zero("records").alias("records"),
-        )
-        .where("problem IS NOT NULL")
+        duties.unionByName(members.where(_IS_ASSIGNED).distinct(), allowMissingColumns=True)
+        .withColumn("records", F.max(records).over(Window.partitionBy(*PARTITION)))
+        .groupBy(*GROUP_PARTITION, records)
+        .agg(F.count("member_id").alias("owners"))
+        .select(*GROUP_PARTITION, problem.alias("problem"), owners, records)
+        .where("group_id IS NOT NULL AND problem IS NOT NULL")
+        .fillna(0, "records")
     )
 
 
 def backlog_age(log: DataFrame, commits: DataFrame) -> DataFrame:
-    """What lies unread beyond each position, in records, bytes and time since the oldest."""
-    now = log.agg(F.max("fetched_at")).scalar()
+    """What lies unread beyond each position, in records, bytes and time since the oldest.
+
+    The positions, one per group, cut a partition into stretches. Each record counts once, in its
+    stretch, however many groups are behind it; a backlog is the sum of the stretches ahead.
+    """
     positions = checkpoint(group_positions(commits))
-    return with_tail_totals(positions, "current_offset", log).select(
-        *GROUP_PARTITION,
-        "current_offset",
-        F.col("tail_records").alias("unread_records"),
-        F.col("tail_bytes").alias("unread_bytes"),
-        F.col("tail_oldest_ts").alias("oldest_ts"),
-        micros_between("tail_oldest_ts", now).alias("age_us"),
+    cuts = positions.groupBy(*PARTITION).agg(F.collect_set("current_offset").alias("cuts"))
+    last_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("record_offset")))
+    records = log.select(*POSITION, "record_ts", byte_length("record_value").alias("bytes"))
+    stretches = (
+        join_lookup(records, cuts, PARTITION)
+        .groupBy(*PARTITION, last_cut.alias("current_offset"))
+        .agg(
+            F.count("*").alias("records"),
+            F.sum("bytes").alias("bytes"),
+            F.min("record_ts").alias("record_ts"),
+        )
+    )
+    ahead = Window.partitionBy(*PARTITION).orderBy(F.desc("current_offset"))
+    now = log.agg(F.max("fetched_at")).scalar()
+    return (
+        positions.unionByName(stretches, allowMissingColumns=True)
+        .select(
+            *positions.columns,
+            or_zero(F.sum("records").over(ahead)).alias("unread_records"),
+            or_zero(F.sum("bytes").over(ahead)).alias("unread_bytes"),
+            F.min("record_ts").over(ahead).alias("oldest_ts"),
+        )
+        .where("group_id IS NOT NULL")
+        .withColumn("age_us", micros_between("oldest_ts", now))
     )
 
 
@@ -156,11 +166,11 @@ def commit_rewinds(log: DataFrame, commits: DataFrame) -> DataFrame:
         F.col("committed_offset").alias("to_offset"),
     ).where("to_offset < from_offset")
 
-    both_ends = checkpoint(rewinds).withColumn("end", F.explode(F.array("to_offset", "from_offset")))
+    ends = checkpoint(rewinds).withColumn("end", F.explode(F.array("to_offset", "from_offset")))
     return (
-        with_tail_totals(both_ends, "end", log)
+        with_records_from(ends, "end", log)
         .groupBy(*rewinds.columns)
-        .agg((F.max("tail_records") - F.min("tail_records")).alias("replayed_records"))
+        .agg((F.max("records_from") - F.min("records_from")).alias("replayed_records"))
     )
 
 

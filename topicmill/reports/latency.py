@@ -17,8 +17,7 @@ from topicmill.functions.times import (
 from topicmill.operators.decode import timed_messages
 from topicmill.operators.log_lines import once_per_line, receipts
 from topicmill.operators.percentiles import exact_percentiles, percentile_rank
-from topicmill.reports.delivery import first_receipts
-from topicmill.reports.writes import once_per_message
+from topicmill.reports.delivery import acknowledged_writes, first_receipts
 
 # The upper ends, excluded, of all histogram buckets but the last.
 LATENCY_TARGETS = (0, MILLISECOND, 10 * MILLISECOND, 100 * MILLISECOND, SECOND, MINUTE, HOUR)
@@ -69,7 +68,8 @@ def latency_anomalies(log: DataFrame, spreads: int = 6) -> DataFrame:
         is_middle = F.row_number().over(topic.orderBy(value)) == percentile_rank(
             F.count("*").over(topic), 50
         )
-        return hours.withColumn(name, F.when(is_middle, value)).withColumn(name, F.max(name).over(topic))
+        marked = hours.withColumn(name, F.when(is_middle, value))
+        return marked.withColumn(name, F.max(name).over(topic))
 
     keys = ["topic", "hour_start"]
     median, usual = F.col("median_us"), F.col("usual_us")
@@ -85,9 +85,7 @@ def latency_anomalies(log: DataFrame, spreads: int = 6) -> DataFrame:
 
 def latency_stages(outcomes: DataFrame, logs: DataFrame) -> DataFrame:
     """Per group and topic: percentiles of the wait for the write, and then for the reader."""
-    acknowledged = once_per_message(
-        outcomes.where("ok AND finished_at IS NOT NULL"), "topic", "started_at", "finished_at"
-    )
+    acknowledged = acknowledged_writes(outcomes.where("finished_at IS NOT NULL"))
     keys, percents = ["group_id", "topic"], {"p50_us": 50, "p99_us": 99}
     stages = {
         "write": micros_between("started_at", "finished_at"),
@@ -134,11 +132,24 @@ def latency_histogram(logs: DataFrame, targets: Sequence[int] = LATENCY_TARGETS)
 
 
 def slowest_receipts(logs: DataFrame, count: int = 20) -> DataFrame:
-    """Each group's slowest deliveries. A task passes on only its own slowest for the ranking."""
+    """Each group's slowest deliveries.
+
+    Every task that reads lines passes on only its own slowest. Repeated rows are removed from
+    those, and not from the whole table, before the final ranking.
+    """
+
+    def slowest(lines: DataFrame, *among: str) -> DataFrame:
+        ranking = Window.partitionBy(*among).orderBy(F.desc_nulls_last("latency_us"), "line_id")
+        ranked = lines.withColumn("place", F.dense_rank().over(ranking))
+        return ranked.where(F.col("place") <= count)
+
     details = ["pod", "topic", "id", "partition_no", "record_offset", "latency_us"]
-    slowest_first = Window.partitionBy("group_id").orderBy(F.desc_nulls_last("latency_us"), "line_id")
     return (
-        once_per_line(receipts(logs.where("group_id IS NOT NULL")), "group_id", *details)
-        .select("group_id", F.row_number().over(slowest_first).alias("place"), "line_id", *details)
-        .where((F.col("place") <= count) & F.col("latency_us").isNotNull())
+        receipts(logs.where("group_id IS NOT NULL"))
+        .withColumn("task", F.spark_partition_id())
+        .transform(slowest, "group_id", "task")
+        .transform(once_per_line, "group_id", *details)
+        .transform(slowest, "group_id")
+        .where("latency_us IS NOT NULL")
+        .select("group_id", "place", "line_id", *details)
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.numbers import floor_div, or_zero
-from topicmill.functions.times import SECOND, micros_between, utc_day
+from topicmill.functions.numbers import or_zero
+from topicmill.functions.times import SECOND, micros_between, period_number, utc_day
 from topicmill.operators import log_lines
 from topicmill.operators.components import connected_components
 from topicmill.operators.decode import rejects
-from topicmill.operators.joins import join_salted
+from topicmill.operators.joins import join_lookup, join_salted, key_sample
 from topicmill.operators.log_lines import (
     consumer_lines,
     is_receipt,
@@ -17,16 +17,8 @@ from topicmill.operators.log_lines import (
     receipts,
     says,
 )
-from topicmill.operators.ordered import (
-    earlier_min,
-    earlier_sum,
-    in_blocks,
-    instant_block,
-    sampled_block,
-    with_earlier,
-)
+from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
 from topicmill.operators.percentiles import exact_percentiles
-from topicmill.reports.writes import once_per_message
 from topicmill.schemas import GROUP_PARTITION
 from topicmill.sources.scratch import checkpoint
 
@@ -40,10 +32,11 @@ def partition_ownership(logs: DataFrame) -> DataFrame:
     block before if the pod is the same.
     """
     block = sampled_block(logs, F.unix_micros("logged_at"), "line_id")
-    lines = once_per_line(labelled_receipts(logs), *GROUP_PARTITION, "pod", "logged_at", "record_offset")
     in_block = Window.partitionBy(*GROUP_PARTITION, "_block").orderBy(*_LINE_ORDER)
     pieces = checkpoint(
-        in_blocks(lines, GROUP_PARTITION, block)
+        labelled_receipts(logs)
+        .transform(once_per_line, *GROUP_PARTITION, "pod", "logged_at", "record_offset")
+        .withColumn("_block", F.lit(0) if block is None else block)
         .withColumn("takes_over", ~F.lag("pod").over(in_block).eqNullSafe(F.col("pod")))
         .withColumn("piece", F.count_if("takes_over").over(in_block))
         .groupBy(*GROUP_PARTITION, "_block", "piece", "pod")
@@ -124,53 +117,52 @@ def pod_runs(logs: DataFrame) -> DataFrame:
 
 
 def read_outages(logs: DataFrame, max_pause: int = 10 * SECOND) -> DataFrame:
-    """Each pod's series of read errors at most ``max_pause`` apart, and its next receipt."""
-    instants = (
-        once_per_line(
-            consumer_lines(logs),
-            "pod",
-            F.unix_micros("logged_at").alias("at"),
-            says(log_lines.READ_FAILED).alias("fails"),
-            is_receipt().alias("receives"),
-        )
-        .groupBy("pod", "at")
-        .agg(F.count_if("fails").alias("failures"), F.bool_or("receives").alias("receives"))
-    )
-    failures = with_earlier(
-        instants,
-        ["pod"],
-        ["at"],
-        instant_block("at"),
-        descending=True,
-        next_receipt=earlier_min(F.when(F.col("receives"), F.col("at"))),
-    ).where("failures > 0")
+    """Each pod's series of read errors at most ``max_pause`` apart, and its next receipt.
 
-    # No outage can end inside a slot of one pause's length, so the window need only see slots.
-    slots = failures.groupBy("pod", floor_div(F.col("at"), max_pause)).agg(
-        F.min("at").alias("first"),
-        F.max("at").alias("last"),
-        F.sum("failures").alias("failures"),
-        F.max_by("next_receipt", "at").alias("next_receipt"),
-    )
-    in_time = Window.partitionBy("pod").orderBy("first")
-    return (
-        slots.withColumn("is_new", F.col("first") - F.lag("last").over(in_time) > max_pause)
-        .withColumn("outage", F.count_if("is_new").over(in_time))
+    Time is cut into slots of one pause, in each of which at most one outage ends. Lines shrink to
+    a row or two per slot before any window sees them.
+    """
+    at, lines = F.col("logged_at"), consumer_lines(logs)
+    slot = period_number(at, max_pause).alias("slot")
+    in_time = Window.partitionBy("pod").orderBy("slot")
+    outages = checkpoint(
+        once_per_line(lines.where(says(log_lines.READ_FAILED)), "pod", at)
+        .groupBy("pod", slot)
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("failures"))
+        .withColumn("pause", micros_between(F.lag("last").over(in_time), "first"))
+        .withColumn("outage", F.count_if(F.col("pause") > max_pause).over(in_time))
         .groupBy("pod", "outage")
         .agg(
-            F.timestamp_micros(F.min("first")).alias("started_at"),
-            F.timestamp_micros(F.max("last")).alias("ended_at"),
+            F.min("first").alias("started_at"),
+            F.max("last").alias("ended_at"),
             F.sum("failures").alias("failures"),
-            F.timestamp_micros(F.max_by("next_receipt", "last")).alias("recovered_at"),
         )
-        .drop("outage")
+    ).withColumn("logged_at", F.col("ended_at"))
+
+    received = lines.where(is_receipt()).select("pod", at, slot)
+    earliest_receipts = (
+        join_lookup(received, outages.select("pod", slot, "ended_at"), ["pod", "slot"], "left")
+        .groupBy("pod", "slot", at > F.col("ended_at"))
+        .agg(F.min(at).alias("logged_at"))
+        .select("pod", at, at.alias("received_at"))
+    )
+    # An outage sorts before a receipt at its very end, which therefore doesn't count as later.
+    later = Window.partitionBy("pod").orderBy(at.desc(), "received_at")
+    return (
+        outages.unionByName(earliest_receipts, allowMissingColumns=True)
+        .withColumn("recovered_at", F.min("received_at").over(later))
+        .where("failures IS NOT NULL")
+        .select("pod", "started_at", "ended_at", "failures", "recovered_at")
     )
 
 
 def pod_clock_skew(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per pod, the gaps from a write's start to its receipt. Negative ones betray a slow clock."""
-    received = once_per_line(receipts(logs), "pod", "logged_at", F.col("id").alias("message_id"))
-    gaps = join_salted(received, once_per_message(outcomes, "started_at"), ["message_id"]).select(
+    received = once_per_line(receipts(logs), "pod", "logged_at", "id")
+    started = outcomes.groupBy(F.col("message_id").alias("id")).agg(
+        F.max("started_at").alias("started_at")
+    )
+    gaps = join_salted(received, started, ["id"], sample=receipts(key_sample(logs))).select(
         "pod", micros_between("started_at", "logged_at").alias("gap")
     )
     percents = {"min_gap_us": 0, "median_gap_us": 50}

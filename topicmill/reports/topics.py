@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from topicmill.functions.numbers import or_zero
 from topicmill.functions.text import byte_length, utf8_text
 from topicmill.functions.times import HOUR, period_number
-from topicmill.operators.joins import join_lookup
-from topicmill.operators.offsets import listed_partitions, partition_extents, with_tail_totals
-from topicmill.operators.ordered import find_gaps
-from topicmill.schemas import PARTITION, POSITION
+from topicmill.operators.offsets import listed_partitions, partition_extents, with_records_from
+from topicmill.operators.ordered import offset_block
+from topicmill.schemas import PARTITION
 from topicmill.sources.scratch import checkpoint
 
+_MAX_PUSHED_RANGES = 64
+
 
 def record_bytes() -> Column:
     """The size of a record's key and value together."""
@@ -74,32 +75,74 @@ def partition_balance(summaries: DataFrame, topics: DataFrame) -> DataFrame:
 def peek(log: DataFrame, count: int = 10) -> DataFrame:
     """Each topic's first raw records by offset, then partition.
 
-    Only positions are ranked, and each task keeps just its own best before the shuffle. The
-    values of the winners are fetched afterwards.
+    Each task keeps just its own best before the shuffle, and is given only likely ones to sort.
     """
-    place = F.row_number().over(Window.partitionBy("topic").orderBy("record_offset", "partition_no"))
-    first = log.select(*POSITION, place.alias("place")).where(F.col("place") <= count)
-    return join_lookup(log, checkpoint(first), POSITION).select(
-        "topic",
-        "place",
-        "partition_no",
-        "record_offset",
-        F.hex("record_key").alias("key_hex"),
-        utf8_text(F.col("record_value")).alias("value_text"),
-        "record_ts",
+    from_start = Window.partitionBy("topic").orderBy("record_offset", "partition_no")
+    return (
+        log.where(_near_start(log, count))
+        .withColumn("place", F.row_number().over(from_start))
+        .where(F.col("place") <= count)
+        .select(
+            "topic",
+            "place",
+            "partition_no",
+            "record_offset",
+            F.hex("record_key").alias("key_hex"),
+            utf8_text(F.col("record_value")).alias("value_text"),
+            "record_ts",
+        )
     )
 
 
+def _near_start(log: DataFrame, count: int) -> Column:
+    """Ranges of offsets that hold each topic's first records, so that Parquet can skip the rest.
+
+    The positions are split into ``count`` classes. Each class has a record at or below the
+    highest of the classes' lowest offsets, so no higher offset can be among the first ``count``.
+    """
+    offset = F.col("record_offset")
+    classes = log.groupBy("topic", F.pmod(F.hash("partition_no", offset), F.lit(max(count, 1))))
+    enough = F.when(F.count("*") >= count, F.max("lowest")).otherwise(F.max("highest"))
+    ranges = (
+        classes.agg(F.min(offset).alias("lowest"), F.max(offset).alias("highest"))
+        .groupBy("topic")
+        .agg(F.min("lowest").alias("low"), enough.alias("high"))
+        .take(_MAX_PUSHED_RANGES + 1)
+    )
+    if not 0 < len(ranges) <= _MAX_PUSHED_RANGES:
+        return F.lit(True)
+    return F.expr(" OR ".join(f"record_offset BETWEEN {row.low} AND {row.high}" for row in ranges))
+
+
 def offset_gaps(log: DataFrame) -> DataFrame:
-    """Stretches of offsets missing inside a partition, with the record times around them."""
-    return find_gaps(log, PARTITION, "record_offset", detail="record_ts").select(
-        *PARTITION,
-        F.col("first_missing").alias("from_offset"),
-        F.col("last_missing").alias("to_offset"),
-        (F.col("last_missing") - F.col("first_missing") + 1).alias("missing"),
-        F.col("before").alias("ts_before"),
-        F.col("after").alias("ts_after"),
+    """Stretches of offsets missing inside a partition, with the record times around them.
+
+    Records are sorted only inside blocks of offsets. The gaps between blocks come from one row
+    for each, so no task sees the whole of a long partition.
+    """
+
+    def gaps(spans: DataFrame, within: list[str], last_offset: str, last_ts: str) -> DataFrame:
+        neighbours = Window.partitionBy(*within).orderBy(offset)
+        previous = F.lag(last_offset).over(neighbours)
+        return spans.select(
+            *PARTITION,
+            (previous + 1).alias("from_offset"),
+            (offset - 1).alias("to_offset"),
+            (offset - previous - 1).alias("missing"),
+            F.lag(last_ts).over(neighbours).alias("ts_before"),
+            F.col("record_ts").alias("ts_after"),
+        ).where("missing > 0")
+
+    offset = F.col("record_offset")
+    records = log.withColumn("block", offset_block(offset))
+    blocks = records.groupBy(*PARTITION, "block").agg(
+        F.min(offset).alias("record_offset"),
+        F.min_by("record_ts", offset).alias("record_ts"),
+        F.max(offset).alias("last_offset"),
+        F.max_by("record_ts", offset).alias("last_ts"),
     )
+    inside_blocks = gaps(records, [*PARTITION, "block"], "record_offset", "record_ts")
+    return inside_blocks.unionByName(gaps(blocks, PARTITION, "last_offset", "last_ts"))
 
 
 def offsets_for_times(log: DataFrame) -> DataFrame:
@@ -123,14 +166,14 @@ def offsets_for_times(log: DataFrame) -> DataFrame:
     past_the_end = hourly.groupBy(*PARTITION).agg(
         F.max("hour").alias("after_hour"),
         (F.max("highest") + 1).alias("start_offset"),
-        F.lit(0).alias("tail_records"),
+        F.lit(0).alias("records_from"),
     )
 
     def is_served(hour: Column) -> Column:
         return hour.between(F.coalesce(F.col("after_hour") + 1, hour), F.coalesce("until_hour", hour))
 
     return (
-        with_tail_totals(restarts, "start_offset", log)
+        with_records_from(restarts, "start_offset", log)
         .unionByName(past_the_end, allowMissingColumns=True)
         .withColumn("hours", hourly.agg(F.collect_set("hour")).scalar())
         .withColumn("hour", F.explode(F.filter("hours", is_served)))
@@ -138,6 +181,6 @@ def offsets_for_times(log: DataFrame) -> DataFrame:
             *PARTITION,
             F.timestamp_micros(F.col("hour") * HOUR).alias("replay_from"),
             "start_offset",
-            F.col("tail_records").alias("records_to_read"),
+            F.col("records_from").alias("records_to_read"),
         )
     )

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import or_zero
-from topicmill.functions.times import SECOND, utc_day, utc_hour_of_day
+from topicmill.functions.times import SECOND, period_number, utc_day, utc_hour_of_day
 from topicmill.operators.decode import messages
-from topicmill.operators.joins import frequent_values
+from topicmill.operators.joins import frequent_values, join_lookup
 from topicmill.operators.ordered import earlier_sum, instant_block, with_earlier
 from topicmill.reports.topics import record_bytes
 from topicmill.schemas import PARTITION
+from topicmill.sources.scratch import checkpoint
 
 # 2^14 registers: at most 8 KB per summary, and a standard error of 0.8 percent.
 _SKETCH_LOG_REGISTERS = 14
@@ -50,13 +51,22 @@ def throughput_rollup(log: DataFrame) -> DataFrame:
 def peak_throughput(log: DataFrame, span_seconds: Sequence[int] = (1, 60, 3600)) -> DataFrame:
     """Each topic's fullest span of each length, among all spans that start at a record's time.
 
-    One sweep along time serves all lengths. The records of an instant *enter* a span as soon as
-    its start is less than a span before them, and *leave* it once the start has passed them.
+    Exact times matter only in the seconds where a peak could start or end. The records of any
+    other second count as one instant, and so are a single row by the time they are shuffled.
+
+    One sweep along time then serves all lengths. The records of an instant *enter* a span as soon
+    as its start is less than a span before them, and *leave* it once the start has passed them.
     """
-    instants = log.groupBy("topic", F.unix_micros("record_ts").alias("instant")).count()
+    times = log.select("topic", "record_ts", period_number("record_ts", SECOND).alias("second"))
+    edges = checkpoint(_edges_of_possible_peaks(times, span_seconds))
+    instant = F.when(F.col("is_edge"), F.unix_micros("record_ts"))
     # Length 0 is the instant itself. It sorts before entries at the same time: ends are excluded.
-    events = instants.withColumn("length", F.explode(F.lit([0, *span_seconds]))).select(
-        "topic", "length", "count", (F.col("instant") - F.col("length").cast("bigint") * SECOND).alias("at")
+    events = (
+        join_lookup(times, edges, ["topic", "second"], "left")
+        .groupBy("topic", F.coalesce(instant, F.col("second") * SECOND).alias("instant"))
+        .count()
+        .withColumn("length", F.explode(F.lit([0, *span_seconds])))
+        .withColumn("at", F.col("instant") - F.col("length").cast("bigint") * SECOND)
     )
     swept = with_earlier(
         events,
@@ -87,6 +97,41 @@ def peak_throughput(log: DataFrame, span_seconds: Sequence[int] = (1, 60, 3600))
     )
 
 
+def _edges_of_possible_peaks(times: DataFrame, span_seconds: Sequence[int]) -> DataFrame:
+    """The seconds in which a peak may start or end, judging by the counts per second.
+
+    The best span of ``n`` seconds that starts in a given second holds at least the records of the
+    next ``n`` whole seconds, and at most those of ``n + 1``. The windows grow with the calendar.
+    """
+    topic = Window.partitionBy("topic")
+
+    def records_within(seconds: int) -> Column:
+        frame = topic.orderBy("second").rangeBetween(Window.unboundedPreceding, seconds - 1)
+        return or_zero(F.sum("count").over(frame))
+
+    bounds = {
+        f"next_{seconds}": records_within(seconds) - records_within(0)
+        for length in span_seconds
+        for seconds in (length, length + 1)
+    }
+    lengths_in_reach = (
+        F.when(F.col(f"next_{length + 1}") >= F.max(f"next_{length}").over(topic), length)
+        for length in span_seconds
+    )
+    second = F.col("second")
+    return (
+        times.groupBy("topic", second)
+        .count()
+        .withColumns(bounds)
+        .withColumn("lengths", F.array(*lengths_in_reach))
+        .withColumn("length", F.explode("lengths"))
+        .where("length IS NOT NULL")
+        .select("topic", F.explode(F.array(second, second + F.col("length"))).alias("second"))
+        .distinct()
+        .withColumn("is_edge", F.lit(True))
+    )
+
+
 def heavy_keys(log: DataFrame, one_in: int = 500) -> DataFrame:
     """The keys carried by at least one in ``one_in`` of the keyed records, with their counts.
 
@@ -95,13 +140,13 @@ def heavy_keys(log: DataFrame, one_in: int = 500) -> DataFrame:
     """
     keyed = log.where("record_key IS NOT NULL")
     key_hash = F.xxhash64("record_key")
-    candidates = frequent_values(keyed, key_hash, 1 / (one_in + 1)).first()[0]
+    candidates = frequent_values(keyed, key_hash, 1 / (one_in + 1))
     candidate_key = F.when(key_hash.isin(candidates), F.col("record_key"))
-    counts = keyed.groupBy(candidate_key.alias("key")).count()
+    counts = checkpoint(keyed.groupBy(candidate_key.alias("key")).count())
     return (
         counts.withColumn("keyed_records", or_zero(counts.agg(F.sum("count")).scalar()))
         .where(F.col("key").isNotNull() & (F.col("count") * one_in >= F.col("keyed_records")))
-        .select(F.hex("key").alias("key_hex"), F.col("count").alias("estimated_records"), "keyed_records")
+        .selectExpr("hex(key) AS key_hex", "count AS estimated_records", "keyed_records")
     )
 
 

@@ -1,17 +1,12 @@
 """How the producer's writes went, from one outcome row per attempted message."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.numbers import div
+from topicmill.functions.numbers import div, or_zero
 from topicmill.functions.times import HOUR, MILLISECOND, micros_between, period_start
-from topicmill.operators.ordered import (
-    earlier_max,
-    earlier_sum,
-    find_gaps,
-    instant_block,
-    with_earlier,
-)
+from topicmill.operators.bitsets import runs, to_bitsets
+from topicmill.operators.ordered import instant_block
 from topicmill.operators.requests import MAX_COUNT, accepted_requests, validate_requests
 
 
@@ -64,53 +59,85 @@ def request_reconciliation(requests: DataFrame, outcomes: DataFrame) -> DataFram
 def missing_sequence_ranges(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The runs of sequence numbers in each accepted request that were never acknowledged.
 
-    They are the gaps between acknowledged numbers once -1 and the count are added as fence
-    posts, so the missing numbers themselves are never listed.
+    They are the gaps between the acknowledged runs, once the count is added as a last run, so
+    the missing numbers are never listed. The largest count allowed bounds what a window sees.
     """
-    accepted = accepted_requests(requests).select("request_id", "topic", "requested_count")
-    posts = accepted.select("request_id", F.explode(F.array(F.lit(-1), "requested_count")))
-    acknowledged = outcomes.where(F.col("ok") & F.col("seq_number").between(0, MAX_COUNT))
-    numbers = acknowledged.select("request_id", "seq_number").union(posts).distinct()
+    acknowledged = outcomes.where(F.col("ok") & F.col("seq_number").between(0, MAX_COUNT - 1))
+    ends = accepted_requests(requests).selectExpr(
+        "request_id", "topic", "requested_count", "requested_count AS first"
+    )
+    request = Window.partitionBy("request_id").orderBy("first", "last")
+    whole = request.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        find_gaps(numbers, ["request_id"], "seq_number")
-        .join(accepted, "request_id")
-        .where("last_missing < requested_count")
-        .selectExpr(
+        to_bitsets(acknowledged, ["request_id"], "seq_number")
+        .select("request_id", runs())
+        .unionByName(ends, allowMissingColumns=True)
+        .select(
             "request_id",
-            "topic",
-            "first_missing AS from_seq",
-            "last_missing AS to_seq",
-            "last_missing - first_missing + 1 AS missing",
+            F.max("topic").over(whole).alias("topic"),
+            (F.lag("last", default=-1).over(request) + 1).alias("from_seq"),
+            (F.col("first") - 1).alias("to_seq"),
+            F.max("requested_count").over(whole).alias("requested_count"),
         )
+        .where("from_seq <= to_seq AND to_seq < requested_count")
+        .withColumn("missing", F.expr("to_seq - from_seq + 1"))
+        .drop("requested_count")
     )
 
 
 def writes_in_flight(outcomes: DataFrame) -> DataFrame:
-    """Per topic: the most writes open at once, when that first was, and the time any was open."""
+    """Per topic: the most writes open at once, when that first was, and the time any was open.
+
+    Each block of time is swept on its own, counting a ``level`` from 0. Adding the writes open at
+    its start then gives the true peak, and tells whether its lowest level was a pause.
+    """
     writes = once_per_message(
         outcomes.where("finished_at > started_at"), "topic", "started_at", "finished_at"
     )
-    opens = F.col("edge") == "started_at"
-    instants = (
+    at, level, opens = F.col("at"), F.col("level"), F.col("edge") == "started_at"
+    in_block = Window.partitionBy("topic", "block").orderBy(at)
+    blocks = (
         writes.unpivot("topic", ["started_at", "finished_at"], "edge", "instant")
         .groupBy("topic", F.unix_micros("instant").alias("at"))
-        .agg(F.count_if(opens).alias("opened"), F.count_if(~opens).alias("closed"))
-    )
-    change = F.col("opened") - F.col("closed")
-    swept = with_earlier(
-        instants,
-        ["topic"],
-        ["at"],
-        instant_block("at"),
-        open_before=earlier_sum(change),
-        previous_at=earlier_max("at"),
+        .agg(F.count_if(opens).alias("writes"), F.sum(F.when(opens, 1).otherwise(-1)).alias("step"))
+        .withColumn("block", instant_block(at))
+        .withColumns(
+            {"level": F.sum("step").over(in_block), "lasts": F.lead(at).over(in_block) - at}
+        )
+        .groupBy("topic", "block", level)
+        .agg(
+            *(F.sum(name).alias(name) for name in ["writes", "step", "lasts"]),
+            F.min(at).alias("first"),
+            F.max(at).alias("last"),
+        )
+        .groupBy("topic", "block")
+        .agg(
+            *(F.sum(name).alias(name) for name in ["writes", "step"]),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max(level).alias("highest"),
+            F.max_by("first", level).alias("highest_at"),
+            F.min(level).alias("lowest"),
+            F.min_by(or_zero("lasts"), level).alias("lowest_for"),
+        )
     )
-    peak = F.max(F.struct((F.col("open_before") + change).alias("open"), (-F.col("at")).alias("earliness")))
-    return swept.groupBy("topic").agg(
-        F.sum("opened").alias("writes"),
-        peak["open"].alias("peak_open"),
-        F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
-        F.sum(F.when(F.col("open_before") > 0, F.col("at") - F.col("previous_at"))).alias("busy_us"),
+
+    in_topic = Window.partitionBy("topic").orderBy("block")
+    open_before = F.sum("step").over(in_topic) - F.col("step")
+    busy_since = F.when(open_before > 0, F.lag("last").over(in_topic)).otherwise(F.col("first"))
+    paused = F.when(open_before + F.col("lowest") == 0, F.col("lowest_for")).otherwise(0)
+    earliest_peak = F.min_by("highest_at", F.struct(-F.col("peak"), "block"))
+    return (
+        blocks.withColumns(
+            {"peak": open_before + F.col("highest"), "busy": F.col("last") - busy_since - paused}
+        )
+        .groupBy("topic")
+        .agg(
+            F.sum("writes").alias("writes"),
+            F.max("peak").alias("peak_open"),
+            F.timestamp_micros(earliest_peak).alias("peak_at"),
+            F.sum("busy").alias("busy_us"),
+        )
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from topicmill.operators.bitsets import bit_of, word_of
 from topicmill.operators.joins import join_lookup
 from topicmill.operators.requests import accepted_requests
 from topicmill.sources.batch_table import MergeTable
@@ -40,20 +41,20 @@ class RequestResults(StreamJob):
         return self._results.read()
 
     def _writer(self, outcomes: DataFrame) -> DataStreamWriter:
-        answers = outcomes.where("ok IS NOT NULL").select("request_id", "seq_number", "ok", "finished_at")
-        return answers.writeStream.foreachBatch(self._merge)
+        answers = outcomes.select("request_id", "seq_number", "ok", "finished_at")
+        return answers.where("ok IS NOT NULL").writeStream.foreachBatch(self._merge)
 
     def _merge(self, outcomes: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         bits = (
             join_lookup(outcomes, self._accepted, ["request_id"])
             .where("seq_number >= 0 AND seq_number < requested_count")
-            .selectExpr(
+            .select(
                 *_REQUEST,
-                "seq_number div 64 AS word",
-                "shiftleft(1L, int(seq_number % 64)) AS answered",
-                "if(ok, answered, 0) AS acknowledged",
-                "finished_at AS completed_at",
+                word_of("seq_number"),
+                bit_of("seq_number").alias("answered"),
+                F.when(F.col("ok"), bit_of("seq_number")).otherwise(0).alias("acknowledged"),
+                F.col("finished_at").alias("completed_at"),
             )
         )
         self._answers.merge(bits, label)
