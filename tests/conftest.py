@@ -1,10 +1,13 @@
 import os
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import OddTables, write_tables
 from topicmill.operators import joins, ordered
 from topicmill.session import build_session, default_settings
+from topicmill.sources import files
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +55,22 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def crash_before(monkeypatch):
+    """Expect the block to die just as it is about to commit a batch to a folder of this name."""
+    rename = files.rename
+
+    @contextmanager
+    def crash(folder: str):
+        def rename_or_crash(spark, source, target):
+            if Path(target).parent.name == folder:
+                raise OSError("planned crash")
+            rename(spark, source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="planned crash"):
+            patch.setattr(files, "rename", rename_or_crash)
+            yield
+
+    return crash

@@ -1,0 +1,128 @@
+"""The text formats restated in plain Python, one value at a time, to check Spark's reading."""
+
+import codecs
+import json
+import re
+from datetime import date
+from fractions import Fraction
+
+codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
+
+_TIME = re.compile(
+    r"(\d{4})-(\d\d)-(\d\d)T([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(?:\.(\d+))?"
+    r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))",
+    re.ASCII,
+)
+_TERM = r"(\d+(?:\.\d+)?)(h|ms|m|s|µs|ns)"
+_RECEIPT = re.compile(
+    r"(?=message received: id=([^ ]*) seq=(-?\d+) partition=(\d+) offset=(\d+)"
+    rf' latency=(-?(?:{_TERM})+)(?:[ "]|\Z))',
+    re.ASCII,
+)
+_NANOS = {"h": 3600 * 10**9, "m": 60 * 10**9, "s": 10**9, "ms": 10**6, "µs": 10**3, "ns": 1}
+_DAYS_IN_400_YEARS = 146_097
+
+
+class Entries(list):
+    """A JSON object as its list of names and values, repeated names included."""
+
+    def named(self, name: str) -> list:
+        wanted = (value for key, value in self if key.isascii() and key.lower() == name)
+        return [value for value in wanted if value is not None]
+
+
+def _refuse(constant: str):
+    raise ValueError(constant)
+
+
+_JSON = json.JSONDecoder(object_pairs_hook=Entries, parse_constant=_refuse)
+
+
+def _is_bigint(value) -> bool:
+    return type(value) is int and -(2**63) <= value < 2**63
+
+
+def _unicode(text: str) -> str:
+    return re.sub("[\ud800-\udfff]", "\ufffd", text)
+
+
+def time_micros(text: str) -> int | None:
+    if not (match := _TIME.fullmatch(text)):
+        return None
+    year, month, day, hour, minute, second = map(int, match.groups()[:6])
+    try:
+        days = (date(2000 + year % 400, month, day) - date(1970, 1, 1)).days
+    except ValueError:
+        return None
+    days += (year // 400 - 5) * _DAYS_IN_400_YEARS
+    zone = int(f"{match[8]}{int(match[9]) * 60 + int(match[10])}") if match[8] else 0
+    seconds = ((days * 24 + hour) * 60 + minute - zone) * 60 + second
+    return seconds * 10**6 + int((match[7] or "").ljust(6, "0")[:6])
+
+
+def decode(value: bytes | None) -> tuple:
+    """The error, id, payload, time in microseconds, source and sequence number."""
+
+    def reject(error: str) -> tuple:
+        return (error, None, None, None, None, None)
+
+    if not value:
+        return reject("empty")
+    try:
+        document = _JSON.decode(value.decode(errors="replace_each_byte"))
+    except ValueError:
+        return reject("syntax")
+    entries = Entries() if document is None else document
+    if not isinstance(entries, Entries):
+        return reject("not_object")
+
+    texts = {name: entries.named(name) for name in ["id", "payload", "timestamp", "source"]}
+    numbers = [0, *entries.named("seq_number")]
+    all_strings = all(isinstance(text, str) for found in texts.values() for text in found)
+    if not all_strings or not all(map(_is_bigint, numbers)):
+        return reject("wrong_type")
+    times = [time_micros(text) for text in ["0001-01-01T00:00:00Z", *texts["timestamp"]]]
+    if None in times:
+        return reject("bad_timestamp")
+
+    last = {name: _unicode(["", *found][-1]) for name, found in texts.items()}
+    time = None if times[-1] == times[0] else times[-1]
+    return (None, last["id"], last["payload"], time, last["source"], numbers[-1])
+
+
+def field_types(value: bytes | None) -> set[tuple[str, str]]:
+    """The names and JSON types at the top level of a value that is exactly one object."""
+    types = {str: "string", bool: "boolean", type(None): "null", list: "array", Entries: "object"}
+    try:
+        document = _JSON.decode((value or b"").decode(errors="replace_each_byte"))
+    except ValueError:
+        return set()
+    entries = document if isinstance(document, Entries) else []
+    return {(_unicode(name), types.get(type(content), "number")) for name, content in entries}
+
+
+def requested_count(body: str | None) -> int | None:
+    try:
+        document, _ = _JSON.raw_decode((body or "").lstrip(" \t\r\n"))
+    except ValueError:
+        return None
+    entries = Entries() if document is None else document
+    if not isinstance(entries, Entries):
+        return None
+    counts = [0, *entries.named("count")]
+    return counts[-1] if all(map(_is_bigint, counts)) else None
+
+
+def duration_micros(text: str) -> int | None:
+    nanos = sum(Fraction(number) * _NANOS[unit] for number, unit in re.findall(_TERM, text))
+    if nanos >= 2**63 - 1:
+        return None
+    return (nanos // 1000) * (-1 if text.startswith("-") else 1)
+
+
+def receipt_values(line: str) -> tuple | None:
+    for match in _RECEIPT.finditer(line):
+        seq, partition, offset = map(int, match.group(2, 3, 4))
+        if _is_bigint(seq) and partition < 2**31 and _is_bigint(offset):
+            return (match[1], seq, partition, offset, duration_micros(match[5]))
+    return None

@@ -1,0 +1,13 @@
+"""Helpers for tests of streaming jobs."""
+
+from pathlib import Path
+
+from topicmill.streaming.job import StreamJob
+
+
+def forget_last_commit(job: StreamJob) -> None:
+    """Leave the checkpoint as a crash would between writing a batch's output and committing it."""
+    commits = Path(job.checkpoint, "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)

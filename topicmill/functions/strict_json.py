@@ -7,6 +7,9 @@ The first two gaps close when every string in the text gets a tag character befo
 tag tells strings from other values, and it makes an untagged end marker impossible to forge. For
 the third, objects are brought into a *flat* form, without nested content or needless escapes,
 in which a pattern finds all the entries of a name and nothing else.
+
+Two limits of Spark's parser remain for objects that are not flat already: one nested 1,000 levels
+deep, or with a name of 50,000 characters, counts as malformed.
 """
 
 from pyspark.sql import Column

@@ -5,7 +5,7 @@ import time
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import or_zero
@@ -46,8 +46,9 @@ def produce(
     """
     label = label or new_label()
     started = time.monotonic()
-    checked, records = _serve(requests, partitions, log.end_offsets(), seed=label)
-    records = log.append(records, label)
+    checked = _checked(requests)
+    size = checked.agg(*_size()).first()
+    records = log.append(_records(checked, *size, partitions, log.end_offsets(), seed=label), label)
     duration_ms = _millis_since(started)
 
     is_first = F.col("seq_number") == 0
@@ -67,45 +68,56 @@ def produce_to_broker(
 ) -> DataFrame:
     """Serve the requests into a live broker's topics, and return one result per request.
 
-    Spark acknowledges a write as a whole. If it fails after the client's and Spark's retries,
-    every message counts as an error although some may have been stored. Sending the requests
-    again repeats the same ids, so readers can drop the copies.
+    Spark acknowledges a write as a whole, so each topic gets its own. If that fails after the
+    client's and Spark's retries, all its messages count as errors although some may have been
+    stored. Sending the requests again repeats the same ids, so readers can drop the copies.
     """
     started = time.monotonic()
-    checked, records = _serve(requests, partitions, ends=None, seed="")
-    written = F.col("requested_count")
-    try:
-        broker.write(records)
-    except (Py4JJavaError, PythonException):
-        logger.exception("failed to write messages")
-        written = F.lit(0)
+    checked = _checked(requests)
+    failed_topics = []
+    for topic, *size in checked.where("accepted").groupBy("topic").agg(*_size()).collect():
+        records = _records(checked.where(F.col("topic") == topic), *size, partitions)
+        try:
+            broker.write(records)
+        except (Py4JJavaError, PythonException):
+            logger.exception("failed to write messages to %s", topic)
+            failed_topics.append(topic)
+    written = F.when(~F.col("topic").isin(failed_topics), F.col("requested_count"))
     return _results(checked.withColumn("written", written), _millis_since(started))
 
 
-def _serve(
-    requests: DataFrame, partitions: int, ends: DataFrame | None, seed: str
-) -> tuple[DataFrame, DataFrame]:
-    """The checked requests, and their records, in each topic dealt out by request, then sequence.
+def _checked(requests: DataFrame) -> DataFrame:
+    return stage(validate_requests(requests.select("request_id", "topic", "requested_at", "body")))
+
+
+def _size() -> list[Column]:
+    """Aggregates of checked requests: how many were accepted, and their messages."""
+    asked = F.when(F.col("accepted"), F.col("requested_count"))
+    return [F.count(asked), or_zero(F.sum(asked))]
+
+
+def _records(
+    checked: DataFrame,
+    request_count: int,
+    message_count: int,
+    partitions: int,
+    ends: DataFrame | None = None,
+    seed: str = "",
+) -> DataFrame:
+    """The accepted requests' records, in each topic dealt out by request, then sequence.
 
     Numbering the requests is enough to number their messages, so no message is shuffled.
     """
-    asked, size = F.when(F.col("accepted"), F.col("requested_count")), Observation()
-    checked = stage(
-        validate_requests(requests.select("request_id", "topic", "requested_at", "body")).observe(
-            size, F.count(asked).alias("requests"), or_zero(F.sum(asked)).alias("messages")
-        )
-    )
-    accepted = checked.where("accepted")
-    block = sampled_block(accepted, "request_id", row_count=size.get.get("requests"))
-    records = (
-        with_earlier(accepted, ["topic"], ["request_id"], block, dealt=earlier_sum(asked))
+    accepted, dealt = checked.where("accepted"), earlier_sum("requested_count")
+    block = sampled_block(accepted, "request_id", row_count=request_count)
+    return (
+        with_earlier(accepted, ["topic"], ["request_id"], block, dealt=dealt)
         .withColumn("time_text", format_rfc3339(F.col("requested_at")))
-        .transform(generate_messages, seed, size.get.get("messages"))
+        .transform(generate_messages, seed, message_count)
         .withColumn("number", F.col("dealt") + F.col("seq_number"))
         .transform(route_records, partitions, ends)
         .transform(encode_plain_records)
     )
-    return checked, records
 
 
 def _results(checked: DataFrame, duration_ms: int, *details: str) -> DataFrame:

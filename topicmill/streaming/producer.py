@@ -19,7 +19,7 @@ class ProducerService(StreamJob):
         self.partitions = partitions
 
     def result(self) -> DataFrame:
-        """The result or refusal of every request served."""
+        """The result or refusal of every request that was served into the log."""
         return request_results(self.log).read()
 
     def spread(self) -> DataFrame:
