@@ -4,11 +4,13 @@ import json
 import os
 import signal
 import threading
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceReader,
     DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
@@ -17,6 +19,7 @@ from pyspark.sql.datasource import (
 from tests.builders import frame, request
 from tests.compare import rows
 from topicmill.jobs.produce import produce_to_broker
+from topicmill.operators.decode import messages
 from topicmill.sources.broker import Broker
 from topicmill.streaming.consumer import EARLIEST, ConsumerGroup
 from topicmill.streaming.service import keep_running, stop_on_signals
@@ -37,7 +40,18 @@ def broker(spark, tmp_path):
                     file.write(json.dumps(sent) + "\n")
             return WriterCommitMessage()
 
-    class Reader(SimpleDataSourceStreamReader):
+    def stored() -> list[tuple]:
+        sent = map(json.loads, (tmp_path / "records").read_text().splitlines())
+        return [
+            (key.encode(), value.encode(), topic, partition, offset, None, 0)
+            for offset, (key, value, topic, partition) in enumerate(sent)
+        ]
+
+    class Reader(DataSourceReader):
+        def read(self, partition):
+            return iter(stored())
+
+    class StreamReader(SimpleDataSourceStreamReader):
         def initialOffset(self):
             return {"next": 0}
 
@@ -45,16 +59,11 @@ def broker(spark, tmp_path):
             if down.exists():
                 down.unlink()
                 raise ConnectionError("the broker is down")
-            end = {"next": len((tmp_path / "records").read_text().splitlines())}
+            end = {"next": len(stored())}
             return self.readBetweenOffsets(start, end), end
 
         def readBetweenOffsets(self, start, end):
-            sent = map(json.loads, (tmp_path / "records").read_text().splitlines())
-            records = [
-                (key.encode(), value.encode(), topic, partition, offset, None, 0)
-                for offset, (key, value, topic, partition) in enumerate(sent)
-            ]
-            return iter(records[start["next"] : end["next"]])
+            return iter(stored()[start["next"] : end["next"]])
 
     class StandIn(DataSource):
         def schema(self):
@@ -69,6 +78,9 @@ def broker(spark, tmp_path):
 
         def simpleStreamReader(self, schema):
             (tmp_path / "read_options").write_text(json.dumps(dict(self.options)))
+            return StreamReader()
+
+        def reader(self, schema):
             return Reader()
 
     spark.dataSource.register(StandIn)
@@ -93,6 +105,13 @@ def test_writes_wait_for_the_leader_and_failures_are_counted(spark, tmp_path, br
     }
 
 
+def test_a_snapshot_shows_messages_stamped_by_the_wall_clock(spark, broker):
+    before = datetime.now(UTC)
+    produce_to_broker(frame(spark, "produce_requests", [request(1)]), broker)
+    ((produced_at, fetched_at),) = rows(messages(broker.read(spark, "t")), "produced_at", "fetched_at")
+    assert before < produced_at < fetched_at < datetime.now(UTC)
+
+
 def test_a_subscription_outlasts_a_read_error_and_stops_on_a_signal(spark, tmp_path, broker):
     produce_to_broker(frame(spark, "produce_requests", [request(1, 3)]), broker, partitions=2)
     (tmp_path / "down").touch()

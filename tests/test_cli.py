@@ -44,6 +44,14 @@ def test_a_consumer_receives_all_that_is_produced_served_and_published(run, tmp_
     assert run("consume", log, tmp_path / "groups", "newcomers", "--start", "latest").isEmpty()
 
 
+def test_lag_is_what_was_sent_since_the_group_last_ran(run, tmp_path):
+    log, groups = tmp_path / "log", tmp_path / "groups"
+    assert rows(run("send", "demo", 100, log), "total_sent", "total_errors") == [(100, 0)]
+    run("consume", log, groups, "readers")
+    run("send", "demo", 7, log)
+    assert total(run("lag", log, groups, "readers"), "lag") == 7
+
+
 def test_a_restored_log_serves_the_other_jobs(spark, run, tmp_path, odd_dir):
     log = tmp_path / "restored"
     cli.main(["dump", table_path(odd_dir, "topic_log"), f"{tmp_path}/backup", "--since", "2025-03-09"])

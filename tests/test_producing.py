@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 
 from tests import formats
-from tests.builders import at, frame, message, outbox_row, record, request
+from tests.builders import at, frame, message, outbox_row, outcome, record, request
 from tests.compare import rows
 from topicmill.jobs.outbox import batch_totals, publish_missing, publish_outbox
-from topicmill.jobs.produce import produce, request_results
+from topicmill.jobs.produce import produce, request_results, resend_unacknowledged
 from topicmill.jobs.round_trip import produce_and_consume
 from topicmill.operators.decode import messages
 from topicmill.schemas import POSITION
@@ -114,6 +114,21 @@ def test_a_repeated_round_trip_changes_nothing(spark, tmp_path):
         assert rows(report) == [("t", 0, 3, 3, 0, 3, 3, 0), ("t", 1, 2, 2, 0, 2, 1, 0)]
 
 
+def test_resending_fills_the_holes_of_a_request_once(spark, continued_log, two_partitions):
+    requests = frame(spark, "produce_requests", [request(1, 5)])
+    answers = [outcome(f"m{n}", ok, seq_number=n) for n, ok in enumerate([True, False, True, None])]
+    inputs = requests, frame(spark, "send_outcomes", answers), continued_log, two_partitions
+
+    assert rows(resend_unacknowledged(*inputs)) == [(1, "t", 3, 1, 4)]
+    assert rows(resend_unacknowledged(*inputs)) == []
+    resent = messages(continued_log.appended.read().drop("seq_number"))
+    assert rows(resent, "seq_number", "payload", "partition_no", "record_offset") == [
+        (1, "message payload 1", 1, 0),
+        (3, "message payload 3", 0, 9),
+        (4, "message payload 4", 1, 1),
+    ]
+
+
 def test_an_outbox_continues_the_offsets_and_counts_its_refusals(
     spark, continued_log, two_partitions, crash_before
 ):

@@ -9,7 +9,7 @@ from tests import formats
 from tests.builders import START, frame, request
 from tests.compare import rows
 from tests.fuzz import Fuzz
-from topicmill.operators.requests import accepted_requests, generate_messages, validate_requests
+from topicmill.operators.requests import generate_messages, validate_requests, whole_requests
 from topicmill.operators.routing import route_records
 
 INVALID, OUT_OF_RANGE = "invalid request body", "count must be between 1 and 1000000"
@@ -23,7 +23,8 @@ def validated(spark, bodies: list) -> dict:
 
 
 def messages_for(spark, requests, **options):
-    return generate_messages(accepted_requests(frame(spark, "produce_requests", requests)), **options)
+    checked = validate_requests(frame(spark, "produce_requests", requests))
+    return generate_messages(whole_requests(checked), **options)
 
 
 def test_bounds_and_replies(spark):

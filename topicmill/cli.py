@@ -15,12 +15,15 @@ from topicmill.jobs.backup import dump_log, restore_log
 from topicmill.jobs.catch_up import GroupCatchUp
 from topicmill.jobs.message_store import MessageStore, changes_in
 from topicmill.jobs.outbox import publish_missing, publish_outbox
-from topicmill.jobs.produce import produce, produce_to_broker
+from topicmill.jobs.produce import produce, produce_to_broker, resend_unacknowledged
 from topicmill.jobs.republish import republish
 from topicmill.jobs.retention import expire_records
 from topicmill.jobs.round_trip import produce_and_consume
+from topicmill.operators.offsets import partition_extents
+from topicmill.operators.requests import single_request
 from topicmill.operators.routing import DEFAULT_PARTITIONS
 from topicmill.plans.catalog import QUERIES
+from topicmill.reports.groups import consumer_lag
 from topicmill.session import build_session
 from topicmill.sources.broker import Broker
 from topicmill.sources.tables import empty_table, read_files, read_tables, stream_files, table_path
@@ -69,7 +72,8 @@ _ARGUMENTS = {
     "folder": {"help": "where the job keeps its output and its progress"},
     "backup": {"help": "folder of JSON-lines files"},
     "servers": {"help": "the broker's HOST:PORT"},
-    "topic": {"help": "the topic to subscribe to"},
+    "topic": {"help": "the topic's name; readers take several, with commas between them"},
+    "count": {"type": int, "help": "how many messages"},
     "group": {"help": "the consumer group's name"},
     "monitor": {"choices": list(_MONITORS)},
     "query": {"choices": list(QUERIES), "metavar": "query", "help": "one of %(choices)s"},
@@ -94,6 +98,18 @@ _ARGUMENTS = {
 }
 
 
+def _send(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Produce a number of messages into a log."""
+    request = single_request(spark, args.topic, args.count)
+    return produce(request, _target(spark, args), args.partitions)
+
+
+def _send_live(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Produce a number of messages into a broker's topic."""
+    request = single_request(spark, args.topic, args.count)
+    return produce_to_broker(request, _broker(args), args.partitions)
+
+
 def _produce(spark: SparkSession, args: Namespace) -> DataFrame:
     """Serve a table of requests into a log."""
     requests = read_files(spark, args.requests, schemas.PRODUCE_REQUESTS)
@@ -112,6 +128,12 @@ def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
     return _run(service, [stream_files(spark, args.requests, schemas.PRODUCE_REQUESTS)], args.every)
 
 
+def _resend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Produce anew the requested messages that were never acknowledged."""
+    tables = read_tables(spark, args.tables, "produce_requests", "send_outcomes")
+    return resend_unacknowledged(*tables, _target(spark, args), _topics(spark, args))
+
+
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append an outbox to a log."""
     outbox = read_files(spark, args.outbox, schemas.OUTBOX)
@@ -136,6 +158,18 @@ def _consume_live(spark: SparkSession, args: Namespace) -> DataFrame:
     return _run(group, [_broker(args).stream(spark, args.topic, args.start)], args.every)
 
 
+def _lag(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far a group that runs with the consume command is behind."""
+    positions = ConsumerGroup(spark, args.folder, args.group).positions()
+    extents = partition_extents(read_files(spark, args.log, schemas.TOPIC_LOG))
+    return consumer_lag(extents, positions, extents.withColumn("group_id", F.lit(args.group)))
+
+
+def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a broker's topics into a table of records, for the reports to work on."""
+    return _broker(args).read(spark, args.topic)
+
+
 def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Let every configured group read its topic up to the end."""
     tables = read_tables(spark, args.tables, "topic_log", "consumer_groups", "offset_commits")
@@ -203,9 +237,12 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
+    "send": (_send, "topic count target --partitions --base --output"),
+    "send-live": (_send_live, "topic count servers --partitions --option --connector --output"),
     "produce": (_produce, "requests target --partitions --base --label --output"),
     "produce-live": (_produce_live, "requests servers --partitions --option --connector --output"),
     "serve": (_serve, "requests target --partitions --base --every --output"),
+    "resend": (_resend, "tables target --base --topics --output"),
     "publish": (_publish, "outbox target --base --topics --label --output"),
     "publish-missing": (_publish_missing, "outbox target --base --topics --output"),
     "consume": (_consume, "log folder group --start --every --output"),
@@ -213,6 +250,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
         _consume_live,
         "servers topic folder group --start --every --option --connector --output",
     ),
+    "lag": (_lag, "log folder group --output"),
+    "snapshot": (_snapshot, "servers topic --option --connector --output"),
     "catch-up": (_catch_up, "tables folder --output"),
     "round-trip": (_round_trip, "requests folder --partitions --output"),
     "inspect": (_inspect, "tables folder --output"),

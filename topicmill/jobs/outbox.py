@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from topicmill.operators.decode import messages
 from topicmill.operators.encode import encode_records
-from topicmill.operators.joins import join_lookup, join_salted
+from topicmill.operators.joins import join_salted
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
-from topicmill.operators.routing import DEFAULT_PARTITIONS, route_records
+from topicmill.operators.routing import route_records, with_partition_count
 from topicmill.sources.batch_table import BatchTable, new_label
 from topicmill.sources.scratch import stage
 from topicmill.sources.topic_log import TopicLog
@@ -64,11 +64,12 @@ def publish_missing(outbox: DataFrame, log: TopicLog, topics: DataFrame) -> Data
     and a second run appends nothing.
     """
     refused, place = _refusal().isNotNull(), F.struct(*_PLACE)
+    stored = messages(log.read()).selectExpr("topic", "id AS message_id").distinct()
     first_unstored = (
         outbox.where(~refused)
         .groupBy(*_IDENTITY)
         .agg(F.min(place).alias("first_place"))
-        .join(messages(log.read()).selectExpr("topic", "id AS message_id").distinct(), _IDENTITY, "left_anti")
+        .join(stored, _IDENTITY, "left_anti")
     )
     action = (
         F.when(refused, "refused")
@@ -92,13 +93,15 @@ def _refusal() -> Column:
     )
 
 
-def _append(rows: DataFrame, block: Column, log: TopicLog, topics: DataFrame, label: str) -> DataFrame:
+def _append(
+    rows: DataFrame, block: Column | None, log: TopicLog, topics: DataFrame, label: str
+) -> DataFrame:
     """Deal distinct outbox rows to their topics by batch, then sequence; return the records."""
-    partitions = F.coalesce("partition_count", F.lit(DEFAULT_PARTITIONS))
+    partitions, ends = F.col("partition_count"), log.end_offsets()
     records = (
         with_earlier(rows, ["topic"], _PLACE, block, number=earlier_sum(F.lit(1)))
-        .transform(join_lookup, topics.select("topic", "partition_count"), ["topic"], "left")
-        .transform(route_records, partitions, log.end_offsets(), from_first_partition=True)
+        .transform(with_partition_count, topics)
+        .transform(route_records, partitions, ends, from_first_partition=True)
         .withColumnRenamed("message_id", "id")
         .transform(encode_records)
     )

@@ -12,8 +12,9 @@ from topicmill.functions.numbers import or_zero
 from topicmill.functions.times import format_rfc3339
 from topicmill.operators.encode import encode_plain_records
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
-from topicmill.operators.requests import generate_messages, validate_requests
-from topicmill.operators.routing import DEFAULT_PARTITIONS, route_records
+from topicmill.operators.requests import generate_messages, validate_requests, whole_requests
+from topicmill.operators.routing import DEFAULT_PARTITIONS, route_records, with_partition_count
+from topicmill.reports.writes import missing_sequence_ranges
 from topicmill.sources.batch_table import BatchTable, new_label
 from topicmill.sources.broker import Broker
 from topicmill.sources.scratch import stage
@@ -46,13 +47,13 @@ def produce(
     """
     label = label or new_label()
     started = time.monotonic()
-    checked = _checked(requests)
-    size = checked.agg(*_size()).first()
-    records = log.append(_records(checked, *size, partitions, log.end_offsets(), seed=label), label)
+    checked = stage(validate_requests(requests))
+    records = _records(whole_requests(checked), partitions, log.end_offsets(), seed=label)
+    stored = log.append(records, label)
     duration_ms = _millis_since(started)
 
     is_first = F.col("seq_number") == 0
-    written = records.groupBy("request_id").agg(
+    written = stored.groupBy("request_id").agg(
         F.count("*").alias("written"),
         F.min(F.when(is_first, F.col("partition_no"))).alias("first_partition"),
         F.min(F.when(is_first, F.col("record_offset"))).alias("first_offset"),
@@ -66,17 +67,19 @@ def produce(
 def produce_to_broker(
     requests: DataFrame, broker: Broker, partitions: int = DEFAULT_PARTITIONS
 ) -> DataFrame:
-    """Serve the requests into a live broker's topics, and return one result per request.
+    """Serve the requests into a live broker, by the wall clock; return one result per request.
 
     Spark acknowledges a write as a whole, so each topic gets its own. If that fails after the
     client's and Spark's retries, all its messages count as errors although some may have been
     stored. Sending the requests again repeats the same ids, so readers can drop the copies.
     """
     started = time.monotonic()
-    checked = _checked(requests)
+    checked = stage(validate_requests(requests))
+    ranges = whole_requests(checked)
     failed_topics = []
-    for topic, *size in checked.where("accepted").groupBy("topic").agg(*_size()).collect():
-        records = _records(checked.where(F.col("topic") == topic), *size, partitions)
+    for (topic,) in ranges.select("topic").distinct().collect():
+        own = ranges.where(F.col("topic") == topic)
+        records = _records(own, partitions, clock=F.current_timestamp())
         try:
             broker.write(records)
         except (Py4JJavaError, PythonException):
@@ -86,35 +89,54 @@ def produce_to_broker(
     return _results(checked.withColumn("written", written), _millis_since(started))
 
 
-def _checked(requests: DataFrame) -> DataFrame:
-    return stage(validate_requests(requests.select("request_id", "topic", "requested_at", "body")))
-
+def resend_unacknowledged(
+    requests: DataFrame, outcomes: DataFrame, log: TopicLog, topics: DataFrame
+) -> DataFrame:
+    """Produce anew every message of an accepted request that was never acknowledged.
 
-def _size() -> list[Column]:
-    """Aggregates of checked requests: how many were accepted, and their messages."""
-    asked = F.when(F.col("accepted"), F.col("requested_count"))
-    return [F.count(asked), or_zero(F.sum(asked))]
+    What has been appended to the log for a request counts as acknowledged, so a second run sends
+    nothing. Returns how many messages were ``resent`` for each request, and their range.
+    """
+    label = new_label()
+    appended = log.appended.read().where("request_id IS NOT NULL").withColumn("ok", F.lit(True))
+    answers = outcomes.unionByName(appended, allowMissingColumns=True)
+    ranges = stage(
+        missing_sequence_ranges(requests, answers)
+        .join(requests.select("request_id", "requested_at"), "request_id")
+        .transform(with_partition_count, topics)
+    )
+    records = _records(ranges, F.col("partition_count"), log.end_offsets(), seed=label)
+    return (
+        log.append(records, label)
+        .groupBy("request_id", "topic")
+        .agg(
+            F.count("*").alias("resent"),
+            F.min("seq_number").alias("min_seq"),
+            F.max("seq_number").alias("max_seq"),
+        )
+    )
 
 
 def _records(
-    checked: DataFrame,
-    request_count: int,
-    message_count: int,
-    partitions: int,
+    ranges: DataFrame,
+    partitions: Column | int,
     ends: DataFrame | None = None,
     seed: str = "",
+    clock: Column | None = None,
 ) -> DataFrame:
-    """The accepted requests' records, in each topic dealt out by request, then sequence.
+    """The records for ranges of sequence numbers, dealt out in each topic by request, then number.
 
-    Numbering the requests is enough to number their messages, so no message is shuffled.
+    Numbering the ranges is enough to number their messages, so no message is shuffled.
     """
-    accepted, dealt = checked.where("accepted"), earlier_sum("requested_count")
-    block = sampled_block(accepted, "request_id", row_count=request_count)
+    clock = F.col("requested_at") if clock is None else clock
+    order, length = ["request_id", "from_seq"], F.expr("to_seq - from_seq + 1")
+    range_count, message_count = ranges.agg(F.count("*"), or_zero(F.sum(length))).first()
+    block = sampled_block(ranges, *order, row_count=range_count)
     return (
-        with_earlier(accepted, ["topic"], ["request_id"], block, dealt=dealt)
-        .withColumn("time_text", format_rfc3339(F.col("requested_at")))
+        with_earlier(ranges, ["topic"], order, block, dealt=earlier_sum(length))
+        .withColumn("time_text", format_rfc3339(clock))
         .transform(generate_messages, seed, message_count)
-        .withColumn("number", F.col("dealt") + F.col("seq_number"))
+        .withColumns({"number": F.expr("dealt + seq_number - from_seq"), "produced_at": clock})
         .transform(route_records, partitions, ends)
         .transform(encode_plain_records)
     )

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import or_zero
 from topicmill.functions.text import byte_length
-from topicmill.functions.times import MILLISECOND
 from topicmill.operators.joins import join_lookup
-from topicmill.operators.offsets import partition_extents
+from topicmill.operators.offsets import retained_extents
 from topicmill.schemas import PARTITION
 from topicmill.sources.scratch import checkpoint
 from topicmill.sources.topic_log import TopicLog
 
-DEFAULT_RETENTION_MS = 7 * 24 * 60 * 60 * 1000
-
 _LABEL = "retained"
 
 
@@ -26,24 +23,16 @@ def expire_records(log: DataFrame, topics: DataFrame, target: TopicLog) -> DataF
     """
     if set(target.appended.labels()) - {_LABEL}:
         raise ValueError(f"{target.path} already holds other records")
-    now = log.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
-    retention_ms = F.coalesce("retention_ms", F.lit(DEFAULT_RETENTION_MS)).cast("decimal(19,0)")
-    age = F.lit(now).cast("bigint") - F.unix_micros("record_ts")
-    is_young = (retention_ms < 0) | (age <= retention_ms * MILLISECOND)
-    bounds = checkpoint(
-        partition_extents(
-            join_lookup(log, topics.select("topic", "retention_ms"), ["topic"], "left"),
-            F.min(F.when(is_young, F.col("record_offset"))).alias("first_young"),
-            F.sum(byte_length("record_value")).alias("bytes"),
-        ).withColumn("start_offset", F.coalesce("first_young", "end_offset"))
-    )
+    value_bytes = F.sum(byte_length("record_value"))
+    extents = retained_extents(log, topics, value_bytes.alias("bytes"))
+    bounds = checkpoint(extents.withColumn("start_offset", F.col("retained_from")))
 
     starts = bounds.select(*PARTITION, "start_offset")
     retained = join_lookup(log, starts, PARTITION).where("record_offset >= start_offset")
     kept = (
         target.append(retained, _LABEL)
         .groupBy(*PARTITION)
-        .agg(F.count("*").alias("kept"), F.sum(byte_length("record_value")).alias("kept_bytes"))
+        .agg(F.count("*").alias("kept"), value_bytes.alias("kept_bytes"))
     )
     target.store_end_offsets(bounds)
     return bounds.join(kept, PARTITION, "left").select(

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.times import DAY, MILLISECOND
 from topicmill.operators.bitsets import bit_of, to_bitsets, without_numbers, word_of
-from topicmill.operators.joins import join_salted
+from topicmill.operators.joins import join_lookup, join_salted
 from topicmill.operators.ordered import earlier_sum, offset_block, with_earlier
 from topicmill.schemas import GROUP_PARTITION, PARTITION
 from topicmill.sources.scratch import checkpoint
 
+DEFAULT_RETENTION_MS = 7 * DAY // MILLISECOND
+
 
 def partition_extents(log: DataFrame, *more: Column) -> DataFrame:
     """Per partition with records: ``start_offset``, ``end_offset``, ``records`` and ``more``."""
@@ -20,15 +23,34 @@ def partition_extents(log: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def retained_extents(log: DataFrame, topics: DataFrame, *more: Column) -> DataFrame:
+    """``partition_extents`` with ``retained_from``, the first offset that retention would keep.
+
+    That is the first record young enough at the log's latest fetch, or else the partition's end.
+    A negative retention keeps everything.
+    """
+    now = log.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    retention_ms = F.coalesce("retention_ms", F.lit(DEFAULT_RETENTION_MS)).cast("decimal(19,0)")
+    age = F.lit(now).cast("bigint") - F.unix_micros("record_ts")
+    is_young = (retention_ms < 0) | (age <= retention_ms * MILLISECOND)
+    first_young = F.min(F.when(is_young, F.col("record_offset")))
+    return partition_extents(
+        join_lookup(log, topics.select("topic", "retention_ms"), ["topic"], "left"),
+        F.coalesce(first_young, F.max("record_offset") + 1).alias("retained_from"),
+        *more,
+    )
+
+
 def listed_partitions(topics: DataFrame) -> DataFrame:
     """One row for each partition in the catalog."""
     numbers = F.sequence(F.lit(0), F.col("partition_count") - 1)
     return topics.select("topic", F.explode(numbers).alias("partition_no"))
 
 
-def last_committed() -> Column:
+def last_committed(among: Column | bool = True) -> Column:
     """Aggregate: the offset of the last commit by time, then id, which need not be the highest."""
-    return F.max(F.struct("committed_at", "commit_id", "committed_offset"))["committed_offset"]
+    commit = F.struct("committed_at", "commit_id", "committed_offset")
+    return F.max(F.when(F.lit(among), commit))["committed_offset"]
 
 
 def group_positions(commits: DataFrame) -> DataFrame:
@@ -46,8 +68,8 @@ def with_records_from(marks: DataFrame, offset: str, log: DataFrame) -> DataFram
     """Add ``records_from``: how many records a mark's partition has at or above its ``offset``.
 
     Marks and records are never paired. The log shrinks to bit sets, with a word for every mark,
-    and a running count goes through the words from the partition's end. ``marks`` must be
-    distinct, and is read several times, so checkpoint it.
+    and a running count goes through the words from the partition's end. ``marks`` is read
+    several times, so checkpoint it.
     """
     words = (
         log.select(*PARTITION, word_of("record_offset"), bit_of("record_offset").alias("bits"))
@@ -67,3 +89,13 @@ def with_records_from(marks: DataFrame, offset: str, log: DataFrame) -> DataFram
     return join_salted(marks.select("*", word_of(offset)), counted, [*PARTITION, "word"]).select(
         *marks.columns, (F.col("beyond") + rest_of_word).alias("records_from")
     )
+
+
+def with_records_between(ranges: DataFrame, start: str, end: str, log: DataFrame) -> DataFrame:
+    """Add to distinct rows their partition's ``records`` from ``start`` to just before ``end``."""
+    marks = checkpoint(ranges).withColumn("_mark", F.explode(F.array(start, end)))
+    return (
+        with_records_from(marks, "_mark", log)
+        .groupBy(*ranges.columns)
+        .agg((F.max("records_from") - F.min("records_from")).alias("records"))
+    )

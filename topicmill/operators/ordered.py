@@ -1,4 +1,4 @@
-"""Running totals along an order, without sorting a whole key in one task.
+"""Running totals and top lists along an order, without sorting a whole key in one task.
 
 A window over a key sends all of its rows to one task, and one topic, partition or pod may hold
 much of the data. So the order is cut into *blocks*. Rows are sorted only inside their block, and
@@ -124,3 +124,20 @@ def with_earlier(
         for name, column in columns.items()
     )
     return blocked.join(carried, [*keys, "_block"]).select(*rows.columns, *totals)
+
+
+def first_distinct_rows(
+    rows: DataFrame, keys: list[str], order: list[Column], count: int
+) -> DataFrame:
+    """Each key's first ``count`` distinct rows, with their ``place``. Only copies may tie.
+
+    Every task passes on just its own first rows. Copies are removed from those, and not from the
+    whole table, before the final ranking.
+    """
+
+    def first(candidates: DataFrame, *among: str) -> DataFrame:
+        place = F.dense_rank().over(Window.partitionBy(*among).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= count)
+
+    of_tasks = first(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task")
+    return first(of_tasks.select(*rows.columns).distinct(), *keys)

@@ -1,9 +1,11 @@
 """Check produce requests and expand the accepted ones into messages."""
 
+import json
 import math
+from datetime import UTC, datetime
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions import strict_json
@@ -22,6 +24,17 @@ _MIN_TASK_MESSAGES = 10_000
 _MAX_TASK_MESSAGES = 4_000_000
 
 
+def single_request(spark: SparkSession, topic: str, count: int) -> DataFrame:
+    """A request for ``count`` messages, made now. Its id is that time in microseconds."""
+    now = F.lit(datetime.now(UTC))
+    return spark.range(1, numPartitions=1).select(
+        F.unix_micros(now).alias("request_id"),
+        F.lit(topic).alias("topic"),
+        now.alias("requested_at"),
+        F.lit(json.dumps({"count": count})).alias("body"),
+    )
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Replace each request's ``body`` by ``requested_count``, ``accepted`` and ``error``.
 
@@ -45,28 +58,35 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
     return validate_requests(requests).where("accepted").drop("accepted", "error")
 
 
-def generate_messages(accepted: DataFrame, seed: str = "", total: int | None = None) -> DataFrame:
-    """One row per requested message: the request's columns and the five message fields.
+def whole_requests(checked: DataFrame) -> DataFrame:
+    """Each accepted one of the validated requests as a range from ``from_seq`` to ``to_seq``."""
+    return checked.where("accepted").selectExpr(
+        "request_id", "topic", "requested_at", "0L AS from_seq", "requested_count - 1 AS to_seq"
+    )
+
+
+def generate_messages(ranges: DataFrame, seed: str = "", total: int | None = None) -> DataFrame:
+    """One row per sequence number in each range: the range's columns and the message's fields.
 
-    Requests are cut into chunks, and only the chunks are shuffled, so one huge request is shared
-    by many tasks. Pass the ``total`` number of messages, if known, to save counting them.
+    Ranges are cut into chunks, and only the chunks are shuffled, so one huge request is shared by
+    many tasks. Pass the ``total`` number of messages, if known, to save counting them.
 
     Ids are derived from ``seed``, the request and the sequence number. A retried task therefore
     makes the same messages again, which lets readers recognise them.
     """
-    count, first = F.col("requested_count"), F.col("_first")
     if total is None:
-        total = accepted.agg(F.sum(count)).first()[0] or 0
-    cores = accepted.sparkSession.sparkContext.defaultParallelism
+        total = ranges.agg(F.expr("sum(to_seq - from_seq + 1)")).first()[0] or 0
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(total / _MAX_TASK_MESSAGES), min(cores, total // _MIN_TASK_MESSAGES), 1)
 
-    chunk_starts = F.sequence(F.lit(0), count - 1, F.lit(_CHUNK_MESSAGES))
-    chunks = accepted.withColumn("_first", F.explode(chunk_starts)).repartition(tasks)
-    numbers = F.sequence(first, F.least(first + _CHUNK_MESSAGES, count) - 1)
+    chunk_starts = F.sequence("from_seq", "to_seq", F.lit(_CHUNK_MESSAGES))
+    chunks = ranges.withColumn("_first", F.explode(chunk_starts)).repartition(tasks)
+    numbers = F.sequence("_first", F.least(F.col("_first") + _CHUNK_MESSAGES - 1, "to_seq"))
+    message_id = uuid_from(F.lit(seed), F.unix_micros("requested_at"), "request_id", "seq_number")
     return chunks.withColumn("seq_number", F.explode(numbers)).select(
-        *accepted.columns,
+        *ranges.columns,
         "seq_number",
-        uuid_from(F.lit(seed), F.unix_micros("requested_at"), "request_id", "seq_number").alias("id"),
+        message_id.alias("id"),
         F.concat(F.lit(PAYLOAD_PREFIX), F.col("seq_number").cast("string")).alias("payload"),
         F.col("requested_at").alias("produced_at"),
         F.lit(PRODUCER_SOURCE).alias("source"),

@@ -10,6 +10,12 @@ from topicmill.schemas import PARTITION
 DEFAULT_PARTITIONS = 50
 
 
+def with_partition_count(rows: DataFrame, topics: DataFrame) -> DataFrame:
+    """Add each row's topic's ``partition_count``, which is the default if it is not listed."""
+    listed = join_lookup(rows, topics.select("topic", "partition_count"), ["topic"], "left")
+    return listed.fillna(DEFAULT_PARTITIONS, "partition_count")
+
+
 def route_records(
     numbered: DataFrame,
     partitions: Column | int = DEFAULT_PARTITIONS,

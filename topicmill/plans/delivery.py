@@ -186,6 +186,21 @@ WHERE record_offset BETWEEN low AND high
 """
 
 
+def unbacked_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts of messages that the log no longer holds at the position they name."""
+    return delivery.unbacked_receipts(*read_tables(spark, data_dir, "topic_log", "service_logs"))
+
+
+UNBACKED_RECEIPTS_SQL = f"""
+WITH {MESSAGES}, {RECEIPTS}
+SELECT line_id, pod, group_id, topic, partition_no, record_offset, r.id, r.seq_number,
+       CASE WHEN fetched_at IS NULL THEN 'no_record' WHEN error IS NOT NULL THEN 'reject'
+            WHEN r.id <> s.id OR r.seq_number <> s.seq_number THEN 'other_message' END AS problem
+FROM receipts r LEFT JOIN records s USING (topic, partition_no, record_offset)
+WHERE topic IS NOT NULL AND problem IS NOT NULL
+"""
+
+
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that one group processed more than once."""
     return delivery.redelivered_records(read_table(spark, data_dir, "service_logs"))

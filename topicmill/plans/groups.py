@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.jobs import inspection
 from topicmill.operators.offsets import group_positions, partition_extents
-from topicmill.plans.shared_sql import OFFSETS
+from topicmill.plans.shared_sql import OFFSETS, RETENTION
 from topicmill.reports import groups as reports
 from topicmill.sources.scratch import scratch_folder
 from topicmill.sources.tables import read_tables
@@ -153,3 +153,50 @@ SELECT group_id, topic, as_of, count(*) AS partitions,
        max(end_offset - current_offset) AS max_lag
 FROM positions JOIN ends USING (topic, partition_no, as_of) GROUP BY ALL
 """
+
+
+def lag_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each group gained on its topic over the last day, and when it will have caught up."""
+    return reports.lag_outlook(*read_tables(spark, data_dir, "topic_log", "offset_commits"))
+
+
+LAG_OUTLOOK_SQL = f"""
+WITH {OFFSETS},
+since AS (SELECT max(fetched_at) - INTERVAL 24 HOUR FROM topic_log),
+old_ends AS (
+    SELECT topic, partition_no, max(record_offset) + 1 AS old_end
+    FROM topic_log WHERE fetched_at < (FROM since) GROUP BY ALL),
+old_positions AS (
+    SELECT group_id, topic, partition_no,
+           arg_max(committed_offset, (committed_at, commit_id)) AS old_offset
+    FROM offset_commits WHERE committed_at < (FROM since) GROUP BY ALL),
+totals AS (
+    SELECT group_id, topic, sum(greatest(end_offset - current_offset, 0))::BIGINT AS total_lag,
+           sum(end_offset - coalesce(old_end, start_offset))::BIGINT AS arrived,
+           sum(greatest(coalesce(old_end, start_offset) - coalesce(old_offset, start_offset), 0))
+               ::BIGINT AS old_lag
+    FROM positions JOIN extents USING (topic, partition_no)
+         LEFT JOIN old_ends USING (topic, partition_no)
+         LEFT JOIN old_positions USING (group_id, topic, partition_no)
+    GROUP BY ALL)
+SELECT group_id, topic, total_lag, arrived, old_lag + arrived - total_lag AS consumed,
+       CASE WHEN total_lag = 0 THEN 'caught_up' WHEN consumed <= 0 THEN 'stalled'
+            WHEN total_lag >= old_lag THEN 'not_gaining' ELSE 'catching_up' END AS outlook,
+       if(outlook = 'catching_up', total_lag / (old_lag - total_lag) * 24, NULL) AS hours_left
+FROM totals
+"""
+
+
+def unread_before_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that groups would lose unread if each topic's retention were applied now."""
+    log, topics, commits = read_tables(spark, data_dir, "topic_log", "topics", "offset_commits")
+    return reports.unread_before_expiry(log, topics, group_positions(commits))
+
+
+UNREAD_BEFORE_EXPIRY_SQL = f"""
+WITH {OFFSETS}, {RETENTION}
+SELECT group_id, topic, partition_no, current_offset, start_offset AS retained_from,
+       count(*) AS unread_records
+FROM positions JOIN bounds USING (topic, partition_no) JOIN topic_log USING (topic, partition_no)
+WHERE record_offset >= current_offset AND record_offset < start_offset GROUP BY ALL
+"""

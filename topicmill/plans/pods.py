@@ -8,6 +8,19 @@ from topicmill.reports import pods as reports
 from topicmill.sources.tables import read_table, read_tables
 
 
+def tail_pod_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last fifty lines of every pod, also of those that are gone."""
+    return reports.last_lines(read_table(spark, data_dir, "service_logs"))
+
+
+TAIL_POD_LOGS_SQL = """
+SELECT pod,
+       row_number() OVER (PARTITION BY pod ORDER BY logged_at DESC, line_id DESC)::INT AS place,
+       line_id, app, logged_at, log_line
+FROM (SELECT DISTINCT * FROM service_logs) QUALIFY place <= 50
+"""
+
+
 def partition_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pod read each partition when, showing every handover."""
     return reports.partition_ownership(read_table(spark, data_dir, "service_logs"))

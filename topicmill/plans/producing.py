@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.jobs import outbox as outbox_jobs
-from topicmill.jobs.produce import produce
+from topicmill.jobs import produce as producer
 from topicmill.jobs.round_trip import produce_and_consume
 from topicmill.operators import requests as request_operators
 from topicmill.plans.shared_sql import MESSAGES, OFFSETS, REQUESTS
@@ -28,8 +28,8 @@ SELECT request_id, requested_count, error IS NULL AS accepted, error FROM reques
 
 def generate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of every accepted request."""
-    accepted = request_operators.accepted_requests(read_table(spark, data_dir, "produce_requests"))
-    return request_operators.generate_messages(accepted).select(
+    checked = request_operators.validate_requests(read_table(spark, data_dir, "produce_requests"))
+    return request_operators.generate_messages(request_operators.whole_requests(checked)).select(
         "request_id", "seq_number", "topic", "id", "payload", "produced_at", "source"
     )
 
@@ -37,7 +37,7 @@ def generate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def produce_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all requests into a new log, and report each one's result or refusal."""
     log = TopicLog(spark, scratch_folder(spark, "log"))
-    return produce(read_table(spark, data_dir, "produce_requests"), log)
+    return producer.produce(read_table(spark, data_dir, "produce_requests"), log)
 
 
 def produce_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,24 @@ FROM numbered GROUP BY ALL
 """
 
 
+def resend_unacknowledged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish the accepted requests by appending the messages that were never acknowledged."""
+    requests, outcomes, existing, topics = read_tables(
+        spark, data_dir, "produce_requests", "send_outcomes", "topic_log", "topics"
+    )
+    log = TopicLog(spark, scratch_folder(spark, "log"), base=existing)
+    return producer.resend_unacknowledged(requests, outcomes, log, topics)
+
+
+RESEND_UNACKNOWLEDGED_SQL = f"""
+WITH {REQUESTS}
+SELECT request_id, topic, count(*) AS resent, min(seq_number) AS min_seq, max(seq_number) AS max_seq
+FROM (SELECT request_id, topic, unnest(range(requested_count)) AS seq_number FROM accepted)
+     ANTI JOIN (FROM send_outcomes WHERE ok) USING (request_id, seq_number)
+GROUP BY ALL
+"""
+
+
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox's messages as keys and values in the wire format."""
     return outbox_jobs.encode_outbox(read_table(spark, data_dir, "outbox"))

@@ -133,6 +133,19 @@ positions AS (
     QUALIFY row_number() OVER (PARTITION BY group_id, topic, partition_no
                                ORDER BY committed_at DESC, commit_id DESC) = 1)"""
 
+# bounds: the offsets that retention leaves in each partition.
+RETENTION = """
+aged AS (
+    SELECT *, epoch_us(max(fetched_at) OVER ()) - epoch_us(record_ts) AS age_us,
+           coalesce(retention_ms, 604800000)::HUGEINT * 1000 AS retention_us
+    FROM topic_log LEFT JOIN topics USING (topic)),
+bounds AS (
+    SELECT topic, partition_no,
+           coalesce(min(record_offset) FILTER (retention_us < 0 OR age_us <= retention_us),
+                    max(record_offset) + 1) AS start_offset,
+           max(record_offset) + 1 AS end_offset
+    FROM aged GROUP BY ALL)"""
+
 RECORD_BYTES = "coalesce(octet_length(record_key), 0) + coalesce(octet_length(record_value), 0)"
 
 

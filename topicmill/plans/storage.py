@@ -10,7 +10,7 @@ from topicmill.jobs.archive import Archive
 from topicmill.jobs.backup import dump_log, restore_log
 from topicmill.jobs.message_store import MessageStore, changes_in
 from topicmill.jobs.republish import republish
-from topicmill.plans.shared_sql import MESSAGES
+from topicmill.plans.shared_sql import MESSAGES, RETENTION
 from topicmill.schemas import POSITION
 from topicmill.sources.scratch import scratch_folder
 from topicmill.sources.tables import read_table, read_tables
@@ -88,17 +88,8 @@ def expire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.expire_records(log, topics, TopicLog(spark, scratch_folder(spark, "retained")))
 
 
-EXPIRE_RECORDS_SQL = """
-WITH aged AS (
-    SELECT *, epoch_us(max(fetched_at) OVER ()) - epoch_us(record_ts) AS age_us,
-           coalesce(retention_ms, 604800000)::HUGEINT * 1000 AS retention_us
-    FROM topic_log LEFT JOIN topics USING (topic)),
-bounds AS (
-    SELECT topic, partition_no,
-           coalesce(min(record_offset) FILTER (retention_us < 0 OR age_us <= retention_us),
-                    max(record_offset) + 1) AS start_offset,
-           max(record_offset) + 1 AS end_offset
-    FROM aged GROUP BY ALL)
+EXPIRE_RECORDS_SQL = f"""
+WITH {RETENTION}
 SELECT bounds.*, count(*) FILTER (record_offset >= start_offset) AS kept,
        count(*) FILTER (record_offset < start_offset) AS deleted,
        coalesce(sum(octet_length(record_value)) FILTER (record_offset < start_offset), 0)::BIGINT

@@ -7,8 +7,14 @@ from topicmill.functions.ids import in_sample
 from topicmill.functions.numbers import or_zero
 from topicmill.functions.times import micros_between
 from topicmill.operators.bitsets import to_bitsets, without_numbers
-from topicmill.operators.decode import messages
-from topicmill.operators.joins import fits_broadcast, join_lookup, key_sample, without_lone_rows
+from topicmill.operators.decode import decode_records, messages
+from topicmill.operators.joins import (
+    fits_broadcast,
+    join_lookup,
+    join_salted,
+    key_sample,
+    without_lone_rows,
+)
 from topicmill.operators.log_lines import labelled_receipts, once_per_line, receipts
 from topicmill.operators.requests import PRODUCER_SOURCE
 from topicmill.schemas import GROUP_PARTITION, PARTITION, POSITION
@@ -94,6 +100,29 @@ def lost_receipts(log: DataFrame, logs: DataFrame) -> DataFrame:
     return lost.select(*_GROUP_POSITION, "id", "fetched_at")
 
 
+def unbacked_receipts(log: DataFrame, logs: DataFrame) -> DataFrame:
+    """Receipts for a position at which the log holds no record, a reject, or another message.
+
+    A write that only the leader acknowledged can vanish after it was read, and its offset can be
+    used again. These lines are the only trace of that.
+    """
+    content = F.xxhash64("id", "seq_number")
+    stored = decode_records(log).select(*POSITION, "error", content.alias("stored_content"))
+    labelled = logs.where("topic IS NOT NULL")
+    details = ["pod", *_GROUP_POSITION, "id", "seq_number"]
+    received = receipts(labelled).select("line_id", *details)
+    problem = (
+        F.when(F.col("stored_content").isNull(), "no_record")
+        .when(F.col("error").isNotNull(), "reject")
+        .when(F.col("stored_content") != content, "other_message")
+    )
+    return (
+        join_salted(received, stored, POSITION, "left", sample=receipts(key_sample(labelled)))
+        .where(problem.isNotNull())
+        .transform(once_per_line, *details, problem.alias("problem"))
+    )
+
+
 def redelivered_records(logs: DataFrame) -> DataFrame:
     """Records for which one group logged more than one receipt."""
     repeated = without_lone_rows(

@@ -11,7 +11,13 @@ from topicmill.functions.numbers import or_zero
 from topicmill.functions.text import byte_length
 from topicmill.functions.times import HOUR, micros_between, period_number
 from topicmill.operators.joins import join_lookup
-from topicmill.operators.offsets import group_positions, last_committed, with_records_from
+from topicmill.operators.offsets import (
+    group_positions,
+    last_committed,
+    partition_extents,
+    retained_extents,
+    with_records_between,
+)
 from topicmill.operators.ordered import earlier_max, sampled_block, with_earlier
 from topicmill.reports.topics import end_offsets
 from topicmill.schemas import GROUP_PARTITION, PARTITION, POSITION
@@ -165,13 +171,8 @@ def commit_rewinds(log: DataFrame, commits: DataFrame) -> DataFrame:
         F.col("previous.committed_offset").alias("from_offset"),
         F.col("committed_offset").alias("to_offset"),
     ).where("to_offset < from_offset")
-
-    ends = checkpoint(rewinds).withColumn("end", F.explode(F.array("to_offset", "from_offset")))
-    return (
-        with_records_from(ends, "end", log)
-        .groupBy(*rewinds.columns)
-        .agg((F.max("records_from") - F.min("records_from")).alias("replayed_records"))
-    )
+    counted = with_records_between(rewinds, "to_offset", "from_offset", log)
+    return counted.withColumnRenamed("records", "replayed_records")
 
 
 def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
@@ -218,3 +219,51 @@ def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
             F.max(lag).alias("max_lag"),
         )
     )
+
+
+def lag_outlook(log: DataFrame, commits: DataFrame, hours: int = 24) -> DataFrame:
+    """Whether each group is gaining on its topic, and if so when it will have caught up.
+
+    Lag at the log's latest fetch is compared with lag ``hours`` before, over the partitions in
+    which the group has committed. Until its first commit it stands at the partition's start.
+    """
+    since = F.lit(log.agg(F.unix_micros(F.max("fetched_at")) - hours * HOUR).first()[0])
+    extents = partition_extents(
+        log, F.max(F.when(F.unix_micros("fetched_at") < since, F.col("record_offset"))).alias("old")
+    )
+    positions = commits.groupBy(*GROUP_PARTITION).agg(
+        last_committed().alias("position"),
+        last_committed(among=F.unix_micros("committed_at") < since).alias("old_position"),
+    )
+    old_end = F.coalesce(F.col("old") + 1, "start_offset")
+    old_position = F.coalesce("old_position", "start_offset")
+    lag, gained = F.col("total_lag"), F.col("consumed") - F.col("arrived")
+    outlook = (
+        F.when(lag == 0, "caught_up")
+        .when(F.col("consumed") <= 0, "stalled")
+        .when(gained <= 0, "not_gaining")
+        .otherwise("catching_up")
+    )
+    return (
+        positions.join(extents, PARTITION)
+        .groupBy("group_id", "topic")
+        .agg(
+            F.sum(F.greatest(F.col("end_offset") - F.col("position"), F.lit(0))).alias("total_lag"),
+            F.sum(F.col("end_offset") - old_end).alias("arrived"),
+            F.sum(F.least("position", "end_offset") - F.least(old_position, old_end)).alias(
+                "consumed"
+            ),
+        )
+        .withColumn("outlook", outlook)
+        .withColumn("hours_left", F.when(outlook == "catching_up", lag / gained * hours))
+    )
+
+
+def unread_before_expiry(log: DataFrame, topics: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records that each group would never see if retention were applied now."""
+    behind = positions.join(retained_extents(log, topics), PARTITION).where(
+        "current_offset < retained_from"
+    )
+    ranges = behind.select(*positions.columns, "retained_from")
+    counted = with_records_between(ranges, "current_offset", "retained_from", log)
+    return counted.withColumnRenamed("records", "unread_records").where("unread_records > 0")

@@ -16,6 +16,7 @@ from topicmill.functions.times import (
 )
 from topicmill.operators.decode import timed_messages
 from topicmill.operators.log_lines import once_per_line, receipts
+from topicmill.operators.ordered import first_distinct_rows
 from topicmill.operators.percentiles import exact_percentiles, percentile_rank
 from topicmill.reports.delivery import acknowledged_writes, first_receipts
 
@@ -132,24 +133,12 @@ def latency_histogram(logs: DataFrame, targets: Sequence[int] = LATENCY_TARGETS)
 
 
 def slowest_receipts(logs: DataFrame, count: int = 20) -> DataFrame:
-    """Each group's slowest deliveries.
-
-    Every task that reads lines passes on only its own slowest. Repeated rows are removed from
-    those, and not from the whole table, before the final ranking.
-    """
-
-    def slowest(lines: DataFrame, *among: str) -> DataFrame:
-        ranking = Window.partitionBy(*among).orderBy(F.desc_nulls_last("latency_us"), "line_id")
-        ranked = lines.withColumn("place", F.dense_rank().over(ranking))
-        return ranked.where(F.col("place") <= count)
-
-    details = ["pod", "topic", "id", "partition_no", "record_offset", "latency_us"]
+    """Each group's slowest deliveries. Of equally slow ones, the lower line comes first."""
+    details = ["line_id", "pod", "topic", "id", "partition_no", "record_offset", "latency_us"]
+    received = receipts(logs.where("group_id IS NOT NULL")).select("group_id", *details)
+    slowest_first = [F.desc_nulls_last("latency_us"), F.asc("line_id")]
     return (
-        receipts(logs.where("group_id IS NOT NULL"))
-        .withColumn("task", F.spark_partition_id())
-        .transform(slowest, "group_id", "task")
-        .transform(once_per_line, "group_id", *details)
-        .transform(slowest, "group_id")
+        first_distinct_rows(received, ["group_id"], slowest_first, count)
         .where("latency_us IS NOT NULL")
-        .select("group_id", "place", "line_id", *details)
+        .select("group_id", "place", *details)
     )

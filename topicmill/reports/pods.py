@@ -17,7 +17,12 @@ from topicmill.operators.log_lines import (
     receipts,
     says,
 )
-from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
+from topicmill.operators.ordered import (
+    earlier_sum,
+    first_distinct_rows,
+    sampled_block,
+    with_earlier,
+)
 from topicmill.operators.percentiles import exact_percentiles
 from topicmill.schemas import GROUP_PARTITION
 from topicmill.sources.scratch import checkpoint
@@ -25,6 +30,12 @@ from topicmill.sources.scratch import checkpoint
 _LINE_ORDER = ["logged_at", "line_id"]
 
 
+def last_lines(logs: DataFrame, count: int = 50) -> DataFrame:
+    """Each pod's last lines by its own clock. ``place`` 1 is the very last."""
+    last = first_distinct_rows(logs, ["pod"], [F.desc(name) for name in _LINE_ORDER], count)
+    return last.select("pod", "place", "line_id", "app", "logged_at", "log_line")
+
+
 def partition_ownership(logs: DataFrame) -> DataFrame:
     """The stints in which one pod after another read each partition for a group.
 

@@ -24,13 +24,15 @@ class Broker:
 
     def write(self, records: DataFrame) -> None:
         """Send records to their topics and partitions. The broker assigns the offsets."""
-        rows = records.select(
-            "topic",
-            F.col("partition_no").alias("partition"),
-            F.col("record_key").alias("key"),
-            F.col("record_value").alias("value"),
+        rows = records.selectExpr(
+            "topic", "partition_no AS partition", "record_key AS key", "record_value AS value"
         )
-        rows.write.format(self.connector).options(**self._options(_WRITE_OPTIONS)).mode("append").save()
+        rows.write.save(format=self.connector, mode="append", **self._options(_WRITE_OPTIONS))
+
+    def read(self, spark: SparkSession, topics: str) -> DataFrame:
+        """What the comma-separated topics hold, as log rows. Each action reads them anew."""
+        options = self._options({"subscribe": topics})
+        return _as_log(spark.read.load(format=self.connector, **options))
 
     def stream(self, spark: SparkSession, topic: str, start_at: str) -> DataFrame:
         """The topic as a stream of log rows, fetched now.
@@ -39,17 +41,20 @@ class Broker:
         afterwards the query's checkpoint decides.
         """
         options = self._options({"subscribe": topic, "startingOffsets": start_at})
-        rows = spark.readStream.format(self.connector).options(**options).load()
-        return rows.select(
-            "topic",
-            F.col("partition").alias("partition_no"),
-            F.col("offset").alias("record_offset"),
-            F.col("key").alias("record_key"),
-            F.col("value").alias("record_value"),
-            F.col("timestamp").alias("record_ts"),
-            F.col("timestampType").alias("ts_type"),
-            F.current_timestamp().alias("fetched_at"),
-        )
+        return _as_log(spark.readStream.load(format=self.connector, **options))
 
     def _options(self, defaults: dict[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers} | defaults | self.options
+
+
+def _as_log(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "topic",
+        F.col("partition").alias("partition_no"),
+        F.col("offset").alias("record_offset"),
+        F.col("key").alias("record_key"),
+        F.col("value").alias("record_value"),
+        F.col("timestamp").alias("record_ts"),
+        F.col("timestampType").alias("ts_type"),
+        F.current_timestamp().alias("fetched_at"),
+    )
