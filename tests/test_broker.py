@@ -18,7 +18,7 @@ from pyspark.sql.datasource import (
 
 from tests.builders import frame, request
 from tests.compare import rows
-from topicmill.jobs.produce import produce_to_broker
+from topicmill.jobs.produce import produce_to_broker, send
 from topicmill.operators.decode import messages
 from topicmill.sources.broker import Broker
 from topicmill.streaming.consumer import EARLIEST, ConsumerGroup
@@ -105,10 +105,18 @@ def test_writes_wait_for_the_leader_and_failures_are_counted(spark, tmp_path, br
     }
 
 
+def test_a_single_request_counts_its_writes_too(spark, tmp_path, broker):
+    (tmp_path / "down").write_text("broken")
+    assert send(spark, broker, "t", 3)[:2] == (3, 0)
+    assert send(spark, broker, "broken", 2)[:2] == (0, 2)
+    assert rows(broker.read(spark, "t"), "partition_no") == [(0,), (1,), (2,)]
+
+
 def test_a_snapshot_shows_messages_stamped_by_the_wall_clock(spark, broker):
     before = datetime.now(UTC)
     produce_to_broker(frame(spark, "produce_requests", [request(1)]), broker)
-    ((produced_at, fetched_at),) = rows(messages(broker.read(spark, "t")), "produced_at", "fetched_at")
+    snapshot = messages(broker.read(spark, "t"))
+    ((produced_at, fetched_at),) = rows(snapshot, "produced_at", "fetched_at")
     assert before < produced_at < fetched_at < datetime.now(UTC)
 
 

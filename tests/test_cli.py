@@ -1,5 +1,6 @@
 """The commands, chained as an operator would use them."""
 
+import json
 import uuid
 
 import pytest
@@ -31,7 +32,8 @@ def total(result, column: str) -> int:
 
 
 def test_a_consumer_receives_all_that_is_produced_served_and_published(run, tmp_path, odd_dir):
-    log, requests, outbox = tmp_path / "log", *(table_path(odd_dir, name) for name in ["produce_requests", "outbox"])
+    requests, outbox = table_path(odd_dir, "produce_requests"), table_path(odd_dir, "outbox")
+    log = tmp_path / "log"
     sent = total(run("produce", requests, log, "--partitions", 3), "total_sent")
     receipts = run("consume", log, tmp_path / "groups", "readers")
     assert receipts.count() == sent
@@ -44,19 +46,26 @@ def test_a_consumer_receives_all_that_is_produced_served_and_published(run, tmp_
     assert run("consume", log, tmp_path / "groups", "newcomers", "--start", "latest").isEmpty()
 
 
-def test_lag_is_what_was_sent_since_the_group_last_ran(run, tmp_path):
-    log, groups = tmp_path / "log", tmp_path / "groups"
-    assert rows(run("send", "demo", 100, log), "total_sent", "total_errors") == [(100, 0)]
-    run("consume", log, groups, "readers")
-    run("send", "demo", 7, log)
+def test_lag_is_what_was_sent_since_the_group_last_ran(run, tmp_path, capsys):
+    log, groups = str(tmp_path / "log"), tmp_path / "groups"
+    cli.main(["send", "demo", "100", log])
+    reply = json.loads(capsys.readouterr().out)
+    assert reply.pop("duration_ms") > 0
+    assert reply == {"total_sent": 100, "total_errors": 0}
+
+    assert rows(run("consume", log, groups, "readers"), "seq_number") == [(n,) for n in range(100)]
+    cli.main(["send", "demo", "7", log])
     assert total(run("lag", log, groups, "readers"), "lag") == 7
+    with pytest.raises(ValueError, match="count must be between 1 and 1000000"):
+        cli.main(["send", "demo", "0", log])
 
 
 def test_a_restored_log_serves_the_other_jobs(spark, run, tmp_path, odd_dir):
     log = tmp_path / "restored"
-    cli.main(["dump", table_path(odd_dir, "topic_log"), f"{tmp_path}/backup", "--since", "2025-03-09"])
+    since = "2025-03-09T00:00:00Z"
+    cli.main(["dump", table_path(odd_dir, "topic_log"), f"{tmp_path}/backup", "--since", since])
     cli.main(["restore", f"{tmp_path}/backup", str(log)])
-    records = read_table(spark, odd_dir, "topic_log").where("fetched_at >= '2025-03-09T00:00:00Z'").count()
+    records = read_table(spark, odd_dir, "topic_log").where(F.col("fetched_at") >= since).count()
 
     cli.main(["archive", str(log), f"{tmp_path}/archive"])
     archive = Archive(spark, f"{tmp_path}/archive")

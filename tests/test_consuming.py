@@ -24,11 +24,15 @@ def arrive(spark, inbox):
 
 @pytest.fixture
 def run(spark, inbox, tmp_path):
-    return lambda name="g", start_at=EARLIEST: consume(spark, inbox.path, str(tmp_path), name, start_at)
+    def run_group(name="g", start_at=EARLIEST):
+        return consume(spark, inbox.path, str(tmp_path), name, start_at)
+
+    return run_group
 
 
 def test_a_reject_is_kept_raw_and_advances_the_position(arrive, run):
-    arrive(record(0, message("a", produced_at=at(-2), seq_number=3)), record(1, b"\xff", record_key=b"k"))
+    good = record(0, message("a", produced_at=at(-2), seq_number=3))
+    arrive(good, record(1, b"\xff", record_key=b"k"))
     group = run()
     assert rows(group.result()) == [("t", 0, 0, "a", 3, 2_000_000)]
     assert rows(group.rejects()) == [("t", 0, 1, at(0), "syntax", b"k", b"\xff")]
@@ -92,11 +96,16 @@ def test_catching_up_reads_each_record_once_per_group(spark, tmp_path, crash_bef
 
     def catch_up(records: int):
         log = frame(spark, "topic_log", [record(n, time=at(n)) for n in range(records)])
-        return rows(job.run(log, groups, commits), "group_id", "start_reason", "receipts", "next_offset")
+        report = job.run(log, groups, commits)
+        return rows(report, "group_id", "start_reason", "receipts", "next_offset")
 
     with crash_before(folder):
         catch_up(3)
-    assert catch_up(3) == [("g", "committed", 2, 3), ("late", "latest", 1, 3), ("new", "earliest", 3, 3)]
+    assert catch_up(3) == [
+        ("g", "committed", 2, 3),
+        ("late", "latest", 1, 3),
+        ("new", "earliest", 3, 3),
+    ]
     assert catch_up(3) == [(name, "committed", 0, 3) for name in ["g", "late", "new"]]
     assert catch_up(4) == [(name, "committed", 1, 4) for name in ["g", "late", "new"]]
     assert job.outcomes.read().count() == 9

@@ -61,7 +61,7 @@ def test_the_baseline_equals_clipping_the_latencies_one_by_one(spark):
         "equal": [5] * 3,
         "on the limit": [10**15] * 9 + [10**15 + 7],
         "past the limit": [0] * 10 + [7],
-        "long tails": [int(random.choice([-1, 1, 1]) * 1e4 * random.paretovariate(1)) for _ in range(9000)],
+        "long tails": [int(scale * random.paretovariate(1)) for scale in [-1e4, 1e4, 1e4] * 3000],
         "narrow and far": [10**16 + int(random.expovariate(1e-6)) for _ in range(3000)],
     }
     expected = []
@@ -92,7 +92,8 @@ def test_the_forecast_is_about_as_good_as_the_median_of_the_same_hour(spark, lar
     for topic, hour, forecast, actual in rows(QUERIES["forecast_topic_traffic"](spark, large_dir)):
         assert actual == counts[topic, 9, hour.hour]
         errors.append(abs(forecast - actual))
-        rival_errors.append(abs(median(counts[topic, day, hour.hour] for day in range(3, 9)) - actual))
+        rival = median(counts[topic, day, hour.hour] for day in range(3, 9))
+        rival_errors.append(abs(rival - actual))
     assert mean(errors) <= 1.1 * mean(rival_errors)
 
 
@@ -102,7 +103,8 @@ def test_the_forecast_follows_a_sharp_rhythm_and_ignores_bursts_and_the_future(s
     records = [record(offset, time=at(time)) for offset, time in enumerate(times)]
     log = frame(spark, "topic_log", [*records, record(0, topic="only in the future")])
     assert rows(forecast_topic_traffic(log, date(2025, 3, 6))) == [
-        ("t", at(hour * 3600), 4.0 if hour == 9 else 0.0, 30 if hour == 1 else 0) for hour in range(24)
+        ("t", at(hour * 3600), 4.0 if hour == 9 else 0.0, 30 if hour == 1 else 0)
+        for hour in range(24)
     ]
 
 

@@ -37,7 +37,8 @@ def test_printed_durations(spark):
 def test_reading_a_duration_undoes_printing_it(spark):
     random = Random(0)
     values = [(random.randint(-(10**power), 10**power),) for power in range(16) for _ in range(200)]
-    printed = frame(spark, "micros bigint", values).withColumn("text", format_duration(F.col("micros")))
+    durations = frame(spark, "micros bigint", values)
+    printed = durations.withColumn("text", format_duration(F.col("micros")))
     assert rows(printed.select(duration_micros(F.col("text")).alias("micros"))) == sorted(values)
 
 
@@ -72,7 +73,8 @@ def test_the_lines_that_a_consumer_prints(spark):
         record(5, b"{}"),
         record(6, b"{"),
     ]
-    lines = decode_records(frame(spark, "topic_log", records)).select("record_offset", consumer_line())
+    decoded = decode_records(frame(spark, "topic_log", records))
+    lines = decoded.select("record_offset", consumer_line())
     assert rows(lines) == [
         (4, "message received: id=a seq=9 partition=2 offset=4 latency=1m1.5s"),
         (5, "message received: id= seq=0 partition=0 offset=5 latency=2562047h47m16.854775807s"),

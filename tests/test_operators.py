@@ -28,7 +28,7 @@ def pairs_with_a_hot_key(count: int, span: int) -> list[tuple[str, int]]:
 
 def largest_task_share(spark, result) -> float:
     with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        tasks = Counter(task for (task,) in rows(result.select(F.spark_partition_id().alias("task"))))
+        tasks = Counter(rows(result.select(F.spark_partition_id().alias("task"))))
     return max(tasks.values()) / tasks.total()
 
 
@@ -85,7 +85,8 @@ def test_bit_sets_hold_exactly_their_numbers(spark):
     sets = to_bitsets(frame(spark, PAIRS, members), ["key"], "number")
 
     listed = rows(sets.select("key", runs()))
-    assert [(key, n) for key, low, high in listed for n in range(low, high + 1)] == sorted(set(members))
+    numbers = [(key, n) for key, low, high in listed for n in range(low, high + 1)]
+    assert numbers == sorted(set(members))
 
     everything = {(key, n) for key in "abz" for n in range(-250, 250)} | set(extremes)
     others = without_numbers(frame(spark, PAIRS, list(everything)), sets, ["key"], "number")

@@ -40,7 +40,8 @@ def test_the_main_paths_stay_in_the_jvm_and_shuffle_no_more_than_needed(plan_of,
 
 
 def test_filtering_on_the_error_does_not_parse_twice(plan_of):
-    assert plan_of("message_receipts").count("from_json") == plan_of("decode_records").count("from_json")
+    filtered, unfiltered = plan_of("message_receipts"), plan_of("decode_records")
+    assert filtered.count("from_json") == unfiltered.count("from_json")
 
 
 @pytest.mark.parametrize(
@@ -56,4 +57,5 @@ def test_a_peek_lets_parquet_skip_the_later_offsets(plan_of):
 
 @pytest.mark.parametrize("name", ["peek_topics", "slowest_receipts"])
 def test_top_lists_are_cut_before_the_first_shuffle(plan_of, name):
-    assert re.search(r"^\(\d+\) (Exchange|WindowGroupLimit)", plan_of(name), re.MULTILINE)[1] != "Exchange"
+    first = re.search(r"^\(\d+\) (Exchange|WindowGroupLimit)", plan_of(name), re.MULTILINE)
+    assert first[1] == "WindowGroupLimit"

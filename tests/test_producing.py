@@ -38,11 +38,11 @@ def two_partitions(spark):
 def assert_gapless(log: TopicLog) -> None:
     positions = rows(log.read(), *POSITION)
     sizes = Counter(position[:2] for position in positions)
-    assert positions == [(*place, offset) for place, size in sizes.items() for offset in range(size)]
+    assert positions == [(*place, n) for place, size in sizes.items() for n in range(size)]
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_producing_equals_serving_one_request_after_another(spark, log, as_if_large, tables, request):
+def test_producing_equals_serving_the_requests_in_turn(spark, log, as_if_large, tables, request):
     requests = read_table(spark, request.getfixturevalue(tables), "produce_requests")
     results = produce(requests, log)
 
@@ -52,9 +52,11 @@ def test_producing_equals_serving_one_request_after_another(spark, log, as_if_la
         if count is None or not 1 <= count <= 1_000_000:
             expected_results.append((request_id, True, None, None, None, None, None))
             continue
-        expected_results.append((request_id, False, count, 0, dealt[topic] % 50, dealt[topic] // 50, True))
+        offset, partition = divmod(dealt[topic], 50)
+        expected_results.append((request_id, False, count, 0, partition, offset, True))
         for number in range(count):
-            expected_records.append((topic, dealt[topic] % 50, dealt[topic] // 50, request_id, number))
+            offset, partition = divmod(dealt[topic], 50)
+            expected_records.append((topic, partition, offset, request_id, number))
             dealt[topic] += 1
 
     checked = results.selectExpr(
@@ -121,7 +123,7 @@ def test_resending_fills_the_holes_of_a_request_once(spark, continued_log, two_p
 
     assert rows(resend_unacknowledged(*inputs)) == [(1, "t", 3, 1, 4)]
     assert rows(resend_unacknowledged(*inputs)) == []
-    resent = messages(continued_log.appended.read().drop("seq_number"))
+    resent = messages(continued_log.appended.read())
     assert rows(resent, "seq_number", "payload", "partition_no", "record_offset") == [
         (1, "message payload 1", 1, 0),
         (3, "message payload 3", 0, 9),
@@ -166,4 +168,5 @@ def test_publishing_what_is_missing_twice_appends_it_once(spark, continued_log,
 
     assert actions() == ["already_stored", "published", "repeat", "refused"]
     assert actions() == ["already_stored"] * 3 + ["refused"]
-    assert rows(messages(continued_log.read()), "id", "record_offset") == [("new", 9), ("stored", 7)]
+    stored = messages(continued_log.read())
+    assert rows(stored, "id", "record_offset") == [("new", 9), ("stored", 7)]

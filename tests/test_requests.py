@@ -73,7 +73,7 @@ def test_ids_are_unique_uuids_that_only_the_same_seed_repeats(spark):
 
 def test_the_largest_request_is_shared_evenly_by_all_cores(spark):
     tasks = messages_for(spark, [request(1, 1_000_000)]).groupBy(F.spark_partition_id())
-    sizes, sums = zip(*rows(tasks.agg(F.count("*"), F.sum("seq_number")).toDF("t", "n", "s"), "n", "s"))
+    _, sizes, sums = zip(*tasks.agg(F.count("*"), F.sum("seq_number")).collect())
     assert sum(sums) == sum(range(1_000_000))
     assert max(sizes) < 1.3 * 1_000_000 / min(spark.sparkContext.defaultParallelism, 100)
 

@@ -114,7 +114,8 @@ def test_unreadable_backup_lines_are_reported_and_the_rest_restored(spark, tmp_p
     (file,) = (tmp_path / "backup").rglob("*.json")
     good = file.read_text().strip()
     # Damage that is made up for the test.
-    damaged = ["", "{}", good[:-5], good + good, good.replace('"record_value":"', '"record_value":"?')]
+    not_base64 = good.replace('"record_value":"', '"record_value":"?')
+    damaged = ["", "{}", good[:-5], good + good, not_base64]
     file.with_name("damaged.json").write_text("\n".join(damaged))
 
     with pytest.raises(UnreadableBackup, match="5 unreadable lines"):
@@ -145,7 +146,8 @@ def test_the_store_keeps_the_newest_version_through_a_stopped_merge(spark, tmp_p
         ("a", "second", at(5)),
         ("b", "only", at(0)),
     ]
-    assert rows(store.set_aside.read(), "error", "record_value") == [("no_id", b"{}"), ("syntax", b"{")]
+    set_aside = rows(store.set_aside.read(), "error", "record_value")
+    assert set_aside == [("no_id", b"{}"), ("syntax", b"{")]
 
 
 def test_expiry_cuts_only_heads_and_an_emptied_partition_keeps_its_end(spark, tmp_path):
@@ -184,7 +186,8 @@ def test_republishing_again_copies_only_what_is_new(spark, tmp_path, odd_log, cr
     )
     assert mapped.count() == odd_log.count()
     dealt = target.read().selectExpr("topic", "record_offset * 7 + partition_no AS k")
-    assert dealt.groupBy("topic").agg(F.expr("max(k) + 1 = count(DISTINCT k) AS even")).where("NOT even").isEmpty()
+    topics = dealt.groupBy("topic").agg(F.expr("max(k) + 1 = count(DISTINCT k) AS is_even"))
+    assert topics.where("NOT is_even").isEmpty()
 
 
 def test_an_inspection_writes_each_report(spark, tmp_path, odd_dir):
@@ -197,4 +200,5 @@ def test_an_inspection_writes_each_report(spark, tmp_path, odd_dir):
         "first_records": "peek_topics",
     }
     for report, query in same_as.items():
-        assert rows(spark.read.parquet(f"{tmp_path}/{report}")) == rows(QUERIES[query](spark, odd_dir))
+        written = spark.read.parquet(f"{tmp_path}/{report}")
+        assert rows(written) == rows(QUERIES[query](spark, odd_dir))

@@ -28,7 +28,7 @@ def log_of(spark, values):
 def decoded(spark, values) -> dict:
     result = decode_records(log_of(spark, values))
     in_micros = result.withColumn("produced_at", F.unix_micros("produced_at"))
-    return {value: tuple(rest) for value, *rest in rows(in_micros, "record_value", "error", *FIELDS)}
+    return {row[0]: row[1:] for row in rows(in_micros, "record_value", "error", *FIELDS)}
 
 
 def test_each_kind_of_bad_value_gets_its_error(spark):
@@ -126,7 +126,11 @@ def test_search_sees_through_escapes_and_folds_only_ascii_case(spark):
 
 def test_the_wire_layout(spark):
     unsafe = '<a href="\\">&\b\f\n\r\t\x00\x1f\x7f\u2028\u2029é/'
-    messages = [("a", unsafe, at(0.25), "s", -1), ("b", None, None, None, 0), ("c", "", START, "", 1)]
+    messages = [
+        ("a", unsafe, at(0.25), "s", -1),
+        ("b", None, None, None, 0),
+        ("c", "", START, "", 1),
+    ]
     encoded = encode_records(frame(spark, MESSAGES, messages))
     assert [value.decode() for _, value in rows(encoded, "record_key", "record_value")] == [
         r'{"id":"a","payload":"\u003ca href=\"\\\"\u003e\u0026\b\f\n\r\t\u0000\u001f'
@@ -156,5 +160,6 @@ def test_decoding_undoes_encoding(spark, messages):
 @in_few_batches
 @given(st.lists(st.binary() | st.text().map(lambda text: text.encode()[:-1]), min_size=50))
 def test_every_bad_byte_becomes_one_replacement_character(spark, values):
-    texts = log_of(spark, values).select("record_offset", utf8_text(F.col("record_value")).alias("t"))
+    text = utf8_text(F.col("record_value")).alias("text")
+    texts = log_of(spark, values).select("record_offset", text)
     assert rows(texts) == list(enumerate(v.decode(errors="replace_each_byte") for v in values))

@@ -1,5 +1,6 @@
 """The command line: one subcommand per job. Paths may be on any file system that Spark reads."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,12 +16,11 @@ from topicmill.jobs.backup import dump_log, restore_log
 from topicmill.jobs.catch_up import GroupCatchUp
 from topicmill.jobs.message_store import MessageStore, changes_in
 from topicmill.jobs.outbox import publish_missing, publish_outbox
-from topicmill.jobs.produce import produce, produce_to_broker, resend_unacknowledged
+from topicmill.jobs.produce import produce, produce_to_broker, resend_unacknowledged, send
 from topicmill.jobs.republish import republish
 from topicmill.jobs.retention import expire_records
 from topicmill.jobs.round_trip import produce_and_consume
 from topicmill.operators.offsets import partition_extents
-from topicmill.operators.requests import single_request
 from topicmill.operators.routing import DEFAULT_PARTITIONS
 from topicmill.plans.catalog import QUERIES
 from topicmill.reports.groups import consumer_lag
@@ -98,16 +98,16 @@ _ARGUMENTS = {
 }
 
 
-def _send(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Produce a number of messages into a log."""
-    request = single_request(spark, args.topic, args.count)
-    return produce(request, _target(spark, args), args.partitions)
+def _send(spark: SparkSession, args: Namespace) -> None:
+    """Produce a number of messages into a log, and print the result as JSON."""
+    result = send(spark, _target(spark, args), args.topic, args.count, args.partitions)
+    print(json.dumps(result._asdict()))
 
 
-def _send_live(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Produce a number of messages into a broker's topic."""
-    request = single_request(spark, args.topic, args.count)
-    return produce_to_broker(request, _broker(args), args.partitions)
+def _send_live(spark: SparkSession, args: Namespace) -> None:
+    """Produce a number of messages into a broker's topic, and print the result as JSON."""
+    result = send(spark, _broker(args), args.topic, args.count, args.partitions)
+    print(json.dumps(result._asdict()))
 
 
 def _produce(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -237,8 +237,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
-    "send": (_send, "topic count target --partitions --base --output"),
-    "send-live": (_send_live, "topic count servers --partitions --option --connector --output"),
+    "send": (_send, "topic count target --partitions --base"),
+    "send-live": (_send_live, "topic count servers --partitions --option --connector"),
     "produce": (_produce, "requests target --partitions --base --label --output"),
     "produce-live": (_produce_live, "requests servers --partitions --option --connector --output"),
     "serve": (_serve, "requests target --partitions --base --every --output"),

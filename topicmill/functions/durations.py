@@ -68,7 +68,8 @@ def duration_micros(text: Column) -> Column:
         add_term,
         lambda nanos: F.when(nanos < BIGINT_MAX, sign * div(nanos, 1000)),
     )
-    return F.when(text.rlike(_ONE_SHORT_TERM), div(short_nanos.cast("bigint"), 1000)).otherwise(summed)
+    short = div(short_nanos.cast("bigint"), 1000)
+    return F.when(text.rlike(_ONE_SHORT_TERM), short).otherwise(summed)
 
 
 def _number(term: Column) -> Column:

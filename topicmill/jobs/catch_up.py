@@ -15,6 +15,7 @@ from topicmill.sources.batch_table import BatchTable
 START_AT_LATEST = -1
 
 _STARTS = "group_id string, topic string, partition_no int, start_reason string, from_offset bigint"
+_OUTCOMES = f"group_id string, {OUTCOME_SCHEMA}"
 _POSITIONS = f"{_STARTS}, receipts bigint, rejects bigint, next_offset bigint"
 
 
@@ -22,7 +23,7 @@ class GroupCatchUp:
     """All groups' receipts, rejects and positions, kept under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.outcomes = BatchTable(spark, f"{folder}/outcomes", f"group_id string, {OUTCOME_SCHEMA}")
+        self.outcomes = BatchTable(spark, f"{folder}/outcomes", _OUTCOMES)
         self.positions = BatchTable(spark, f"{folder}/positions", _POSITIONS)
         self._starts = BatchTable(spark, f"{folder}/starts", _STARTS)
 
@@ -38,7 +39,8 @@ class GroupCatchUp:
 
         earliest = starts.groupBy(*PARTITION).agg(F.min("from_offset").alias("earliest"))
         unread = join_lookup(log, earliest, PARTITION).where("record_offset >= earliest")
-        read = join_lookup(decode_records(unread), starts, PARTITION).where("record_offset >= from_offset")
+        offered = join_lookup(decode_records(unread), starts, PARTITION)
+        read = offered.where("record_offset >= from_offset")
         self.outcomes.append(consumer_outcomes(read, "group_id"), label, partition_by=["status"])
 
         status = F.col("status")
@@ -78,7 +80,7 @@ class GroupCatchUp:
             .groupBy(*GROUP_PARTITION, "skips_until")
             .agg(F.coalesce(last_skipped + 1, F.min(offset)).alias("by_setting"))
             .join(group_positions(commits), GROUP_PARTITION, "left")
-            .join(self.positions.read().select(*GROUP_PARTITION, "next_offset"), GROUP_PARTITION, "left")
+            .join(self.positions.read(), GROUP_PARTITION, "left")
             .select(
                 *GROUP_PARTITION,
                 reason.alias("start_reason"),

@@ -2,17 +2,23 @@
 
 import logging
 import time
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import or_zero
 from topicmill.functions.times import format_rfc3339
 from topicmill.operators.encode import encode_plain_records
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
-from topicmill.operators.requests import generate_messages, validate_requests, whole_requests
+from topicmill.operators.requests import (
+    counted_messages,
+    generate_messages,
+    validate_requests,
+    whole_requests,
+)
 from topicmill.operators.routing import DEFAULT_PARTITIONS, route_records, with_partition_count
 from topicmill.reports.writes import missing_sequence_ranges
 from topicmill.sources.batch_table import BatchTable, new_label
@@ -28,11 +34,40 @@ _RESULTS = (
 logger = logging.getLogger(__name__)
 
 
+class SendResult(NamedTuple):
+    total_sent: int
+    total_errors: int
+    duration_ms: int
+
+
 def request_results(log: TopicLog) -> BatchTable:
     """The result or refusal of every request that was served into this log."""
     return log.side_table("request_results", _RESULTS)
 
 
+def send(
+    spark: SparkSession,
+    target: TopicLog | Broker,
+    topic: str,
+    count: int,
+    partitions: int = DEFAULT_PARTITIONS,
+) -> SendResult:
+    """Produce ``count`` messages into a log or a live broker, without a table of requests."""
+    started, label = time.monotonic(), new_label()
+    ends = target.end_offsets() if isinstance(target, TopicLog) else None
+    records = (
+        counted_messages(spark, topic, count, seed=label)
+        .withColumns({"number": F.col("seq_number"), "time_text": format_rfc3339(F.now())})
+        .transform(route_records, partitions, ends)
+        .transform(encode_plain_records)
+    )
+    if isinstance(target, TopicLog):
+        target.append(records, label)
+    elif not _try_write(target, records, topic):
+        return SendResult(0, count, _millis_since(started))
+    return SendResult(count, 0, _millis_since(started))
+
+
 def produce(
     requests: DataFrame,
     log: TopicLog,
@@ -79,11 +114,7 @@ def produce_to_broker(
     failed_topics = []
     for (topic,) in ranges.select("topic").distinct().collect():
         own = ranges.where(F.col("topic") == topic)
-        records = _records(own, partitions, clock=F.current_timestamp())
-        try:
-            broker.write(records)
-        except (Py4JJavaError, PythonException):
-            logger.exception("failed to write messages to %s", topic)
+        if not _try_write(broker, _records(own, partitions, clock=F.now()), topic):
             failed_topics.append(topic)
     written = F.when(~F.col("topic").isin(failed_topics), F.col("requested_count"))
     return _results(checked.withColumn("written", written), _millis_since(started))
@@ -142,6 +173,15 @@ def _records(
     )
 
 
+def _try_write(broker: Broker, records: DataFrame, topic: str) -> bool:
+    try:
+        broker.write(records)
+    except (Py4JJavaError, PythonException):
+        logger.exception("failed to write messages to %s", topic)
+        return False
+    return True
+
+
 def _results(checked: DataFrame, duration_ms: int, *details: str) -> DataFrame:
     sent = F.when(F.col("accepted"), or_zero("written").cast("bigint"))
     return checked.select(

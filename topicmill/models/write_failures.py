@@ -48,7 +48,7 @@ def train_failure_model(outcomes: DataFrame) -> DataFrame:
         .join(counts, ["topic", "hour"], "left")
         .join(hours, "hour")
         .select("topic", "hour", pair_rate.alias("failure_probability"))
-        .unionByName(hours.withColumnRenamed("hour_rate", "failure_probability"), allowMissingColumns=True)
+        .union(hours.select(F.lit(None), "hour", "hour_rate"))
     )
 
 

@@ -30,7 +30,8 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the lowest neighbour of its root."""
     onward = _lowest_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    moved = F.coalesce("lowest", "root").alias("root")
+    return links.join(onward, "root", "left").select("node", moved)
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ _PRODUCER_LAYOUT = (
     rf'\A\{{"id":"{_PLAIN}*","payload":"{_PLAIN}*(?:(?:{_SPECIAL}){_PLAIN}*)*+",'
     rf'"timestamp":"{RFC3339}","source":"{_PLAIN}*","seq_number":-?(?:0|[1-9][0-9]{{0,17}})\}}\z'
 )
+_DECODED = ["error", "id", "payload", "produced_at", "source", "seq_number", "latency_us"]
 _FIELD_TYPES = {
     "id|payload|timestamp|source": strict_json.STRING,
     "seq_number": strict_json.INTEGER,
@@ -42,7 +43,7 @@ def decode_records(log: DataFrame) -> DataFrame:
     decoded = log
     for step in steps:
         decoded = decoded.select("*", step)
-    return decoded.select(*log.columns, *outputs)
+    return decoded.select(*(name for name in log.columns if name not in _DECODED), *outputs)
 
 
 def messages(log: DataFrame) -> DataFrame:
@@ -101,15 +102,12 @@ def _decoder() -> tuple[list[Column], list[Column]]:
         rfc3339_micros(stamp).alias("_micros"),
     ]
     produced_at = F.when(micros != NO_TIME_MICROS, F.timestamp_micros(micros))
-    outputs = [
-        F.col("error"),
-        field("id").alias("id"),
-        field("payload").alias("payload"),
-        produced_at.alias("produced_at"),
-        field("source").alias("source"),
-        field("seq_number").alias("seq_number"),
-        micros_between(produced_at, "fetched_at").alias("latency_us"),
-    ]
+    derived = {
+        "error": F.col("error"),
+        "produced_at": produced_at,
+        "latency_us": micros_between(produced_at, "fetched_at"),
+    }
+    outputs = [(derived[name] if name in derived else field(name)).alias(name) for name in _DECODED]
     return steps, outputs
 
 

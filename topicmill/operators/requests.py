@@ -1,8 +1,6 @@
 """Check produce requests and expand the accepted ones into messages."""
 
-import json
 import math
-from datetime import UTC, datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,17 +22,6 @@ _MIN_TASK_MESSAGES = 10_000
 _MAX_TASK_MESSAGES = 4_000_000
 
 
-def single_request(spark: SparkSession, topic: str, count: int) -> DataFrame:
-    """A request for ``count`` messages, made now. Its id is that time in microseconds."""
-    now = F.lit(datetime.now(UTC))
-    return spark.range(1, numPartitions=1).select(
-        F.unix_micros(now).alias("request_id"),
-        F.lit(topic).alias("topic"),
-        now.alias("requested_at"),
-        F.lit(json.dumps({"count": count})).alias("body"),
-    )
-
-
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Replace each request's ``body`` by ``requested_count``, ``accepted`` and ``error``.
 
@@ -44,7 +31,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """
     flat_body, requested_count = _body_reader()
     count = F.col("requested_count")
-    error = F.when(count.isNull(), INVALID_BODY).when(~count.between(1, MAX_COUNT), COUNT_OUT_OF_RANGE)
+    in_range = count.between(1, MAX_COUNT)
+    error = F.when(count.isNull(), INVALID_BODY).when(~in_range, COUNT_OUT_OF_RANGE)
     kept = [name for name in requests.columns if name != "body"]
     return (
         requests.withColumn("_flat", flat_body)
@@ -70,27 +58,52 @@ def generate_messages(ranges: DataFrame, seed: str = "", total: int | None = Non
 
     Ranges are cut into chunks, and only the chunks are shuffled, so one huge request is shared by
     many tasks. Pass the ``total`` number of messages, if known, to save counting them.
-
-    Ids are derived from ``seed``, the request and the sequence number. A retried task therefore
-    makes the same messages again, which lets readers recognise them.
     """
     if total is None:
         total = ranges.agg(F.expr("sum(to_seq - from_seq + 1)")).first()[0] or 0
-    cores = ranges.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(total / _MAX_TASK_MESSAGES), min(cores, total // _MIN_TASK_MESSAGES), 1)
-
+    tasks = _tasks_for(ranges.sparkSession, total)
     chunk_starts = F.sequence("from_seq", "to_seq", F.lit(_CHUNK_MESSAGES))
     chunks = ranges.withColumn("_first", F.explode(chunk_starts)).repartition(tasks)
     numbers = F.sequence("_first", F.least(F.col("_first") + _CHUNK_MESSAGES - 1, "to_seq"))
-    message_id = uuid_from(F.lit(seed), F.unix_micros("requested_at"), "request_id", "seq_number")
-    return chunks.withColumn("seq_number", F.explode(numbers)).select(
-        *ranges.columns,
-        "seq_number",
-        message_id.alias("id"),
+    numbered = chunks.select(*ranges.columns, F.explode(numbers).alias("seq_number"))
+    return _with_message_fields(numbered, seed)
+
+
+def counted_messages(spark: SparkSession, topic: str, count: int, seed: str) -> DataFrame:
+    """The messages of one request that is made now. Needs no shuffle."""
+    if not 1 <= count <= MAX_COUNT:
+        raise ValueError(COUNT_OUT_OF_RANGE)
+    numbered = spark.range(count, numPartitions=_tasks_for(spark, count)).select(
+        F.lit(None).cast("bigint").alias("request_id"),
+        F.lit(topic).alias("topic"),
+        F.current_timestamp().alias("requested_at"),
+        F.col("id").alias("seq_number"),
+    )
+    return _with_message_fields(numbered, seed)
+
+
+def _tasks_for(spark: SparkSession, messages: int) -> int:
+    busy_cores = min(spark.sparkContext.defaultParallelism, messages // _MIN_TASK_MESSAGES)
+    return max(math.ceil(messages / _MAX_TASK_MESSAGES), busy_cores, 1)
+
+
+def _with_message_fields(numbered: DataFrame, seed: str) -> DataFrame:
+    """Make a message of each row that has a request's id and time, and a ``seq_number``.
+
+    Ids are derived from those and ``seed``. A retried task therefore makes the same messages
+    again, which lets readers recognise them.
+    """
+    return numbered.withColumn("_seed", F.lit(seed)).select(*numbered.columns, *_message_fields())
+
+
+@cache
+def _message_fields() -> list[Column]:
+    return [
+        uuid_from("_seed", F.unix_micros("requested_at"), "request_id", "seq_number").alias("id"),
         F.concat(F.lit(PAYLOAD_PREFIX), F.col("seq_number").cast("string")).alias("payload"),
         F.col("requested_at").alias("produced_at"),
         F.lit(PRODUCER_SOURCE).alias("source"),
-    )
+    ]
 
 
 @cache

@@ -60,7 +60,8 @@ unacknowledged AS (
     SELECT *, seq_number - row_number() OVER (PARTITION BY request_id ORDER BY seq_number) AS run
     FROM (SELECT request_id, topic, unnest(range(requested_count)) AS seq_number FROM accepted)
          ANTI JOIN (FROM send_outcomes WHERE ok) USING (request_id, seq_number))
-SELECT request_id, topic, min(seq_number) AS from_seq, max(seq_number) AS to_seq, count(*) AS missing
+SELECT request_id, topic, min(seq_number) AS from_seq, max(seq_number) AS to_seq,
+       count(*) AS missing
 FROM unacknowledged GROUP BY request_id, topic, run
 """
 
@@ -216,7 +217,8 @@ FROM labelled GROUP BY ALL HAVING deliveries > 1
 
 def request_drain_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each request took until a group had received all its messages."""
-    return delivery.request_drain_time(*read_tables(spark, data_dir, "send_outcomes", "service_logs"))
+    tables = read_tables(spark, data_dir, "send_outcomes", "service_logs")
+    return delivery.request_drain_time(*tables)
 
 
 REQUEST_DRAIN_TIME_SQL = f"""

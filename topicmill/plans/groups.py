@@ -79,7 +79,8 @@ def assignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ASSIGNMENT_CHECK_SQL = f"""
 WITH {OFFSETS},
-existing AS (SELECT topic, partition_no, true AS found FROM extents UNION SELECT *, true FROM listed),
+existing AS (
+    SELECT topic, partition_no, true AS found FROM extents UNION SELECT *, true FROM listed),
 considered AS (
     SELECT group_id, NULL AS member_id, topic, partition_no
     FROM consumer_groups JOIN existing USING (topic)

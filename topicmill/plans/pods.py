@@ -127,7 +127,8 @@ SELECT * FROM members JOIN sizes USING (set_id)
 
 def locate_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode-failure lines, which name only an offset, traced back to their records."""
-    return reports.locate_decode_failures(*read_tables(spark, data_dir, "service_logs", "topic_log"))
+    tables = read_tables(spark, data_dir, "service_logs", "topic_log")
+    return reports.locate_decode_failures(*tables)
 
 
 LOCATE_DECODE_FAILURES_SQL = rf"""

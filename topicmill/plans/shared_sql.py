@@ -13,7 +13,8 @@ _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
 def _is_strict_json(text: str) -> str:
     """DuckDB also accepts trailing commas, NaN and Infinity."""
     outside_strings = f"regexp_replace({text}, '{_STRING}', '0', 'g')"
-    return rf"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf'))"
+    lenient = r"(?i),\s*[\]}]|nan|inf"
+    return f"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '{lenient}'))"
 
 
 # texts: topic_log with each value as `text`, and as `document` if that is strict JSON.

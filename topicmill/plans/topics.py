@@ -152,7 +152,8 @@ GROUP BY record_key HAVING count(*) * 500 >= (SELECT count(record_key) FROM topi
 
 def approx_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the ids per topic and day, and estimate distinct ids from those."""
-    return traffic.distinct_ids(stage(traffic.id_sketches(read_table(spark, data_dir, "topic_log"))))
+    sketches = traffic.id_sketches(read_table(spark, data_dir, "topic_log"))
+    return traffic.distinct_ids(stage(sketches))
 
 
 def forecast_topic_traffic(

@@ -192,7 +192,10 @@ def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
         next_change = F.lead("hour").over(Window.partitionBy(*keys).orderBy("hour"))
         return (
             changes.withColumns(
-                {"since": F.greatest("hour", first_hour), "until": F.least(next_change - 1, last_hour)}
+                {
+                    "since": F.greatest("hour", first_hour),
+                    "until": F.least(next_change - 1, last_hour),
+                }
             )
             .where("since <= until")
             .withColumn("hour", F.explode(F.sequence("since", "until")))

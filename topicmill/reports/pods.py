@@ -123,7 +123,9 @@ def pod_runs(logs: DataFrame) -> DataFrame:
             ending.alias("ending"),
         )
         .where("run > 0")
-        .select("start_line_id", "pod", "started_at", "last_at", "receipts", "read_errors", "ending")
+        .select(
+            "start_line_id", "pod", "started_at", "last_at", "receipts", "read_errors", "ending"
+        )
     )
 
 
@@ -197,7 +199,7 @@ def pod_handover_groups(logs: DataFrame) -> DataFrame:
     )
     lowest = readers.groupBy(*GROUP_PARTITION).agg(F.min("pod").alias("lowest_pod"))
     linked = readers.join(lowest, GROUP_PARTITION)
-    roots = connected_components(linked.select("pod", "lowest_pod")).withColumnRenamed("node", "pod")
+    roots = connected_components(linked.select("pod", "lowest_pod")).toDF("pod", "root")
     pods = (
         linked.groupBy("pod")
         .agg(

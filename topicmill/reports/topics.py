@@ -50,7 +50,8 @@ def describe_topics(summaries: DataFrame, topics: DataFrame) -> DataFrame:
         F.max("last_ts").alias("last_ts"),
     )
     listed = topics.select("topic", "partition_count")
-    return listed.join(used, "topic", "full").fillna(0, ["partitions_used", "records", "total_bytes"])
+    counts = ["partitions_used", "records", "total_bytes"]
+    return listed.join(used, "topic", "full").fillna(0, counts)
 
 
 def partition_balance(summaries: DataFrame, topics: DataFrame) -> DataFrame:
@@ -170,7 +171,8 @@ def offsets_for_times(log: DataFrame) -> DataFrame:
     )
 
     def is_served(hour: Column) -> Column:
-        return hour.between(F.coalesce(F.col("after_hour") + 1, hour), F.coalesce("until_hour", hour))
+        first = F.coalesce(F.col("after_hour") + 1, hour)
+        return hour.between(first, F.coalesce("until_hour", hour))
 
     return (
         with_records_from(restarts, "start_offset", log)

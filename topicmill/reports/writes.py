@@ -35,7 +35,7 @@ def request_reconciliation(requests: DataFrame, outcomes: DataFrame) -> DataFram
     """Whether each request's outcomes add up to its count, and if not, in what way."""
     expected, unaccounted = F.col("expected"), F.col("unaccounted")
     asked = validate_requests(requests).select(
-        "request_id", F.when(F.col("accepted"), F.col("requested_count")).otherwise(0).alias("expected")
+        "request_id", F.expr("if(accepted, requested_count, 0) AS expected")
     )
     served = publish_summary(outcomes).selectExpr(
         "request_id", "total_sent AS sent", "total_errors AS errors", "unanswered"

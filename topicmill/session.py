@@ -12,7 +12,13 @@ def build_session(
     name: str = "topicmill", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session that shows times in UTC. Cluster sizing is left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the call site of every column expression doubles the time to build one.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -42,11 +42,9 @@ class TopicLog:
         return self.appended.read_batches(label)
 
     def read(self) -> DataFrame:
-        """All records."""
-        appended = self.appended.read()
-        if self.base is None:
-            return appended
-        return appended.unionByName(self.base, allowMissingColumns=True)
+        """All records. Their origins are in ``appended``."""
+        records = self.appended.read().select(*column_names(TOPIC_LOG))
+        return records if self.base is None else records.union(self.base.select(*records.columns))
 
     def end_offsets(self) -> DataFrame | None:
         """The next offset of every partition that ever held a record; None for a new log.

@@ -80,10 +80,11 @@ class DeliveryDeadlines(StreamJob):
             .groupBy("topic", "key", floor_div(at, self.limit))
             .agg(F.min(at).alias("first"), F.max(at).alias("last"))
         )
-        in_time = F.col("first").between(at, at + self.limit) | F.col("last").between(at, at + self.limit)
+        deadline = at + self.limit
+        in_time = F.col("first").between(at, deadline) | F.col("last").between(at, deadline)
         new_state = (
             F.when(F.bool_or(F.col("settled") | in_time), _SETTLED)
-            .when(at + self.limit < record_clock, _OVERDUE)
+            .when(deadline < record_clock, _OVERDUE)
             .otherwise(_WAITING)
         )
         writes = (

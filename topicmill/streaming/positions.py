@@ -20,7 +20,7 @@ _LAG = (
 
 
 class GroupPositions(StreamJob):
-    """Upsert commits into a table of positions. A rewind takes effect; a late old commit doesn't."""
+    """Upsert commits into a table of positions. A rewind counts; a late old commit doesn't."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -70,12 +70,14 @@ class LiveLag(StreamJob):
             .groupBy(*GROUP_PARTITION)
             .agg((F.max("record_offset") + 1).alias("end"), last_committed().alias("position"))
         )
-        return marks.writeStream.outputMode("complete").foreachBatch(labelled_batches(self._refresh))
+        refresh = labelled_batches(self._refresh)
+        return marks.writeStream.outputMode("complete").foreachBatch(refresh)
 
     def _refresh(self, marks: DataFrame, label: str) -> bool:
         lag = F.col("lag")
         totals = (
-            marks.withColumn("lag", F.max("end").over(Window.partitionBy(*PARTITION)) - F.col("position"))
+            marks.withColumn("end", F.max("end").over(Window.partitionBy(*PARTITION)))
+            .withColumn("lag", F.col("end") - F.col("position"))
             .where(lag.isNotNull())
             .groupBy("group_id", "topic")
             .agg(

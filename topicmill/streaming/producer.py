@@ -25,7 +25,8 @@ class ProducerService(StreamJob):
     def spread(self) -> DataFrame:
         """Per request, measured on the log: its records, ids, sequence range and partitions."""
         records = self.log.appended.read().where("request_id IS NOT NULL")
-        ids = records.groupBy("request_id").agg(F.count_distinct("record_key").alias("distinct_ids"))
+        distinct_ids = F.count_distinct("record_key").alias("distinct_ids")
+        ids = records.groupBy("request_id").agg(distinct_ids)
         return (
             records.groupBy("request_id", "topic", "partition_no")
             .agg(

@@ -194,7 +194,8 @@ class RejectAlerts(_FinalWindows):
     def _report(self, windows: DataFrame) -> DataFrame:
         rejects = F.col("rejects")
         return (
-            windows.where((rejects >= self.min_rejects) & (rejects * self.one_in >= F.col("records")))
+            windows.where(rejects >= self.min_rejects)
+            .where(rejects * self.one_in >= F.col("records"))
             .withColumn("window_start", F.col("window.start"))
             .select(*column_names(self._SCHEMA))
         )
