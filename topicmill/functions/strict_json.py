@@ -35,6 +35,7 @@ _SCALAR = (
 )
 _FLAT_ENTRY = rf'"[^"\\\x00-\x1f]*+"{_SPACE}:{_SPACE}{_SCALAR}{_SPACE}'
 _FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_FLAT_ENTRY}(?:,{_SPACE}{_FLAT_ENTRY})*+)?\}}{_SPACE}\z"
+_BEFORE_NAME = f'[{{,]{_SPACE}"'
 # In a re-written map of strings: a tagged string, a nested value, or any other value.
 _QUOTED_VALUE = (
     rf'("){_TAG}({_STRING_BODY}")|"([\[{{]){_STRING_BODY}"(?<=(.)")|"({_STRING_BODY})"'
@@ -58,7 +59,8 @@ def opens_with(text: Column, pattern: str) -> Column:
 
 def replace_lone_surrogates(text: Column) -> Column:
     """Turn escapes of half a surrogate pair, which UTF-8 cannot hold, into U+FFFD."""
-    return F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1\ufffd")
+    replaced = F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1\ufffd")
+    return F.when(text.contains("\\u"), replaced).otherwise(text)
 
 
 def is_flat_object(text: Column) -> Column:
@@ -86,19 +88,20 @@ def flatten(text: Column) -> Column:
 
 def has_entry_unlike(flat: Column, expected: dict[str, str]) -> Column:
     """Whether a non-null entry of one of these names lacks the value pattern given for it."""
-    return flat.rlike("|".join(f"{_entry(name)}(?!null|{like})" for name, like in expected.items()))
+    unlike = "|".join(f"{_name(name)}(?!null|{like})" for name, like in expected.items())
+    return flat.rlike(f"{_BEFORE_NAME}(?:{unlike})")
 
 
 def last_string(flat: Column, name: str) -> Column:
     """The last string under this name, ignoring ASCII case; empty if there is none."""
-    body = F.regexp_extract(flat, rf'\A(?s:.*){_entry(name)}"({_STRING_BODY})', 1)
+    body = F.regexp_extract(flat, rf'\A(?s:.*){_BEFORE_NAME}{_name(name)}"({_STRING_BODY})', 1)
     unescaped = F.get_json_object(F.concat(F.lit('["'), body, F.lit('"]')), "$[0]")
     return F.when(flat.contains("\\"), unescaped).otherwise(body)
 
 
 def last_integer(flat: Column, name: str) -> Column:
     """The last integer under this name, ignoring ASCII case; 0 if there is none."""
-    digits = F.regexp_extract(flat, rf"\A(?s:.*){_entry(name)}(-?[0-9]+)", 1)
+    digits = F.regexp_extract(flat, rf"\A(?s:.*){_BEFORE_NAME}{_name(name)}(-?[0-9]+)", 1)
     return F.coalesce(digits.try_cast("bigint"), F.lit(0))
 
 
@@ -121,8 +124,8 @@ def entry_types(text: Column) -> Column:
     return F.transform(F.map_entries(_tagged_map(text)), describe)
 
 
-def _entry(name: str) -> str:
-    return rf'[{{,]{_SPACE}"(?i:{name})"{_SPACE}:{_SPACE}'
+def _name(name: str) -> str:
+    return f'(?i:{name})"{_SPACE}:{_SPACE}'
 
 
 def _tag_strings(text: Column) -> Column:
