@@ -85,6 +85,7 @@ def test_a_restored_log_serves_the_other_jobs(spark, run, tmp_path, odd_dir):
         ("inspect", "inspect_cluster"),
         ("catch-up", "consume_groups"),
         ("monitor lag", "stream_consumer_lag"),
+        ("monitor --close rejects", "stream_reject_alerts"),
         ("monitor requests", "stream_request_results"),
     ],
 )

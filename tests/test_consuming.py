@@ -8,6 +8,7 @@ from tests.builders import at, commit, frame, message, record
 from tests.compare import rows
 from tests.streams import forget_last_commit
 from topicmill.jobs.catch_up import GroupCatchUp
+from topicmill.streaming import consumer
 from topicmill.streaming.consumer import EARLIEST, LATEST, LogLineWriter, consume
 from topicmill.streaming.replay import Inbox
 
@@ -46,6 +47,15 @@ def test_a_batch_that_was_written_but_not_committed_is_not_repeated(arrive, run)
     assert rows(run().outcomes(), "record_offset", "run_no") == [(0, 1), (1, 1), (2, 2)]
 
 
+def test_a_backlog_is_read_to_its_end_in_steps(arrive, run, monkeypatch):
+    monkeypatch.setattr(consumer, "MAX_BATCH_BYTES", 1)
+    for offset in range(3):
+        arrive(record(offset))
+    group = run()
+    assert group.result().count() == 3
+    assert Path(group.checkpoint, "commits", "2").exists()
+
+
 def test_groups_keep_their_progress_apart(arrive, run):
     arrive(record(0))
     run("a/b")

@@ -66,7 +66,8 @@ def test_producing_equals_serving_the_requests_in_turn(spark, log, as_if_large,
         "duration_ms >= 0 AS timed",
     )
     assert rows(checked) == expected_results
-    assert rows(log.read(), *POSITION, "request_id", "seq_number") == sorted(expected_records)
+    stored = rows(log.appended.read(), *POSITION, "request_id", "seq_number")
+    assert stored == sorted(expected_records)
 
 
 def test_a_record_is_keyed_by_its_id_and_keeps_the_request_out_of_its_value(spark, log):

@@ -83,6 +83,7 @@ _ARGUMENTS = {
     "--topics": {"help": "Parquet catalog of topics; without it, all have the defaults"},
     "--start": {"choices": [EARLIEST, LATEST], "default": EARLIEST, "help": "for a new group"},
     "--every": {"help": 'run until SIGTERM at this interval, such as "5 seconds"'},
+    "--close": {"action": "store_true", "help": "nothing more will come: finish the last windows"},
     "--since": {"type": _utc_time, "help": "only records fetched from this time on"},
     "--until": {"type": _utc_time, "help": "only records fetched before this time"},
     "--suffix": {"default": ".replay", "help": "added to each topic's name"},
@@ -228,7 +229,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
         stream_files(spark, table_path(args.tables, name), schemas.TABLES[name])
         for name in streamed
     ]
-    return _run(job, streams, args.every)
+    return _run(job, streams, args.every, args.close)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -261,7 +262,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "restore": (_restore, "backup target"),
     "expire": (_expire, "log target --topics --output"),
     "republish": (_republish, "log target --since --until --suffix --partitions --output"),
-    "monitor": (_monitor, "monitor tables folder --every --output"),
+    "monitor": (_monitor, "monitor tables folder --every --close --output"),
     "query": (_query, "query tables --output"),
 }
 
@@ -290,13 +291,17 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _run(job: StreamJob, streams: list[DataFrame], every: str | None) -> DataFrame:
+def _run(
+    job: StreamJob, streams: list[DataFrame], every: str | None, close: bool = False
+) -> DataFrame:
     """Catch up and stop; or, with an interval, go on through failures until a signal comes."""
     if every:
         with stop_on_signals() as stop:
             keep_running(lambda: job.start(*streams, every=every), stop)
     else:
         job.run(*streams)
+    if close:
+        job.close()
     return job.result()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.operators.decode import messages
 from topicmill.operators.encode import encode_records
-from topicmill.operators.joins import join_salted
+from topicmill.operators.joins import join_salted, narrowed_to
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
 from topicmill.operators.routing import route_records, with_partition_count
 from topicmill.sources.batch_table import BatchTable, new_label
@@ -64,12 +64,12 @@ def publish_missing(outbox: DataFrame, log: TopicLog, topics: DataFrame) -> Data
     and a second run appends nothing.
     """
     refused, place = _refusal().isNotNull(), F.struct(*_PLACE)
-    stored = messages(log.read()).selectExpr("topic", "id AS message_id").distinct()
+    stored = messages(log.read()).selectExpr("topic", "id AS message_id")
     first_unstored = (
         outbox.where(~refused)
         .groupBy(*_IDENTITY)
         .agg(F.min(place).alias("first_place"))
-        .join(stored, _IDENTITY, "left_anti")
+        .join(narrowed_to(stored, outbox, _IDENTITY).distinct(), _IDENTITY, "left_anti")
     )
     action = (
         F.when(refused, "refused")

@@ -29,6 +29,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
 
 
+def narrowed_to(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
+    """Drop, if that needs no shuffle, rows that a later join with ``other`` would not match."""
+    hashes = other.select(F.xxhash64(*on).alias("_hash"))
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a table takes at most ``MAX_BROADCAST_BYTES``. Its arrays must hold numbers."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(lookup.columns))

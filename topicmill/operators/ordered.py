@@ -65,7 +65,7 @@ class Earlier(NamedTuple):
 
     over_rows: Column
     over_blocks: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
+    combine: Callable[[str, str], Column]
 
 
 def earlier_sum(value: Column | str) -> Earlier:
@@ -90,40 +90,37 @@ def with_earlier(
     """Add ``columns`` that aggregate, for each row, the rows of its key strictly before it.
 
     ``order`` must be unique within a key, and neither it nor the keys may be null. ``rows`` is
-    read twice, so it should be a scan or end in a shuffle, which Spark then reuses.
+    read twice, so it should be a scan or end in a shuffle, which Spark then reuses. ``block`` may
+    be None only for rows that are known to be few.
     """
     direction = F.desc if descending else F.asc
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    if block is None:
-        in_key = earlier.partitionBy(*keys).orderBy(*map(direction, order))
-        return rows.withColumns(
-            {
-                name: column.combine(F.lit(None), column.over_rows.over(in_key))
-                for name, column in columns.items()
-            }
-        )
     earlier_rows = earlier.partitionBy(*keys, "_block").orderBy(*map(direction, order))
     earlier_blocks = earlier.partitionBy(*keys).orderBy(direction("_block"))
 
     # The join would add null checks to each side at a different depth. Settling them here keeps
     # the two sides alike, so that Spark computes a shuffle under them only once.
     known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    blocked = rows.where(known).withColumn("_block", or_zero(block))
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(column.over_rows.alias(f"_{name}") for name, column in columns.items()))
-        .withColumns(
-            {
-                f"_{name}": column.over_blocks(f"_{name}").over(earlier_blocks)
-                for name, column in columns.items()
-            }
-        )
+    blocked = rows.where(known).withColumn("_block", or_zero(F.lit(block)))
+    totals = blocked.withColumns(
+        {name: column.over_rows.over(earlier_rows) for name, column in columns.items()}
     )
-    totals = (
-        column.combine(F.col(f"_{name}"), column.over_rows.over(earlier_rows)).alias(name)
-        for name, column in columns.items()
-    )
-    return blocked.join(carried, [*keys, "_block"]).select(*rows.columns, *totals)
+    if block is None:
+        totals = totals.withColumns({f"_{name}": F.lit(None) for name in columns})
+    else:
+        carried = (
+            blocked.groupBy(*keys, "_block")
+            .agg(*(column.over_rows.alias(f"_{name}") for name, column in columns.items()))
+            .withColumns(
+                {
+                    f"_{name}": column.over_blocks(f"_{name}").over(earlier_blocks)
+                    for name, column in columns.items()
+                }
+            )
+        )
+        totals = totals.join(carried, [*keys, "_block"])
+    combined = (column.combine(name, f"_{name}").alias(name) for name, column in columns.items())
+    return totals.select(*rows.columns, *combined)
 
 
 def first_distinct_rows(

@@ -8,7 +8,7 @@ from topicmill.functions.times import SECOND, micros_between, period_number, utc
 from topicmill.operators import log_lines
 from topicmill.operators.components import connected_components
 from topicmill.operators.decode import rejects
-from topicmill.operators.joins import join_lookup, join_salted, key_sample
+from topicmill.operators.joins import join_lookup, join_salted, key_sample, narrowed_to
 from topicmill.operators.log_lines import (
     consumer_lines,
     is_receipt,
@@ -25,7 +25,7 @@ from topicmill.operators.ordered import (
 )
 from topicmill.operators.percentiles import exact_percentiles
 from topicmill.schemas import GROUP_PARTITION
-from topicmill.sources.scratch import checkpoint
+from topicmill.sources.scratch import checkpoint, stage
 
 _LINE_ORDER = ["logged_at", "line_id"]
 
@@ -221,15 +221,14 @@ def locate_decode_failures(logs: DataFrame, log: DataFrame) -> DataFrame:
     """For each decode-failure line, the rejects at its offset, and the partition if only one."""
     place = ["topic", "record_offset"]
     digits = F.regexp_extract("log_line", f"{log_lines.DECODE_FAILED}([0-9]+)", 1)
-    failures = once_per_line(
-        consumer_lines(logs).where(says(log_lines.DECODE_FAILED) & (digits != "")),
-        "pod",
-        "topic",
-        digits.try_cast("bigint").alias("record_offset"),
+    failures = stage(
+        consumer_lines(logs)
+        .where(says(log_lines.DECODE_FAILED) & (digits != ""))
+        .transform(once_per_line, "pod", "topic", digits.try_cast("bigint").alias("record_offset"))
     )
     only_partition = F.when(F.count("*") == 1, F.min("partition_no"))
     candidates = (
-        rejects(log)
+        rejects(narrowed_to(log, failures, place))
         .groupBy(*place)
         .agg(F.count("*").alias("candidates"), only_partition.alias("partition_no"))
     )

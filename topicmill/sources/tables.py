@@ -27,9 +27,15 @@ def read_files(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that are or will be anywhere under ``path``, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that are or will be anywhere under ``path``, as a stream.
+
+    A micro-batch takes all new files, or about ``max_bytes`` of them, the oldest first.
+    """
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -31,6 +31,9 @@ class StreamJob(ABC):
         """Process all that has arrived, then stop."""
         self.start(*streams).awaitTermination()
 
+    def close(self) -> None:
+        """Declare the stopped streams ended, and write whatever the job was still holding back."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
