@@ -147,16 +147,18 @@ def test_templates_fold_variables_and_single_out_rare_lines(spark):
         *[f'{{"level":"INFO","service":"consumer","msg":"{receipt()}"}}'] * 30,
         *(f"lost host {name * 3} after 12ms" for name in "abcdefghij"),
         "INFO [consumer] message rec",
+        '{"level":"IN',
         "disk is full",
         None,
     ]
     lines = [line(number, text) for number, text in enumerate(texts)]
+    lines.append(line(-1, "panic\n\tframe 1\n\tframe 2", at(2 * DAY)))
     templates = mine_log_templates(frame(spark, "service_logs", lines * 2), rare_share=0.1)
-    assert rows(templates, "template", "lines", "kind") == [
-        ("INFO [consumer] message rec", 1, "cut"),
-        ("INFO [consumer] " + receipt(*["<*>"] * 5), 60, "common"),
-        ("disk is full", 1, "rare"),
-        ("lost host <*> after <*>", 10, "common"),
+    assert rows(templates, "template", "lines", "cut_lines", "is_rare", "is_new") == [
+        ("INFO [consumer] " + receipt(*["<*>"] * 5), 62, 2, False, False),
+        ("disk is full", 1, 0, True, False),
+        ("lost host <*> after <*>", 10, 0, False, False),
+        ("panic\n\tframe <*>", 1, 0, True, True),
     ]
 
 

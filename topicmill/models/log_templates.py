@@ -1,13 +1,15 @@
 """The recurring templates of log lines, so that new or rare kinds of line stand out.
 
 Numbers and the values of ``name=value`` pairs are masked by rule, which folds the lines into far
-fewer *shapes*. Variable words are then learned from the shapes: where many different words stand
-at the same place between the same neighbours, that place is a variable too.
+fewer *shapes*. Shapes that are only the start of a common one, as with lines that lost their end
+in shipping, are counted with it. Variable words are then learned from the shapes: where many
+different words stand at the same place between the same neighbours, that place is a variable too.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.times import DAY, micros_between
 from topicmill.operators.joins import join_lookup
 from topicmill.operators.log_lines import once_per_line
 from topicmill.sources.scratch import checkpoint
@@ -17,71 +19,85 @@ VARIABLE = "<*>"
 _VALUE = r'=[^\s"]*+'
 _WORD_WITH_DIGIT = r"(?<![\w.µ-])[A-Za-z_.µ-]*+[0-9][\w.µ-]*+"
 _STRUCTURED_LINE = r'(?s)\A\{"level":"(\w+)","service":"([^"]*)","msg":"((?:[^"\\]++|\\.)*+).*'
+# A shape counts as cut only if the whole one is this many times as frequent, and has this share
+# of all lines, which at most 1,000 shapes can have.
+_WHOLE_PER_CUT = 20
+_WHOLE_SHARE = 0.001
 
 
 def mine_log_templates(
-    logs: DataFrame, min_variants: int = 8, rare_share: float = 0.001
+    logs: DataFrame, min_variants: int = 8, rare_share: float = 0.001, new_within: int = DAY
 ) -> DataFrame:
-    """One row per app and template, with its lines, pods, time range, an example and a ``kind``.
+    """One row per app and template, with its lines, pods, time range and an example.
 
-    A template with at least ``rare_share`` of all lines is ``common``. Any other is ``cut`` if a
-    common one starts with it, as with lines that lost their end in shipping, and else ``rare``.
+    A template ``is_rare`` with less than ``rare_share`` of all lines, and ``is_new`` if its first
+    line is at most ``new_within`` microseconds older than the last line of all.
     """
     # Masking values is cheap and folds most lines; the costlier rules see only what is left.
-    text = F.regexp_replace("log_line", _VALUE, f"={VARIABLE}").alias("text")
+    text = F.regexp_replace("log_line", _VALUE, f"={VARIABLE}").alias("shape")
     seen = checkpoint(
         once_per_line(logs.where("log_line IS NOT NULL"), "app", "pod", "logged_at", text)
-        .groupBy("app", "text", "pod")
+        .groupBy("app", "shape", "pod")
         .agg(
             F.count("*").alias("lines"),
             F.min("logged_at").alias("first_seen"),
             F.max("logged_at").alias("last_seen"),
-            F.min("line_id").alias("example_line_id"),
+            F.min("line_id").alias("line_id"),
         )
-        .withColumn("shape", _shape(F.col("text")))
-        .drop("text")
+        .withColumn("shape", _masked(F.col("shape")))
     )
-    learned = _learn_templates(seen.select("app", "shape").distinct(), min_variants)
-    templates = checkpoint(
-        join_lookup(seen, checkpoint(learned), ["app", "shape"])
+    wholes = _with_whole_shapes(seen.groupBy("app", "shape").agg(F.sum("lines").alias("lines")))
+    learned = checkpoint(_learn_templates(checkpoint(wholes), min_variants))
+
+    is_cut, share = F.col("is_cut"), F.col("lines") / seen.agg(F.sum("lines")).scalar()
+    age = micros_between("first_seen", seen.agg(F.max("last_seen")).scalar())
+    return (
+        join_lookup(seen, learned, ["app", "shape"])
         .groupBy("app", "template")
         .agg(
             F.sum("lines").alias("lines"),
+            F.sum(F.when(is_cut, F.col("lines")).otherwise(0)).alias("cut_lines"),
             F.count_distinct("pod").alias("pods"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
-            F.min("example_line_id").alias("example_line_id"),
+            F.min(F.when(~is_cut, F.col("line_id"))).alias("example_line_id"),
         )
-        .withColumn("share", F.col("lines") / seen.agg(F.sum("lines")).scalar())
-    )
-
-    is_common = F.col("share") >= rare_share
-    # There can be at most 1 / rare_share common templates.
-    common = templates.where(is_common).agg(F.collect_set("template")).scalar()
-    kind = (
-        F.when(is_common, "common")
-        .when(F.exists("common", lambda whole: whole.startswith(F.col("template"))), "cut")
-        .otherwise("rare")
+        .withColumns({"share": share, "is_rare": share < rare_share, "is_new": age <= new_within})
     )
-    return templates.withColumn("common", common).withColumn("kind", kind).drop("common")
 
 
-def _shape(line: Column) -> Column:
-    """The line as plain text, masked, with the repeated rows of a stack trace kept once."""
-    plain = F.regexp_replace(line, _STRUCTURED_LINE, "$1 [$2] $3")
-    masked = F.regexp_replace(plain, _WORD_WITH_DIGIT, VARIABLE)
+def _masked(line: Column) -> Column:
+    """The line without its numbers, and with the repeated rows of a stack trace kept once."""
+    masked = F.regexp_replace(line, _WORD_WITH_DIGIT, VARIABLE)
     return F.array_join(F.array_distinct(F.split(masked, "\n")), "\n")
 
 
+def _with_whole_shapes(shapes: DataFrame) -> DataFrame:
+    """Add ``is_cut``, and the ``words`` of each shape's whole form, plain even if that is JSON."""
+    is_common = F.col("lines") >= _WHOLE_SHARE * shapes.agg(F.sum("lines")).scalar()
+    common = shapes.where(is_common).agg(F.collect_list(F.struct("lines", "app", "shape")))
+
+    def completes(other: Column) -> Column:
+        is_likelier = other["lines"] >= F.col("lines") * _WHOLE_PER_CUT
+        is_alike = (other["app"] == F.col("app")) & other["shape"].startswith(F.col("shape"))
+        return is_likelier & is_alike
+
+    plain = F.regexp_replace(F.coalesce("whole", "shape"), _STRUCTURED_LINE, "$1 [$2] $3")
+    return (
+        shapes.withColumn("common", common.scalar())
+        .withColumn("whole", F.array_max(F.filter("common", completes))["shape"])
+        .withColumns({"is_cut": F.col("whole").isNotNull(), "words": F.split(plain, " ")})
+        .select("app", "shape", "is_cut", "words")
+    )
+
+
 def _learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Each shape's ``template``: the shape with its learned variable words masked."""
+    """Each shape's ``template``: its words, with those at learned variable places masked."""
     place = F.col("place")
     context = F.xxhash64(
         "app", F.size("words"), place, F.get("words", place - 1), F.get("words", place + 1)
     )
-    shapes = shapes.withColumns(
-        {"words": F.split("shape", " "), "digest": F.sha2(F.concat_ws("\n", "app", "shape"), 256)}
-    )
+    shapes = shapes.withColumn("digest", F.sha2(F.concat_ws("\n", "app", "shape"), 256))
     words = shapes.select("*", F.posexplode("words").alias("place", "word")).select(
         "digest", "place", "word", context.alias("context")
     )
@@ -99,5 +115,5 @@ def _learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
         "words", lambda word, at: F.when(F.array_contains("places", at), VARIABLE).otherwise(word)
     )
     return shapes.join(places, "digest", "left").select(
-        "app", "shape", F.array_join(masked, " ").alias("template")
+        "app", "shape", "is_cut", F.array_join(masked, " ").alias("template")
     )

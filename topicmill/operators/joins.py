@@ -7,7 +7,7 @@ from topicmill.functions.text import byte_length
 from topicmill.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_FIELD = 16
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 48, 8
 _MIN_SALTS, _MAX_SALTS = 32, 1024
 
 
@@ -38,8 +38,8 @@ def narrowed_to(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a table takes at most ``MAX_BROADCAST_BYTES``. Its arrays must hold numbers."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(lookup.columns))
+    """Whether its hash table takes at most ``MAX_BROADCAST_BYTES``. Arrays must hold numbers."""
+    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(lookup.columns))
     for name, kind in lookup.dtypes:
         if kind in ("string", "binary"):
             row_bytes += byte_length(name)

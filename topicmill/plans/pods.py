@@ -166,5 +166,5 @@ FROM completions GROUP BY 1, 2
 
 
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring templates of all pods' log lines, with the rare ones marked."""
+    """The recurring templates of all pods' log lines, with the new and rare ones marked."""
     return log_templates.mine_log_templates(read_table(spark, data_dir, "service_logs"))

@@ -1,5 +1,8 @@
 """What the topics and their partitions hold. Nothing here decodes a value."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from topicmill.operators.ordered import offset_block
 from topicmill.schemas import PARTITION
 from topicmill.sources.scratch import checkpoint
 
+# With more topics than this, a peek filters nothing and ranks all records.
 _MAX_PUSHED_RANGES = 64
 
 
@@ -112,7 +116,8 @@ def _near_start(log: DataFrame, count: int) -> Column:
     )
     if not 0 < len(ranges) <= _MAX_PUSHED_RANGES:
         return F.lit(True)
-    return F.expr(" OR ".join(f"record_offset BETWEEN {row.low} AND {row.high}" for row in ranges))
+    inside = ((F.col("topic") == topic) & offset.between(low, high) for topic, low, high in ranges)
+    return reduce(operator.or_, inside)
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
