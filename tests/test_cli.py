@@ -53,7 +53,8 @@ def test_lag_is_what_was_sent_since_the_group_last_ran(run, tmp_path, capsys):
     assert reply.pop("duration_ms") > 0
     assert reply == {"total_sent": 100, "total_errors": 0}
 
-    assert rows(run("consume", log, groups, "readers"), "seq_number") == [(n,) for n in range(100)]
+    receipts = run("consume", log, groups, "readers", "--wall-clock")
+    assert rows(receipts.where("latency_us > 0"), "seq_number") == [(n,) for n in range(100)]
     cli.main(["send", "demo", "7", log])
     assert total(run("lag", log, groups, "readers"), "lag") == 7
     with pytest.raises(ValueError, match="count must be between 1 and 1000000"):

@@ -82,6 +82,7 @@ _ARGUMENTS = {
     "--base": {"help": "an existing log that the target continues; it is only read"},
     "--topics": {"help": "Parquet catalog of topics; without it, all have the defaults"},
     "--start": {"choices": [EARLIEST, LATEST], "default": EARLIEST, "help": "for a new group"},
+    "--wall-clock": {"action": "store_true", "help": "measure latency to now, not to fetched_at"},
     "--every": {"help": 'run until SIGTERM at this interval, such as "5 seconds"'},
     "--close": {"action": "store_true", "help": "nothing more will come: finish the last windows"},
     "--since": {"type": _utc_time, "help": "only records fetched from this time on"},
@@ -150,7 +151,10 @@ def _publish_missing(spark: SparkSession, args: Namespace) -> DataFrame:
 def _consume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a log as a consumer group, carrying on where the group stopped."""
     group = ConsumerGroup(spark, args.folder, args.group)
-    return _run(group, [group.subscribe(args.log, args.start)], args.every)
+    records = group.subscribe(args.log, args.start)
+    if args.wall_clock:
+        records = records.withColumn("fetched_at", F.current_timestamp())
+    return _run(group, [records], args.every)
 
 
 def _consume_live(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -246,7 +250,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "resend": (_resend, "tables target --base --topics --output"),
     "publish": (_publish, "outbox target --base --topics --label --output"),
     "publish-missing": (_publish_missing, "outbox target --base --topics --output"),
-    "consume": (_consume, "log folder group --start --every --output"),
+    "consume": (_consume, "log folder group --start --wall-clock --every --output"),
     "consume-live": (
         _consume_live,
         "servers topic folder group --start --every --option --connector --output",

@@ -1,4 +1,4 @@
-"""Having a costly expression evaluated once per row."""
+"""Expressions that steer where Spark does its work, without changing what is computed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,11 @@ def fenced(**columns: Column) -> Column:
     on all other columns still reach the scan.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def task_group() -> Column:
+    """A grouping column that splits a scan's tasks 128 ways, to merge sketches in two steps.
+
+    In one step, a single task would merge a large sketch from each task of the scan.
+    """
+    return (F.spark_partition_id() % 128).alias("task_group")

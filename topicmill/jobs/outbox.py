@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.operators.decode import messages
 from topicmill.operators.encode import encode_records
-from topicmill.operators.joins import join_salted, narrowed_to
+from topicmill.operators.joins import join_salted, key_sample, narrowed_to
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
 from topicmill.operators.routing import route_records, with_partition_count
 from topicmill.sources.batch_table import BatchTable, new_label
@@ -77,11 +77,8 @@ def publish_missing(outbox: DataFrame, log: TopicLog, topics: DataFrame) -> Data
         .when(F.col("first_place") < place, "repeat")
         .otherwise("published")
     )
-    decided = stage(
-        join_salted(outbox.distinct(), first_unstored, _IDENTITY, "left").select(
-            *outbox.columns, action.alias("action")
-        )
-    )
+    matched = join_salted(outbox.distinct(), first_unstored, _IDENTITY, "left", key_sample(outbox))
+    decided = stage(matched.select(*outbox.columns, action.alias("action")))
     missing = decided.where("action = 'published'")
     _append(missing, sampled_block(missing, *_PLACE), log, topics, new_label())
     return decided.select(*_PLACE, *_IDENTITY, "action")

@@ -9,6 +9,7 @@ from topicmill.session import shuffle_partitions
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 48, 8
 _MIN_SALTS, _MAX_SALTS = 32, 1024
+_SAMPLE_ROWS = 50_000
 
 
 def join_lookup(
@@ -58,11 +59,11 @@ def join_salted(
     """An inner or left shuffle join that spreads each frequent key of ``facts`` over many tasks.
 
     Only the rows of ``other`` with such a key are copied, except that a stream's frequent keys
-    cannot be known in advance. They are found in ``facts``, or in a ``sample`` of them if one is
-    cheaper to get. The salt is the number of the task that a row comes from, so it also spreads
-    rows that are exact copies, and a retried task repeats it.
+    cannot be known in advance. They are found in a sample of ``facts``; pass a ``sample`` if there
+    is a cheaper way to get one. The salt is the number of the task that a row comes from, so it
+    also spreads rows that are exact copies, and a retried task repeats it.
     """
-    frequent = F.lit(True) if facts.isStreaming else _is_frequent(sample or facts, on)
+    frequent = F.lit(True) if facts.isStreaming else _is_frequent(sample or key_sample(facts), on)
     copies = F.when(frequent, _salts(facts)).otherwise(1)
     salted = facts.withColumn("_salt", F.spark_partition_id() % copies)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
@@ -87,19 +88,15 @@ def without_lone_rows(rows: DataFrame, keys: list[str], sample: DataFrame) -> Da
 
 
 def key_sample(table: DataFrame) -> DataFrame:
-    """Enough of a table's rows to show its frequent keys, for when keys are costly to parse."""
-    return table.sample(0.01, seed=0)
-
-
-def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
-    """At most ``1 / share`` values, among them all that exceed that share of the rows."""
-    return rows.select(value.alias("value")).stat.freqItems(["value"], share).first()[0]
+    """Enough of a table's rows to show its frequent keys. It affects balance, never results."""
+    return table.sample(min(_SAMPLE_ROWS / max(table.count(), 1), 0.1), seed=0)
 
 
 def _is_frequent(sample: DataFrame, keys: list[str]) -> Column:
-    """The keys are fixed in the expression, so that all its uses agree on them."""
+    """At most as many keys as salts. They are fixed in the expression, so all its uses agree."""
     key = F.xxhash64(*keys)
-    return key.isin(frequent_values(sample, key, 1 / _salts(sample)))
+    frequent = sample.select(key.alias("key")).stat.freqItems(["key"], 1 / _salts(sample))
+    return key.isin(frequent.first()[0])
 
 
 def _salts(rows: DataFrame) -> int:

@@ -8,7 +8,11 @@ from topicmill.sources.tables import read_table
 
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undecodable records by cause, topic and day."""
+    """Undecodable records by cause, topic and day.
+
+    ``share`` is of all the topic's records that day, which tells a broken writer from a stray
+    record.
+    """
     return reports.reject_reasons(read_table(spark, data_dir, "topic_log"))
 
 
@@ -21,7 +25,11 @@ FROM records GROUP BY 1, 2, 3 QUALIFY reason IS NOT NULL
 
 
 def message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often decodable messages break the producer's conventions, per topic and source."""
+    """How often decodable messages break the producer's conventions, per topic and source.
+
+    The consumer accepts these silently: empty or non-UUID ids, keys that are not the id, and
+    missing or future times.
+    """
     return reports.message_quality(read_table(spark, data_dir, "topic_log"))
 
 
@@ -40,7 +48,11 @@ FROM messages GROUP BY ALL
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids stored more than once in a topic, telling resends from conflicting content."""
+    """Ids stored more than once in a topic, telling resends from conflicting content.
+
+    One row per such id. ``versions`` above 1 means that the decoded fields differ, and not just the
+    JSON's layout.
+    """
     return reports.duplicate_messages(read_table(spark, data_dir, "topic_log"))
 
 
@@ -54,7 +66,11 @@ FROM messages WHERE id <> '' GROUP BY ALL HAVING copies > 1
 
 
 def message_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far message times run against offset order in each partition."""
+    """How far message times run against offset order in each partition.
+
+    A message's delay is how much older it is than the newest one at a lower offset. The largest
+    delay tells how long a reader must wait to see messages in time order.
+    """
     return reports.message_disorder(read_table(spark, data_dir, "topic_log"))
 
 
@@ -72,7 +88,11 @@ FROM delays GROUP BY ALL
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON fields and types that writers send, including those the consumer ignores."""
+    """The JSON fields and types that writers send, including those the consumer ignores.
+
+    One row per topic, top-level name and type, with when it was first and last seen. Objects that
+    do not decode count too.
+    """
     return reports.schema_drift(read_table(spark, data_dir, "topic_log"))
 
 
@@ -90,7 +110,10 @@ FROM texts, json_each(document) WHERE json_type(document) = 'OBJECT' GROUP BY AL
 
 
 def search_messages(spark: SparkSession, data_dir: str, phrase: str = "timeout") -> DataFrame:
-    """The messages of all topics whose payload contains the phrase."""
+    """The messages of all topics whose payload contains the phrase.
+
+    ASCII case is ignored, and ``hits`` counts the occurrences that do not overlap.
+    """
     return reports.search_messages(read_table(spark, data_dir, "topic_log"), phrase)
 
 

@@ -13,7 +13,11 @@ from topicmill.sources.tables import read_table, read_tables
 
 
 def publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages sent, messages failed and elapsed time for each produce request."""
+    """Messages sent, messages failed and elapsed time for each produce request.
+
+    Writes that never got an answer are counted apart. The time runs from the first start to the
+    last answer.
+    """
     return writes.publish_summary(read_table(spark, data_dir, "send_outcomes"))
 
 
@@ -27,7 +31,11 @@ FROM outcomes GROUP BY ALL
 
 
 def request_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request's outcomes add up to its count."""
+    """Whether each request's outcomes add up to its count.
+
+    ``status`` is ``complete``, ``cut_short`` as by a cancellation, ``excess``, ``not_started``,
+    ``refused``, or ``unknown_request`` for outcomes without a request.
+    """
     tables = read_tables(spark, data_dir, "produce_requests", "send_outcomes")
     return writes.request_reconciliation(*tables)
 
@@ -49,7 +57,10 @@ FROM counted
 
 
 def missing_sequence_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequence ranges of each request that must be sent again."""
+    """The sequence ranges of each request that must be sent again.
+
+    One row per run of numbers without an acknowledgement, both ends included.
+    """
     tables = read_tables(spark, data_dir, "produce_requests", "send_outcomes")
     return writes.missing_sequence_ranges(*tables)
 
@@ -67,7 +78,11 @@ FROM unacknowledged GROUP BY request_id, topic, run
 
 
 def writes_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many writes were open at once for each topic, for sizing the producer."""
+    """How many writes were open at once for each topic, for sizing the producer.
+
+    A write is open from its start until just before its answer. ``busy_us`` is the time with any
+    write open.
+    """
     return writes.writes_in_flight(read_table(spark, data_dir, "send_outcomes"))
 
 
@@ -88,7 +103,10 @@ FROM levels GROUP BY ALL
 
 
 def write_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The producer's failure rate and leading error per topic and hour."""
+    """The producer's failure rate and leading error per topic and hour.
+
+    ``error_rate`` leaves out the writes that were never answered.
+    """
     return writes.write_error_rates(read_table(spark, data_dir, "send_outcomes"))
 
 
@@ -107,7 +125,11 @@ FROM hourly GROUP BY ALL
 
 
 def fit_produce_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's fixed and per-message cost of producing."""
+    """Each topic's fixed and per-message cost of producing.
+
+    A request of n messages should take ``base_ms + n * per_message_ms``; ``r_squared`` says how far
+    to trust that.
+    """
     return produce_duration.fit_produce_duration(read_table(spark, data_dir, "send_outcomes"))
 
 
@@ -128,7 +150,11 @@ FROM points GROUP BY ALL
 def predict_write_failures(
     spark: SparkSession, data_dir: str, train_until: datetime = datetime(2025, 3, 8, tzinfo=UTC)
 ) -> DataFrame:
-    """Train and save a failure model on the earlier writes, and score the later ones with it."""
+    """Train and save a failure model on the earlier writes, and score the later ones with it.
+
+    One row per write from ``train_until`` on. A score depends only on the write's topic and hour of
+    day.
+    """
     outcomes = read_table(spark, data_dir, "send_outcomes")
     is_earlier = F.col("started_at") < train_until
     model_path = scratch_folder(spark, "failure-model")
@@ -138,7 +164,12 @@ def predict_write_failures(
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the producer believes it sent against what the log holds, message by message."""
+    """What the producer believes it sent against what the log holds, message by message.
+
+    The ``verdict`` crosses the write's answer with the ``copies`` of its id in the topic. Look
+    first at ``lost``, ``duplicated``, and ``unexpected`` for a producer's message without any
+    write.
+    """
     return delivery.delivery_audit(*read_tables(spark, data_dir, "send_outcomes", "topic_log"))
 
 
@@ -158,7 +189,10 @@ WHERE request_id IS NOT NULL OR (from_producer AND message_id <> '')
 
 
 def approx_missing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acknowledged messages that never reached the log, found without decoding it."""
+    """Acknowledged messages that never reached the log, found without decoding it.
+
+    Matches on record keys. Whatever is listed is certainly missing.
+    """
     tables = read_tables(spark, data_dir, "send_outcomes", "topic_log")
     return delivery.screen_missing_messages(*tables)
 
@@ -171,7 +205,11 @@ WHERE ok AND NOT EXISTS (
 
 
 def lost_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that a group passed over without logging a receipt."""
+    """Messages that a group passed over without logging a receipt.
+
+    This happens when a pod dies between committing and logging. Only offsets between a group's
+    lowest and highest receipt in a partition are judged.
+    """
     return delivery.lost_receipts(*read_tables(spark, data_dir, "topic_log", "service_logs"))
 
 
@@ -188,7 +226,10 @@ WHERE record_offset BETWEEN low AND high
 
 
 def unbacked_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipts of messages that the log no longer holds at the position they name."""
+    """Receipts of messages that the log no longer holds at the position they name.
+
+    One row per line. The ``problem`` is ``no_record``, ``reject`` or ``other_message``.
+    """
     return delivery.unbacked_receipts(*read_tables(spark, data_dir, "topic_log", "service_logs"))
 
 
@@ -203,7 +244,11 @@ WHERE topic IS NOT NULL AND problem IS NOT NULL
 
 
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that one group processed more than once."""
+    """Records that one group processed more than once.
+
+    More than one of ``pods`` points to a handover. A line that was merely shipped twice is no
+    redelivery.
+    """
     return delivery.redelivered_records(read_table(spark, data_dir, "service_logs"))
 
 
@@ -216,7 +261,11 @@ FROM labelled GROUP BY ALL HAVING deliveries > 1
 
 
 def request_drain_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each request took until a group had received all its messages."""
+    """How long each request took until a group had received all its messages.
+
+    One row per request and group that reads its topic. ``drain_us`` is null until the group has
+    received every acknowledged message.
+    """
     tables = read_tables(spark, data_dir, "send_outcomes", "service_logs")
     return delivery.request_drain_time(*tables)
 
@@ -236,7 +285,11 @@ WHERE ok GROUP BY ALL
 
 
 def sample_message_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One message id in 32, each followed through writing, storage and receipt."""
+    """One message id in 32, each followed through writing, storage and receipt.
+
+    One row per event. The sample depends on the id alone, so a trace is always whole and stays in
+    the sample as data grows.
+    """
     tables = read_tables(spark, data_dir, "send_outcomes", "topic_log", "service_logs")
     return delivery.message_traces(*tables)
 

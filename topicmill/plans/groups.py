@@ -11,7 +11,11 @@ from topicmill.sources.tables import read_tables
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each group is behind in each partition."""
+    """How far each group is behind in each partition.
+
+    ``lag`` is the partition's end minus the group's last commit: null without a commit, and
+    negative for a position past the end.
+    """
     log, commits, groups = read_tables(
         spark, data_dir, "topic_log", "offset_commits", "consumer_groups"
     )
@@ -27,7 +31,10 @@ FROM (SELECT group_id, topic FROM consumer_groups UNION SELECT group_id, topic F
 
 
 def member_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions and records that each group member is responsible for."""
+    """The partitions and records that each group member is responsible for.
+
+    Idle members are listed with zeros; they show that a group has more members than partitions.
+    """
     log, members = read_tables(spark, data_dir, "topic_log", "group_members")
     return reports.member_report(partition_extents(log), members)
 
@@ -42,7 +49,11 @@ GROUP BY ALL
 
 
 def inspect_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the operator's reports, and sum up each group."""
+    """Write the operator's reports, and sum up each group.
+
+    One row per group that has settings, commits or members: its staffing, its partitions without a
+    commit, and its total and worst lag.
+    """
     tables = read_tables(spark, data_dir, *inspection.INPUT_TABLES)
     return inspection.inspect_cluster(*tables, report_folder=scratch_folder(spark, "reports"))
 
@@ -70,7 +81,10 @@ GROUP BY ALL
 
 
 def assignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partitions without an owner, with several, or claimed although they don't exist."""
+    """Partitions without an owner, with several, or claimed although they don't exist.
+
+    One row per group and partition with a ``problem``, and the ``records`` that are at stake.
+    """
     log, topics, groups, members = read_tables(
         spark, data_dir, "topic_log", "topics", "consumer_groups", "group_members"
     )
@@ -97,7 +111,11 @@ GROUP BY ALL HAVING problem IS NOT NULL
 
 
 def backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's lag as records, bytes and waiting time."""
+    """Each group's lag as records, bytes and waiting time.
+
+    An offset difference misleads where offsets have gaps or records differ in size. ``age_us`` runs
+    from the oldest unread record to the log's latest fetch.
+    """
     return reports.backlog_age(*read_tables(spark, data_dir, "topic_log", "offset_commits"))
 
 
@@ -114,7 +132,11 @@ GROUP BY 1, 2, 3, 4
 
 
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commits that moved a group backwards, and the records each exposed to a second reading."""
+    """Commits that moved a group backwards, and the records each exposed to a second reading.
+
+    One row per commit that is below the one before it in its partition. These explain bursts of
+    repeated work.
+    """
     return reports.commit_rewinds(*read_tables(spark, data_dir, "topic_log", "offset_commits"))
 
 
@@ -133,7 +155,11 @@ FROM rewinds LEFT JOIN topic_log USING (topic, partition_no) GROUP BY ALL
 
 
 def lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's lag hour by hour, rebuilt from the log and the commits."""
+    """Each group's lag hour by hour, rebuilt from the log and the commits.
+
+    One row per group, topic and whole hour, over the partitions that had both a record and a commit
+    by then.
+    """
     return reports.lag_history(*read_tables(spark, data_dir, "topic_log", "offset_commits"))
 
 
@@ -157,7 +183,11 @@ FROM positions JOIN ends USING (topic, partition_no, as_of) GROUP BY ALL
 
 
 def lag_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each group gained on its topic over the last day, and when it will have caught up."""
+    """Whether each group gained on its topic over the last day, and when it will have caught up.
+
+    ``outlook`` is ``caught_up``, ``stalled``, ``not_gaining`` or ``catching_up``; only the last has
+    ``hours_left``. Figures are in offsets.
+    """
     return reports.lag_outlook(*read_tables(spark, data_dir, "topic_log", "offset_commits"))
 
 
@@ -189,7 +219,10 @@ FROM totals
 
 
 def unread_before_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that groups would lose unread if each topic's retention were applied now."""
+    """The records that groups would lose unread if each topic's retention were applied now.
+
+    A check to run before expiring records. One row per group and partition that would lose any.
+    """
     log, topics, commits = read_tables(spark, data_dir, "topic_log", "topics", "offset_commits")
     return reports.unread_before_expiry(log, topics, group_positions(commits))
 

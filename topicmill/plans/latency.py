@@ -9,7 +9,11 @@ from topicmill.sources.tables import read_table, read_tables
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact end-to-end latency percentiles per topic and day."""
+    """Exact end-to-end latency percentiles per topic and day.
+
+    Each percentile is a latency that occurred. Messages without a time are left out; negative
+    latencies count.
+    """
     return reports.latency_percentiles(read_table(spark, data_dir, "topic_log"))
 
 
@@ -24,12 +28,20 @@ FROM messages WHERE latency_us IS NOT NULL GROUP BY ALL
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated latency percentiles per topic and overall."""
+    """Estimated latency percentiles per topic and overall.
+
+    One row per topic and ``pct``, a null topic standing for all. Estimates are within 0.2 percent
+    of the ranks, from one pass over the log.
+    """
     return reports.estimated_latency_percentiles(read_table(spark, data_dir, "topic_log"))
 
 
 def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a topic's typical latency was far above its usual level."""
+    """The hours in which a topic's typical latency was far above its usual level.
+
+    An hour's median is compared with the median of all the topic's hours, so neither a few slow
+    messages nor a few bad hours move the bar.
+    """
     return reports.latency_anomalies(read_table(spark, data_dir, "topic_log"))
 
 
@@ -48,7 +60,11 @@ SELECT * FROM hours JOIN spreads USING (topic) WHERE median_us > usual_us + 6 *
 
 
 def latency_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's normal latency band, without outliers from backlogs and bad clocks."""
+    """Each topic's normal latency band, without outliers from backlogs and bad clocks.
+
+    Latencies beyond three standard deviations are dropped until none is left to drop. ``low_us`` to
+    ``high_us`` is a basis for alert limits.
+    """
     return baseline_model.latency_baseline(read_table(spark, data_dir, "topic_log"))
 
 
@@ -69,7 +85,11 @@ FROM steps QUALIFY rounds = max(rounds) OVER (PARTITION BY topic)
 
 
 def latency_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latency split into the wait for the acknowledgement and the wait for a group to read."""
+    """Latency split into the wait for the acknowledgement and the wait for a group to read.
+
+    Medians and 99th percentiles per group and topic, which tell a slow broker from a slow consumer.
+    Only a message's first receipt counts.
+    """
     return reports.latency_stages(*read_tables(spark, data_dir, "send_outcomes", "service_logs"))
 
 
@@ -88,7 +108,11 @@ FROM pairs GROUP BY ALL
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each group's receipts that met each latency target."""
+    """The share of each group's receipts that met each latency target.
+
+    Bucket 0 holds negative latencies. Buckets 1 to 6 end before 1 ms, 10 ms, 100 ms, a second, a
+    minute and an hour, and 7 holds the rest.
+    """
     return reports.latency_histogram(read_table(spark, data_dir, "service_logs"))
 
 
@@ -105,7 +129,11 @@ FROM sorted, unnest(range(8)) AS t(bucket) GROUP BY ALL
 
 
 def slowest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer group's twenty slowest deliveries."""
+    """Each consumer group's twenty slowest deliveries.
+
+    Each comes with its pod and position, as a starting point for a search. ``place`` 1 is the
+    slowest.
+    """
     return reports.slowest_receipts(read_table(spark, data_dir, "service_logs"))
 
 

@@ -24,7 +24,11 @@ def _log_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> list[D
 
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute records and bytes for each topic, corrected when records come late."""
+    """Per-minute records and bytes for each topic, corrected when records come late.
+
+    A record counts in the minute of its own time. ``late_records`` were fetched more than a minute
+    after it.
+    """
     job = Throughput(spark, scratch_folder(spark, "throughput"))
     replay(job, _log_deliveries(spark, data_dir, "topic", "record_value", "record_ts"))
     return job.result()
@@ -39,7 +43,10 @@ FROM topic_log GROUP BY ALL
 
 
 def stream_latency_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's latency over sliding ten-minute windows."""
+    """Each topic's latency over sliding ten-minute windows.
+
+    A window starts every five minutes. ``slow_messages`` took longer than a second.
+    """
     job = LatencyWindows(spark, scratch_folder(spark, "latency"))
     replay(job, _log_deliveries(spark, data_dir, "topic", "record_value"))
     return job.result()
@@ -55,7 +62,10 @@ FROM messages, unnest([0, 5]) AS t(back) WHERE latency_us IS NOT NULL GROUP BY A
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each five minutes in which a topic carried many undecodable records."""
+    """An alert for each five minutes in which a topic carried many undecodable records.
+
+    Many is at least three, and at least a fifth of the window's records.
+    """
     job = RejectAlerts(spark, scratch_folder(spark, "reject-alerts"))
     replay(job, _log_deliveries(spark, data_dir, "topic", "record_value"))
     job.close()
@@ -71,7 +81,11 @@ FROM records GROUP BY ALL HAVING rejects >= 3 AND rejects * 5 >= count(*)
 
 
 def stream_traffic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of traffic per topic and source, which recover produce runs without a request id."""
+    """Bursts of traffic per topic and source, which recover produce runs without a request id.
+
+    A pause of more than 30 seconds ends a burst. ``sequence_starts`` counts its messages numbered
+    0, and so its requests.
+    """
     job = TrafficBursts(spark, scratch_folder(spark, "bursts"))
     replay(job, _log_deliveries(spark, data_dir, "topic", "record_value"))
     job.close()
@@ -94,7 +108,11 @@ GROUP BY topic, source, burst
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first record of each message id in each topic."""
+    """The first record of each message id in each topic.
+
+    First is by fetch time, then position, however far apart the copies are. Messages without an id
+    all pass.
+    """
     job = Deduplicator(spark, scratch_folder(spark, "deduplicate"))
     replay(job, _log_deliveries(spark, data_dir, *POSITION, "record_value"))
     return job.result()
@@ -109,7 +127,11 @@ QUALIFY id = '' OR row_number() OVER (
 
 
 def stream_delivery_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each acknowledged message that was not seen in the log within a minute."""
+    """An alert for each acknowledged message that was not seen in the log within a minute.
+
+    A record with the message's id as key must be fetched between the write's start and its
+    ``deadline``. One that comes later does not cancel the alert.
+    """
     job = DeliveryDeadlines(spark, scratch_folder(spark, "deadlines"))
     outcomes = split_by_time(read_table(spark, data_dir, "send_outcomes"), "started_at")
     replay(job, outcomes, _log_deliveries(spark, data_dir, "topic", "record_key"))
@@ -128,7 +150,10 @@ WHERE ok AND NOT EXISTS (
 
 
 def stream_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lag per group and topic after all records and commits have arrived."""
+    """The lag per group and topic after all records and commits have arrived.
+
+    The table is refreshed after each delivery. ``worst_partition`` has the greatest lag.
+    """
     job = LiveLag(spark, scratch_folder(spark, "lag"))
     commits = split_by_hash(read_table(spark, data_dir, "offset_commits"), "commit_id")
     replay(job, _log_deliveries(spark, data_dir, *POSITION), commits)
@@ -147,7 +172,11 @@ GROUP BY ALL
 
 
 def merge_group_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of group positions after merging commits that arrive out of order."""
+    """The table of group positions after merging commits that arrive out of order.
+
+    One row per group and partition, with its last commit by time, and the ``highest_offset`` it
+    ever reached.
+    """
     job = GroupPositions(spark, scratch_folder(spark, "positions"))
     commits = read_table(spark, data_dir, "offset_commits")
     replay(job, split_by_hash(commits, "commit_id", deliveries=3))
@@ -163,7 +192,10 @@ FROM positions p JOIN offset_commits c USING (group_id, topic, partition_no) GRO
 
 
 def stream_request_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of each request whose writes were all answered, from outcomes in any order."""
+    """The result of each request whose writes were all answered, from outcomes in any order.
+
+    A result is stored by the delivery that completes it, so a cancelled request never appears.
+    """
     requests, outcomes = read_tables(spark, data_dir, "produce_requests", "send_outcomes")
     job = RequestResults(spark, scratch_folder(spark, "request-results"), requests)
     replay(job, split_by_hash(outcomes, "message_id"))

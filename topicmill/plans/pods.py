@@ -22,7 +22,11 @@ FROM (SELECT DISTINCT * FROM service_logs) QUALIFY place <= 50
 
 
 def partition_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pod read each partition when, showing every handover."""
+    """Which pod read each partition when, showing every handover.
+
+    One row per stint: an unbroken series of one pod's receipts in a group's partition, numbered
+    from 1.
+    """
     return reports.partition_ownership(read_table(spark, data_dir, "service_logs"))
 
 
@@ -44,7 +48,11 @@ FROM numbered GROUP BY ALL
 
 
 def pod_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer pod's runs between restarts, telling clean stops from crashes."""
+    """Each consumer pod's runs between restarts, telling clean stops from crashes.
+
+    One row per start line. The ``ending`` is ``clean`` with a shutdown line, ``crash`` if the pod
+    started again without one, and else ``open``.
+    """
     return reports.pod_runs(read_table(spark, data_dir, "service_logs"))
 
 
@@ -66,7 +74,11 @@ FROM numbered WHERE run > 0 GROUP BY pod, run, runs
 
 
 def read_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pod's repeated read errors as outages, and when it next received a message."""
+    """Each pod's repeated read errors as outages, and when it next received a message.
+
+    Errors at most ten seconds apart are one outage. ``recovered_at`` is null if no receipt
+    followed.
+    """
     return reports.read_outages(read_table(spark, data_dir, "service_logs"))
 
 
@@ -88,7 +100,11 @@ FROM outages o
 
 
 def pod_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which consumer pods' clocks run behind the producer's."""
+    """Which consumer pods' clocks run behind the producer's.
+
+    A receipt cannot precede its write, so ``impossible`` gaps betray a clock. With
+    ``clock_behind``, the pod's latencies are not to be trusted.
+    """
     return reports.pod_clock_skew(*read_tables(spark, data_dir, "service_logs", "send_outcomes"))
 
 
@@ -103,7 +119,10 @@ GROUP BY ALL
 
 
 def pod_handover_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of pods linked by handovers: how far one pod's trouble could have spread."""
+    """The sets of pods linked by handovers: how far one pod's trouble could have spread.
+
+    One row per pod with labelled receipts. A set is named after its lowest pod.
+    """
     return reports.pod_handover_groups(read_table(spark, data_dir, "service_logs"))
 
 
@@ -126,7 +145,11 @@ SELECT * FROM members JOIN sizes USING (set_id)
 
 
 def locate_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode-failure lines, which name only an offset, traced back to their records."""
+    """Decode-failure lines, which name only an offset, traced back to their records.
+
+    ``candidates`` counts the topic's rejects at that offset; ``partition_no`` is known if there is
+    just one.
+    """
     tables = read_tables(spark, data_dir, "service_logs", "topic_log")
     return reports.locate_decode_failures(*tables)
 
@@ -146,7 +169,10 @@ GROUP BY ALL
 
 
 def produce_results_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load-test throughput per producer pod and day."""
+    """Load-test throughput per producer pod and day.
+
+    Read from the producers' completion lines, which also cover runs that no other table shows.
+    """
     return reports.produce_results(read_table(spark, data_dir, "service_logs"))
 
 
@@ -166,5 +192,9 @@ FROM completions GROUP BY 1, 2
 
 
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring templates of all pods' log lines, with the new and rare ones marked."""
+    """The recurring templates of all pods' log lines, with the new and rare ones marked.
+
+    Variable parts read ``<*>``. A new or rare template is where to look for an unknown kind of
+    failure.
+    """
     return log_templates.mine_log_templates(read_table(spark, data_dir, "service_logs"))

@@ -15,7 +15,11 @@ from topicmill.streaming.replay import replay, split_by_time
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's count and whether it would be served, without publishing anything."""
+    """Each request's count and whether it would be served, without publishing anything.
+
+    One row per request. ``requested_count`` is null for a body that cannot be read, and ``error``
+    is the reply that the caller would get.
+    """
     checked = request_operators.validate_requests(read_table(spark, data_dir, "produce_requests"))
     return checked.select("request_id", "requested_count", "accepted", "error")
 
@@ -27,7 +31,11 @@ SELECT request_id, requested_count, error IS NULL AS accepted, error FROM reques
 
 
 def generate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of every accepted request."""
+    """The messages of every accepted request.
+
+    One row per request and sequence number, stamped with the request's time. Nothing is written, so
+    this shows what a load test will send.
+    """
     checked = request_operators.validate_requests(read_table(spark, data_dir, "produce_requests"))
     return request_operators.generate_messages(request_operators.whole_requests(checked)).select(
         "request_id", "seq_number", "topic", "id", "payload", "produced_at", "source"
@@ -35,13 +43,21 @@ def generate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def produce_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve all requests into a new log, and report each one's result or refusal."""
+    """Serve all requests into a new log, and report each one's result or refusal.
+
+    One row per request. ``total_sent`` is counted on the written log, and ``first_partition`` and
+    ``first_offset`` locate its message 0. A refused request has only an ``error``.
+    """
     log = TopicLog(spark, scratch_folder(spark, "log"))
     return producer.produce(read_table(spark, data_dir, "produce_requests"), log)
 
 
 def produce_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the requests in three deliveries with restarts, and measure the resulting log."""
+    """Serve the requests in three deliveries with restarts, and measure the resulting log.
+
+    One row per accepted request. If the restarts lost and repeated nothing, ``records`` and
+    ``distinct_ids`` both equal its count.
+    """
     service = ProducerService(TopicLog(spark, scratch_folder(spark, "log")))
     requests = read_table(spark, data_dir, "produce_requests")
     replay(service, split_by_time(requests, "requested_at", deliveries=3))
@@ -59,7 +75,11 @@ FROM accepted
 
 
 def produce_consume_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce all requests, consume the written log, and compare the two per partition."""
+    """Produce all requests, consume the written log, and compare the two per partition.
+
+    An end-to-end check of a deployment: a partition with rejects, lag, or fewer receipts than its
+    ``end_offset`` shows a fault.
+    """
     requests = read_table(spark, data_dir, "produce_requests")
     return produce_and_consume(requests, scratch_folder(spark, "round-trip"))
 
@@ -77,7 +97,11 @@ FROM numbered GROUP BY ALL
 
 
 def resend_unacknowledged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish the accepted requests by appending the messages that were never acknowledged."""
+    """Finish the accepted requests by appending the messages that were never acknowledged.
+
+    Covers failed, unanswered and never attempted writes alike. One row per request for which
+    anything was sent.
+    """
     requests, outcomes, existing, topics = read_tables(
         spark, data_dir, "produce_requests", "send_outcomes", "topic_log", "topics"
     )
@@ -95,7 +119,10 @@ GROUP BY ALL
 
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox's messages as keys and values in the wire format."""
+    """The outbox's messages as keys and values in the wire format.
+
+    One row per distinct message that has an id, with key and value shown as text.
+    """
     return outbox_jobs.encode_outbox(read_table(spark, data_dir, "outbox"))
 
 
@@ -121,7 +148,11 @@ FROM outbox WHERE message_id <> ''
 
 
 def publish_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the outbox to a continuation of the log, and tell where each message went."""
+    """Append the outbox to a continuation of the log, and tell where each message went.
+
+    One row per distinct message. One without an id, or with a payload over 1 MiB, gets an ``error``
+    in place of a position and does not hold up the others.
+    """
     outbox, existing, topics = read_tables(spark, data_dir, "outbox", "topic_log", "topics")
     log = TopicLog(spark, scratch_folder(spark, "log"), base=existing)
     return outbox_jobs.publish_outbox(outbox, log, topics)
@@ -151,7 +182,11 @@ SELECT * FROM checked LEFT JOIN placed USING (batch_id, seq_number)
 
 
 def publish_missing_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the outbox messages that the log lacks, and tell what was done with each."""
+    """Append the outbox messages that the log lacks, and tell what was done with each.
+
+    For a publication that broke off. Each distinct message's ``action`` is ``refused``,
+    ``already_stored``, ``repeat`` of an earlier message's id, or ``published``.
+    """
     outbox, existing, topics = read_tables(spark, data_dir, "outbox", "topic_log", "topics")
     log = TopicLog(spark, scratch_folder(spark, "log"), base=existing)
     return outbox_jobs.publish_missing(outbox, log, topics)

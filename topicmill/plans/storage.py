@@ -23,7 +23,11 @@ def archive_topics(
     first_until: datetime = datetime(2025, 3, 7, tzinfo=UTC),
     second_from: datetime = datetime(2025, 3, 6, tzinfo=UTC),
 ) -> DataFrame:
-    """Fill an archive in two loads that overlap in fetch time, and report what it holds."""
+    """Fill an archive in two loads that overlap in fetch time, and report what it holds.
+
+    One row per topic and day of record time. The overlap is stored once, so the result is that of a
+    single load.
+    """
     log = read_table(spark, data_dir, "topic_log")
     archive = Archive(spark, scratch_folder(spark, "archive"))
     archive.load(log.where(F.col("fetched_at") < first_until))
@@ -40,7 +44,10 @@ FROM records GROUP BY ALL
 
 
 def dump_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back the log up as JSON lines, restore it, and fingerprint each restored record."""
+    """Back the log up as JSON lines, restore it, and fingerprint each restored record.
+
+    A drill for the backup: positions, times, keys and value digests must all equal the original's.
+    """
     backup = scratch_folder(spark, "backup")
     dump_log(read_table(spark, data_dir, "topic_log"), backup)
     return restore_log(spark, backup, scratch_folder(spark, "restored")).select(
@@ -63,7 +70,10 @@ FROM topic_log
 
 
 def upsert_message_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log into a new store day by day, the last day twice, and return the store."""
+    """Merge the log into a new store day by day, the last day twice, and return the store.
+
+    One row per topic and id, showing the version with the latest message time, whenever it arrived.
+    """
     changes = changes_in(read_table(spark, data_dir, "topic_log"))
     days = sorted(row.fetch_day for row in changes.select("fetch_day").distinct().collect())
     store = MessageStore(spark, scratch_folder(spark, "store"))
@@ -83,7 +93,11 @@ QUALIFY row_number() OVER (PARTITION BY topic, id
 
 
 def expire_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a copy of the log with each topic's retention applied, and report what went."""
+    """Write a copy of the log with each topic's retention applied, and report what went.
+
+    One row per partition that held records. A topic without a retention of its own keeps seven
+    days.
+    """
     log, topics = read_tables(spark, data_dir, "topic_log", "topics")
     return retention.expire_records(log, topics, TopicLog(spark, scratch_folder(spark, "retained")))
 
@@ -99,7 +113,11 @@ FROM bounds JOIN topic_log USING (topic, partition_no) GROUP BY ALL
 
 
 def replay_to_new_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy every topic into one of 50 even partitions, and return the map of positions."""
+    """Copy every topic into one of 50 even partitions, and return the map of positions.
+
+    For topics that have outgrown their partitions. The map lets readers translate the positions
+    they have saved.
+    """
     target = TopicLog(spark, scratch_folder(spark, "log"))
     return republish(read_table(spark, data_dir, "topic_log"), target)
 

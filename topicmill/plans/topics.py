@@ -13,7 +13,11 @@ from topicmill.sources.tables import read_table, read_tables
 
 
 def end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's first and next offset, and the records it really holds."""
+    """Each partition's first and next offset, and the records it really holds.
+
+    Includes the catalog's empty partitions. The difference of the offsets overstates ``records``
+    wherever there are gaps.
+    """
     log, topics = read_tables(spark, data_dir, "topic_log", "topics")
     return reports.end_offsets(reports.partition_summaries(log), topics)
 
@@ -27,7 +31,11 @@ FROM extents FULL JOIN listed USING (topic, partition_no)
 
 
 def describe_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All topics with their configured and used partitions, size and time range."""
+    """All topics with their configured and used partitions, size and time range.
+
+    A topic that the catalog lacks has a null ``partition_count``, which often betrays a misspelt
+    name.
+    """
     log, topics = read_tables(spark, data_dir, "topic_log", "topics")
     return reports.describe_topics(reports.partition_summaries(log), topics)
 
@@ -41,7 +49,10 @@ FROM topics FULL JOIN topic_log USING (topic) GROUP BY ALL
 
 
 def peek_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten raw records of each topic."""
+    """The first ten raw records of each topic.
+
+    A quick look at what writers send, so nothing is parsed or shortened. ``place`` counts from 1.
+    """
     return reports.peek(read_table(spark, data_dir, "topic_log"))
 
 
@@ -55,7 +66,11 @@ FROM texts QUALIFY place <= 10
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly each topic's records are spread over its partitions."""
+    """How evenly each topic's records are spread over its partitions.
+
+    One row per topic with records. An ``imbalance`` well above 1 means that one consumer does much
+    of the work.
+    """
     log, topics = read_tables(spark, data_dir, "topic_log", "topics")
     return reports.partition_balance(reports.partition_summaries(log), topics)
 
@@ -70,7 +85,10 @@ FROM ({END_OFFSETS_SQL}) WHERE topic IN (SELECT topic FROM topic_log) GROUP BY A
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of offsets that are missing inside a partition, a sign of lost records."""
+    """Stretches of offsets that are missing inside a partition, a sign of lost records.
+
+    One row per gap, with both its ends included, and the times of the records on either side.
+    """
     return reports.offset_gaps(read_table(spark, data_dir, "topic_log"))
 
 
@@ -84,7 +102,11 @@ QUALIFY missing > 0
 
 
 def offsets_for_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a group must restart in each partition to replay everything since a given hour."""
+    """Where a group must restart in each partition to replay everything since a given hour.
+
+    One row per used partition and hour in which the log has records, with the number of
+    ``records_to_read`` that such a replay would cost.
+    """
     return reports.offsets_for_times(read_table(spark, data_dir, "topic_log"))
 
 
@@ -104,7 +126,11 @@ FROM starts JOIN topic_log USING (topic, partition_no) GROUP BY ALL
 
 
 def throughput_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records and bytes per topic by hour and day, with topic totals and a grand total."""
+    """Records and bytes per topic by hour and day, with topic totals and a grand total.
+
+    ``grain`` names a row's level, and the columns of finer levels are null. Bytes are keys plus
+    values.
+    """
     return traffic.throughput_rollup(read_table(spark, data_dir, "topic_log"))
 
 
@@ -121,7 +147,11 @@ GROUP BY ROLLUP (topic, record_day, record_hour) HAVING count(*) > 0
 
 
 def peak_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's busiest second, minute and hour, for sizing partitions and consumers."""
+    """Each topic's busiest second, minute and hour, for sizing partitions and consumers.
+
+    Spans slide with the records and are not tied to the clock, so a burst across a full minute
+    shows at its true height.
+    """
     return traffic.peak_throughput(read_table(spark, data_dir, "topic_log"))
 
 
@@ -138,7 +168,10 @@ FROM spans GROUP BY ALL
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that would overload a partition if records were routed by key."""
+    """The keys that would overload a partition if records were routed by key.
+
+    One row per key on at least one in 500 of the records that have a key.
+    """
     return traffic.heavy_keys(read_table(spark, data_dir, "topic_log"))
 
 
@@ -151,7 +184,11 @@ GROUP BY record_key HAVING count(*) * 500 >= (SELECT count(record_key) FROM topi
 
 
 def approx_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the ids per topic and day, and estimate distinct ids from those."""
+    """Store a sketch of the ids per topic and day, and estimate distinct ids from those.
+
+    Rows with a null day, or null day and topic, cover longer periods, in which an id counts once.
+    The standard error is under one percent.
+    """
     sketches = traffic.id_sketches(read_table(spark, data_dir, "topic_log"))
     return traffic.distinct_ids(stage(sketches))
 
@@ -159,5 +196,8 @@ def approx_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_topic_traffic(
     spark: SparkSession, data_dir: str, day: date = date(2025, 3, 9)
 ) -> DataFrame:
-    """Each topic's hourly record count on ``day``, forecast from the days before."""
+    """Each topic's hourly record count on ``day``, forecast from the days before.
+
+    For capacity planning. ``actual_records`` stands beside each forecast and has no part in it.
+    """
     return traffic_forecast.forecast_topic_traffic(read_table(spark, data_dir, "topic_log"), day)

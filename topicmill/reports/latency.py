@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.functions.evaluation import task_group
+from topicmill.functions.numbers import div
 from topicmill.functions.times import (
     HOUR,
     MILLISECOND,
@@ -22,8 +24,9 @@ from topicmill.reports.delivery import acknowledged_writes, first_receipts
 
 # The upper ends, excluded, of all histogram buckets but the last.
 LATENCY_TARGETS = (0, MILLISECOND, 10 * MILLISECOND, 100 * MILLISECOND, SECOND, MINUTE, HOUR)
-# Estimates are off by at most 1 / 5,000 of the ranks.
-_SKETCH_ACCURACY = 5_000
+# Each of these moves an estimate by at most 1 / 2,000 of the ranks.
+_SKETCH_ACCURACY = 2_000
+_POINTS = 1_000
 
 
 def latency_percentiles(log: DataFrame) -> DataFrame:
@@ -43,18 +46,35 @@ def latency_percentiles(log: DataFrame) -> DataFrame:
 def estimated_latency_percentiles(
     log: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
-    """Latency percentiles per topic and, under a null topic, overall. Shuffles only sketches."""
-    fractions = [percent / 100 for percent in percents]
+    """Latency percentiles per topic and, under a null topic, overall. Shuffles only sketches.
+
+    Each group of tasks boils a topic's latencies down to evenly ranked points, weighted by its
+    number of messages. The estimates are percentiles of those points.
+    """
+    fractions = F.expr(f"array({', '.join(f'{(n + 0.5) / _POINTS}D' for n in range(_POINTS))})")
+    topic = Window.partitionBy("topic")
+    reached = F.sum("weight").over(topic.orderBy("point")) / F.sum("weight").over(topic)
+    estimates = (
+        F.struct(
+            F.lit(percent).alias("pct"),
+            div(F.sum("weight"), _POINTS).alias("messages"),
+            F.min(F.when(F.col("reached") >= percent / 100, F.col("point"))).alias("latency_us"),
+        )
+        for percent in percents
+    )
     return (
         timed_messages(log)
-        .rollup("topic")
+        .groupBy("topic", task_group())
         .agg(
-            F.count("*").alias("messages"),
-            F.percentile_approx("latency_us", fractions, _SKETCH_ACCURACY).alias("latency_us"),
-            F.lit(list(percents)).alias("pct"),
+            F.count("*").alias("weight"),
+            F.percentile_approx("latency_us", fractions, _SKETCH_ACCURACY).alias("points"),
         )
-        .select("topic", "messages", F.inline(F.arrays_zip("pct", "latency_us")))
-        .select("topic", "pct", "messages", "latency_us")
+        .withColumn("topic", F.explode(F.array("topic", F.lit(None))))
+        .select("topic", "weight", F.explode("points").alias("point"))
+        .withColumn("reached", reached)
+        .groupBy("topic")
+        .agg(F.array(*estimates).alias("estimates"))
+        .select("topic", F.inline("estimates"))
     )
 
 

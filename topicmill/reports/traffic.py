@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.functions.evaluation import task_group
 from topicmill.functions.numbers import or_zero
 from topicmill.functions.times import SECOND, period_number, utc_day, utc_hour_of_day
 from topicmill.operators.decode import messages
-from topicmill.operators.joins import frequent_values, join_lookup
+from topicmill.operators.joins import join_lookup
 from topicmill.operators.ordered import earlier_sum, instant_block, with_earlier
 from topicmill.reports.topics import record_bytes
 from topicmill.schemas import PARTITION
 from topicmill.sources.scratch import checkpoint
 
-# 2^14 registers: at most 8 KB per summary, and a standard error of 0.8 percent.
+# 2^14 registers: at most 16 KB per summary, and a standard error of 0.8 percent.
 _SKETCH_LOG_REGISTERS = 14
+_BUCKETS_PER_HEAVY_KEY = 64
 
 
 def throughput_rollup(log: DataFrame) -> DataFrame:
@@ -135,18 +137,24 @@ def _edges_of_possible_peaks(times: DataFrame, span_seconds: Sequence[int]) -> D
 def heavy_keys(log: DataFrame, one_in: int = 500) -> DataFrame:
     """The keys carried by at least one in ``one_in`` of the keyed records, with their counts.
 
-    A sketch of bounded size names the candidates, and only these are counted, so the many keys
-    that occur once are never shuffled.
+    Records are first counted per hash bucket. A heavy key makes its bucket heavy, and only those
+    few buckets are then counted by key, so most keys that occur once are never shuffled.
     """
     keyed = log.where("record_key IS NOT NULL")
-    key_hash = F.xxhash64("record_key")
-    candidates = frequent_values(keyed, key_hash, 1 / (one_in + 1))
-    candidate_key = F.when(key_hash.isin(candidates), F.col("record_key"))
-    counts = checkpoint(keyed.groupBy(candidate_key.alias("key")).count())
+    bucket = F.pmod(F.xxhash64("record_key"), F.lit(one_in * _BUCKETS_PER_HEAVY_KEY))
+    buckets = checkpoint(keyed.groupBy(bucket.alias("bucket")).count())
+    total = buckets.agg(or_zero(F.sum("count"))).first()[0]
+    is_heavy = F.col("count") * one_in >= total
     return (
-        counts.withColumn("keyed_records", or_zero(counts.agg(F.sum("count")).scalar()))
-        .where(F.col("key").isNotNull() & (F.col("count") * one_in >= F.col("keyed_records")))
-        .selectExpr("hex(key) AS key_hex", "count AS estimated_records", "keyed_records")
+        keyed.where(bucket.isin([row.bucket for row in buckets.where(is_heavy).collect()]))
+        .groupBy("record_key")
+        .count()
+        .where(is_heavy)
+        .select(
+            F.hex("record_key").alias("key_hex"),
+            F.col("count").alias("estimated_records"),
+            F.lit(total).cast("bigint").alias("keyed_records"),
+        )
     )
 
 
@@ -155,11 +163,13 @@ def id_sketches(log: DataFrame) -> DataFrame:
     return (
         messages(log)
         .where("id != ''")
-        .groupBy("topic", utc_day("fetched_at").alias("fetch_day"))
+        .groupBy("topic", utc_day("fetched_at").alias("fetch_day"), task_group())
         .agg(
             F.count("*").alias("messages"),
             F.hll_sketch_agg("id", _SKETCH_LOG_REGISTERS).alias("sketch"),
         )
+        .groupBy("topic", "fetch_day")
+        .agg(F.sum("messages").alias("messages"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 

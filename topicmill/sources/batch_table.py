@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicmill.operators.joins import narrowed_to
 from topicmill.sources import files
 from topicmill.sources.tables import empty_table
 
@@ -133,3 +134,7 @@ class MergeTable(BatchTable):
     def read(self) -> DataFrame:
         """One row per key."""
         return self.combine(super().read())
+
+    def read_matching(self, other: DataFrame, on: list[str]) -> DataFrame:
+        """At least the rows that match ``other`` in these key columns; cheap if that is small."""
+        return self.combine(narrowed_to(super().read(), other, on))

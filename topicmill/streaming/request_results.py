@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicmill.operators.bitsets import bit_of, word_of
-from topicmill.operators.joins import join_lookup
+from topicmill.operators.joins import join_lookup, narrowed_to
 from topicmill.operators.requests import accepted_requests
 from topicmill.sources.batch_table import MergeTable
 from topicmill.sources.scratch import stage
@@ -46,8 +46,9 @@ class RequestResults(StreamJob):
 
     def _merge(self, outcomes: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
+        requests = narrowed_to(self._accepted, outcomes, ["request_id"])
         bits = (
-            join_lookup(outcomes, self._accepted, ["request_id"])
+            join_lookup(outcomes, requests, ["request_id"])
             .where("seq_number >= 0 AND seq_number < requested_count")
             .select(
                 *_REQUEST,
@@ -59,11 +60,9 @@ class RequestResults(StreamJob):
         )
         self._answers.merge(bits, label)
 
-        touched = self._answers.read_batches(label).select("request_id")
         sent = F.sum(F.bit_count("acknowledged"))
         complete = (
-            self._answers.read()
-            .join(touched.distinct(), "request_id", "left_semi")
+            self._answers.read_matching(self._answers.read_batches(label), ["request_id"])
             .groupBy(*_REQUEST)
             .agg(
                 F.sum(F.bit_count("answered")).alias("answered"),
