@@ -63,19 +63,23 @@ def delivery_audit(outcomes: DataFrame, log: DataFrame) -> DataFrame:
 def screen_missing_messages(outcomes: DataFrame, log: DataFrame) -> DataFrame:
     """Acknowledged messages for which no record of their topic has the id as key.
 
-    The log takes part only as one 8-byte fingerprint per record. That never raises a false
-    alarm, and hides a missing message only if two 64-bit fingerprints collide.
+    Both sides are compared as 8-byte fingerprints, and only the few left over are looked up
+    again. That never raises a false alarm, and hides a message only if two fingerprints collide.
     """
+    sent = outcomes.where("ok").withColumn(
+        "fingerprint", F.xxhash64("topic", F.col("message_id").cast("binary"))
+    )
     stored = log.where("record_key IS NOT NULL").select(
-        F.xxhash64("topic", "record_key").alias("fingerprint")
+        F.xxhash64("topic", "record_key").alias("fingerprint"), F.lit(True).alias("is_stored")
     )
-    sent = outcomes.where("ok").select("message_id", "topic", "request_id", "seq_number")
-    return (
-        sent.distinct()
-        .withColumn("fingerprint", F.xxhash64("topic", F.col("message_id").cast("binary")))
-        .join(stored.distinct(), "fingerprint", "left_anti")
-        .drop("fingerprint")
+    missing = checkpoint(
+        stored.union(sent.select("fingerprint", F.lit(False)))
+        .groupBy("fingerprint")
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+        .where("NOT is_stored")
     )
+    found = join_lookup(sent, missing, ["fingerprint"])
+    return found.select("message_id", "topic", "request_id", "seq_number").distinct()
 
 
 def lost_receipts(log: DataFrame, logs: DataFrame) -> DataFrame:

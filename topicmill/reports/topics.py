@@ -116,7 +116,7 @@ def _near_start(log: DataFrame, count: int) -> Column:
     )
     if not 0 < len(ranges) <= _MAX_PUSHED_RANGES:
         return F.lit(True)
-    inside = ((F.col("topic") == topic) & offset.between(low, high) for topic, low, high in ranges)
+    inside = (offset.between(low, high) & (F.col("topic") == topic) for topic, low, high in ranges)
     return reduce(operator.or_, inside)
 
 
