@@ -57,6 +57,10 @@ def test_merges_count_once_across_a_compaction(spark, tmp_path):
     assert rows(table.read()) == [(0, 3), (1, 2), (2, 1)]
     assert all("replace" in path for path in table.read().inputFiles())
 
+    table.merge(spark.range(1).withColumn("seen", F.lit(1)), "d")
+    table.compact()
+    assert rows(spark.read.parquet(*table.read().inputFiles())) == [(0, 4), (1, 2), (2, 1)]
+
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_folder(spark, "test")

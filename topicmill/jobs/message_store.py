@@ -55,6 +55,10 @@ class MessageStore:
             lambda: self.set_aside.add(unusable),
         )
 
+    def compact(self) -> None:
+        """Rewrite the store without superseded versions. Worth doing after a series of merges."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The newest version of each id, and when the id was first fetched."""
         return self._table.read()

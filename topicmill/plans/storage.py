@@ -79,6 +79,7 @@ def upsert_message_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = MessageStore(spark, scratch_folder(spark, "store"))
     for day in days + days[-1:]:
         store.merge(changes.where(F.col("fetch_day") == day))
+    store.compact()
     return store.read()
 
 

@@ -131,9 +131,16 @@ class MergeTable(BatchTable):
             return self.append(self.combine(rows), label)
         return self.replace(self.combine(super().read().unionByName(rows)), label)
 
+    def compact(self) -> None:
+        """Write the folded table out whole now, so that reading it needs no shuffle."""
+        if len(self._live_batches()) > 1:
+            self.replace(self.read(), new_label())
+
     def read(self) -> DataFrame:
         """One row per key."""
-        return self.combine(super().read())
+        batches = self._live_batches()
+        stored = self._load(batches)
+        return self.combine(stored) if len(batches) > 1 else stored
 
     def read_matching(self, other: DataFrame, on: list[str]) -> DataFrame:
         """At least the rows that match ``other`` in these key columns; cheap if that is small."""

@@ -24,7 +24,10 @@ class GroupPositions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._positions = MergeTable(spark, f"{folder}/positions", _POSITIONS, self._last_commits)
+        # The table does not grow with the traffic, so every merge can rewrite it.
+        self._positions = MergeTable(
+            spark, f"{folder}/positions", _POSITIONS, self._last_commits, max_batches=1
+        )
 
     def result(self) -> DataFrame:
         """Each group's last commit per partition, and the highest offset it ever committed."""
