@@ -64,7 +64,8 @@ def test_lag_is_what_was_sent_since_the_group_last_ran(run, tmp_path, capsys):
 def test_a_restored_log_serves_the_other_jobs(spark, run, tmp_path, odd_dir):
     log = tmp_path / "restored"
     since = "2025-03-09T00:00:00Z"
-    cli.main(["dump", table_path(odd_dir, "topic_log"), f"{tmp_path}/backup", "--since", since])
+    options = ["--since", since, "--compression", "gzip"]
+    cli.main(["dump", table_path(odd_dir, "topic_log"), f"{tmp_path}/backup", *options])
     cli.main(["restore", f"{tmp_path}/backup", str(log)])
     records = read_table(spark, odd_dir, "topic_log").where(F.col("fetched_at") >= since).count()
 

@@ -25,8 +25,8 @@ def arrive(spark, inbox):
 
 @pytest.fixture
 def run(spark, inbox, tmp_path):
-    def run_group(name="g", start_at=EARLIEST):
-        return consume(spark, inbox.path, str(tmp_path), name, start_at)
+    def run_group(name="g", start_at=EARLIEST, topics=None):
+        return consume(spark, inbox.path, str(tmp_path), name, start_at, topics)
 
     return run_group
 
@@ -56,6 +56,11 @@ def test_a_backlog_is_read_to_its_end_in_steps(arrive, run, monkeypatch):
     assert Path(group.checkpoint, "commits", "2").exists()
 
 
+def test_a_group_reads_only_the_topics_it_names(arrive, run):
+    arrive(record(0), record(0, topic="T"), record(0, b"", topic="other"))
+    assert rows(run(topics=["T"]).outcomes(), "topic") == [("T",)]
+
+
 def test_groups_keep_their_progress_apart(arrive, run):
     arrive(record(0))
     run("a/b")

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.scratch_folder(spark, "test")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(cluster, "test")
+
+
 def test_a_quarantine_holds_each_reject_once_and_unchanged(spark, tmp_path, odd_log):
     quarantine = Quarantine(spark, str(tmp_path))
     quarantine.add_rejects(odd_log.where("partition_no = 0"))

@@ -80,13 +80,15 @@ _ARGUMENTS = {
     "--partitions": {"type": int, "default": DEFAULT_PARTITIONS, "help": "partitions per topic"},
     "--label": {"help": "name this run, so that running it again adds nothing"},
     "--base": {"help": "an existing log that the target continues; it is only read"},
-    "--topics": {"help": "Parquet catalog of topics; without it, all have the defaults"},
+    "--catalog": {"help": "Parquet catalog of topics; without it, all have the defaults"},
+    "--topic": {"action": "append", "help": "only this topic; may be repeated"},
     "--start": {"choices": [EARLIEST, LATEST], "default": EARLIEST, "help": "for a new group"},
     "--wall-clock": {"action": "store_true", "help": "measure latency to now, not to fetched_at"},
     "--every": {"help": 'run until SIGTERM at this interval, such as "5 seconds"'},
     "--close": {"action": "store_true", "help": "nothing more will come: finish the last windows"},
     "--since": {"type": _utc_time, "help": "only records fetched from this time on"},
     "--until": {"type": _utc_time, "help": "only records fetched before this time"},
+    "--compression": {"default": "none", "help": "a codec such as gzip or lz4"},
     "--suffix": {"default": ".replay", "help": "added to each topic's name"},
     "--option": {
         "type": _key_and_value,
@@ -133,25 +135,25 @@ def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
 def _resend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Produce anew the requested messages that were never acknowledged."""
     tables = read_tables(spark, args.tables, "produce_requests", "send_outcomes")
-    return resend_unacknowledged(*tables, _target(spark, args), _topics(spark, args))
+    return resend_unacknowledged(*tables, _target(spark, args), _catalog(spark, args))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append an outbox to a log."""
     outbox = read_files(spark, args.outbox, schemas.OUTBOX)
-    return publish_outbox(outbox, _target(spark, args), _topics(spark, args), args.label)
+    return publish_outbox(outbox, _target(spark, args), _catalog(spark, args), args.label)
 
 
 def _publish_missing(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append only those outbox messages that the log lacks."""
     outbox = read_files(spark, args.outbox, schemas.OUTBOX)
-    return publish_missing(outbox, _target(spark, args), _topics(spark, args))
+    return publish_missing(outbox, _target(spark, args), _catalog(spark, args))
 
 
 def _consume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a log as a consumer group, carrying on where the group stopped."""
     group = ConsumerGroup(spark, args.folder, args.group)
-    records = group.subscribe(args.log, args.start)
+    records = group.subscribe(args.log, args.start, args.topic)
     if args.wall_clock:
         records = records.withColumn("fetched_at", F.current_timestamp())
     return _run(group, [records], args.every)
@@ -166,7 +168,8 @@ def _consume_live(spark: SparkSession, args: Namespace) -> DataFrame:
 def _lag(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show how far a group that runs with the consume command is behind."""
     positions = ConsumerGroup(spark, args.folder, args.group).positions()
-    extents = partition_extents(read_files(spark, args.log, schemas.TOPIC_LOG))
+    log = read_files(spark, args.log, schemas.TOPIC_LOG)
+    extents = partition_extents(log.where(F.col("topic").isin(args.topic)) if args.topic else log)
     return consumer_lag(extents, positions, extents.withColumn("group_id", F.lit(args.group)))
 
 
@@ -205,7 +208,7 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 def _dump(spark: SparkSession, args: Namespace) -> None:
     """Back records up as JSON lines."""
-    dump_log(_records(spark, args), args.backup)
+    dump_log(_records(spark, args), args.backup, args.compression)
 
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
@@ -216,7 +219,7 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a log without the records that are past their topic's retention."""
     log = read_files(spark, args.log, schemas.TOPIC_LOG)
-    return expire_records(log, _topics(spark, args), TopicLog(spark, args.target))
+    return expire_records(log, _catalog(spark, args), TopicLog(spark, args.target))
 
 
 def _republish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -247,24 +250,24 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "produce": (_produce, "requests target --partitions --base --label --output"),
     "produce-live": (_produce_live, "requests servers --partitions --option --connector --output"),
     "serve": (_serve, "requests target --partitions --base --every --output"),
-    "resend": (_resend, "tables target --base --topics --output"),
-    "publish": (_publish, "outbox target --base --topics --label --output"),
-    "publish-missing": (_publish_missing, "outbox target --base --topics --output"),
-    "consume": (_consume, "log folder group --start --wall-clock --every --output"),
+    "resend": (_resend, "tables target --base --catalog --output"),
+    "publish": (_publish, "outbox target --base --catalog --label --output"),
+    "publish-missing": (_publish_missing, "outbox target --base --catalog --output"),
+    "consume": (_consume, "log folder group --topic --start --wall-clock --every --output"),
     "consume-live": (
         _consume_live,
         "servers topic folder group --start --every --option --connector --output",
     ),
-    "lag": (_lag, "log folder group --output"),
+    "lag": (_lag, "log folder group --topic --output"),
     "snapshot": (_snapshot, "servers topic --option --connector --output"),
     "catch-up": (_catch_up, "tables folder --output"),
     "round-trip": (_round_trip, "requests folder --partitions --output"),
     "inspect": (_inspect, "tables folder --output"),
     "archive": (_archive, "log folder --since --until"),
     "upsert": (_upsert, "log folder --since --until"),
-    "dump": (_dump, "log backup --since --until"),
+    "dump": (_dump, "log backup --since --until --compression"),
     "restore": (_restore, "backup target"),
-    "expire": (_expire, "log target --topics --output"),
+    "expire": (_expire, "log target --catalog --output"),
     "republish": (_republish, "log target --since --until --suffix --partitions --output"),
     "monitor": (_monitor, "monitor tables folder --every --close --output"),
     "query": (_query, "query tables --output"),
@@ -314,9 +317,9 @@ def _target(spark: SparkSession, args: Namespace) -> TopicLog:
     return TopicLog(spark, args.target, base)
 
 
-def _topics(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.topics:
-        return read_files(spark, args.topics, schemas.TOPICS)
+def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.catalog:
+        return read_files(spark, args.catalog, schemas.TOPICS)
     return empty_table(spark, schemas.TOPICS)
 
 

@@ -20,12 +20,12 @@ class UnreadableBackup(Exception):
     """Some lines of a backup could not be restored. All the others were."""
 
 
-def dump_log(log: DataFrame, backup_folder: str) -> None:
+def dump_log(log: DataFrame, backup_folder: str, compression: str = "none") -> None:
     """Write every record as one line, into a new folder with a subfolder per topic."""
     lines = log.select(*column_names(TOPIC_LOG)).withColumns(
         {"folder": F.url_encode("topic")} | {name: F.unix_micros(name) for name in _TIMES}
     )
-    lines.write.partitionBy("folder").json(backup_folder)
+    lines.write.partitionBy("folder").json(backup_folder, compression=compression)
 
 
 def restore_log(spark: SparkSession, backup_folder: str, target: str) -> DataFrame:

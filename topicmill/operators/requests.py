@@ -63,7 +63,12 @@ def generate_messages(ranges: DataFrame, seed: str = "", total: int | None = Non
         total = ranges.agg(F.expr("sum(to_seq - from_seq + 1)")).first()[0] or 0
     tasks = _tasks_for(ranges.sparkSession, total)
     chunk_starts = F.sequence("from_seq", "to_seq", F.lit(_CHUNK_MESSAGES))
-    chunks = ranges.withColumn("_first", F.explode(chunk_starts)).repartition(tasks)
+    chunks = (
+        ranges.withColumn("_first", F.explode(chunk_starts))
+        .repartition(tasks)
+        # Sorting the chunks costs next to nothing, and lets readers of a topic skip the others.
+        .sortWithinPartitions("topic", "request_id", "_first")
+    )
     numbers = F.sequence("_first", F.least(F.col("_first") + _CHUNK_MESSAGES - 1, "to_seq"))
     numbered = chunks.select(*ranges.columns, F.explode(numbers).alias("seq_number"))
     return _with_message_fields(numbered, seed)

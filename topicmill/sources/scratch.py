@@ -29,14 +29,17 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single machine may fall back to a temporary one."""
+    """This application's part of ``spark.checkpoint.dir``.
+
+    Only a single machine may do without that setting. It gets a temporary folder for the run.
+    """
     context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not on_one_machine(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = temporary = tempfile.mkdtemp(prefix="topicmill-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not on_one_machine(spark):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="topicmill-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/{context.applicationId}"
