@@ -1,11 +1,14 @@
 """The commands, chained as an operator would use them."""
 
+import gzip
 import json
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import at, receipt
 from tests.compare import rows
 from topicmill import cli
 from topicmill.jobs.archive import Archive
@@ -61,6 +64,26 @@ def test_lag_is_what_was_sent_since_the_group_last_ran(run, tmp_path, capsys):
         cli.main(["send", "demo", "0", log])
 
 
+def test_imported_text_logs_serve_the_reports(run, tmp_path):
+    texts, tables = tmp_path / "texts", tmp_path / "tables"
+    texts.mkdir()
+    # Log files that are made up for the test, one with a bad byte and one without times.
+    timed = f"2025-03-06T01:00:00.000000999+01:00 INFO {receipt(offset=1)} ".encode() + b"\xff"
+    (texts / "reader-0.log").write_bytes(timed + b"\nstarting consumer\n")
+    (texts / "reader-1.log.gz").write_bytes(gzip.compress(receipt(offset=2).encode()))
+    os.utime(texts / "reader-1.log.gz", (0, at(5).timestamp()))
+    for group in ("a", "b"):
+        cli.main(["import-logs", str(texts), "consumer", str(tables), "--group-label", group])
+
+    receipts = run("query", "receipts_from_logs", tables)
+    assert rows(receipts, "group_id", "pod", "logged_at", "record_offset") == [
+        (group, *rest)
+        for group in "ab"
+        for rest in [("reader-0", at(0), 1), ("reader-1", at(5), 2)]
+    ]
+    assert receipts.select("line_id").distinct().count() == 4
+
+
 def test_a_restored_log_serves_the_other_jobs(spark, run, tmp_path, odd_dir):
     log = tmp_path / "restored"
     since = "2025-03-09T00:00:00Z"

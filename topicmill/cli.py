@@ -26,6 +26,7 @@ from topicmill.plans.catalog import QUERIES
 from topicmill.reports.groups import consumer_lag
 from topicmill.session import build_session
 from topicmill.sources.broker import Broker
+from topicmill.sources.pod_logs import read_pod_logs
 from topicmill.sources.tables import empty_table, read_files, read_tables, stream_files, table_path
 from topicmill.sources.topic_log import TopicLog
 from topicmill.streaming.consumer import EARLIEST, LATEST, ConsumerGroup, LogLineWriter
@@ -71,6 +72,8 @@ _ARGUMENTS = {
     "tables": {"help": "folder that holds the tables, each as NAME.parquet"},
     "folder": {"help": "where the job keeps its output and its progress"},
     "backup": {"help": "folder of JSON-lines files"},
+    "texts": {"help": "folder of text files, each named POD.log"},
+    "app": {"choices": ["consumer", "producer"]},
     "servers": {"help": "the broker's HOST:PORT"},
     "topic": {"help": "the topic's name; readers take several, with commas between them"},
     "count": {"type": int, "help": "how many messages"},
@@ -89,6 +92,8 @@ _ARGUMENTS = {
     "--since": {"type": _utc_time, "help": "only records fetched from this time on"},
     "--until": {"type": _utc_time, "help": "only records fetched before this time"},
     "--compression": {"default": "none", "help": "a codec such as gzip or lz4"},
+    "--group-label": {"help": "the pods' consumer group"},
+    "--topic-label": {"help": "the pods' topic"},
     "--suffix": {"default": ".replay", "help": "added to each topic's name"},
     "--option": {
         "type": _key_and_value,
@@ -178,6 +183,12 @@ def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     return _broker(args).read(spark, args.topic)
 
 
+def _import_logs(spark: SparkSession, args: Namespace) -> None:
+    """Append pods' text logs to the table service_logs, for the reports to work on."""
+    lines = read_pod_logs(spark, args.texts, args.app, args.group_label, args.topic_label)
+    lines.write.parquet(table_path(args.tables, "service_logs"), mode="append")
+
+
 def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Let every configured group read its topic up to the end."""
     tables = read_tables(spark, args.tables, "topic_log", "consumer_groups", "offset_commits")
@@ -260,6 +271,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     ),
     "lag": (_lag, "log folder group --topic --output"),
     "snapshot": (_snapshot, "servers topic --option --connector --output"),
+    "import-logs": (_import_logs, "texts app tables --group-label --topic-label"),
     "catch-up": (_catch_up, "tables folder --output"),
     "round-trip": (_round_trip, "requests folder --partitions --output"),
     "inspect": (_inspect, "tables folder --output"),
@@ -278,6 +290,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("topicmill").setLevel(logging.INFO)
     result = args.run(build_session(f"topicmill {args.command}"), args)
     if result is None:
         return

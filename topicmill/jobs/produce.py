@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.numbers import or_zero
 from topicmill.functions.times import format_rfc3339
 from topicmill.operators.encode import encode_plain_records
+from topicmill.operators.log_lines import PRODUCE_COMPLETE
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
 from topicmill.operators.requests import (
     counted_messages,
@@ -61,11 +62,14 @@ def send(
         .transform(route_records, partitions, ends)
         .transform(encode_plain_records)
     )
+    errors = 0
     if isinstance(target, TopicLog):
         target.append(records, label)
     elif not _try_write(target, records, topic):
-        return SendResult(0, count, _millis_since(started))
-    return SendResult(count, 0, _millis_since(started))
+        errors = count
+    result = SendResult(count - errors, errors, _millis_since(started))
+    logger.info(PRODUCE_COMPLETE, *result)
+    return result
 
 
 def produce(

@@ -16,7 +16,7 @@ DECODE_FAILED = "failed to unmarshal message at offset "
 READ_FAILED = "failed to read message"
 STARTING = "starting consumer"
 STOPPING = "shutting down consumer"
-PRODUCE_COMPLETE = "produce complete: sent=([0-9]{1,9}) errors=([0-9]{1,9}) duration=([0-9]{1,9})ms"
+PRODUCE_COMPLETE = "produce complete: sent=%d errors=%d duration=%dms"
 
 _RECEIPT = (
     f"{RECEIVED}: id=([^ ]* seq={BIGINT_PATTERN} partition={digits_up_to(INT_MAX)}"

@@ -239,13 +239,12 @@ def locate_decode_failures(logs: DataFrame, log: DataFrame) -> DataFrame:
 
 def produce_results(logs: DataFrame) -> DataFrame:
     """Totals and throughput per producer pod and day, from its completion lines."""
+    pattern = log_lines.PRODUCE_COMPLETE.replace("%d", "([0-9]{1,9})")
     figures = (
-        F.regexp_extract("log_line", log_lines.PRODUCE_COMPLETE, group).cast("bigint").alias(name)
+        F.regexp_extract("log_line", pattern, group).cast("bigint").alias(name)
         for group, name in enumerate(["sent", "errors", "millis"], start=1)
     )
-    completions = logs.where(
-        (F.col("app") == "producer") & F.col("log_line").rlike(log_lines.PRODUCE_COMPLETE)
-    )
+    completions = logs.where((F.col("app") == "producer") & F.col("log_line").rlike(pattern))
     return (
         once_per_line(completions, "pod", utc_day("logged_at").alias("log_day"), *figures)
         .groupBy("pod", "log_day")
