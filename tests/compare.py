@@ -30,14 +30,14 @@ def query_tables(data_dir: str, sql: str) -> list[tuple]:
         return in_order(database.sql(sql).fetchall())
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    """Floating-point columns may differ by rounding; all others must be equal."""
+def beside_sql(frame: DataFrame, data_dir: str, sql: str) -> tuple[list[tuple], list[tuple]]:
+    """The frame's rows and the SQL's, to compare. Only floating-point rounding may differ."""
     exact = [name for name, kind in frame.dtypes if kind != "double"]
     columns = exact + [name for name in frame.columns if name not in exact]
     actual = rows(frame, *columns)
     quoted = ", ".join(f'"{name}"' for name in columns)
     expected = query_tables(data_dir, f"SELECT {quoted} FROM ({sql})")
-    assert actual == [tuple(map(_up_to_rounding, row)) for row in expected]
+    return actual, [tuple(map(_up_to_rounding, row)) for row in expected]
 
 
 def _up_to_rounding(value):

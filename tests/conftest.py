@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.large_data import paths_of_large_data
 from tests.odd_tables import OddTables, write_tables
-from topicmill.operators import joins, ordered
-from topicmill.session import build_session, default_settings
+from topicmill.session import build_session
 from topicmill.sources import files
 
 
@@ -48,12 +48,8 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small data take the paths of large data: many blocks, and nothing fits a broadcast."""
-    monkeypatch.setattr(ordered, "OFFSET_BLOCK_BITS", 2)
-    monkeypatch.setattr(ordered, "SAMPLED_BLOCK_ROWS", 8)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with paths_of_large_data(spark):
         yield
 
 

@@ -1,23 +1,60 @@
-"""Every ready-made query against the SQL that states its result."""
+"""Every ready-made query against the SQL that states its result.
+
+A query on small tables leaves most cores idle, so the fixtures run several side by side, and
+each test checks one result.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import beside_sql
+from tests.large_data import paths_of_large_data
 from topicmill.plans.catalog import QUERIES, sql_of
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 
 
+def run_side_by_side(request, run) -> dict[str, Future]:
+    """Run the queries of all selected tests that use the requesting fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def with_sql(spark, folder: str):
+    return lambda name: beside_sql(QUERIES[name](spark, folder), folder, sql_of(name))
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_dir):
+    return run_side_by_side(request, with_sql(spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_dir):
+    with paths_of_large_data(spark):
+        return run_side_by_side(request, with_sql(spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_side_by_side(request, lambda name: QUERIES[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+def test_matches_sql_on_the_sample_tables(on_sample_tables, name):
+    actual, expected = on_sample_tables[name].result()
+    assert actual == expected
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows_by_the_paths_of_large_data(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, sql_of(name))
+def test_matches_sql_on_odd_rows_by_the_paths_of_large_data(on_odd_tables, name):
+    actual, expected = on_odd_tables[name].result()
+    assert actual == expected
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(on_empty_tables, name):
+    assert on_empty_tables[name].result() == []

@@ -54,7 +54,7 @@ def _read_lines(spark: SparkSession, backup_folder: str) -> DataFrame:
     """Read as text first: the JSON reader would skip blank lines and text after an object."""
     line = F.col("line")
     record = F.from_json(line, _LINE_SCHEMA, {"columnNameOfCorruptRecord": "corrupt"})
-    ends_at_first_brace = line.rlike(r"\A[^}]*+\}\z")
+    ends_at_first_brace = F.get(F.split(line, r"\}", 2), 1).eqNullSafe("")
     is_whole = F.col("corrupt").isNull() & (ends_at_first_brace | strict_json.is_one_value(line))
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED))
     return (

@@ -7,7 +7,7 @@ from topicmill.functions.text import byte_length
 from topicmill.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_ROW, _BYTES_PER_FIELD = 48, 8
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 48, 16
 _MIN_SALTS, _MAX_SALTS = 32, 1024
 _SAMPLE_ROWS = 50_000
 

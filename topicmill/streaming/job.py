@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a way to start, and exactly-once output."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -8,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicmill.session import default_settings, on_one_machine
 
+# A query copies the session's settings as it starts, and must not see those meant for another.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its output under ``folder``.
@@ -23,7 +27,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the query: without end at an interval like "5 seconds", or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.spark, self._settings()):
+        with _STARTING, default_settings(self.spark, self._settings()):
             writer = self._writer(*streams).trigger(**trigger)
             return writer.option("checkpointLocation", self.checkpoint).start()
 
