@@ -42,6 +42,17 @@ def generate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+GENERATE_MESSAGES_SQL = rf"""
+WITH {REQUESTS}
+SELECT request_id, seq_number, topic,
+       regexp_replace(md5(concat_ws(':', '', epoch_us(requested_at), request_id, seq_number)),
+                      '(.{{8}})(.{{4}})(...)(...)(.{{12}})..', '\1-\2-4\3-8\4-\5') AS id,
+       'message payload ' || seq_number AS payload, requested_at AS produced_at,
+       'producer' AS source
+FROM accepted, unnest(range(requested_count)) AS t(seq_number)
+"""
+
+
 def produce_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all requests into a new log, and report each one's result or refusal.
 
