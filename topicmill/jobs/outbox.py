@@ -102,4 +102,5 @@ def _append(
         .withColumnRenamed("message_id", "id")
         .transform(encode_records)
     )
-    return log.append(records, label)
+    log.append(records, label)
+    return log.batch(label)

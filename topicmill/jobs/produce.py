@@ -88,10 +88,10 @@ def produce(
     started = time.monotonic()
     checked = stage(validate_requests(requests))
     records = _records(whole_requests(checked), partitions, log.end_offsets(), seed=label)
-    stored = log.append(records, label)
+    log.append(records, label)
     duration_ms = _millis_since(started)
 
-    is_first = F.col("seq_number") == 0
+    stored, is_first = log.batch(label), F.col("seq_number") == 0
     written = stored.groupBy("request_id").agg(
         F.count("*").alias("written"),
         F.min(F.when(is_first, F.col("partition_no"))).alias("first_partition"),
@@ -141,8 +141,9 @@ def resend_unacknowledged(
         .transform(with_partition_count, topics)
     )
     records = _records(ranges, F.col("partition_count"), log.end_offsets(), seed=label)
+    log.append(records, label)
     return (
-        log.append(records, label)
+        log.batch(label)
         .groupBy("request_id", "topic")
         .agg(
             F.count("*").alias("resent"),

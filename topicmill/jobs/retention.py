@@ -29,8 +29,9 @@ def expire_records(log: DataFrame, topics: DataFrame, target: TopicLog) -> DataF
 
     starts = bounds.select(*PARTITION, "start_offset")
     retained = join_lookup(log, starts, PARTITION).where("record_offset >= start_offset")
+    target.append(retained, _LABEL)
     kept = (
-        target.append(retained, _LABEL)
+        target.batch(_LABEL)
         .groupBy(*PARTITION)
         .agg(F.count("*").alias("kept"), value_bytes.alias("kept_bytes"))
     )

@@ -32,13 +32,16 @@ class TopicLog:
         """A table that is kept with the log and hidden from readers of its records."""
         return BatchTable(self.spark, f"{self.path}/_{name}", schema)
 
-    def append(self, records: DataFrame, label: str) -> DataFrame:
-        """Add records that have their positions, unless the label is taken; return the batch.
+    def append(self, records: DataFrame, label: str) -> None:
+        """Add records that have their positions, unless the label is taken.
 
         Columns that belong neither to a record nor to its origin are left out.
         """
         stored = [name for name in column_names(self.appended.schema) if name in records.columns]
         self.appended.append(records.select(*stored), label)
+
+    def batch(self, label: str) -> DataFrame:
+        """The records that were appended under this label, with their origins."""
         return self.appended.read_batches(label)
 
     def read(self) -> DataFrame:
