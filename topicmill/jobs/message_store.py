@@ -70,7 +70,7 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
         F.struct("produced_at", "partition_no", "record_offset", "payload", "source", "seq_number")
     )
     return (
-        versions.groupBy("topic", "id")
+        versions.groupBy("id", "topic")
         .agg(newest.alias("newest"), F.min("first_fetched").alias("first_fetched"))
         .select("topic", "id", "newest.*", "first_fetched")
         .select(*column_names(_STORE))

@@ -8,6 +8,7 @@ from topicmill.operators.encode import encode_records
 from topicmill.operators.joins import join_salted, key_sample, narrowed_to
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
 from topicmill.operators.routing import route_records, with_partition_count
+from topicmill.schemas import BY_MESSAGE
 from topicmill.sources.batch_table import BatchTable, new_label
 from topicmill.sources.scratch import stage
 from topicmill.sources.topic_log import TopicLog
@@ -15,7 +16,7 @@ from topicmill.sources.topic_log import TopicLog
 MAX_PAYLOAD_BYTES = 2**20
 
 _PLACE = ["batch_id", "seq_number"]
-_IDENTITY = ["topic", "message_id"]
+_REPORTED = [*_PLACE, "topic", "message_id"]
 
 
 def batch_totals(log: TopicLog) -> BatchTable:
@@ -48,7 +49,7 @@ def publish_outbox(
         "partition_no",
         "record_offset",
     )
-    refused = checked.where("error IS NOT NULL").select(*_PLACE, *_IDENTITY, "error").distinct()
+    refused = checked.where("error IS NOT NULL").select(*_REPORTED, "error").distinct()
     outcome = refused.unionByName(sent, allowMissingColumns=True)
     totals = outcome.groupBy("batch_id").agg(
         F.count("record_offset").alias("total_sent"), F.count("error").alias("total_errors")
@@ -64,12 +65,12 @@ def publish_missing(outbox: DataFrame, log: TopicLog, topics: DataFrame) -> Data
     and a second run appends nothing.
     """
     refused, place = _refusal().isNotNull(), F.struct(*_PLACE)
-    stored = messages(log.read()).selectExpr("topic", "id AS message_id")
+    stored = messages(log.read()).withColumnRenamed("id", "message_id").select(*BY_MESSAGE)
     first_unstored = (
         outbox.where(~refused)
-        .groupBy(*_IDENTITY)
+        .groupBy(*BY_MESSAGE)
         .agg(F.min(place).alias("first_place"))
-        .join(narrowed_to(stored, outbox, _IDENTITY).distinct(), _IDENTITY, "left_anti")
+        .join(narrowed_to(stored, outbox, BY_MESSAGE).distinct(), BY_MESSAGE, "left_anti")
     )
     action = (
         F.when(refused, "refused")
@@ -77,11 +78,11 @@ def publish_missing(outbox: DataFrame, log: TopicLog, topics: DataFrame) -> Data
         .when(F.col("first_place") < place, "repeat")
         .otherwise("published")
     )
-    matched = join_salted(outbox.distinct(), first_unstored, _IDENTITY, "left", key_sample(outbox))
+    matched = join_salted(outbox.distinct(), first_unstored, BY_MESSAGE, "left", key_sample(outbox))
     decided = stage(matched.select(*outbox.columns, action.alias("action")))
     missing = decided.where("action = 'published'")
     _append(missing, sampled_block(missing, *_PLACE), log, topics, new_label())
-    return decided.select(*_PLACE, *_IDENTITY, "action")
+    return decided.select(*_REPORTED, "action")
 
 
 def _refusal() -> Column:

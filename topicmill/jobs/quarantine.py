@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators.decode import rejects
-from topicmill.schemas import POSITION, TOPIC_LOG
+from topicmill.schemas import BY_POSITION, TOPIC_LOG
 from topicmill.sources.batch_table import BatchTable, new_label
 
 
@@ -15,7 +15,7 @@ class Quarantine:
 
     def add(self, records: DataFrame) -> None:
         """Store those of the records, which have an ``error`` column, that are not there yet."""
-        unseen = records.join(self.read().select(*POSITION), POSITION, "left_anti")
+        unseen = records.join(self.read().select(*BY_POSITION), BY_POSITION, "left_anti")
         self._table.append(unseen, new_label())
 
     def add_rejects(self, log: DataFrame) -> None:

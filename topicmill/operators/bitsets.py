@@ -36,7 +36,7 @@ def without_numbers(rows: DataFrame, sets: DataFrame, keys: list[str], number: s
     """
     return (
         rows.withColumn("word", word_of(number))
-        .join(broadcast_if_small(sets.select(*keys, "word", "bits")), [*keys, "word"], "left")
+        .join(broadcast_if_small(sets.select(*keys, "word", "bits")), ["word", *keys], "left")
         .where(or_zero("bits").bitwiseAND(bit_of(number)) == 0)
         .select(*rows.columns)
     )

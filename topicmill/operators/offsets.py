@@ -86,7 +86,7 @@ def with_records_from(marks: DataFrame, offset: str, log: DataFrame) -> DataFram
         beyond=earlier_sum(F.bit_count("bits")),
     )
     rest_of_word = F.bit_count(F.expr(f"shiftrightunsigned(bits, int({offset} & 63))"))
-    return join_salted(marks.select("*", word_of(offset)), counted, [*PARTITION, "word"]).select(
+    return join_salted(marks.select("*", word_of(offset)), counted, ["word", *PARTITION]).select(
         *marks.columns, (F.col("beyond") + rest_of_word).alias("records_from")
     )
 

@@ -17,7 +17,7 @@ from topicmill.operators.joins import (
 )
 from topicmill.operators.log_lines import labelled_receipts, once_per_line, receipts
 from topicmill.operators.requests import PRODUCER_SOURCE
-from topicmill.schemas import GROUP_PARTITION, PARTITION, POSITION
+from topicmill.schemas import BY_MESSAGE, BY_POSITION, GROUP_PARTITION, PARTITION, POSITION
 from topicmill.sources.scratch import checkpoint
 
 _GROUP_POSITION = ["group_id", *POSITION]
@@ -121,7 +121,7 @@ def unbacked_receipts(log: DataFrame, logs: DataFrame) -> DataFrame:
         .when(F.col("stored_content") != content, "other_message")
     )
     return (
-        join_salted(received, stored, POSITION, "left", sample=receipts(key_sample(labelled)))
+        join_salted(received, stored, BY_POSITION, "left", sample=receipts(key_sample(labelled)))
         .where(problem.isNotNull())
         .transform(once_per_line, *details, problem.alias("problem"))
     )
@@ -155,11 +155,11 @@ def first_receipts(logs: DataFrame) -> DataFrame:
 
 
 def acknowledged_writes(outcomes: DataFrame) -> DataFrame:
-    """Each acknowledged message once, left partitioned for a join by topic and id."""
+    """Each acknowledged message once, left partitioned for a join by id and topic."""
     details = (F.max(name).alias(name) for name in ["request_id", "started_at", "finished_at"])
     # A join would add the null checks itself, and its shuffle could then not be shared.
     known = outcomes.where("ok AND topic IS NOT NULL AND message_id IS NOT NULL")
-    return known.groupBy("topic", "message_id").agg(*details)
+    return known.groupBy(*BY_MESSAGE).agg(*details)
 
 
 def request_drain_time(outcomes: DataFrame, logs: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def request_drain_time(outcomes: DataFrame, logs: DataFrame) -> DataFrame:
     # Writes are totalled under a null group, and receipts of unknown messages under a null request.
     totals = checkpoint(
         first_receipts(logs)
-        .join(writes, ["topic", "message_id"], "left")
+        .join(writes, BY_MESSAGE, "left")
         .unionByName(writes, allowMissingColumns=True)
         .groupBy(*request, "group_id")
         .agg(

@@ -21,6 +21,7 @@ from topicmill.operators.log_lines import once_per_line, receipts
 from topicmill.operators.ordered import first_distinct_rows
 from topicmill.operators.percentiles import exact_percentiles, percentile_rank
 from topicmill.reports.delivery import acknowledged_writes, first_receipts
+from topicmill.schemas import BY_MESSAGE
 
 # The upper ends, excluded, of all histogram buckets but the last.
 LATENCY_TARGETS = (0, MILLISECOND, 10 * MILLISECOND, 100 * MILLISECOND, SECOND, MINUTE, HOUR)
@@ -114,7 +115,7 @@ def latency_stages(outcomes: DataFrame, logs: DataFrame) -> DataFrame:
     }
     waits = (
         first_receipts(logs)
-        .join(acknowledged, ["topic", "message_id"])
+        .join(acknowledged, BY_MESSAGE)
         .withColumns(stages)
         .unpivot(keys, list(stages), "stage", "wait")
     )

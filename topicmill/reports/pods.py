@@ -154,7 +154,7 @@ def read_outages(logs: DataFrame, max_pause: int = 10 * SECOND) -> DataFrame:
 
     received = lines.where(is_receipt()).select("pod", at, slot)
     earliest_receipts = (
-        join_lookup(received, outages.select("pod", slot, "ended_at"), ["pod", "slot"], "left")
+        join_lookup(received, outages.select("pod", slot, "ended_at"), ["slot", "pod"], "left")
         .groupBy("pod", "slot", at > F.col("ended_at"))
         .agg(F.min(at).alias("logged_at"))
         .select("pod", at, at.alias("received_at"))
@@ -219,7 +219,7 @@ def pod_handover_groups(logs: DataFrame) -> DataFrame:
 
 def locate_decode_failures(logs: DataFrame, log: DataFrame) -> DataFrame:
     """For each decode-failure line, the rejects at its offset, and the partition if only one."""
-    place = ["topic", "record_offset"]
+    place = ["record_offset", "topic"]
     digits = F.regexp_extract("log_line", f"{log_lines.DECODE_FAILED}([0-9]+)", 1)
     failures = stage(
         consumer_lines(logs)
@@ -233,7 +233,7 @@ def locate_decode_failures(logs: DataFrame, log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("candidates"), only_partition.alias("partition_no"))
     )
     return join_salted(failures, candidates, place, "left").select(
-        "line_id", "pod", *place, or_zero("candidates").alias("candidates"), "partition_no"
+        *failures.columns, or_zero("candidates").alias("candidates"), "partition_no"
     )
 
 

@@ -42,6 +42,9 @@ TABLES = {
 PARTITION = ["topic", "partition_no"]
 POSITION = [*PARTITION, "record_offset"]
 GROUP_PARTITION = ["group_id", *PARTITION]
+# Keys for large joins. Spark sorts nearly twice as fast if the first column tells most rows apart.
+BY_POSITION = ["record_offset", *PARTITION]
+BY_MESSAGE = ["message_id", "topic"]
 
 # The fields of a message on the wire, in the order in which they are written.
 MESSAGE_FIELDS = ["id", "payload", "timestamp", "source", "seq_number"]

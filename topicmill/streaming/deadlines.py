@@ -77,7 +77,7 @@ class DeliveryDeadlines(StreamJob):
         # A span of `limit` that holds any record of a slot holds the slot's first or last one.
         slots = (
             events.where(is_sighting)
-            .groupBy("topic", "key", floor_div(at, self.limit))
+            .groupBy("key", "topic", floor_div(at, self.limit))
             .agg(F.min(at).alias("first"), F.max(at).alias("last"))
         )
         deadline = at + self.limit
@@ -89,14 +89,14 @@ class DeliveryDeadlines(StreamJob):
         )
         writes = (
             events.where(~is_sighting)
-            .groupBy("topic", "key")
+            .groupBy("key", "topic")
             .agg(
                 F.max("request_id").alias("request_id"),
                 F.max(at).alias("at"),
                 F.bool_or(state != _WAITING).alias("settled"),
             )
-            .join(slots, ["topic", "key"], "left")
-            .groupBy("topic", "key", "request_id", "at")
+            .join(slots, ["key", "topic"], "left")
+            .groupBy("key", "topic", "request_id", "at")
             .agg(new_state.alias("state"))
             # The newest writes may be delivered once more, and must then be recognised.
             .where((state != _SETTLED) | (at >= write_clock))

@@ -45,7 +45,7 @@ class Deduplicator(StreamJob):
             messages(records)
             # The current time is fixed per micro-batch, and the same when one is run again.
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy("topic", "id", F.when(F.col("id") == "", place).alias("place_without_id"))
+            .groupBy("id", "topic", F.when(F.col("id") == "", place).alias("place_without_id"))
             .agg(
                 F.min(first).alias("first"),
                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
