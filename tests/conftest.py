@@ -6,6 +6,7 @@ import pytest
 
 from tests.large_data import paths_of_large_data
 from tests.odd_tables import OddTables, write_tables
+from topicmill.schemas import TABLES
 from topicmill.session import build_session
 from topicmill.sources import files
 
@@ -44,7 +45,7 @@ def odd_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, []))
 
 
 @pytest.fixture

@@ -72,9 +72,8 @@ LINES = [
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write every table, empty unless it is given."""
-    for name in TABLES:
-        pq.write_table(builders.arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    for name, rows in tables.items():
+        pq.write_table(builders.arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 
