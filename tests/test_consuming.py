@@ -124,3 +124,11 @@ def test_catching_up_reads_each_record_once_per_group(spark, tmp_path, crash_bef
     assert catch_up(3) == [(name, "committed", 0, 3) for name in ["g", "late", "new"]]
     assert catch_up(4) == [(name, "committed", 1, 4) for name in ["g", "late", "new"]]
     assert job.outcomes.read().count() == 9
+
+
+def test_a_group_that_sits_out_a_catch_up_keeps_its_position(spark, tmp_path):
+    log, commits = frame(spark, "topic_log", [record(0)]), frame(spark, "offset_commits", [])
+    job = GroupCatchUp(spark, str(tmp_path))
+    for name in ["g", "other", "g"]:
+        job.run(log, frame(spark, "consumer_groups", [(name, "t", -2, at(0))]), commits)
+    assert rows(job.outcomes.read(), "group_id") == [("g",), ("other",)]

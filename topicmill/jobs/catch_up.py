@@ -80,7 +80,8 @@ class GroupCatchUp:
             .groupBy(*GROUP_PARTITION, "skips_until")
             .agg(F.coalesce(last_skipped + 1, F.min(offset)).alias("by_setting"))
             .join(group_positions(commits), GROUP_PARTITION, "left")
-            .join(self.positions.read(), GROUP_PARTITION, "left")
+            # A saved position stays even while its group or its partition's records are absent.
+            .join(self.positions.read(), GROUP_PARTITION, "full")
             .select(
                 *GROUP_PARTITION,
                 reason.alias("start_reason"),
