@@ -172,7 +172,7 @@ def test_expiry_cuts_only_heads_and_an_emptied_partition_keeps_its_end(spark, tm
         record(41, time=old, topic="emptied"),
     ]
     catalog = [{"topic": name, "retention_ms": 60_000} for name in ["t", "emptied"]]
-    log, target = frame(spark, "topic_log", records), TopicLog(spark, str(tmp_path))
+    log, target = frame(spark, "topic_log", records), TopicLog(spark, f"{tmp_path}/retained")
     report = expire_records(log, frame(spark, "topics", catalog), target)
     assert rows(report, "topic", "start_offset", "end_offset", "kept", "deleted") == [
         ("emptied", 42, 42, 0, 1),
@@ -180,8 +180,11 @@ def test_expiry_cuts_only_heads_and_an_emptied_partition_keeps_its_end(spark, tm
     ]
     assert rows(target.read(), *log.columns) == rows(frame(spark, "topic_log", records[1:4]))
 
-    result = produce(frame(spark, "produce_requests", [request(1, topic="emptied")]), target, 1)
-    assert rows(result, "first_offset") == [(42,)]
+    next_day = TopicLog(spark, f"{tmp_path}/next-day")
+    expire_records(target.read(), frame(spark, "topics", []), next_day, target.stored_ends.read())
+    for copy in (target, next_day):
+        result = produce(frame(spark, "produce_requests", [request(1, topic="emptied")]), copy, 1)
+        assert rows(result, "first_offset") == [(42,)]
 
 
 def test_republishing_again_copies_only_what_is_new(spark, tmp_path, odd_log, crash_before):
@@ -202,6 +205,14 @@ def test_republishing_again_copies_only_what_is_new(spark, tmp_path, odd_log, cr
     assert topics.where("NOT is_even").isEmpty()
 
 
+def test_republishing_ignores_what_else_the_target_holds(spark, tmp_path):
+    log, target = frame(spark, "topic_log", [record(7)]), TopicLog(spark, str(tmp_path))
+    produce(frame(spark, "produce_requests", [request(1, topic="t.b")]), target, 1)
+    republish(log, target, ".a", 1)
+    position_map = republish(log, target, ".b", 1)
+    assert rows(position_map) == [("t", 0, 7, "t.a", 0, 0), ("t", 0, 7, "t.b", 0, 1)]
+
+
 def test_an_inspection_writes_each_report(spark, tmp_path, odd_dir):
     inspect_cluster(*read_tables(spark, odd_dir, *INPUT_TABLES), report_folder=str(tmp_path))
     same_as = {

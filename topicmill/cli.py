@@ -230,7 +230,8 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a log without the records that are past their topic's retention."""
     log = read_files(spark, args.log, schemas.TOPIC_LOG)
-    return expire_records(log, _catalog(spark, args), TopicLog(spark, args.target))
+    earlier_ends = TopicLog(spark, args.log).stored_ends.read()
+    return expire_records(log, _catalog(spark, args), TopicLog(spark, args.target), earlier_ends)
 
 
 def _republish(spark: SparkSession, args: Namespace) -> DataFrame:

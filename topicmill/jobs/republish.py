@@ -27,8 +27,10 @@ def republish(
     keep their order. Those that the target already has are skipped: a rerun copies only what is
     new. Returns the whole map of positions.
     """
+    new_topic = F.concat("old_topic", F.lit(suffix))
     if target.appended.labels():
-        log = without_positions(log, target.appended.read().select(*_OLD_POSITION).toDF(*POSITION))
+        copied = target.appended.read().where(F.col("topic") == new_topic)
+        log = without_positions(log, copied.select(*_OLD_POSITION).toDF(*POSITION))
     order = ["old_offset", "old_partition"]
     originals = log.withColumnsRenamed(dict(zip(POSITION, _OLD_POSITION)))
     numbered = with_earlier(
@@ -37,12 +39,13 @@ def republish(
         order,
         sampled_block(originals, *order),
         number=earlier_sum(F.lit(1)),
-    ).withColumn("topic", F.concat("old_topic", F.lit(suffix)))
+    ).withColumn("topic", new_topic)
     target.append(route_records(numbered, partitions, target.end_offsets()), new_label())
 
     # The map follows the log batch by batch, so it also catches up on a run that stopped here.
     position_map = target.side_table("position_map", _POSITION_MAP)
     for label in target.appended.labels()[len(position_map.labels()) :]:
-        positions = target.appended.read_batches(label).select(*_OLD_POSITION, *POSITION)
+        copies = target.batch(label).where("old_topic IS NOT NULL")
+        positions = copies.select(*_OLD_POSITION, *POSITION)
         position_map.append(positions.toDF(*POSITION, *_NEW_POSITION), label)
     return position_map.read()

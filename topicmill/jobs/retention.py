@@ -14,12 +14,15 @@ from topicmill.sources.topic_log import TopicLog
 _LABEL = "retained"
 
 
-def expire_records(log: DataFrame, topics: DataFrame, target: TopicLog) -> DataFrame:
+def expire_records(
+    log: DataFrame, topics: DataFrame, target: TopicLog, earlier_ends: DataFrame | None = None
+) -> DataFrame:
     """Copy what is retained into a new log, and return per partition what stayed and went.
 
     Age is measured from the log's latest fetch. A partition loses only its head, up to its first
     record that is young enough, so what remains has no new gaps. The target remembers the end of
-    a partition that is emptied, and later appends continue from there.
+    a partition that is emptied, and later appends continue from there. If the log has itself been
+    expired before, pass its stored ends as ``earlier_ends``.
     """
     if set(target.appended.labels()) - {_LABEL}:
         raise ValueError(f"{target.path} already holds other records")
@@ -35,7 +38,8 @@ def expire_records(log: DataFrame, topics: DataFrame, target: TopicLog) -> DataF
         .groupBy(*PARTITION)
         .agg(F.count("*").alias("kept"), value_bytes.alias("kept_bytes"))
     )
-    target.store_end_offsets(bounds)
+    ends = bounds.select(*PARTITION, "end_offset")
+    target.store_end_offsets(ends if earlier_ends is None else ends.unionByName(earlier_ends))
     return bounds.join(kept, PARTITION, "left").select(
         *PARTITION,
         "start_offset",

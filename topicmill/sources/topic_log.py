@@ -26,7 +26,7 @@ class TopicLog:
         self.path = path
         self.base = base
         self.appended = BatchTable(spark, path, f"{TOPIC_LOG}, {_ORIGIN}")
-        self._ends = self.side_table("end_offsets", _END_OFFSETS)
+        self.stored_ends = self.side_table("end_offsets", _END_OFFSETS)
 
     def side_table(self, name: str, schema: str) -> BatchTable:
         """A table that is kept with the log and hidden from readers of its records."""
@@ -55,18 +55,15 @@ class TopicLog:
         The answer is stored under the number of batches it covers, so that each record is read
         for this purpose only once, however often the log is appended to.
         """
-        batches, stored = self.appended.labels(), self._ends.labels()
+        batches, stored = self.appended.labels(), self.stored_ends.labels()
         if not batches and not stored and self.base is None:
             return None
         unseen = self.appended.read_batches(*batches[int(stored[-1]) :]) if stored else self.read()
-        self.store_end_offsets(
-            unseen.select(*PARTITION, (F.col("record_offset") + 1).alias("end_offset"))
-            .unionByName(self._ends.read())
-            .groupBy(*PARTITION)
-            .agg(F.max("end_offset").alias("end_offset"))
-        )
-        return self._ends.read()
+        reached = unseen.select(*PARTITION, F.col("record_offset") + 1)
+        self.store_end_offsets(self.stored_ends.read().union(reached))
+        return self.stored_ends.read()
 
     def store_end_offsets(self, ends: DataFrame) -> None:
-        """Record the log's present ends, which may lie beyond its records once some expired."""
-        self._ends.replace(ends.select(*PARTITION, "end_offset"), str(len(self.appended.labels())))
+        """Record each partition's highest ``end_offset``, which outlasts its records."""
+        highest = ends.groupBy(*PARTITION).agg(F.max("end_offset").alias("end_offset"))
+        self.stored_ends.replace(highest, str(len(self.appended.labels())))
