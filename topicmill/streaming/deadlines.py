@@ -41,6 +41,9 @@ class DeliveryDeadlines(StreamJob):
 
     def close(self) -> None:
         """Declare the stopped streams ended for good: whatever still waits is overdue."""
+        super().close()
+        for label in self._carried.labels()[-1:]:
+            self._raise_alerts(_OVERDUE, label)
         self._raise_alerts(_WAITING, _CLOSING_LABEL)
 
     def _writer(self, outcomes: DataFrame, records: DataFrame) -> DataStreamWriter:

@@ -28,7 +28,7 @@ class StreamJob(ABC):
         """Start the query: without end at an interval like "5 seconds", or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _STARTING, default_settings(self.spark, self._settings()):
-            writer = self._writer(*streams).trigger(**trigger)
+            writer = self._writer(*streams).queryName(self.folder).trigger(**trigger)
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def run(self, *streams: DataFrame) -> None:
@@ -37,6 +37,9 @@ class StreamJob(ABC):
 
     def close(self) -> None:
         """Declare the stopped streams ended, and write whatever the job was still holding back."""
+        # Asking also starts the service that reading a query's state needs in a new session.
+        if any(query.name == self.folder for query in self.spark.streams.active):
+            raise RuntimeError(f"the job in {self.folder} is still running")
 
     @abstractmethod
     def result(self) -> DataFrame:

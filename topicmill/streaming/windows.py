@@ -128,9 +128,15 @@ class _FinalWindows(StreamJob):
         return self._output.read()
 
     def close(self) -> None:
-        """Declare the stopped stream ended for good, and write the windows that are still open."""
-        if self._output.labels():
-            state = self.spark.read.format("statestore").load(self.checkpoint)
+        """Declare the stopped stream ended for good, and write the windows that are still open.
+
+        After a crash this fails until the job has run again.
+        """
+        super().close()
+        labels = self._output.labels()
+        if labels and self._CLOSING_LABEL not in labels:
+            # An older state would still hold windows that the last batch has written.
+            state = self.spark.read.load(self.checkpoint, "statestore", batchId=len(labels) - 1)
             self._output.append(self._report(self._open_windows(state)), self._CLOSING_LABEL)
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
