@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -6,6 +7,7 @@ import pytest
 
 from tests.large_data import paths_of_large_data
 from tests.odd_tables import OddTables, write_tables
+from topicmill import cli
 from topicmill.schemas import TABLES
 from topicmill.session import build_session
 from topicmill.sources import files
@@ -71,3 +73,16 @@ def crash_before(monkeypatch):
             yield
 
     return crash
+
+
+@pytest.fixture
+def command(spark, tmp_path, monkeypatch):
+    """Run a command in the tests' session and return its result."""
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+
+    def run(*arguments):
+        output = str(tmp_path / uuid.uuid4().hex)
+        cli.main([*map(str, arguments), "--output", output])
+        return spark.read.parquet(output)
+
+    return run

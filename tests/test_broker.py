@@ -18,6 +18,7 @@ from pyspark.sql.datasource import (
 
 from tests.builders import frame, request
 from tests.compare import rows
+from topicmill import cli
 from topicmill.jobs.produce import produce_to_broker, send
 from topicmill.operators.decode import messages
 from topicmill.sources.broker import Broker
@@ -120,6 +121,17 @@ def test_a_snapshot_shows_messages_stamped_by_the_wall_clock(spark, broker):
     assert before < produced_at < fetched_at < datetime.now(UTC)
 
 
+def test_the_live_commands(command, tmp_path, broker, spark):
+    connection = ["--connector", broker.connector, "--option", "kafka.linger.ms=5"]
+    frame(spark, "produce_requests", [request(1, 2)]).write.parquet(f"{tmp_path}/requests")
+    command("produce-live", tmp_path / "requests", broker.servers, *connection)
+    cli.main(["send-live", "t", "3", broker.servers, *connection])
+    assert options(tmp_path / "write_options")["kafka.linger.ms"] == "5"
+
+    assert command("snapshot", broker.servers, "t", *connection).count() == 5
+    assert command("consume-live", broker.servers, "t", tmp_path, "g", *connection).count() == 5
+
+
 def test_a_subscription_outlasts_a_read_error_and_stops_on_a_signal(spark, tmp_path, broker):
     produce_to_broker(frame(spark, "produce_requests", [request(1, 3)]), broker, partitions=2)
     (tmp_path / "down").touch()

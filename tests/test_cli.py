@@ -3,7 +3,6 @@
 import gzip
 import json
 import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,54 +16,46 @@ from topicmill.plans.catalog import QUERIES
 from topicmill.sources.tables import read_table, table_path
 
 
-@pytest.fixture
-def run(spark, tmp_path, monkeypatch):
-    """Run a command in the tests' session and return its result."""
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-
-    def run_command(*arguments):
-        output = str(tmp_path / uuid.uuid4().hex)
-        cli.main([*map(str, arguments), "--output", output])
-        return spark.read.parquet(output)
-
-    return run_command
-
-
 def total(result, column: str) -> int:
     return result.agg(F.sum(column)).first()[0]
 
 
-def test_a_consumer_receives_all_that_is_produced_served_and_published(run, tmp_path, odd_dir):
+def test_a_consumer_receives_all_that_is_produced_served_and_published(command, tmp_path, odd_dir):
     requests, outbox = table_path(odd_dir, "produce_requests"), table_path(odd_dir, "outbox")
     log = tmp_path / "log"
-    sent = total(run("produce", requests, log, "--partitions", 3), "total_sent")
-    receipts = run("consume", log, tmp_path / "groups", "readers")
+    sent = total(command("produce", requests, log, "--partitions", 3), "total_sent")
+    receipts = command("consume", log, tmp_path / "groups", "readers")
     assert receipts.count() == sent
     assert rows(receipts.select("partition_no").distinct()) == [(0,), (1,), (2,)]
 
-    assert total(run("serve", requests, log), "total_sent") == 2 * sent
-    sent += sent + run("publish", outbox, log).where("error IS NULL").count()
-    assert run("publish-missing", outbox, log).where("action = 'published'").isEmpty()
-    assert run("consume", log, tmp_path / "groups", "readers").count() == sent
-    assert run("consume", log, tmp_path / "groups", "newcomers", "--start", "latest").isEmpty()
+    assert total(command("serve", requests, log), "total_sent") == 2 * sent
+    sent += sent + command("publish", outbox, log).where("error IS NULL").count()
+    assert command("publish-missing", outbox, log).where("action = 'published'").isEmpty()
+    assert command("consume", log, tmp_path / "groups", "readers").count() == sent
+    assert command("consume", log, tmp_path / "groups", "newcomers", "--start", "latest").isEmpty()
+
+
+def test_a_round_trip_leaves_no_lag(command, tmp_path, odd_dir):
+    report = command("round-trip", table_path(odd_dir, "produce_requests"), tmp_path / "trip")
+    assert set(rows(report, "rejects", "lag")) == {(0, 0)}
 
 
-def test_lag_is_what_was_sent_since_the_group_last_ran(run, tmp_path, capsys):
+def test_lag_is_what_was_sent_since_the_group_last_ran(command, tmp_path, capsys):
     log, groups = str(tmp_path / "log"), tmp_path / "groups"
     cli.main(["send", "demo", "100", log])
     reply = json.loads(capsys.readouterr().out)
     assert reply.pop("duration_ms") > 0
     assert reply == {"total_sent": 100, "total_errors": 0}
 
-    receipts = run("consume", log, groups, "readers", "--wall-clock")
+    receipts = command("consume", log, groups, "readers", "--wall-clock")
     assert rows(receipts.where("latency_us > 0"), "seq_number") == [(n,) for n in range(100)]
     cli.main(["send", "demo", "7", log])
-    assert total(run("lag", log, groups, "readers"), "lag") == 7
+    assert total(command("lag", log, groups, "readers"), "lag") == 7
     with pytest.raises(ValueError, match="count must be between 1 and 1000000"):
         cli.main(["send", "demo", "0", log])
 
 
-def test_imported_text_logs_serve_the_reports(run, tmp_path):
+def test_imported_text_logs_serve_the_reports(command, tmp_path):
     texts, tables = tmp_path / "texts", tmp_path / "tables"
     texts.mkdir()
     # Log files that are made up for the test, one with a bad byte and one without times.
@@ -75,7 +66,7 @@ def test_imported_text_logs_serve_the_reports(run, tmp_path):
     for group in ("a", "b"):
         cli.main(["import-logs", str(texts), "consumer", str(tables), "--group-label", group])
 
-    receipts = run("query", "receipts_from_logs", tables)
+    receipts = command("query", "receipts_from_logs", tables)
     assert rows(receipts, "group_id", "pod", "logged_at", "record_offset") == [
         (group, *rest)
         for group in "ab"
@@ -84,7 +75,7 @@ def test_imported_text_logs_serve_the_reports(run, tmp_path):
     assert receipts.select("line_id").distinct().count() == 4
 
 
-def test_a_restored_log_serves_the_other_jobs(spark, run, tmp_path, odd_dir):
+def test_a_restored_log_serves_the_other_jobs(spark, command, tmp_path, odd_dir):
     log = tmp_path / "restored"
     since = "2025-03-09T00:00:00Z"
     options = ["--since", since, "--compression", "gzip"]
@@ -100,25 +91,28 @@ def test_a_restored_log_serves_the_other_jobs(spark, run, tmp_path, odd_dir):
     ids = archive.messages().where("id != ''").select("topic", "id").distinct()
     assert rows(MessageStore(spark, f"{tmp_path}/store").read(), "topic", "id") == rows(ids)
 
-    assert total(run("expire", log, tmp_path / "retained"), "kept") == records
-    assert run("republish", tmp_path / "retained", tmp_path / "copy").count() == records
+    assert total(command("expire", log, tmp_path / "retained"), "kept") == records
+    assert command("republish", tmp_path / "retained", tmp_path / "copy").count() == records
 
 
 @pytest.mark.parametrize(
-    ("command", "query"),
+    ("words", "query"),
     [
         ("inspect", "inspect_cluster"),
         ("catch-up", "consume_groups"),
+        ("resend", "resend_unacknowledged"),
+        ("monitor --close deadlines", "stream_delivery_deadline"),
+        ("monitor positions", "merge_group_positions"),
         ("monitor lag", "stream_consumer_lag"),
         ("monitor --close rejects", "stream_reject_alerts"),
         ("monitor requests", "stream_request_results"),
     ],
 )
-def test_a_command_gives_the_result_of_its_query(spark, run, tmp_path, odd_dir, command, query):
-    result = run(*command.split(), odd_dir, tmp_path / "job")
+def test_a_command_gives_the_result_of_its_query(spark, command, tmp_path, odd_dir, words, query):
+    result = command(*words.split(), odd_dir, tmp_path / "job")
     assert rows(result) == rows(QUERIES[query](spark, odd_dir))
 
 
-def test_a_result_is_shown_unless_it_is_written(run, odd_dir, capsys):
+def test_a_result_is_shown_unless_it_is_written(command, odd_dir, capsys):
     cli.main(["query", "end_offsets", odd_dir])
     assert "|start_offset|" in capsys.readouterr().out
