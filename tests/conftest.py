@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.large_data import paths_of_large_data
-from tests.odd_tables import OddTables, write_tables
+from tests.support.large_data import paths_of_large_data
+from tests.support.odd_tables import OddTables, write_tables
 from topicmill import cli
 from topicmill.schemas import TABLES
 from topicmill.session import build_session

@@ -2,7 +2,7 @@
 
 from random import Random
 
-from tests import builders
+from tests.support import builders
 
 NAMES = [
     *["id", "payload", "timestamp", "source", "seq_number", "count"] * 3,

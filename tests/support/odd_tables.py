@@ -10,7 +10,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 
-from tests import builders
+from tests.support import builders
 from topicmill.schemas import TABLES
 
 TOPICS = ["hot", "hot", "hot", "Hot", "a/b=c %20+", "é\U0001f4e6", "", "007", "null"]

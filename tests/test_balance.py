@@ -12,8 +12,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import START
-from tests.odd_tables import write_tables
+from tests.support.builders import START
+from tests.support.odd_tables import write_tables
 from topicmill.operators import joins, ordered
 from topicmill.operators.encode import encode_records
 from topicmill.operators.log_lines import consumer_line

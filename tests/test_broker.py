@@ -16,8 +16,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests.builders import frame, request
-from tests.compare import rows
+from tests.support.builders import frame, request
+from tests.support.compare import rows
 from topicmill import cli
 from topicmill.jobs.produce import produce_to_broker, send
 from topicmill.operators.decode import messages

@@ -7,8 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, receipt
-from tests.compare import rows
+from tests.support.builders import at, receipt
+from tests.support.compare import rows
 from topicmill import cli
 from topicmill.jobs.archive import Archive
 from topicmill.jobs.message_store import MessageStore

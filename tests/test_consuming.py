@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, commit, frame, message, record
-from tests.compare import rows
-from tests.streams import forget_last_commit
+from tests.support.builders import at, commit, frame, message, record
+from tests.support.compare import rows
+from tests.support.streams import forget_last_commit
 from topicmill.jobs.catch_up import GroupCatchUp
 from topicmill.streaming import consumer
 from topicmill.streaming.consumer import EARLIEST, LATEST, LogLineWriter, consume

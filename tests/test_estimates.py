@@ -10,8 +10,8 @@ from statistics import mean, median, pstdev
 
 import pytest
 
-from tests.builders import at, frame, line, message, outcome, receipt, record
-from tests.compare import query_tables, rows
+from tests.support.builders import at, frame, line, message, outcome, receipt, record
+from tests.support.compare import query_tables, rows
 from topicmill.models.latency_baseline import latency_baseline
 from topicmill.models.log_templates import mine_log_templates
 from topicmill.models.traffic_forecast import forecast_topic_traffic

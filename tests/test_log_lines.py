@@ -4,10 +4,10 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from tests import formats
-from tests.builders import at, frame, line, message, receipt, record
-from tests.compare import rows
-from tests.fuzz import Fuzz
+from tests.support import formats
+from tests.support.builders import at, frame, line, message, receipt, record
+from tests.support.compare import rows
+from tests.support.fuzz import Fuzz
 from topicmill.functions.durations import duration_micros, format_duration
 from topicmill.operators.decode import decode_records
 from topicmill.operators.log_lines import consumer_line, is_receipt, parse_receipt_lines

@@ -8,8 +8,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
-from tests.compare import in_order, rows
+from tests.support.builders import frame
+from tests.support.compare import in_order, rows
 from topicmill.operators import joins
 from topicmill.operators.bitsets import runs, to_bitsets, without_numbers
 from topicmill.operators.components import connected_components

@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from tests import formats
-from tests.builders import at, frame, message, outbox_row, outcome, record, request
-from tests.compare import rows
+from tests.support import formats
+from tests.support.builders import at, frame, message, outbox_row, outcome, record, request
+from tests.support.compare import rows
 from topicmill.jobs.outbox import batch_totals, publish_missing, publish_outbox
 from topicmill.jobs.produce import produce, request_results, resend_unacknowledged
 from topicmill.jobs.round_trip import produce_and_consume

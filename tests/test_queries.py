@@ -8,8 +8,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import beside_sql
-from tests.large_data import paths_of_large_data
+from tests.support.compare import beside_sql
+from tests.support.large_data import paths_of_large_data
 from topicmill.plans.catalog import QUERIES, sql_of
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]

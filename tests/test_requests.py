@@ -5,10 +5,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tests import formats
-from tests.builders import START, frame, request
-from tests.compare import rows
-from tests.fuzz import Fuzz
+from tests.support import formats
+from tests.support.builders import START, frame, request
+from tests.support.compare import rows
+from tests.support.fuzz import Fuzz
 from topicmill.operators.requests import generate_messages, validate_requests, whole_requests
 from topicmill.operators.routing import route_records
 

@@ -7,8 +7,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, message, record, request
-from tests.compare import rows
+from tests.support.builders import at, frame, message, record, request
+from tests.support.compare import rows
 from topicmill.jobs.archive import Archive
 from topicmill.jobs.backup import UnreadableBackup, dump_log, restore_log
 from topicmill.jobs.inspection import INPUT_TABLES, inspect_cluster

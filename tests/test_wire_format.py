@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests import formats
-from tests.builders import START, at, frame, message, record
-from tests.compare import rows
-from tests.fuzz import Fuzz
+from tests.support import formats
+from tests.support.builders import START, at, frame, message, record
+from tests.support.compare import rows
+from tests.support.fuzz import Fuzz
 from topicmill.functions.text import utf8_text
 from topicmill.operators.decode import decode_records
 from topicmill.operators.encode import encode_records

@@ -27,6 +27,7 @@ _MAX_SHIFT = 40
 # Limits move a little once a cell is split, so this many cells on either side are split with it.
 _NEIGHBOURS = 3
 
+# A cell starts at its base. Its origin is the base of the first cell that it was split from.
 _CELLS = (
     "topic string, origin bigint, shift int, base bigint, size bigint, low bigint, high bigint, "
     "total decimal(38,0), squares decimal(38,0)"
@@ -111,10 +112,12 @@ def _clip(cells: pd.DataFrame, deviations: float) -> pd.DataFrame:
     near_limit = pd.Series(False, cells.index)
     while True:
         n, total, square = (sums[end] - sums[first] for sums in (sizes, totals, squares))
+        # The variance, the reach and the mean are all scaled by n, or its square, to stay whole.
         spread = n * square - total**2
         reach = math.isqrt(int(Fraction(deviations) ** 2 * spread))
         lowest, highest = -((reach - total) // n), (total + reach) // n
         kept = bisect_left(highs, lowest, first, end), bisect_right(lows, highest, first, end)
+        # Once one limit has cut through a cell, all later ones are guesses and may do so too.
         for edge in (kept[0], kept[1] - 1):
             if lows[edge] < lowest or highs[edge] > highest or near_limit.any():
                 near_limit.iloc[max(edge - _NEIGHBOURS, 0) : edge + _NEIGHBOURS + 1] = True
