@@ -1,6 +1,7 @@
 """Encoding and decoding records. The corrupted values here are made up for the tests."""
 
 import json
+import time
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -93,6 +94,15 @@ def test_very_long_and_deep_values_decode(spark):
     assert [actual[value] == formats.decode(value) for value in values] == [True] * len(values)
 
 
+def test_a_number_of_a_million_digits_does_not_stall_decoding(spark):
+    number = b"7" * 10**6
+    ignored, too_large = (b'{"x":[],"%s":%s}' % (name, number) for name in [b"y", b"seq_number"])
+    started = time.monotonic()
+    actual = decoded(spark, [ignored, too_large])
+    assert time.monotonic() - started < 15
+    assert (actual[ignored][0], actual[too_large][0]) == (None, "wrong_type")
+
+
 def test_values_beyond_the_limits_of_sparks_json_parser_are_rejects_and_not_failures(spark):
     long_name = b'{"id":"a","x":[],"' + b"n" * 60_000 + b'":1}'
     too_deep = b'{"id":"a","x":' + b"[" * 5_000 + b"]" * 5_000 + b"}"

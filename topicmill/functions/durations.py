@@ -53,7 +53,7 @@ def duration_micros(text: Column) -> Column:
     short_nanos = _number(text).try_cast("decimal(18,9)") * _unit_nanos(text)
 
     def add_term(total: Column, term: Column) -> Column:
-        whole = F.substring_index(_number(term), ".", 1).try_cast("decimal(19,0)")
+        whole = F.regexp_extract(term, r"\A0*([0-9]{1,20})", 1).try_cast("decimal(19,0)")
         places = F.regexp_extract(term, r"\.([0-9]{1,18})", 1)
         fraction = F.concat(F.lit("0."), places).cast("decimal(18,18)")
         unit = _unit_nanos(term)

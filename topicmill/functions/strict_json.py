@@ -129,8 +129,11 @@ def _name(name: str) -> str:
 
 
 def _tag_strings(text: Column) -> Column:
+    # The parser takes quadratic time over a number. One of 25 digits is as well-formed, and as
+    # far out of range, as any longer one.
+    tamed = F.regexp_replace(text, f'("{_STRING_BODY}"?)|([0-9]{{25}})[0-9]++', "$1$2")
     # The closing quote is optional so that an unterminated string is scanned only once.
-    return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_TAG}$1')
+    return F.regexp_replace(tamed, f'"({_STRING_BODY}"?)', f'"{_TAG}$1')
 
 
 def _tagged_map(text: Column) -> Column:
