@@ -134,6 +134,7 @@ def _text_left() -> Column:
             return F.substring(raw, start + 1, F.greatest(cut["start"] - start, F.lit(0)))
 
         rest = F.substr(raw, F.element_at(cuts, -1)["end"] + 1)
-        return F.concat_ws("", F.array_append(F.transform(cuts, before), rest).cast("array<string>"))
+        pieces = F.array_append(F.transform(cuts, before), rest)
+        return F.concat_ws("", pieces.cast("array<string>"))
 
     return F.when(cuts.isNotNull(), let(F.col("text").cast("binary"), between_cuts))
