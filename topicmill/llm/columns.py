@@ -55,8 +55,9 @@ def count_matches(text: Column, pattern: str) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower-case A to Z and nothing else. For pure ASCII, ``lower`` does that much faster."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def constant(value: object, schema: str) -> Column:
