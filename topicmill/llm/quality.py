@@ -4,6 +4,7 @@ Everything is computed inside a document's row with built-in functions. Nothing
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -121,25 +122,42 @@ def _word_statistics(words: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting puts equal windows side by side, which keeps long texts from quadratic time."""
+    """Sorting puts equal windows side by side, which keeps long texts from quadratic time.
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(text.alias("text"), start.alias("start"))
+    All windows are sorted as numbers, made of a hash and their start. Only the few with equal
+    hashes are then sorted and compared as words.
+    """
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(this: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (this["text"] == before["text"]) | (this["text"] == after["text"])
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-        return F.filter(ordered, has_twin)
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
+
+    def as_words(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    starts = let(F.sort_array(windows), repeated)["start"]
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), as_number)
+    suspects = F.transform(_with_twins(numbers, lambda number: F.shiftright(number, 32)), as_words)
+    starts = _with_twins(suspects, lambda suspect: suspect["text"])["start"]
     covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return F.size(F.array_distinct(covered))
 
 
+def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values that share their leading part with another one."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, at + step)) for step in (-1, 1))
+            return (leading_part(value) == before) | (leading_part(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), of_sorted)
+
+
 def _line_statistics(lines: Column, rules: QualityRules) -> Column:
     def summarise(faults: Column) -> Column:
         counts = (
