@@ -91,3 +91,10 @@ def test_a_deal_resumes_where_the_last_one_stopped(spark):
     assert places(ends, from_first_partition=True) == [(0, 1), (1, 0), (2, 0), (0, 2)]
     with pytest.raises(ValueError, match="at least one partition"):
         route_records(numbered, 0)
+
+
+def test_a_body_may_be_nested_to_any_depth(spark):
+    nested = "[" * 5_000 + "]" * 5_000
+    bodies = [f'{{"count":5,"x":{nested}}} and more', f'{{"count":5,"x":{nested[:-1]}}}']
+    requests = frame(spark, "request_id bigint, body string", list(enumerate(bodies)))
+    assert rows(validate_requests(requests), "request_id", "requested_count") == [(0, 5), (1, None)]

@@ -103,10 +103,21 @@ def test_a_number_of_a_million_digits_does_not_stall_decoding(spark):
     assert (actual[ignored][0], actual[too_large][0]) == (None, "wrong_type")
 
 
-def test_values_beyond_the_limits_of_sparks_json_parser_are_rejects_and_not_failures(spark):
-    long_name = b'{"id":"a","x":[],"' + b"n" * 60_000 + b'":1}'
-    too_deep = b'{"id":"a","x":' + b"[" * 5_000 + b"]" * 5_000 + b"}"
-    assert {error for error, *_ in decoded(spark, [long_name, too_deep]).values()} == {"syntax"}
+def test_neither_depth_nor_the_length_of_a_name_is_limited(spark):
+    name, opened, closed = "n" * 60_000, b'[{"id":7,"y":' * 5_000, b"}]" * 5_000
+    long_name = b'{"id":"a","x":[],"%s":1}' % name.encode()
+    deep = b'{"x":%s0%s,"id":"a"}' % (opened, closed)
+    unbalanced = b'{"x":%s0%s,"id":"a"}' % (opened, closed[:-1])
+    values = [long_name, deep, unbalanced, opened + b"0" + closed]
+    actual = decoded(spark, values)
+    assert [tuple(actual[value][:2]) for value in values] == [
+        (None, "a"),
+        (None, "a"),
+        ("syntax", None),
+        ("not_object", None),
+    ]
+    found = rows(schema_drift(log_of(spark, values)), "field_name", "json_type", "records")
+    assert found == [("id", "string", 2), (name, "number", 1), ("x", "array", 2)]
 
 
 def test_field_discovery_agrees_with_a_plain_parser(spark):

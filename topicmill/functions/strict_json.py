@@ -3,26 +3,27 @@
 ``from_json`` is too forgiving to decide what a valid message is: it ignores trailing text, reads
 the number 7 into a string field as if it were "7", and keeps one of several entries of a name.
 
-The first two gaps close when every string in the text gets a tag character before parsing. The
-tag tells strings from other values, and it makes an untagged end marker impossible to forge. For
-the third, objects are brought into a *flat* form, without nested content or needless escapes,
-in which a pattern finds all the entries of a name and nothing else.
+So well-formedness is tested on a *skeleton* with all strings emptied, followed by an end marker
+that thus cannot be forged. Values are read after every string has got a tag character, which tells
+strings from other values. And objects are brought into a *flat* form, without nested content or
+needless escapes, in which a pattern finds all the entries of a name and nothing else.
 
-Two limits of Spark's parser remain for objects that are not flat already: one nested 1,000 levels
-deep, or with a name of 50,000 characters, counts as malformed.
+The parser only ever skips nested values and never sees a name as a name, so neither depth nor
+length is limited.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from topicmill.functions.evaluation import let
 from topicmill.functions.numbers import BIGINT_PATTERN
 
 _TAG = "s"
-_END_MARKER = "end"
 _UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
     "maxStringLen": _UNLIMITED,
 }
@@ -40,6 +41,20 @@ _BEFORE_NAME = f'[{{,]{_SPACE}"'
 _QUOTED_VALUE = (
     rf'("){_TAG}({_STRING_BODY}")|"([\[{{]){_STRING_BODY}"(?<=(.)")|"({_STRING_BODY})"'
 )
+_STRING_OR_BROKEN_REST = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"|("(?s:.*))'
+_UP_TO_PUNCTUATION = (
+    rf'\G((?:"{_STRING_BODY}"|[\[{{]{_SPACE}[\]}}]|[^"\[\]{{}},:])*+)([\[\]{{}},:])'
+)
+_MARK = "\x01"
+# These turn every container that is not empty into a list of its names and values.
+_AS_PARTS = {
+    "{": '"{}","in":{"parts":[{"value":',
+    "[": '"[]","in":{"parts":[{"value":',
+    "}": "}]}",
+    "]": "}]}",
+    ",": '},{"value":',
+    ":": '},{"value":',
+}
 
 _SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
 _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
@@ -69,21 +84,26 @@ def is_flat_object(text: Column) -> Column:
 
 
 def is_one_value(text: Column) -> Column:
-    """Whether the text is exactly one JSON value, with nothing but white space around it."""
-    wrapped = F.concat(F.lit("["), _tag_strings(text), F.lit(f',"{_END_MARKER}"]'))
-    return F.get(F.from_json(wrapped, "array<string>", _STRICT), 1).eqNullSafe(_END_MARKER)
+    """Whether the text is exactly one JSON value, with nothing but white space around it.
+
+    Only a single value can stand both after a name and alone in an array.
+    """
+    wrapped = F.format_string('{"a":%1$s,"b":[%1$s],"end":true}', _skeleton(text))
+    return F.from_json(wrapped, "end boolean", _STRICT)["end"].isNotNull()
 
 
 def opens_with_object(text: Column) -> Column:
     """Whether the text starts with a complete, well-formed object, whatever follows it."""
     options = {**_STRICT, "columnNameOfCorruptRecord": "corrupt"}
-    corrupt = F.from_json(text, "corrupt string", options)["corrupt"]
+    corrupt = F.from_json(_skeleton(text), "corrupt string", options)["corrupt"]
     return opens_with(text, r"\{") & corrupt.isNull()
 
 
 def flatten(text: Column) -> Column:
     """The flat form of the well-formed object that the text starts with."""
-    return F.regexp_replace(F.to_json(_tagged_map(text)), _QUOTED_VALUE, "$1$2$3$4$5")
+    listed = F.btrim(F.to_json(_tagged_parts(text)), F.lit("[]"))
+    paired = F.regexp_replace(listed, f'("{_STRING_BODY}"),("{_STRING_BODY}"|null)', "$1:$2")
+    return F.concat(F.lit("{"), F.regexp_replace(paired, _QUOTED_VALUE, "$1$2$3$4$5"), F.lit("}"))
 
 
 def has_entry_unlike(flat: Column, expected: dict[str, str]) -> Column:
@@ -108,8 +128,7 @@ def last_integer(flat: Column, name: str) -> Column:
 def entry_types(text: Column) -> Column:
     """An array of ``(field_name, json_type)`` for the top level of a well-formed object."""
 
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
+    def describe(tagged_name: Column, value: Column) -> Column:
         json_type = (
             F.when(value.isNull(), "null")
             .when(value.startswith(_TAG), "string")
@@ -118,16 +137,25 @@ def entry_types(text: Column) -> Column:
             .when(value.isin("true", "false"), "boolean")
             .otherwise("number")
         )
-        name = F.substr(entry["key"], F.lit(len(_TAG) + 1))
+        name = F.substr(tagged_name, F.lit(len(_TAG) + 1))
         return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-    return F.transform(F.map_entries(_tagged_map(text)), describe)
+    def entries(parts: Column) -> Column:
+        names = F.filter(parts, lambda _, at: at % 2 == 0)
+        return F.zip_with(names, F.filter(parts, lambda _, at: at % 2 == 1), describe)
+
+    return let(_tagged_parts(text), entries)
 
 
 def _name(name: str) -> str:
     return f'(?i:{name})"{_SPACE}:{_SPACE}'
 
 
+def _skeleton(text: Column) -> Column:
+    """The text with its strings emptied. A malformed string stays malformed."""
+    return F.regexp_replace(text, _STRING_OR_BROKEN_REST, '""$1')
+
+
 def _tag_strings(text: Column) -> Column:
     # The parser takes quadratic time over a number. One of 25 digits is as well-formed, and as
     # far out of range, as any longer one.
@@ -136,6 +164,11 @@ def _tag_strings(text: Column) -> Column:
     return F.regexp_replace(tamed, f'"({_STRING_BODY}"?)', f'"{_TAG}$1')
 
 
-def _tagged_map(text: Column) -> Column:
-    """All entries, repeated names included. Strings carry the tag; other values are JSON text."""
-    return F.from_json(_tag_strings(text), "map<string,string>", _STRICT)
+def _tagged_parts(text: Column) -> Column:
+    """The top-level names and values in turn. Strings carry the tag, and containers are empty."""
+    listed = F.regexp_replace(_tag_strings(text), _UP_TO_PUNCTUATION, f"$1{_MARK}$2")
+    for punctuation, replacement in _AS_PARTS.items():
+        listed = F.replace(listed, F.lit(_MARK + punctuation), F.lit(replacement))
+    outermost = F.regexp_replace(listed, rf'\A{_SPACE}"\{{\}}","in":', "")
+    parts = F.from_json(outermost, "parts array<struct<value string>>", _STRICT)["parts"]
+    return F.coalesce(parts["value"], F.array())
