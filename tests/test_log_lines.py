@@ -42,6 +42,18 @@ def test_reading_a_duration_undoes_printing_it(spark):
     assert rows(printed.select(duration_micros(F.col("text")).alias("micros"))) == sorted(values)
 
 
+def test_every_digit_of_a_fraction_counts(spark):
+    expected = {
+        "0.00000000027777777777777778h": 1,
+        "0.00000000027777777777777777h": 0,
+        "0.9999999999999999999s0.0000000000000000001s": 1_000_000,
+        f"-0.{'9' * 500}s0.{'0' * 499}1s": -1_000_000,
+        f"0.{'9' * 500}s0.{'0' * 500}1s": 999_999,
+    }
+    durations = frame(spark, "text string", [(text,) for text in expected])
+    assert dict(rows(durations.withColumn("micros", duration_micros(F.col("text"))))) == expected
+
+
 def test_reading_receipts_agrees_with_a_plain_parser(spark):
     fuzz = Fuzz(3)
     texts = [fuzz.line() for _ in range(30_000)]

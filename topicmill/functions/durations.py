@@ -14,7 +14,8 @@ _UNIT_NANOS = {"ns": 1, "µs": 10**3, "ms": 10**6, "s": 10**9, "m": 60 * 10**9,
 _TERM = rf"[0-9]++(?:\.[0-9]++)?(?:{'|'.join(_UNIT_NANOS)})"
 DURATION = f"-?(?:{_TERM})++"
 _ONE_SHORT_TERM = r"\A-?[0-9]{1,9}(?:\.[0-9]{1,9})?[nµm]?s\z"
-_NANOS = "decimal(37,18)"
+_NANOS = "decimal(38,0)"
+_GROUP_DIGITS = 18
 
 
 def format_duration(micros: Column) -> Column:
@@ -48,30 +49,46 @@ def format_duration(micros: Column) -> Column:
 def duration_micros(text: Column) -> Column:
     """Microseconds, cut toward zero, of text that matches ``DURATION``.
 
-    Null from ``NO_DURATION_TEXT`` upward. The sum is taken in decimals, to 18 places of a term.
+    Null from ``NO_DURATION_TEXT`` upward. Every digit counts, however long a fraction is.
     """
     short_nanos = _number(text).try_cast("decimal(18,9)") * _unit_nanos(text)
+    sign = F.when(text.startswith("-"), -1).otherwise(1)
 
-    def add_term(total: Column, term: Column) -> Column:
-        whole = F.regexp_extract(term, r"\A0*([0-9]{1,20})", 1).try_cast("decimal(19,0)")
-        places = F.regexp_extract(term, r"\.([0-9]{1,18})", 1)
-        fraction = F.concat(F.lit("0."), places).cast("decimal(18,18)")
-        unit = _unit_nanos(term)
-        with_whole = (total + (whole * unit).try_cast(_NANOS)).try_cast(_NANOS)
-        return (with_whole + fraction * unit).try_cast(_NANOS)
+    def add(total: Column, group: Column) -> Column:
+        """Long addition from the last place; moving up a place keeps only the carry."""
+        nanos, base = total["nanos"], F.lit(10**_GROUP_DIGITS)
+        carry = ((nanos - nanos % base) / base).cast(_NANOS)
+        kept = F.when(group["place"] < total["place"], carry).otherwise(nanos)
+        return group.withField("nanos", F.try_add(kept, group["nanos"]).cast(_NANOS))
 
-    terms = F.regexp_extract_all(text, F.lit(_TERM), 0)
-    sign = F.when(text.startswith("-"), -1).otherwise(1)
     summed = F.aggregate(
-        terms,
-        F.lit(0).cast(_NANOS),
-        add_term,
-        lambda nanos: F.when(nanos < BIGINT_MAX, sign * div(nanos, 1000)),
+        F.sort_array(F.flatten(F.transform(_all(text, _TERM), _digit_groups)), asc=False),
+        F.struct(F.lit(0).alias("place"), F.lit(0).cast(_NANOS).alias("nanos")),
+        add,
+        lambda total: F.when(total["nanos"] < BIGINT_MAX, sign * div(total["nanos"], 1000)),
     )
     short = div(short_nanos.cast("bigint"), 1000)
     return F.when(text.rlike(_ONE_SHORT_TERM), short).otherwise(summed)
 
 
+def _digit_groups(term: Column) -> Column:
+    """A term's whole part at ``place`` 0 and its fraction in groups, each times the unit."""
+
+    def group(digits: Column, place: Column) -> Column:
+        padded = F.when(place == 0, digits).otherwise(F.rpad(digits, _GROUP_DIGITS, "0"))
+        nanos = padded.cast("decimal(20,0)") * _unit_nanos(term)
+        return F.struct(place.alias("place"), nanos.cast(_NANOS).alias("nanos"))
+
+    # Twenty digits are already out of range, whatever follows them.
+    whole = F.regexp_extract(term, r"\A0*([0-9]{1,20})", 1)
+    fraction = _all(F.regexp_extract(term, r"\.([0-9]+)", 1), f".{{1,{_GROUP_DIGITS}}}")
+    return F.transform(F.concat(F.array(whole), fraction), group)
+
+
+def _all(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
 def _number(term: Column) -> Column:
     return F.rtrim(term, F.lit("nµmsh"))
 
