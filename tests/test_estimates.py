@@ -140,6 +140,34 @@ def test_every_write_gets_one_score_however_little_is_known(spark, history):
     assert (good < bad) == bool(history)
 
 
+def test_the_forecast_learns_from_a_month_that_ended_a_week_ago(spark):
+    times = [day * DAY + 9 * 3600 for day in range(-37, -7) for _ in range(4)]
+    log = frame(spark, "topic_log", [record(n, time=at(time)) for n, time in enumerate(times)])
+    forecast = forecast_topic_traffic(log, date(2025, 3, 6))
+    assert rows(forecast.where("forecast_records > 0")) == [("t", at(9 * 3600), 4.0, 0)]
+
+
+def test_a_rare_value_or_field_makes_a_template_of_its_own(spark):
+    # Log lines that are made up for the test.
+    as_json = '{"level":"WARN","service":"consumer","msg":"retrying","error":"%s","try":3}'
+    texts = [f"level=info msg=ok user={'u' * (n % 20)}" for n in range(2000)]
+    texts += [as_json % "timeout"] * 2000 + [as_json % "disk gone", "level=fatal msg=disk_corrupt"]
+    logs = frame(spark, "service_logs", [line(number, text) for number, text in enumerate(texts)])
+    assert rows(mine_log_templates(logs), "template", "lines", "is_rare") == [
+        ("WARN [consumer] retrying error=disk gone try=<*>", 1, True),
+        ("WARN [consumer] retrying error=timeout try=<*>", 2000, False),
+        ("level=fatal msg=disk_corrupt", 1, True),
+        ("level=info msg=ok user=<*>", 2000, False),
+    ]
+
+
+def test_a_cut_line_finds_its_template_however_much_else_is_logged(spark):
+    texts = ["cache warmed up"] * 20 + ["cache war"] + ["tick"] * 30_000
+    logs = frame(spark, "service_logs", [line(number, text) for number, text in enumerate(texts)])
+    found = rows(mine_log_templates(logs), "template", "lines", "cut_lines")
+    assert found == [("cache warmed up", 21, 1), ("tick", 30_000, 0)]
+
+
 def test_templates_fold_variables_and_single_out_rare_lines(spark):
     # Log lines that are made up for the test.
     texts = [

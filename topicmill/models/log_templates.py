@@ -1,9 +1,10 @@
 """The recurring templates of log lines, so that new or rare kinds of line stand out.
 
-Numbers and the values of ``name=value`` pairs are masked by rule, which folds the lines into far
-fewer *shapes*. Shapes that are only the start of a common one, as with lines that lost their end
-in shipping, are counted with it. Variable words are then learned from the shapes: where many
-different words stand at the same place between the same neighbours, that place is a variable too.
+Words with digits are masked by rule, which folds the lines into far fewer *shapes*. The value of a
+``name=value`` pair or JSON field is masked only if its name has many different values. Shapes that
+are just the start of a far more frequent one, as with lines that lost their end in shipping, are
+counted with it. Last, where many different words stand at the same place between the same
+neighbours, that place is a variable too.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +17,15 @@ from topicmill.sources.scratch import checkpoint
 
 VARIABLE = "<*>"
 
-_VALUE = r'=[^\s"]*+'
+_VALUE_WITH_DIGIT = r'=[^\s"=0-9]*+[0-9][^\s"]*+'
 _WORD_WITH_DIGIT = r"(?<![\w.µ-])[A-Za-z_.µ-]*+[0-9][\w.µ-]*+"
-_STRUCTURED_LINE = r'(?s)\A\{"level":"(\w+)","service":"([^"]*)","msg":"((?:[^"\\]++|\\.)*+).*'
-# A shape counts as cut only if the whole one is this many times as frequent, and has this share
-# of all lines, which at most 1,000 shapes can have.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_PAIR = rf'(?<![\w.-])[\w.-]++=[^\s"]*+|"(?!msg")[\w.-]++":"{_STRING_BODY}'
+_NAME_IN_PAIR = r'\A[^=:]*+(?:=|:")'
+_JSON_HEAD = rf'\A\{{"level":"([^"]*)","service":"([^"]*)","msg":"({_STRING_BODY})"?'
+_JSON_FIELD = rf',"([\w.-]++)":(?:"({_STRING_BODY})"|([^,"}}]*+))'
+# A shape counts as cut only if the whole one is this many times as frequent.
 _WHOLE_PER_CUT = 20
-_WHOLE_SHARE = 0.001
 
 
 def mine_log_templates(
@@ -34,7 +37,7 @@ def mine_log_templates(
     line is at most ``new_within`` microseconds older than the last line of all.
     """
     # Masking values is cheap and folds most lines; the costlier rules see only what is left.
-    text = F.regexp_replace("log_line", _VALUE, f"={VARIABLE}").alias("shape")
+    text = F.regexp_replace("log_line", _VALUE_WITH_DIGIT, f"={VARIABLE}").alias("shape")
     seen = checkpoint(
         once_per_line(logs.where("log_line IS NOT NULL"), "app", "pod", "logged_at", text)
         .groupBy("app", "shape", "pod")
@@ -46,8 +49,9 @@ def mine_log_templates(
         )
         .withColumn("shape", _masked(F.col("shape")))
     )
-    wholes = _with_whole_shapes(seen.groupBy("app", "shape").agg(F.sum("lines").alias("lines")))
-    learned = checkpoint(_learn_templates(checkpoint(wholes), min_variants))
+    seen = checkpoint(_with_variable_values_masked(seen, _variable_names(logs, min_variants)))
+    shapes = checkpoint(seen.groupBy("app", "shape").agg(F.sum("lines").alias("lines")))
+    learned = checkpoint(_learn_templates(checkpoint(_with_whole_shapes(shapes)), min_variants))
 
     is_cut, share = F.col("is_cut"), F.col("lines") / seen.agg(F.sum("lines")).scalar()
     age = micros_between("first_seen", seen.agg(F.max("last_seen")).scalar())
@@ -72,25 +76,82 @@ def _masked(line: Column) -> Column:
     return F.array_join(F.array_distinct(F.split(masked, "\n")), "\n")
 
 
+def _pairs(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PAIR), 0)
+
+
+def _name(pair: Column) -> Column:
+    return F.regexp_extract(pair, _NAME_IN_PAIR, 0)
+
+
+def _variable_names(logs: DataFrame, min_variants: int) -> DataFrame:
+    """The names, per app, that come with many different values."""
+    return checkpoint(
+        logs.select("app", F.explode_outer(_pairs("log_line")).alias("pair"))
+        .groupBy("app", _name(F.col("pair")).alias("name"))
+        .agg(F.approx_count_distinct("pair").alias("variants"))
+        .where(F.col("variants") >= min_variants)
+    )
+
+
+def _with_variable_values_masked(seen: DataFrame, names: DataFrame) -> DataFrame:
+    def masked(text: Column, pair: Column) -> Column:
+        variable = F.concat(_name(pair), F.lit(VARIABLE))
+        is_variable = F.array_contains("names", _name(pair))
+        return F.concat_ws("", text, F.when(is_variable, variable).otherwise(pair))
+
+    keyed = seen.withColumn("key", F.sha1("shape"))
+    used = keyed.select("app", "key", F.explode(F.transform(_pairs("shape"), _name)).alias("name"))
+    variable = (
+        join_lookup(used, names, ["app", "name"])
+        .groupBy("app", "key")
+        .agg(F.collect_set("name").alias("names"))
+    )
+    pieces = F.zip_with(F.split("shape", _PAIR), _pairs("shape"), masked)
+    return (
+        keyed.join(variable, ["app", "key"], "left")
+        .withColumn("shape", F.array_join(pieces, ""))
+        .select(*seen.columns)
+    )
+
+
 def _with_whole_shapes(shapes: DataFrame) -> DataFrame:
-    """Add ``is_cut``, and the ``words`` of each shape's whole form, plain even if that is JSON."""
-    is_common = F.col("lines") >= _WHOLE_SHARE * shapes.agg(F.sum("lines")).scalar()
-    common = shapes.where(is_common).agg(F.collect_list(F.struct("lines", "app", "shape")))
+    """Add ``is_cut``, and the ``words`` of each shape's whole form, plain even if that is JSON.
 
-    def completes(other: Column) -> Column:
-        is_likelier = other["lines"] >= F.col("lines") * _WHOLE_PER_CUT
-        is_alike = (other["app"] == F.col("app")) & other["shape"].startswith(F.col("shape"))
-        return is_likelier & is_alike
+    Shapes are not paired. Each asks for its own length under its *head*, its longest start whose
+    length is a power of two, and the frequent shapes with that head are shortened to that length.
+    """
 
-    plain = F.regexp_replace(F.coalesce("whole", "shape"), _STRUCTURED_LINE, "$1 [$2] $3")
+    def start(length: Column) -> Column:
+        return F.xxhash64("app", F.left("shape", length.cast("int")))
+
+    length = F.length("shape")
+    top_power = F.floor(F.log2(length + 0.5))
+    asked = shapes.select(start(F.pow(2, top_power)).alias("head"), length.alias("length"))
+    wholes = (
+        shapes.where(F.col("lines") >= _WHOLE_PER_CUT)
+        .withColumn("power", F.explode(F.sequence(F.lit(0), top_power)))
+        .withColumn("head", start(F.pow(2, "power")))
+        .join(asked.distinct(), "head")
+        .groupBy(start(F.col("length")).alias("start"))
+        .agg(F.max(F.struct("lines", "shape")).alias("whole"))
+    )
+    is_cut = F.coalesce(F.col("whole.lines") >= F.col("lines") * _WHOLE_PER_CUT, F.lit(False))
+    whole = F.when(is_cut, F.col("whole.shape")).otherwise(F.col("shape"))
     return (
-        shapes.withColumn("common", common.scalar())
-        .withColumn("whole", F.array_max(F.filter("common", completes))["shape"])
-        .withColumns({"is_cut": F.col("whole").isNotNull(), "words": F.split(plain, " ")})
-        .select("app", "shape", "is_cut", "words")
+        shapes.withColumn("start", start(length))
+        .join(wholes, "start", "left")
+        .select("app", "shape", is_cut.alias("is_cut"), F.split(_plain(whole), " ").alias("words"))
     )
 
 
+def _plain(line: Column) -> Column:
+    """A JSON line as the plain logger prints it, with its further fields as ``name=value``."""
+    headed = F.regexp_replace(F.regexp_replace(line, r"\}\z", ""), _JSON_HEAD, "$1 [$2] $3")
+    with_fields = F.regexp_replace(headed, _JSON_FIELD, " $1=$2$3")
+    return F.when(line.rlike(_JSON_HEAD), with_fields).otherwise(line)
+
+
 def _learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
     """Each shape's ``template``: its words, with those at learned variable places masked."""
     place = F.col("place")

@@ -4,6 +4,9 @@ Traffic follows a daily rhythm with bursts on top, so an hour's forecast is a me
 topic's counts at that time of day, give or take a few hours, on the preceding days. A wide reach
 steadies quiet topics but blurs sharp rhythms. The reach used is the one that would have forecast
 the last known day best.
+
+Every day on which the topic had records counts, however long ago. Its weight fades with its age,
+and grows with its hours of activity, so that a few stray records do not pass for a quiet day.
 """
 
 from collections.abc import Sequence
@@ -12,13 +15,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.numbers import or_zero
+from topicmill.functions.numbers import floor_div, or_zero
 from topicmill.functions.times import HOUR, period_number
 from topicmill.sources.scratch import checkpoint
 
+_NEWEST_WEIGHT = 16
+
 
 def forecast_topic_traffic(
-    log: DataFrame, day: date, history_days: int = 6, reaches: Sequence[int] = (0, 1, 2, 3)
+    log: DataFrame, day: date, half_life_days: int = 28, reaches: Sequence[int] = (0, 1, 2, 3)
 ) -> DataFrame:
     """``forecast_records`` for each hour of the UTC ``day``, beside the ``actual_records``.
 
@@ -29,19 +34,27 @@ def forecast_topic_traffic(
     counts = checkpoint(
         log.groupBy("topic", period_number("record_ts", HOUR).alias("hour")).count()
     )
-    every_hour = F.sequence(F.lit(start - 24 * history_days), F.lit(start + 23))
-    series = checkpoint(
+    history = (
         counts.where(hour < start)
-        .select("topic")
-        .distinct()
-        .withColumn("hour", F.explode(every_hour.cast("array<bigint>")))
+        .groupBy("topic", (24 * floor_div(hour, 24)).alias("midnight"))
+        .agg(F.count("*").alias("active_hours"))
+    )
+    tested_days = F.explode(F.lit([start - 24, start]).cast("array<bigint>"))
+    tested = history.select("topic", tested_days, F.lit(0))
+    recency = F.pow(0.5, (start - F.col("midnight")) / (24 * half_life_days))
+    weight = F.max("active_hours") * F.greatest(F.ceil(_NEWEST_WEIGHT * recency), F.lit(1))
+    series = checkpoint(
+        history.union(tested)
+        .groupBy("topic", "midnight")
+        .agg(weight.alias("weight"))
+        .withColumn("hour", F.explode(F.sequence("midnight", F.col("midnight") + 23)))
         .join(counts, ["topic", "hour"], "left")
-        .select("topic", "hour", or_zero("count").alias("actual_records"))
+        .select("topic", "hour", "weight", or_zero("count").alias("actual_records"))
     )
 
     error = F.sum(F.abs(F.col("forecast_records") - F.col("actual_records")))
-    trials = _forecast(series, start - 24, reaches).groupBy("reach").agg(error.alias("error"))
-    best = trials.orderBy("error", "reach").first()
+    trials = _forecast(series, start - 24, reaches).where("weight > 0")
+    best = trials.groupBy("reach").agg(error.alias("error")).orderBy("error", "reach").first()
     return _forecast(series, start, [best.reach if best else reaches[0]]).select(
         "topic",
         F.timestamp_micros(hour * HOUR).alias("hour_start"),
@@ -55,10 +68,10 @@ def _forecast(series: DataFrame, start: int, reaches: Sequence[int]) -> DataFram
     reach = F.col("reach")
     forecast_hour = start + F.pmod(F.col("hour") + F.col("shift"), F.lit(24))
     return (
-        series.where(F.col("hour") < start)
+        series.where((F.col("hour") < start) & (F.col("weight") > 0))
         .withColumn("reach", F.explode(F.lit(list(reaches))))
         .withColumn("shift", F.explode(F.sequence(-reach, reach)))
         .groupBy("topic", "reach", forecast_hour.alias("hour"))
-        .agg(F.median("actual_records").alias("forecast_records"))
+        .agg(F.percentile("actual_records", 0.5, F.col("weight")).alias("forecast_records"))
         .join(series, ["topic", "hour"])
     )
