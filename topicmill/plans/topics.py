@@ -48,12 +48,12 @@ FROM topics FULL JOIN topic_log USING (topic) GROUP BY ALL
 """
 
 
-def peek_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten raw records of each topic.
+def peek_topics(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The first ``count`` raw records of each topic.
 
     A quick look at what writers send, so nothing is parsed or shortened. ``place`` counts from 1.
     """
-    return reports.peek(read_table(spark, data_dir, "topic_log"))
+    return reports.peek(read_table(spark, data_dir, "topic_log"), count)
 
 
 PEEK_TOPICS_SQL = f"""

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from topicmill.functions.numbers import or_zero
 from topicmill.functions.text import byte_length, utf8_text
 from topicmill.functions.times import HOUR, period_number
+from topicmill.operators.joins import join_lookup
 from topicmill.operators.offsets import listed_partitions, partition_extents, with_records_from
 from topicmill.operators.ordered import offset_block
 from topicmill.schemas import PARTITION
 from topicmill.sources.scratch import checkpoint
 
-# With more topics than this, a peek filters nothing and ranks all records.
-_MAX_PUSHED_RANGES = 64
-
 
 def record_bytes() -> Column:
     """The size of a record's key and value together."""
@@ -84,7 +82,7 @@ def peek(log: DataFrame, count: int = 10) -> DataFrame:
     """
     from_start = Window.partitionBy("topic").orderBy("record_offset", "partition_no")
     return (
-        log.where(_near_start(log, count))
+        _near_start(log, count)
         .withColumn("place", F.row_number().over(from_start))
         .where(F.col("place") <= count)
         .select(
@@ -99,8 +97,8 @@ def peek(log: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def _near_start(log: DataFrame, count: int) -> Column:
-    """Ranges of offsets that hold each topic's first records, so that Parquet can skip the rest.
+def _near_start(log: DataFrame, count: int) -> DataFrame:
+    """A few records of each topic, among which are its first ``count``.
 
     The positions are split into ``count`` classes. Each class has a record at or below the
     highest of the classes' lowest offsets, so no higher offset can be among the first ``count``.
@@ -108,16 +106,16 @@ def _near_start(log: DataFrame, count: int) -> Column:
     offset = F.col("record_offset")
     classes = log.groupBy("topic", F.pmod(F.hash("partition_no", offset), F.lit(max(count, 1))))
     enough = F.when(F.count("*") >= count, F.max("lowest")).otherwise(F.max("highest"))
-    ranges = (
+    bounds = checkpoint(
         classes.agg(F.min(offset).alias("lowest"), F.max(offset).alias("highest"))
         .groupBy("topic")
         .agg(F.min("lowest").alias("low"), enough.alias("high"))
-        .take(_MAX_PUSHED_RANGES + 1)
     )
-    if not 0 < len(ranges) <= _MAX_PUSHED_RANGES:
-        return F.lit(True)
-    inside = (offset.between(low, high) & (F.col("topic") == topic) for topic, low, high in ranges)
-    return reduce(operator.or_, inside)
+    # Merged by their order of magnitude, the bounds make few enough ranges for Parquet to skip by.
+    ranges = bounds.groupBy(F.length(F.bin("low"))).agg(F.min("low"), F.max("high")).collect()
+    inside = (offset.between(low, high) for _, low, high in ranges)
+    nearby = log.where(reduce(operator.or_, inside, F.lit(False)))
+    return join_lookup(nearby, bounds, ["topic"]).where(offset <= F.col("high"))
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
@@ -162,28 +160,29 @@ def offsets_for_times(log: DataFrame) -> DataFrame:
             F.min("record_offset").alias("lowest"), F.max("record_offset").alias("highest")
         )
     )
+    hours = hourly.select("hour").distinct()
+    hours = hours.withColumn("rank", F.row_number().over(Window.orderBy("hour")))
+    ranked, rank = hourly.join(hours, "hour"), F.col("rank")
+
+    # A restart point serves the log's hours from just after its partition's previous one.
     backwards = Window.partitionBy(*PARTITION).orderBy(F.desc("hour"))
-    restarts = hourly.select(
+    restarts = ranked.select(
         *PARTITION,
-        F.lead("hour").over(backwards).alias("after_hour"),
-        F.col("hour").alias("until_hour"),
+        (F.lead(rank, default=0).over(backwards) + 1).alias("first_rank"),
+        rank.alias("last_rank"),
         F.min("lowest").over(backwards).alias("start_offset"),
     )
-    past_the_end = hourly.groupBy(*PARTITION).agg(
-        F.max("hour").alias("after_hour"),
+    past_the_end = ranked.groupBy(*PARTITION).agg(
+        (F.max(rank) + 1).alias("first_rank"),
+        F.lit(hours.count()).alias("last_rank"),
         (F.max("highest") + 1).alias("start_offset"),
         F.lit(0).alias("records_from"),
     )
-
-    def is_served(hour: Column) -> Column:
-        first = F.coalesce(F.col("after_hour") + 1, hour)
-        return hour.between(first, F.coalesce("until_hour", hour))
-
     return (
-        with_records_from(restarts, "start_offset", log)
-        .unionByName(past_the_end, allowMissingColumns=True)
-        .withColumn("hours", hourly.agg(F.collect_set("hour")).scalar())
-        .withColumn("hour", F.explode(F.filter("hours", is_served)))
+        with_records_from(checkpoint(restarts), "start_offset", log)
+        .unionByName(past_the_end.where("first_rank <= last_rank"))
+        .withColumn("rank", F.explode(F.sequence("first_rank", "last_rank")))
+        .join(hours, "rank")
         .select(
             *PARTITION,
             F.timestamp_micros(F.col("hour") * HOUR).alias("replay_from"),
