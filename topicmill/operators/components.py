@@ -7,6 +7,7 @@ never adds edges, and long chains shrink geometrically instead of by one link pe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.operators.joins import join_lookup
 from topicmill.sources.scratch import checkpoint
 
 
@@ -31,7 +32,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the lowest neighbour of its root."""
     onward = _lowest_roots(links).withColumnRenamed("node", "root")
     moved = F.coalesce("lowest", "root").alias("root")
-    return links.join(onward, "root", "left").select("node", moved)
+    return join_lookup(links, onward, ["root"], "left").select("node", moved)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
