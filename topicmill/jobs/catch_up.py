@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from topicmill.functions.numbers import or_zero
 from topicmill.operators.decode import decode_records
 from topicmill.operators.joins import join_lookup
-from topicmill.operators.offsets import group_positions
+from topicmill.operators.offsets import first_positions, group_positions
 from topicmill.operators.outcomes import OUTCOME_SCHEMA, RECEIVED, REJECTED, consumer_outcomes
-from topicmill.schemas import GROUP_PARTITION, PARTITION, POSITION
+from topicmill.schemas import GROUP_PARTITION, PARTITION
 from topicmill.sources.batch_table import BatchTable
 
-# The start_offset setting of a group that begins at the end; any other means the beginning.
-START_AT_LATEST = -1
-
 _STARTS = "group_id string, topic string, partition_no int, start_reason string, from_offset bigint"
 _OUTCOMES = f"group_id string, {OUTCOME_SCHEMA}"
 _POSITIONS = f"{_STARTS}, receipts bigint, rejects bigint, next_offset bigint"
@@ -65,26 +62,16 @@ class GroupCatchUp:
 
     def _find_starts(self, log: DataFrame, groups: DataFrame, commits: DataFrame) -> DataFrame:
         """A position saved here comes first, then a commit, then the group's start setting."""
-        offset = F.col("record_offset")
-        skips_until = F.when(F.col("start_offset") == START_AT_LATEST, F.col("started_at"))
-        settings = groups.select("group_id", "topic", skips_until.alias("skips_until"))
-        last_skipped = F.max(F.when(F.col("fetched_at") < F.col("skips_until"), offset))
         position = F.coalesce("next_offset", "current_offset")
-        reason = (
-            F.when(position.isNotNull(), "committed")
-            .when(F.col("skips_until").isNotNull(), "latest")
-            .otherwise("earliest")
-        )
+        reason = F.when(position.isNotNull(), "committed").otherwise(F.col("start_reason"))
         return (
-            join_lookup(log.select(*POSITION, "fetched_at"), settings, ["topic"])
-            .groupBy(*GROUP_PARTITION, "skips_until")
-            .agg(F.coalesce(last_skipped + 1, F.min(offset)).alias("by_setting"))
+            first_positions(log, groups)
             .join(group_positions(commits), GROUP_PARTITION, "left")
             # A saved position stays even while its group or its partition's records are absent.
-            .join(self.positions.read(), GROUP_PARTITION, "full")
+            .join(self.positions.read().drop("start_reason"), GROUP_PARTITION, "full")
             .select(
                 *GROUP_PARTITION,
                 reason.alias("start_reason"),
-                F.coalesce(position, "by_setting").alias("from_offset"),
+                F.coalesce(position, "first_offset").alias("from_offset"),
             )
         )

@@ -7,10 +7,12 @@ from topicmill.functions.times import DAY, MILLISECOND
 from topicmill.operators.bitsets import bit_of, to_bitsets, without_numbers, word_of
 from topicmill.operators.joins import join_lookup, join_salted
 from topicmill.operators.ordered import earlier_sum, offset_block, with_earlier
-from topicmill.schemas import GROUP_PARTITION, PARTITION
+from topicmill.schemas import GROUP_PARTITION, PARTITION, POSITION
 from topicmill.sources.scratch import checkpoint
 
 DEFAULT_RETENTION_MS = 7 * DAY // MILLISECOND
+# The start_offset setting of a group that begins at the end; any other means the beginning.
+START_AT_LATEST = -1
 
 
 def partition_extents(log: DataFrame, *more: Column) -> DataFrame:
@@ -58,6 +60,31 @@ def group_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*GROUP_PARTITION).agg(last_committed().alias("current_offset"))
 
 
+def first_positions(log: DataFrame, groups: DataFrame) -> DataFrame:
+    """Where each group stands in each used partition of its topic as long as it has no commit.
+
+    That ``first_offset`` is the partition's start, or, with ``start_reason`` latest, its end as it
+    was when the group first started.
+    """
+    offset = F.col("record_offset")
+    skips_until = F.when(F.col("start_offset") == START_AT_LATEST, F.col("started_at"))
+    settings = groups.select("group_id", "topic", skips_until.alias("skips_until"))
+    last_skipped = F.max(F.when(F.col("fetched_at") < F.col("skips_until"), offset))
+    reason = F.when(F.col("skips_until").isNull(), "earliest").otherwise("latest")
+    return (
+        join_lookup(log.select(*POSITION, "fetched_at"), settings, ["topic"])
+        .groupBy(*GROUP_PARTITION, reason.alias("start_reason"))
+        .agg(F.coalesce(last_skipped + 1, F.min(offset)).alias("first_offset"))
+    )
+
+
+def with_committing_groups(groups: DataFrame, commits: DataFrame) -> DataFrame:
+    """The groups' settings, and the default ones wherever else a group has committed."""
+    keys = ["group_id", "topic"]
+    unlisted = commits.select(*keys).distinct().join(groups, keys, "left_anti")
+    return groups.unionByName(unlisted, allowMissingColumns=True)
+
+
 def without_positions(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The records whose positions are not in ``stored``. Unshuffled if that is compact enough."""
     sets = checkpoint(to_bitsets(stored, PARTITION, "record_offset"))

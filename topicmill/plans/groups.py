@@ -188,11 +188,24 @@ def lag_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     ``outlook`` is ``caught_up``, ``stalled``, ``not_gaining`` or ``catching_up``; only the last has
     ``hours_left``. Figures are in offsets.
     """
-    return reports.lag_outlook(*read_tables(spark, data_dir, "topic_log", "offset_commits"))
+    tables = read_tables(spark, data_dir, "topic_log", "offset_commits", "consumer_groups")
+    return reports.lag_outlook(*tables)
 
 
+# standing: where every group stands in every used partition of its topics, with or without commits.
+_STANDING = """
+standing AS (
+    SELECT group_id, topic, partition_no,
+           coalesce(max(record_offset + 1) FILTER (start_offset = -1 AND fetched_at < started_at),
+                    min(record_offset)) AS first_offset,
+           coalesce(max(committed_offset), first_offset) AS current_offset
+    FROM (SELECT group_id, topic FROM consumer_groups UNION SELECT group_id, topic FROM positions)
+         LEFT JOIN consumer_groups USING (group_id, topic) JOIN topic_log USING (topic)
+         LEFT JOIN positions USING (group_id, topic, partition_no)
+    GROUP BY group_id, topic, partition_no)"""
+
 LAG_OUTLOOK_SQL = f"""
-WITH {OFFSETS},
+WITH {OFFSETS}, {_STANDING},
 since AS (SELECT max(fetched_at) - INTERVAL 24 HOUR FROM topic_log),
 old_ends AS (
     SELECT topic, partition_no, max(record_offset) + 1 AS old_end
@@ -204,9 +217,9 @@ old_positions AS (
 totals AS (
     SELECT group_id, topic, sum(greatest(end_offset - current_offset, 0))::BIGINT AS total_lag,
            sum(end_offset - coalesce(old_end, start_offset))::BIGINT AS arrived,
-           sum(greatest(coalesce(old_end, start_offset) - coalesce(old_offset, start_offset), 0))
+           sum(greatest(coalesce(old_end, start_offset) - coalesce(old_offset, first_offset), 0))
                ::BIGINT AS old_lag
-    FROM positions JOIN extents USING (topic, partition_no)
+    FROM standing JOIN extents USING (topic, partition_no)
          LEFT JOIN old_ends USING (topic, partition_no)
          LEFT JOIN old_positions USING (group_id, topic, partition_no)
     GROUP BY ALL)
@@ -223,14 +236,14 @@ def unread_before_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A check to run before expiring records. One row per group and partition that would lose any.
     """
-    log, topics, commits = read_tables(spark, data_dir, "topic_log", "topics", "offset_commits")
-    return reports.unread_before_expiry(log, topics, group_positions(commits))
+    names = "topic_log", "topics", "offset_commits", "consumer_groups"
+    return reports.unread_before_expiry(*read_tables(spark, data_dir, *names))
 
 
 UNREAD_BEFORE_EXPIRY_SQL = f"""
-WITH {OFFSETS}, {RETENTION}
+WITH {OFFSETS}, {RETENTION}, {_STANDING}
 SELECT group_id, topic, partition_no, current_offset, start_offset AS retained_from,
        count(*) AS unread_records
-FROM positions JOIN bounds USING (topic, partition_no) JOIN topic_log USING (topic, partition_no)
+FROM standing JOIN bounds USING (topic, partition_no) JOIN topic_log USING (topic, partition_no)
 WHERE record_offset >= current_offset AND record_offset < start_offset GROUP BY ALL
 """

@@ -12,10 +12,12 @@ from topicmill.functions.text import byte_length
 from topicmill.functions.times import HOUR, micros_between, period_number
 from topicmill.operators.joins import join_lookup
 from topicmill.operators.offsets import (
+    first_positions,
     group_positions,
     last_committed,
     partition_extents,
     retained_extents,
+    with_committing_groups,
     with_records_between,
 )
 from topicmill.operators.ordered import earlier_max, sampled_block, with_earlier
@@ -224,11 +226,13 @@ def lag_history(log: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def lag_outlook(log: DataFrame, commits: DataFrame, hours: int = 24) -> DataFrame:
+def lag_outlook(
+    log: DataFrame, commits: DataFrame, groups: DataFrame, hours: int = 24
+) -> DataFrame:
     """Whether each group is gaining on its topic, and if so when it will have caught up.
 
-    Lag at the log's latest fetch is compared with lag ``hours`` before, over the partitions in
-    which the group has committed. Until its first commit it stands at the partition's start.
+    Lag at the log's latest fetch is compared with lag ``hours`` before, over all used partitions.
+    Until its first commit in one, a group stands where its start setting puts it.
     """
     since = F.lit(log.agg(F.unix_micros(F.max("fetched_at")) - hours * HOUR).first()[0])
     extents = partition_extents(
@@ -239,7 +243,7 @@ def lag_outlook(log: DataFrame, commits: DataFrame, hours: int = 24) -> DataFram
         last_committed(among=F.unix_micros("committed_at") < since).alias("old_position"),
     )
     old_end = F.coalesce(F.col("old") + 1, "start_offset")
-    old_position = F.coalesce("old_position", "start_offset")
+    old_position = F.coalesce("old_position", "first_offset")
     lag, gained = F.col("total_lag"), F.col("consumed") - F.col("arrived")
     outlook = (
         F.when(lag == 0, "caught_up")
@@ -248,7 +252,10 @@ def lag_outlook(log: DataFrame, commits: DataFrame, hours: int = 24) -> DataFram
         .otherwise("catching_up")
     )
     return (
-        positions.join(extents, PARTITION)
+        first_positions(log, with_committing_groups(groups, commits))
+        .join(positions, GROUP_PARTITION, "left")
+        .withColumn("position", F.coalesce("position", "first_offset"))
+        .join(extents, PARTITION)
         .groupBy("group_id", "topic")
         .agg(
             F.sum(F.greatest(F.col("end_offset") - F.col("position"), F.lit(0))).alias("total_lag"),
@@ -262,11 +269,20 @@ def lag_outlook(log: DataFrame, commits: DataFrame, hours: int = 24) -> DataFram
     )
 
 
-def unread_before_expiry(log: DataFrame, topics: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records that each group would never see if retention were applied now."""
-    behind = positions.join(retained_extents(log, topics), PARTITION).where(
-        "current_offset < retained_from"
+def unread_before_expiry(
+    log: DataFrame, topics: DataFrame, commits: DataFrame, groups: DataFrame
+) -> DataFrame:
+    """The records that each group would never see if retention were applied now.
+
+    In a partition without a commit, a group stands where its start setting puts it.
+    """
+    ranges = (
+        first_positions(log, with_committing_groups(groups, commits))
+        .join(group_positions(commits), GROUP_PARTITION, "left")
+        .withColumn("current_offset", F.coalesce("current_offset", "first_offset"))
+        .join(retained_extents(log, topics), PARTITION)
+        .where("current_offset < retained_from")
+        .select(*GROUP_PARTITION, "current_offset", "retained_from")
     )
-    ranges = behind.select(*positions.columns, "retained_from")
     counted = with_records_between(ranges, "current_offset", "retained_from", log)
     return counted.withColumnRenamed("records", "unread_records").where("unread_records > 0")
