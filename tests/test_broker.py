@@ -37,7 +37,8 @@ def broker(spark, tmp_path):
                 if down.exists() and down.read_text() == row.topic:
                     raise ConnectionError("the broker is down")
                 with open(tmp_path / "records", "a") as file:
-                    sent = [row.key.decode(), row.value.decode(), row.topic, row.partition]
+                    partition = row.asDict().get("partition")
+                    sent = [row.key.decode(), row.value.decode(), row.topic, partition]
                     file.write(json.dumps(sent) + "\n")
             return WriterCommitMessage()
 
@@ -108,9 +109,10 @@ def test_writes_wait_for_the_leader_and_failures_are_counted(spark, tmp_path, br
 
 def test_a_single_request_counts_its_writes_too(spark, tmp_path, broker):
     (tmp_path / "down").write_text("broken")
-    assert send(spark, broker, "t", 3)[:2] == (3, 0)
+    assert send(spark, broker, "t", 3, partitions=3)[:2] == (3, 0)
+    assert send(spark, broker, "t", 1)[:2] == (1, 0)
     assert send(spark, broker, "broken", 2)[:2] == (0, 2)
-    assert rows(broker.read(spark, "t"), "partition_no") == [(0,), (1,), (2,)]
+    assert rows(broker.read(spark, "t"), "partition_no") == [(None,), (0,), (1,), (2,)]
 
 
 def test_a_snapshot_shows_messages_stamped_by_the_wall_clock(spark, broker):
@@ -155,7 +157,8 @@ def test_a_subscription_outlasts_a_read_error_and_stops_on_a_signal(spark, tmp_p
 
     assert not queries[-1].isActive
     receipts = group.result().selectExpr("seq_number", "partition_no", "latency_us > 0 AS later")
-    assert rows(receipts) == [(0, 0, True), (1, 1, True), (2, 0, True)]
+    first = rows(receipts)[0][1]
+    assert rows(receipts) == [(0, first, True), (1, 1 - first, True), (2, first, True)]
     assert options(tmp_path / "read_options").items() >= {
         ("subscribe", "t"),
         ("startingoffsets", "earliest"),

@@ -9,7 +9,7 @@ from tests.support.compare import rows
 from tests.support.streams import forget_last_commit
 from topicmill.jobs.catch_up import GroupCatchUp
 from topicmill.streaming import consumer
-from topicmill.streaming.consumer import EARLIEST, LATEST, LogLineWriter, consume
+from topicmill.streaming.consumer import EARLIEST, LATEST, ConsumerGroup, LogLineWriter, consume
 from topicmill.streaming.replay import Inbox
 
 
@@ -78,6 +78,36 @@ def test_a_start_at_the_end_is_fixed_once(arrive, run):
     assert rows(group.rejects(), "record_offset") == [(7,)]
 
 
+def test_a_start_at_the_end_does_not_read_the_history(spark, tmp_path, inbox, arrive):
+    arrive(*map(record, range(100)))
+    group = ConsumerGroup(spark, str(tmp_path), "g")
+    records = group.subscribe(inbox.path, LATEST)
+    arrive(record(100))
+    query = group.start(records)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 1
+    assert rows(group.result(), "record_offset") == [(100,)]
+
+
+def test_commits_survive_a_crash_never_move_back_and_give_the_lag(spark, arrive, run, crash_before):
+    arrive(record(5), record(6, b"", at(1)), record(0, partition_no=1))
+    with crash_before("commits"):
+        run()
+    arrive(record(2, time=at(9)))
+    group = run()
+    shown = "partition_no", "committed_at", "committed_offset", "receipts", "rejects"
+    assert rows(group.commits(), *shown) == [
+        (0, at(1), 7, 1, 1),
+        (0, at(9), 7, 1, 0),
+        (1, at(0), 1, 1, 0),
+    ]
+    assert len(set(rows(group.commits(), "commit_id"))) == 3
+
+    lag = group.lag(frame(spark, "topic_log", [record(9), record(0, partition_no=1)]))
+    assert rows(lag) == [("g", "t", 0, 7, 10, 3), ("g", "t", 1, 1, 1, 0)]
+    assert all("/commits/batch=0000000001" in path for path in lag.inputFiles())
+
+
 def test_the_start_setting_counts_only_for_a_new_group(arrive, run):
     arrive(record(0))
     run(start_at=EARLIEST)

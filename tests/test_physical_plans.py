@@ -5,12 +5,13 @@ import re
 import pytest
 
 from topicmill.plans.catalog import QUERIES
+from topicmill.sources.tables import Selection
 
 
 @pytest.fixture
 def plan_of(spark, data_dir, capsys):
-    def plan(name: str) -> str:
-        QUERIES[name](spark, data_dir).explain("formatted")
+    def plan(name: str, **wanted: list[str]) -> str:
+        QUERIES[name](spark, Selection(data_dir, **wanted)).explain("formatted")
         return capsys.readouterr().out
 
     return plan
@@ -51,6 +52,13 @@ def test_reports_on_offsets_read_no_values_and_pair_no_rows(plan_of, name):
     assert not re.search("record_value|Cartesian|NestedLoop", plan_of(name))
 
 
+def test_a_selection_reaches_the_scans(plan_of):
+    plan = plan_of("consumer_lag", topics=["a"], groups=["g"])
+    pushed = re.findall("PushedFilters: .*", plan)
+    assert all("EqualTo(topic,a)" in filters for filters in pushed)
+    assert any("EqualTo(group_id,g)" in filters for filters in pushed)
+
+
 def test_a_peek_lets_parquet_skip_the_later_offsets(plan_of):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(record_offset", plan_of("peek_topics"))
 

@@ -8,8 +8,9 @@ import pytest
 from tests.support import formats
 from tests.support.builders import at, frame, message, outbox_row, outcome, record, request
 from tests.support.compare import rows
+from topicmill.jobs.load_test import run_load_test
 from topicmill.jobs.outbox import batch_totals, publish_missing, publish_outbox
-from topicmill.jobs.produce import produce, request_results, resend_unacknowledged
+from topicmill.jobs.produce import produce, request_results, resend_unacknowledged, send
 from topicmill.jobs.round_trip import produce_and_consume
 from topicmill.operators.decode import messages
 from topicmill.schemas import POSITION
@@ -132,6 +133,44 @@ def test_resending_fills_the_holes_of_a_request_once(spark, continued_log, two_p
     ]
 
 
+def test_resending_keeps_ids_and_skips_what_was_stored(spark, tmp_path, two_partitions):
+    held = [record(0, message("stored"), record_key=b"stored")]
+    held.append(record(0, message('lo"st'), record_key=b'lo"st', topic="other"))
+    log = TopicLog(spark, str(tmp_path), base=frame(spark, "topic_log", held))
+    answers = [outcome("stored", False), *[outcome('lo"st', None, seq_number=1)] * 2]
+    requests = frame(spark, "produce_requests", [request(1, 3)])
+    resend_unacknowledged(requests, frame(spark, "send_outcomes", answers), log, two_partitions)
+
+    lost, never_tried = rows(messages(log.appended.read()), "seq_number", "id", "record_key")
+    assert lost == (1, 'lo"st', b'lo"st')
+    assert never_tried[0] == 2 and len(never_tried[1]) == 36
+
+
+def test_sends_continue_each_other_and_other_writers(spark, log, crash_before, monkeypatch):
+    send(spark, log, "t", 4, partitions=3)
+    produce(frame(spark, "produce_requests", [request(1, 4)]), log, partitions=3)
+    with crash_before("_noted_ends"):
+        send(spark, log, "t", 2, partitions=3)
+    send(spark, log, "t", 1, partitions=3)
+    monkeypatch.delattr(TopicLog, "end_offsets")
+    send(spark, TopicLog(spark, log.path), "t", 2989, partitions=3)
+
+    assert_gapless(log)
+    assert rows(log.read().groupBy("partition_no").count(), "count") == [(1000,)] * 3
+    sent = rows(messages(log.read()), "produced_at", "record_ts")
+    assert all(inside == outside for inside, outside in sent) and len(set(sent)) > 1000
+
+
+def test_a_load_test_times_every_message_on_both_sides(spark, log):
+    requests = [request(1, 1000), request(2, 0), request(3, 1, topic="other")]
+    result = run_load_test(frame(spark, "produce_requests", requests), log, "g")
+    large, single = sorted(result.collect())
+    assert (large[:5], single[:5]) == ((1, "t", 1000, 0, 1000), (3, "other", 1, 0, 1))
+    assert large.send_times > 1 and large.receive_times > 1 and large.duration_ms > 0
+    assert 0 < large.p50_us <= large.p99_us <= large.max_us
+    assert (single.send_times, single.receive_times, single.p50_us) == (1, 1, single.max_us)
+
+
 def test_an_outbox_continues_the_offsets_and_counts_its_refusals(
     spark, continued_log, two_partitions, crash_before
 ):

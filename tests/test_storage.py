@@ -12,7 +12,7 @@ from tests.support.compare import rows
 from topicmill.jobs.archive import Archive
 from topicmill.jobs.backup import UnreadableBackup, dump_log, restore_log
 from topicmill.jobs.inspection import INPUT_TABLES, inspect_cluster
-from topicmill.jobs.message_store import MessageStore, changes_in
+from topicmill.jobs.message_store import MessageStore
 from topicmill.jobs.produce import produce
 from topicmill.jobs.quarantine import Quarantine
 from topicmill.jobs.republish import republish
@@ -20,7 +20,7 @@ from topicmill.jobs.retention import expire_records
 from topicmill.operators.decode import messages, rejects
 from topicmill.plans.catalog import QUERIES
 from topicmill.schemas import POSITION
-from topicmill.sources import scratch
+from topicmill.sources import files, scratch
 from topicmill.sources.batch_table import BatchTable, MergeTable
 from topicmill.sources.tables import read_table, read_tables
 from topicmill.sources.topic_log import TopicLog
@@ -48,6 +48,21 @@ def test_a_label_is_written_once_and_a_stopped_write_leaves_no_trace(spark, tmp_
         table.append(spark.range(1), "../outside")
 
 
+def test_an_append_to_a_day_of_batches_looks_at_few_of_them(spark, tmp_path, monkeypatch):
+    for number in range(17_280):
+        (tmp_path / f"batch={number:010d}").mkdir()
+    (tmp_path / "batch=0000017279/_about").write_text('{"label": "last", "first_live": 0}')
+    probes, listings = Mock(wraps=files.exists), Mock(wraps=files.list_names)
+    monkeypatch.setattr(files, "exists", probes)
+    monkeypatch.setattr(files, "list_names", listings)
+
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1), "next")
+    assert table.number_of("next") == 17_280
+    assert probes.call_count < 40
+    assert str(tmp_path) not in [call.args[1] for call in listings.call_args_list]
+
+
 def test_merges_count_once_across_a_compaction(spark, tmp_path):
     def add_up(counts):
         return counts.groupBy("id").agg(F.sum("seen").alias("seen"))
@@ -56,7 +71,7 @@ def test_merges_count_once_across_a_compaction(spark, tmp_path):
     for label, size in [("a", 1), ("b", 2), ("c", 3), ("a", 1), ("c", 3)]:
         table.merge(spark.range(size).withColumn("seen", F.lit(1)), label)
     assert rows(table.read()) == [(0, 3), (1, 2), (2, 1)]
-    assert all("replace" in path for path in table.read().inputFiles())
+    assert set(table.read().inputFiles()) == set(table.read_batches("c").inputFiles())
 
     table.merge(spark.range(1).withColumn("seen", F.lit(1)), "d")
     table.compact()
@@ -139,7 +154,7 @@ def test_unreadable_backup_lines_are_reported_and_the_rest_restored(spark, tmp_p
 
 def test_the_store_keeps_the_newest_version_through_a_stopped_merge(spark, tmp_path, crash_before):
     def changes(*records):
-        return changes_in(frame(spark, "topic_log", list(records)))
+        return frame(spark, "topic_log", list(records))
 
     store = MessageStore(spark, str(tmp_path))
     store.merge(changes(record(0, message("a", "second", at(2)), at(10)), record(1, b"{}")))
@@ -162,6 +177,17 @@ def test_the_store_keeps_the_newest_version_through_a_stopped_merge(spark, tmp_p
     assert set_aside == [("no_id", b"{}"), ("syntax", b"{")]
 
 
+def test_the_store_writes_each_payload_once(spark, tmp_path):
+    newer = frame(spark, "topic_log", [record(1, message("a", "newer", at(2)), at(10))])
+    older = frame(spark, "topic_log", [record(0, message("a", "older", at(1)), at(5))])
+    store = MessageStore(spark, str(tmp_path))
+    for records in (newer, older, newer.union(older)):
+        store.merge(records)
+    assert rows(spark.read.parquet(f"{tmp_path}/messages"), "payload") == [(None,), ("newer",)]
+    store.compact()
+    assert rows(store.read(), "payload", "first_fetched") == [("newer", at(5))]
+
+
 def test_expiry_cuts_only_heads_and_an_emptied_partition_keeps_its_end(spark, tmp_path):
     old, on_the_limit = at(-61), at(-60)
     records = [

@@ -1,5 +1,6 @@
 """The command line: one subcommand per job. Paths may be on any file system that Spark reads."""
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
@@ -10,24 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill import schemas
+from topicmill.functions.times import SECOND, wall_clock
 from topicmill.jobs import inspection
 from topicmill.jobs.archive import Archive
 from topicmill.jobs.backup import dump_log, restore_log
 from topicmill.jobs.catch_up import GroupCatchUp
-from topicmill.jobs.message_store import MessageStore, changes_in
+from topicmill.jobs.load_test import run_load_test
+from topicmill.jobs.message_store import MessageStore
 from topicmill.jobs.outbox import publish_missing, publish_outbox
 from topicmill.jobs.produce import produce, produce_to_broker, resend_unacknowledged, send
 from topicmill.jobs.republish import republish
 from topicmill.jobs.retention import expire_records
 from topicmill.jobs.round_trip import produce_and_consume
-from topicmill.operators.offsets import partition_extents
 from topicmill.operators.routing import DEFAULT_PARTITIONS
 from topicmill.plans.catalog import QUERIES
-from topicmill.reports.groups import consumer_lag
 from topicmill.session import build_session
 from topicmill.sources.broker import Broker
 from topicmill.sources.pod_logs import read_pod_logs
-from topicmill.sources.tables import empty_table, read_files, read_tables, stream_files, table_path
+from topicmill.sources.tables import (
+    MAX_BATCH_BYTES,
+    Selection,
+    empty_table,
+    read_files,
+    read_tables,
+    stream_files,
+    table_path,
+)
 from topicmill.sources.topic_log import TopicLog
 from topicmill.streaming.consumer import EARLIEST, LATEST, ConsumerGroup, LogLineWriter
 from topicmill.streaming.deadlines import DeliveryDeadlines
@@ -59,6 +68,12 @@ def _utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _seconds(text: str) -> int:
+    if float(text) < 0:
+        raise ValueError(text)
+    return round(float(text) * SECOND)
+
+
 def _key_and_value(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -81,10 +96,15 @@ _ARGUMENTS = {
     "monitor": {"choices": list(_MONITORS)},
     "query": {"choices": list(QUERIES), "metavar": "query", "help": "one of %(choices)s"},
     "--partitions": {"type": int, "default": DEFAULT_PARTITIONS, "help": "partitions per topic"},
+    "--deal-to": {"type": int, "help": "fill this many partitions in turn, not all by key"},
     "--label": {"help": "name this run, so that running it again adds nothing"},
     "--base": {"help": "an existing log that the target continues; it is only read"},
     "--catalog": {"help": "Parquet catalog of topics; without it, all have the defaults"},
     "--topic": {"action": "append", "help": "only this topic; may be repeated"},
+    "--group": {"action": "append", "help": "only this consumer group; may be repeated"},
+    "--count": {"type": int, "help": "how many records a peek shows of each topic"},
+    "--phrase": {"help": "what a search looks for"},
+    "--delay": {"type": _seconds, "help": "seconds by which a record may be behind the others"},
     "--start": {"choices": [EARLIEST, LATEST], "default": EARLIEST, "help": "for a new group"},
     "--wall-clock": {"action": "store_true", "help": "measure latency to now, not to fetched_at"},
     "--every": {"help": 'run until SIGTERM at this interval, such as "5 seconds"'},
@@ -115,7 +135,7 @@ def _send(spark: SparkSession, args: Namespace) -> None:
 
 def _send_live(spark: SparkSession, args: Namespace) -> None:
     """Produce a number of messages into a broker's topic, and print the result as JSON."""
-    result = send(spark, _broker(args), args.topic, args.count, args.partitions)
+    result = send(spark, _broker(args), args.topic, args.count, args.deal_to)
     print(json.dumps(result._asdict()))
 
 
@@ -128,7 +148,7 @@ def _produce(spark: SparkSession, args: Namespace) -> DataFrame:
 def _produce_live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Serve a table of requests into a broker's topics."""
     requests = read_files(spark, args.requests, schemas.PRODUCE_REQUESTS)
-    return produce_to_broker(requests, _broker(args), args.partitions)
+    return produce_to_broker(requests, _broker(args), args.deal_to)
 
 
 def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -138,7 +158,7 @@ def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _resend(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Produce anew the requested messages that were never acknowledged."""
+    """Send again the requested messages that were neither acknowledged nor stored."""
     tables = read_tables(spark, args.tables, "produce_requests", "send_outcomes")
     return resend_unacknowledged(*tables, _target(spark, args), _catalog(spark, args))
 
@@ -160,7 +180,7 @@ def _consume(spark: SparkSession, args: Namespace) -> DataFrame:
     group = ConsumerGroup(spark, args.folder, args.group)
     records = group.subscribe(args.log, args.start, args.topic)
     if args.wall_clock:
-        records = records.withColumn("fetched_at", F.current_timestamp())
+        records = records.withColumn("fetched_at", wall_clock())
     return _run(group, [records], args.every)
 
 
@@ -172,10 +192,9 @@ def _consume_live(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _lag(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show how far a group that runs with the consume command is behind."""
-    positions = ConsumerGroup(spark, args.folder, args.group).positions()
     log = read_files(spark, args.log, schemas.TOPIC_LOG)
-    extents = partition_extents(log.where(F.col("topic").isin(args.topic)) if args.topic else log)
-    return consumer_lag(extents, positions, extents.withColumn("group_id", F.lit(args.group)))
+    wanted = log.where(F.col("topic").isin(args.topic)) if args.topic else log
+    return ConsumerGroup(spark, args.folder, args.group).lag(wanted)
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -201,6 +220,12 @@ def _round_trip(spark: SparkSession, args: Namespace) -> DataFrame:
     return produce_and_consume(requests, args.folder, args.partitions)
 
 
+def _load_test(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Produce while a group consumes, and time every message on the real clock."""
+    requests = read_files(spark, args.requests, schemas.PRODUCE_REQUESTS)
+    return run_load_test(requests, TopicLog(spark, args.target), args.group, args.partitions)
+
+
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the reports on topics, offsets, lag, members and first records."""
     tables = read_tables(spark, args.tables, *inspection.INPUT_TABLES)
@@ -214,7 +239,7 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge records into a table of each id's newest message."""
-    MessageStore(spark, args.folder).merge(changes_in(_records(spark, args)))
+    MessageStore(spark, args.folder).merge(_records(spark, args))
 
 
 def _dump(spark: SparkSession, args: Namespace) -> None:
@@ -243,9 +268,10 @@ def _republish(spark: SparkSession, args: Namespace) -> DataFrame:
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on tables to which files keep being added."""
     job_class, streamed, static = _MONITORS[args.monitor]
-    job = job_class(spark, args.folder, *read_tables(spark, args.tables, *static))
+    tables = read_tables(spark, args.tables, *static)
+    job = job_class(spark, args.folder, *tables, **_given(args, job_class, "delay"))
     streams = [
-        stream_files(spark, table_path(args.tables, name), schemas.TABLES[name])
+        stream_files(spark, table_path(args.tables, name), schemas.TABLES[name], MAX_BATCH_BYTES)
         for name in streamed
     ]
     return _run(job, streams, args.every, args.close)
@@ -253,14 +279,15 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query."""
-    return QUERIES[args.query](spark, args.tables)
+    query, tables = QUERIES[args.query], Selection(args.tables, args.topic or (), args.group or ())
+    return query(spark, tables, **_given(args, query, "count", "phrase"))
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
     "send": (_send, "topic count target --partitions --base"),
-    "send-live": (_send_live, "topic count servers --partitions --option --connector"),
+    "send-live": (_send_live, "topic count servers --deal-to --option --connector"),
     "produce": (_produce, "requests target --partitions --base --label --output"),
-    "produce-live": (_produce_live, "requests servers --partitions --option --connector --output"),
+    "produce-live": (_produce_live, "requests servers --deal-to --option --connector --output"),
     "serve": (_serve, "requests target --partitions --base --every --output"),
     "resend": (_resend, "tables target --base --catalog --output"),
     "publish": (_publish, "outbox target --base --catalog --label --output"),
@@ -275,6 +302,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "import-logs": (_import_logs, "texts app tables --group-label --topic-label"),
     "catch-up": (_catch_up, "tables folder --output"),
     "round-trip": (_round_trip, "requests folder --partitions --output"),
+    "load-test": (_load_test, "requests target group --partitions --output"),
     "inspect": (_inspect, "tables folder --output"),
     "archive": (_archive, "log folder --since --until"),
     "upsert": (_upsert, "log folder --since --until"),
@@ -282,8 +310,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "restore": (_restore, "backup target"),
     "expire": (_expire, "log target --catalog --output"),
     "republish": (_republish, "log target --since --until --suffix --partitions --output"),
-    "monitor": (_monitor, "monitor tables folder --every --close --output"),
-    "query": (_query, "query tables --output"),
+    "monitor": (_monitor, "monitor tables folder --every --delay --close --output"),
+    "query": (_query, "query tables --topic --group --count --phrase --output"),
 }
 
 
@@ -326,6 +354,14 @@ def _run(
     return job.result()
 
 
+def _given(args: Namespace, taker: Callable, *options: str) -> dict[str, object]:
+    """Those of the options that the user has set. One that does not apply is an error."""
+    given = {name: getattr(args, name) for name in options if getattr(args, name) is not None}
+    for name in given.keys() - inspect.signature(taker).parameters.keys():
+        raise SystemExit(f"--{name} does not apply to this {args.command}")
+    return given
+
+
 def _target(spark: SparkSession, args: Namespace) -> TopicLog:
     base = read_files(spark, args.base, schemas.TOPIC_LOG) if args.base else None
     return TopicLog(spark, args.target, base)

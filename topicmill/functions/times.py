@@ -35,6 +35,11 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
+def wall_clock() -> Column:
+    """The time at which each row is computed. ``current_timestamp`` is fixed for a whole query."""
+    return F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in signed microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -1,77 +1,98 @@
 """A table with the newest version of every message id."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.times import utc_day
 from topicmill.jobs.quarantine import Quarantine
 from topicmill.operators.decode import decode_records
+from topicmill.operators.joins import broadcast_if_small, narrowed_to
 from topicmill.operators.outcomes import raw_bytes_where
-from topicmill.schemas import TOPIC_LOG, column_names
+from topicmill.schemas import BY_POSITION, TOPIC_LOG, column_names
 from topicmill.session import concurrently
-from topicmill.sources.batch_table import MergeTable, new_label
+from topicmill.sources.batch_table import BatchTable, new_label
 from topicmill.sources.scratch import stage
 
 _STORE = (
     "topic string, id string, payload string, source string, seq_number bigint, "
     "produced_at timestamp, partition_no int, record_offset bigint, first_fetched timestamp"
 )
+_KEY = ["id", "topic"]
 
 
-def changes_in(records: DataFrame) -> DataFrame:
-    """The records decoded once and for all, in folders by their UTC ``fetch_day``.
+class MessageStore:
+    """One row per topic and id under ``path/messages``; unusable records in ``path/set_aside``.
 
-    Those that cannot enter a store have an ``error``, which is ``no_id`` for a message without
-    an id, and only they keep their raw bytes.
+    Versions are compared without their payloads. A merge appends only what changes the store, so a
+    payload is written once. A row without a payload just moves its id's first fetch back.
     """
-    return stage(
-        decode_records(records)
-        .withColumn("error", F.coalesce("error", F.when(F.col("id") == "", "no_id")))
-        .withColumns(raw_bytes_where(F.col("error").isNotNull()))
-        .withColumn("fetch_day", utc_day("fetched_at"))
-        .drop("latency_us"),
-        "fetch_day",
-    )
-
-
-class MessageStore:
-    """One row per topic and id under ``path/messages``; unusable records in ``path/set_aside``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.set_aside = Quarantine(spark, f"{path}/set_aside")
-        self._table = MergeTable(spark, f"{path}/messages", _STORE, _newest_versions)
+        self._table = BatchTable(spark, f"{path}/messages", _STORE)
 
-    def merge(self, changes: DataFrame) -> None:
-        """Insert new ids and update known ones, from rows that ``changes_in`` has made.
+    def merge(self, records: DataFrame) -> None:
+        """Insert new ids and update known ones. The order and repetition of merges do not matter.
 
-        The order and repetition of merges do not matter.
+        Rejects are set aside, and so are messages without an id, with the error ``no_id``.
         """
-        usable = changes.where("error IS NULL").withColumnRenamed("fetched_at", "first_fetched")
-        unusable = changes.where("error IS NOT NULL").select(*column_names(TOPIC_LOG), "error")
+        headers = stage(
+            decode_records(records)
+            .withColumn("error", F.coalesce("error", F.when(F.col("id") == "", "no_id")))
+            .withColumns(raw_bytes_where(F.col("error").isNotNull()))
+            .select(*column_names(TOPIC_LOG), "error", "id", "produced_at")
+        )
+        usable = headers.where("error IS NULL").withColumnRenamed("fetched_at", "first_fetched")
+        unusable = headers.where("error IS NOT NULL").drop("id", "produced_at")
         concurrently(
             self.spark,
-            lambda: self._table.merge(usable.select(*column_names(_STORE)), new_label()),
+            lambda: self._table.append(self._changes(records, usable), new_label()),
             lambda: self.set_aside.add(unusable),
         )
 
     def compact(self) -> None:
-        """Rewrite the store without superseded versions. Worth doing after a series of merges."""
-        self._table.compact()
+        """Rewrite the store without superseded versions, once these are a large share of it."""
+        self._table.replace(self.read(), new_label())
 
     def read(self) -> DataFrame:
         """The newest version of each id, and when the id was first fetched."""
-        return self._table.read()
+        stored = self._table.read()
+        revised = stage(_summaries(stored).where("versions > 1"))
+        return (
+            stored.where("payload IS NOT NULL")
+            .join(broadcast_if_small(revised), _KEY, "left")
+            .where(F.col("newest").isNull() | (F.col("newest") == _version()))
+            .withColumn("first_fetched", F.coalesce("earliest", "first_fetched"))
+            .select(*column_names(_STORE))
+        )
+
+    def _changes(self, records: DataFrame, headers: DataFrame) -> DataFrame:
+        known = _summaries(narrowed_to(self._table.read(), headers, _KEY))
+        known = known.select(*_KEY, F.struct("newest", "earliest").alias("known"))
+        wins = F.col("known").isNull() | (F.col("newest") > F.col("known.newest"))
+        changes = stage(
+            _summaries(headers)
+            .join(known, _KEY, "left")
+            .withColumn("wins", wins)
+            .where("wins OR earliest < known.earliest")
+            .select("topic", "newest.partition_no", "newest.record_offset", "wins", "earliest")
+        )
+        return (
+            decode_records(records.join(broadcast_if_small(changes), BY_POSITION))
+            .withColumn("payload", F.when(F.col("wins"), F.col("payload")))
+            .withColumnRenamed("earliest", "first_fetched")
+            .select(*column_names(_STORE))
+        )
 
 
-def _newest_versions(versions: DataFrame) -> DataFrame:
+def _version() -> Column:
     """The latest message time wins, a missing one losing; then the higher partition and offset."""
-    newest = F.max(
-        F.struct("produced_at", "partition_no", "record_offset", "payload", "source", "seq_number")
-    )
-    return (
-        versions.groupBy("id", "topic")
-        .agg(newest.alias("newest"), F.min("first_fetched").alias("first_fetched"))
-        .select("topic", "id", "newest.*", "first_fetched")
-        .select(*column_names(_STORE))
+    return F.struct("produced_at", "partition_no", "record_offset")
+
+
+def _summaries(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*_KEY).agg(
+        F.max(_version()).alias("newest"),
+        F.min("first_fetched").alias("earliest"),
+        F.count("*").alias("versions"),
     )

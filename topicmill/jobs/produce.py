@@ -1,17 +1,19 @@
 """The producer: validate requests, make their messages, and publish them."""
 
 import logging
+import random
 import time
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import or_zero
-from topicmill.functions.times import format_rfc3339
-from topicmill.operators.encode import encode_plain_records
+from topicmill.functions.times import format_rfc3339, wall_clock
+from topicmill.operators.encode import encode_plain_records, encode_records
+from topicmill.operators.joins import broadcast_if_small, narrowed_to
 from topicmill.operators.log_lines import PRODUCE_COMPLETE
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
 from topicmill.operators.requests import (
@@ -20,17 +22,23 @@ from topicmill.operators.requests import (
     validate_requests,
     whole_requests,
 )
-from topicmill.operators.routing import DEFAULT_PARTITIONS, route_records, with_partition_count
+from topicmill.operators.routing import (
+    DEFAULT_PARTITIONS,
+    route_one_topic,
+    route_records,
+    with_partition_count,
+)
 from topicmill.reports.writes import missing_sequence_ranges
 from topicmill.sources.batch_table import BatchTable, new_label
 from topicmill.sources.broker import Broker
-from topicmill.sources.scratch import stage
+from topicmill.sources.scratch import checkpoint, stage
 from topicmill.sources.topic_log import TopicLog
 
 _RESULTS = (
     "request_id bigint, topic string, error string, total_sent bigint, total_errors bigint, "
     "first_partition int, first_offset bigint, duration_ms bigint"
 )
+_IN_REQUEST = ["request_id", "seq_number"]
 
 logger = logging.getLogger(__name__)
 
@@ -51,21 +59,20 @@ def send(
     target: TopicLog | Broker,
     topic: str,
     count: int,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> SendResult:
-    """Produce ``count`` messages into a log or a live broker, without a table of requests."""
-    started, label = time.monotonic(), new_label()
-    ends = target.end_offsets() if isinstance(target, TopicLog) else None
-    records = (
-        counted_messages(spark, topic, count, seed=label)
-        .withColumns({"number": F.col("seq_number"), "time_text": format_rfc3339(F.now())})
-        .transform(route_records, partitions, ends)
-        .transform(encode_plain_records)
-    )
-    errors = 0
+    """Produce ``count`` messages, each stamped as it is made, into a log or a live broker.
+
+    Without ``partitions``, a log's topic has the default number and a broker's has its own.
+    """
+    started, errors = time.monotonic(), 0
+    messages = counted_messages(spark, topic, count, seed=new_label())
+    records = _stamped_records(messages.withColumn("number", F.col("seq_number")))
     if isinstance(target, TopicLog):
-        target.append(records, label)
-    elif not _try_write(target, records, topic):
+        partitions = DEFAULT_PARTITIONS if partitions is None else partitions
+        records, ends = route_one_topic(records, count, partitions, target.ends_of(topic))
+        target.append_dealt(records, topic, ends)
+    elif not _try_write(target, records, topic, partitions):
         errors = count
     result = SendResult(count - errors, errors, _millis_since(started))
     logger.info(PRODUCE_COMPLETE, *result)
@@ -77,18 +84,20 @@ def produce(
     log: TopicLog,
     partitions: int = DEFAULT_PARTITIONS,
     label: str | None = None,
+    by_wall_clock: bool = False,
 ) -> DataFrame:
     """Serve the requests into a log, and store and return one result per request.
 
     Totals are counted from the records as written. All requests are served together, so they
     share one ``duration_ms``. A call with the ``label`` of an earlier one only finishes what that
-    one left undone.
+    one left undone. A message carries its request's time, or ``by_wall_clock`` its own.
     """
     label = label or new_label()
     started = time.monotonic()
-    checked = stage(validate_requests(requests))
-    records = _records(whole_requests(checked), partitions, log.end_offsets(), seed=label)
-    log.append(records, label)
+    checked = checkpoint(validate_requests(requests))
+    messages = _numbered_messages(whole_requests(checked), seed=label)
+    encode = _stamped_records if by_wall_clock else encode_plain_records
+    log.append(encode(route_records(messages, partitions, log.end_offsets())), label)
     duration_ms = _millis_since(started)
 
     stored, is_first = log.batch(label), F.col("seq_number") == 0
@@ -104,7 +113,7 @@ def produce(
 
 
 def produce_to_broker(
-    requests: DataFrame, broker: Broker, partitions: int = DEFAULT_PARTITIONS
+    requests: DataFrame, broker: Broker, partitions: int | None = None
 ) -> DataFrame:
     """Serve the requests into a live broker, by the wall clock; return one result per request.
 
@@ -116,9 +125,9 @@ def produce_to_broker(
     checked = stage(validate_requests(requests))
     ranges = whole_requests(checked)
     failed_topics = []
-    for (topic,) in ranges.select("topic").distinct().collect():
-        own = ranges.where(F.col("topic") == topic)
-        if not _try_write(broker, _records(own, partitions, clock=F.now()), topic):
+    for (topic,) in ranges.select("topic").distinct().toLocalIterator():
+        messages = _numbered_messages(ranges.where(F.col("topic") == topic))
+        if not _try_write(broker, _stamped_records(messages), topic, partitions):
             failed_topics.append(topic)
     written = F.when(~F.col("topic").isin(failed_topics), F.col("requested_count"))
     return _results(checked.withColumn("written", written), _millis_since(started))
@@ -127,20 +136,29 @@ def produce_to_broker(
 def resend_unacknowledged(
     requests: DataFrame, outcomes: DataFrame, log: TopicLog, topics: DataFrame
 ) -> DataFrame:
-    """Produce anew every message of an accepted request that was never acknowledged.
+    """Send every message of an accepted request that was neither acknowledged nor stored.
 
-    What has been appended to the log for a request counts as acknowledged, so a second run sends
-    nothing. Returns how many messages were ``resent`` for each request, and their range.
+    A write may have failed and been stored all the same, so ids that are keys in their topic are
+    skipped. A lost message returns under its own id; only one never attempted gets a new id. A
+    second run sends nothing. Returns how many were ``resent`` for each request, and their range.
     """
     label = new_label()
-    appended = log.appended.read().where("request_id IS NOT NULL").withColumn("ok", F.lit(True))
-    answers = outcomes.unionByName(appended, allowMissingColumns=True)
+    attempts = stage(_unacknowledged_attempts(outcomes, log.read()))
+    appended = log.appended.read().where("request_id IS NOT NULL").select(*_IN_REQUEST)
+    stored = attempts.where("is_stored").select(*_IN_REQUEST).union(appended)
+    answers = outcomes.select(*_IN_REQUEST, "ok").union(stored.withColumn("ok", F.lit(True)))
     ranges = stage(
         missing_sequence_ranges(requests, answers)
         .join(requests.select("request_id", "requested_at"), "request_id")
         .transform(with_partition_count, topics)
     )
-    records = _records(ranges, F.col("partition_count"), log.end_offsets(), seed=label)
+    records = (
+        _numbered_messages(ranges, seed=label)
+        .join(broadcast_if_small(attempts), _IN_REQUEST, "left")
+        .withColumn("id", F.coalesce("message_id", "id"))
+        .transform(route_records, F.col("partition_count"), log.end_offsets())
+        .transform(encode_records)
+    )
     log.append(records, label)
     return (
         log.batch(label)
@@ -153,32 +171,50 @@ def resend_unacknowledged(
     )
 
 
-def _records(
-    ranges: DataFrame,
-    partitions: Column | int,
-    ends: DataFrame | None = None,
-    seed: str = "",
-    clock: Column | None = None,
-) -> DataFrame:
-    """The records for ranges of sequence numbers, dealt out in each topic by request, then number.
+def _unacknowledged_attempts(outcomes: DataFrame, records: DataFrame) -> DataFrame:
+    """Per request and number that failed or went unanswered: its id, and if that ``is_stored``."""
+    keys = ["record_key", "topic"]
+    attempts = outcomes.where("ok IS NOT TRUE")
+    attempts = attempts.withColumn("record_key", F.col("message_id").cast("binary"))
+    held = narrowed_to(records.select(*keys), attempts, keys).groupBy(*keys).count()
+    return (
+        attempts.join(held, keys, "left")
+        .groupBy(*_IN_REQUEST)
+        .agg(F.min("message_id").alias("message_id"), (F.count("count") > 0).alias("is_stored"))
+    )
+
+
+def _numbered_messages(ranges: DataFrame, seed: str = "") -> DataFrame:
+    """The messages for ranges of sequence numbers, numbered in each topic by request and sequence.
 
     Numbering the ranges is enough to number their messages, so no message is shuffled.
     """
-    clock = F.col("requested_at") if clock is None else clock
     order, length = ["request_id", "from_seq"], F.expr("to_seq - from_seq + 1")
     range_count, message_count = ranges.agg(F.count("*"), or_zero(F.sum(length))).first()
     block = sampled_block(ranges, *order, row_count=range_count)
     return (
         with_earlier(ranges, ["topic"], order, block, dealt=earlier_sum(length))
-        .withColumn("time_text", format_rfc3339(clock))
+        .withColumn("time_text", format_rfc3339(F.col("requested_at")))
         .transform(generate_messages, seed, message_count)
-        .withColumns({"number": F.expr("dealt + seq_number - from_seq"), "produced_at": clock})
-        .transform(route_records, partitions, ends)
+        .withColumn("number", F.expr("dealt + seq_number - from_seq"))
+    )
+
+
+def _stamped_records(messages: DataFrame) -> DataFrame:
+    """Encode the messages with a reading of the clock for each."""
+    return (
+        messages.withColumn("produced_at", wall_clock())
+        .withColumn("time_text", format_rfc3339(F.col("produced_at")))
         .transform(encode_plain_records)
+        .withColumn("fetched_at", F.col("produced_at"))
     )
 
 
-def _try_write(broker: Broker, records: DataFrame, topic: str) -> bool:
+def _try_write(broker: Broker, records: DataFrame, topic: str, partitions: int | None) -> bool:
+    if partitions is not None:
+        # The topic's ends are not known here, so a random start keeps small sends from piling up.
+        turn = F.col("number") + random.getrandbits(32)
+        records = route_records(records.withColumn("number", turn), partitions)
     try:
         broker.write(records)
     except (Py4JJavaError, PythonException):

@@ -28,7 +28,7 @@ def republish(
     new. Returns the whole map of positions.
     """
     new_topic = F.concat("old_topic", F.lit(suffix))
-    if target.appended.labels():
+    if target.appended.batch_count():
         copied = target.appended.read().where(F.col("topic") == new_topic)
         log = without_positions(log, copied.select(*_OLD_POSITION).toDF(*POSITION))
     order = ["old_offset", "old_partition"]
@@ -44,7 +44,8 @@ def republish(
 
     # The map follows the log batch by batch, so it also catches up on a run that stopped here.
     position_map = target.side_table("position_map", _POSITION_MAP)
-    for label in target.appended.labels()[len(position_map.labels()) :]:
+    unmapped = range(position_map.batch_count(), target.appended.batch_count())
+    for label in map(target.appended.label_of, unmapped):
         copies = target.batch(label).where("old_topic IS NOT NULL")
         positions = copies.select(*_OLD_POSITION, *POSITION)
         position_map.append(positions.toDF(*POSITION, *_NEW_POSITION), label)

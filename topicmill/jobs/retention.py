@@ -24,7 +24,7 @@ def expire_records(
     a partition that is emptied, and later appends continue from there. If the log has itself been
     expired before, pass its stored ends as ``earlier_ends``.
     """
-    if set(target.appended.labels()) - {_LABEL}:
+    if target.appended.batch_count() > int(target.appended.has(_LABEL)):
         raise ValueError(f"{target.path} already holds other records")
     value_bytes = F.sum(byte_length("record_value"))
     extents = retained_extents(log, topics, value_bytes.alias("bytes"))

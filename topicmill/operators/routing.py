@@ -31,8 +31,7 @@ def route_records(
     also resumes where the last one stopped, so that many small publications don't all favour
     partition 0, unless ``from_first_partition`` asks for that.
     """
-    if isinstance(partitions, int) and partitions < 1:
-        raise ValueError(f"a topic needs at least one partition, not {partitions}")
+    _check_partitions(partitions)
     number = turn = F.col("number")
     if ends is not None and not from_first_partition:
         dealt = ends.groupBy("topic").agg(F.sum("end_offset").alias("_dealt"))
@@ -48,3 +47,28 @@ def route_records(
         .withColumn("record_offset", F.col("record_offset") + or_zero("end_offset"))
         .drop("end_offset")
     )
+
+
+def route_one_topic(
+    numbered: DataFrame, count: int, partitions: int, ends: list[int]
+) -> tuple[DataFrame, list[int]]:
+    """``route_records`` for ``count`` messages of a topic with these ends, and its ends afterwards.
+
+    The ends are part of the expression, so there is no join and no job before the write.
+    """
+    _check_partitions(partitions)
+    ends = ends + [0] * (partitions - len(ends))
+    number, dealt = F.col("number"), sum(ends)
+    partition = ((number + dealt % partitions) % partitions).cast("int")
+    start = F.expr(f"array({', '.join(f'{end}L' for end in ends)})")[partition]
+    places = {"partition_no": partition, "record_offset": start + div(number, partitions)}
+    new_ends = [
+        end + len(range((at - dealt) % partitions, count, partitions)) if at < partitions else end
+        for at, end in enumerate(ends)
+    ]
+    return numbered.withColumns(places).drop("number"), new_ends
+
+
+def _check_partitions(partitions: Column | int) -> None:
+    if isinstance(partitions, int) and partitions < 1:
+        raise ValueError(f"a topic needs at least one partition, not {partitions}")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicmill.jobs import load_test
 from topicmill.jobs import outbox as outbox_jobs
 from topicmill.jobs import produce as producer
 from topicmill.jobs.round_trip import produce_and_consume
@@ -107,11 +108,21 @@ FROM numbered GROUP BY ALL
 """
 
 
+def run_load_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Produce all requests while a group consumes them, and report each one's real latencies.
+
+    Every message gets its own reading of the clock when it is made and when it is received.
+    """
+    requests = read_table(spark, data_dir, "produce_requests")
+    log = TopicLog(spark, scratch_folder(spark, "log"))
+    return load_test.run_load_test(requests, log, "load-test")
+
+
 def resend_unacknowledged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish the accepted requests by appending the messages that were never acknowledged.
+    """Finish the accepted requests by appending the messages that were lost.
 
-    Covers failed, unanswered and never attempted writes alike. One row per request for which
-    anything was sent.
+    Covers failed, unanswered and never attempted writes alike, unless their topic holds them after
+    all. One row per request for which anything was sent.
     """
     requests, outcomes, existing, topics = read_tables(
         spark, data_dir, "produce_requests", "send_outcomes", "topic_log", "topics"
@@ -124,7 +135,10 @@ RESEND_UNACKNOWLEDGED_SQL = f"""
 WITH {REQUESTS}
 SELECT request_id, topic, count(*) AS resent, min(seq_number) AS min_seq, max(seq_number) AS max_seq
 FROM (SELECT request_id, topic, unnest(range(requested_count)) AS seq_number FROM accepted)
-     ANTI JOIN (FROM send_outcomes WHERE ok) USING (request_id, seq_number)
+     ANTI JOIN (FROM send_outcomes o
+                WHERE ok OR EXISTS (FROM topic_log l
+                                    WHERE l.topic = o.topic AND record_key = encode(message_id)))
+     USING (request_id, seq_number)
 GROUP BY ALL
 """
 

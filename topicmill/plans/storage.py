@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from topicmill.jobs import retention
 from topicmill.jobs.archive import Archive
 from topicmill.jobs.backup import dump_log, restore_log
-from topicmill.jobs.message_store import MessageStore, changes_in
+from topicmill.jobs.message_store import MessageStore
 from topicmill.jobs.republish import republish
 from topicmill.plans.shared_sql import MESSAGES, RETENTION
 from topicmill.schemas import POSITION
 from topicmill.sources.scratch import scratch_folder
 from topicmill.sources.tables import read_table, read_tables
 from topicmill.sources.topic_log import TopicLog
+from topicmill.streaming.replay import split_by_day
 
 
 def archive_topics(
@@ -74,12 +75,10 @@ def upsert_message_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per topic and id, showing the version with the latest message time, whenever it arrived.
     """
-    changes = changes_in(read_table(spark, data_dir, "topic_log"))
-    days = sorted(row.fetch_day for row in changes.select("fetch_day").distinct().collect())
+    days = split_by_day(read_table(spark, data_dir, "topic_log"), "fetched_at")
     store = MessageStore(spark, scratch_folder(spark, "store"))
-    for day in days + days[-1:]:
-        store.merge(changes.where(F.col("fetch_day") == day))
-    store.compact()
+    for records in days + days[-1:]:
+        store.merge(records)
     return store.read()
 
 

@@ -5,14 +5,17 @@ way. So each write goes to a hidden folder and is then renamed into place under
 that is already there is not written again. Like Structured Streaming's own checkpoints, this
 needs a file system with atomic renames and one writer at a time.
 
+Batches are numbered without gaps and found by their paths. The folder is not listed, so a write
+costs about the same however many came before it.
+
 Nothing is ever deleted. Folders that a replacement has superseded, and leftovers in
 ``_pending``, are for the storage's own retention rules to remove.
 """
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +24,6 @@ from topicmill.sources import files
 from topicmill.sources.tables import empty_table
 
 _PREFIX = "batch="
-_APPEND = "append"
-_REPLACE = "replace"
 
 
 def new_label() -> str:
@@ -30,21 +31,6 @@ def new_label() -> str:
     return uuid.uuid4().hex
 
 
-class _Batch(NamedTuple):
-    number: int
-    mode: str
-    label: str
-
-    @classmethod
-    def from_folder(cls, name: str) -> "_Batch":
-        number, mode, label = name.removeprefix(_PREFIX).split("-", 2)
-        return cls(int(number), mode, label)
-
-    @property
-    def folder(self) -> str:
-        return f"{_PREFIX}{self.number:010d}-{self.mode}-{self.label}"
-
-
 class BatchTable:
     """A folder of labelled batches, each of which appears whole or not at all."""
 
@@ -53,55 +39,86 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self.file_format = file_format
+        self._known_count = 0
+
+    def batch_count(self) -> int:
+        """How many batches have been written. It is searched for from the last known count."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._folder(number))
+
+        known, step = self._known_count, 1
+        while not is_missing(known + step - 1):
+            known, step = known + step, 2 * step
+        if known == 0 and any(_PREFIX in name for name in files.list_names(self.spark, self.path)):
+            raise RuntimeError(f"{self.path} holds batches, but not {self._folder(0)}")
+        self._known_count = bisect_left(range(known + step - 1), True, known, key=is_missing)
+        return self._known_count
 
-    def labels(self) -> list[str]:
-        """The labels written so far, oldest first."""
-        return [batch.label for batch in self._batches()]
+    def number_of(self, label: str) -> int | None:
+        """The number of the batch with this label. Writes that were stopped leave false leads."""
+        for number in map(int, files.list_names(self.spark, f"{self.path}/_labels/{label}")):
+            if self.label_of(number) == label:
+                return number
+        return None
+
+    def label_of(self, number: int) -> str | None:
+        """The label of the batch with this number."""
+        return self._about(number).get("label")
+
+    def has(self, label: str) -> bool:
+        """Whether the label is taken."""
+        return self.number_of(label) is not None
 
     def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> bool:
         """Add rows to the table. Returns False, having done nothing, if the label is taken."""
-        return self._write(rows, _APPEND, label, partition_by)
+        return self._write(rows, label, partition_by, replaces=False)
 
     def replace(self, rows: DataFrame, label: str) -> bool:
         """Make these rows the table's whole content. They may be computed from the old content."""
-        return self._write(rows, _REPLACE, label, ())
+        return self._write(rows, label, (), replaces=True)
 
     def read(self) -> DataFrame:
         """The current content: the last replacement and all that was appended since."""
-        return self._load(self._live_batches())
+        return self.read_numbers(self._live_batches())
 
     def read_batches(self, *labels: str) -> DataFrame:
         """The rows that were written under these labels."""
-        return self._load([batch for batch in self._batches() if batch.label in labels])
-
-    def _batches(self) -> list[_Batch]:
-        names = files.list_names(self.spark, self.path)
-        return [_Batch.from_folder(name) for name in names if name.startswith(_PREFIX)]
-
-    def _live_batches(self) -> list[_Batch]:
-        batches = self._batches()
-        first = max((batch.number for batch in batches if batch.mode == _REPLACE), default=0)
-        return [batch for batch in batches if batch.number >= first]
+        numbers = map(self.number_of, labels)
+        return self.read_numbers([number for number in numbers if number is not None])
 
-    def _load(self, batches: list[_Batch]) -> DataFrame:
-        if not batches:
+    def read_numbers(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of the batches with these numbers."""
+        if not numbers:
             return empty_table(self.spark, self.schema)
-        folders = [f"{self.path}/{batch.folder}" for batch in batches]
+        folders = list(map(self._folder, numbers))
         rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
         return rows.drop("batch")
 
-    def _write(self, rows: DataFrame, mode: str, label: str, partition_by: Sequence[str]) -> bool:
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{_PREFIX}{number:010d}"
+
+    def _about(self, number: int) -> dict:
+        return files.read_note(self.spark, f"{self._folder(number)}/_about") or {}
+
+    def _live_batches(self) -> range:
+        count = self.batch_count()
+        return range(self._about(count - 1)["first_live"] if count else 0, count)
+
+    def _write(
+        self, rows: DataFrame, label: str, partition_by: Sequence[str], replaces: bool
+    ) -> bool:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label may hold only letters, digits, - and _, not {label!r}")
-        before = self._batches()
-        if any(batch.label == label for batch in before):
+        if self.has(label):
             return False
-        pending = f"{self.path}/_pending/{new_label()}"
+        live, pending = self._live_batches(), f"{self.path}/_pending/{new_label()}"
         rows.write.partitionBy(*partition_by).save(pending, self.file_format)
-        if self._batches() != before:
-            raise RuntimeError(f"another writer changed {self.path}; nothing was added")
-        batch = _Batch(before[-1].number + 1 if before else 0, mode, label)
-        files.rename(self.spark, pending, f"{self.path}/{batch.folder}")
+        about = {"label": label, "first_live": live.stop if replaces else live.start}
+        files.write_note(self.spark, f"{pending}/_about", about)
+        files.make_folder(self.spark, f"{self.path}/_labels/{label}/{live.stop}")
+        # This fails, and adds nothing, if another writer has taken the number meanwhile.
+        files.rename(self.spark, pending, self._folder(live.stop))
         return True
 
 
@@ -139,7 +156,7 @@ class MergeTable(BatchTable):
     def read(self) -> DataFrame:
         """One row per key."""
         batches = self._live_batches()
-        stored = self._load(batches)
+        stored = self.read_numbers(batches)
         return self.combine(stored) if len(batches) > 1 else stored
 
     def read_matching(self, other: DataFrame, on: list[str]) -> DataFrame:

@@ -5,6 +5,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.times import wall_clock
+
 # Writes wait for the partition's leader and are compressed with Snappy. The client allows its
 # own deduplication only when all replicas acknowledge.
 _WRITE_OPTIONS = {
@@ -23,10 +25,12 @@ class Broker:
     connector: str = "kafka"
 
     def write(self, records: DataFrame) -> None:
-        """Send records to their topics and partitions. The broker assigns the offsets."""
-        rows = records.selectExpr(
-            "topic", "partition_no AS partition", "record_key AS key", "record_value AS value"
-        )
+        """Send records to their topics. The broker assigns the offsets.
+
+        Without a ``partition_no``, the client spreads them by key over the partitions there are.
+        """
+        partition = ["partition_no AS partition"] if "partition_no" in records.columns else []
+        rows = records.selectExpr("topic", *partition, "record_key AS key", "record_value AS value")
         rows.write.save(format=self.connector, mode="append", **self._options(_WRITE_OPTIONS))
 
     def read(self, spark: SparkSession, topics: str) -> DataFrame:
@@ -56,5 +60,5 @@ def _as_log(rows: DataFrame) -> DataFrame:
         F.col("value").alias("record_value"),
         F.col("timestamp").alias("record_ts"),
         F.col("timestampType").alias("ts_type"),
-        F.current_timestamp().alias("fetched_at"),
+        wall_clock().alias("fetched_at"),
     )

@@ -1,4 +1,7 @@
-"""Folder operations on any file system that Hadoop supports. Nothing here deletes."""
+"""Folders and small notes on any file system that Hadoop supports. Nothing here deletes."""
+
+import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -25,13 +28,37 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not taken yet."""
+    """Give a file or folder a name that is not taken yet."""
     file_system, old = _locate(spark, source)
     _, new = _locate(spark, target)
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def write_note(spark: SparkSession, path: str, content: object) -> None:
+    """Store a small JSON value in a new file, which appears whole or not at all."""
+    draft = f"{path}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> object:
+    """What ``write_note`` stored there, or None."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,11 +1,39 @@
 """The input tables: one Parquet file or folder each, always read with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicmill.schemas import TABLES
 
+# A long backlog is committed in steps, so that a restart repeats little work.
+MAX_BATCH_BYTES = 2**40
+
+
+class Selection(str):
+    """The path of a data folder of which only some ``topics`` or ``groups`` are to be read.
+
+    It can stand for the folder in any query, and filters every table that has such a column.
+    """
+
+    wanted: dict[str, Sequence[str]]
+
+    def __new__(cls, data_dir: str, topics: Sequence[str] = (), groups: Sequence[str] = ()):
+        selection = super().__new__(cls, data_dir)
+        selection.wanted = {"topic": topics, "group_id": groups}
+        return selection
+
+
+def selected(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Those of a table's rows that a ``Selection`` asks for; for a plain path, all."""
+    wanted = data_dir.wanted if isinstance(data_dir, Selection) else {}
+    for column, values in wanted.items():
+        if values and column in rows.columns:
+            rows = rows.where(F.col(column).isin(*values))
+    return rows
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies in a data folder."""
@@ -14,7 +42,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A snapshot of the named table: files added later are not seen."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return selected(spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)), data_dir)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

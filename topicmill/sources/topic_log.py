@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.schemas import PARTITION, TOPIC_LOG, column_names
-from topicmill.sources.batch_table import BatchTable
+from topicmill.sources import files
+from topicmill.sources.batch_table import BatchTable, new_label
 
 # Where a record came from. These stand beside it, never in its value, and are null where they
 # do not apply.
@@ -13,6 +14,7 @@ _ORIGIN = (
     "old_topic string, old_partition int, old_offset bigint"
 )
 _END_OFFSETS = "topic string, partition_no int, end_offset bigint"
+_NOTED_TOPICS = 256
 
 
 class TopicLog:
@@ -55,15 +57,43 @@ class TopicLog:
         The answer is stored under the number of batches it covers, so that each record is read
         for this purpose only once, however often the log is appended to.
         """
-        batches, stored = self.appended.labels(), self.stored_ends.labels()
-        if not batches and not stored and self.base is None:
+        batches, stored = self.appended.batch_count(), self.stored_ends.batch_count()
+        if stored:
+            covered = int(self.stored_ends.label_of(stored - 1))
+            unseen = self.appended.read_numbers(range(covered, batches))
+        elif batches or self.base is not None:
+            unseen = self.read()
+        else:
             return None
-        unseen = self.appended.read_batches(*batches[int(stored[-1]) :]) if stored else self.read()
         reached = unseen.select(*PARTITION, F.col("record_offset") + 1)
         self.store_end_offsets(self.stored_ends.read().union(reached))
         return self.stored_ends.read()
 
+    def ends_of(self, topic: str) -> list[int]:
+        """One topic's next offsets by partition. After ``append_dealt`` this needs no Spark job."""
+        noted = self._noted_ends()
+        if topic in noted:
+            return noted[topic]
+        if (ends := self.end_offsets()) is None:
+            return []
+        found = dict(ends.where(F.col("topic") == topic).drop("topic").collect())
+        return [found.get(partition, 0) for partition in range(max(found, default=-1) + 1)]
+
+    def append_dealt(self, records: DataFrame, topic: str, new_ends: list[int]) -> None:
+        """Append records of one topic, and note the ends that the caller knows they lead to."""
+        others = [noted for noted in self._noted_ends().items() if noted[0] != topic]
+        self.append(records, new_label())
+        recent = dict([(topic, new_ends), *others[: _NOTED_TOPICS - 1]])
+        files.write_note(self.spark, self._note_path(), recent)
+
+    def _noted_ends(self) -> dict[str, list[int]]:
+        return files.read_note(self.spark, self._note_path()) or {}
+
+    def _note_path(self) -> str:
+        """Named for the number of batches, so that any other append makes the note obsolete."""
+        return f"{self.path}/_noted_ends/{self.appended.batch_count()}"
+
     def store_end_offsets(self, ends: DataFrame) -> None:
         """Record each partition's highest ``end_offset``, which outlasts its records."""
         highest = ends.groupBy(*PARTITION).agg(F.max("end_offset").alias("end_offset"))
-        self.stored_ends.replace(highest, str(len(self.appended.labels())))
+        self.stored_ends.replace(highest, str(self.appended.batch_count()))

@@ -1,29 +1,42 @@
 """Raise an alert for each acknowledged message that does not show up in the log in time."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicmill.functions.numbers import BIGINT_MAX, floor_div
+from topicmill.functions.numbers import floor_div
 from topicmill.functions.times import MINUTE
+from topicmill.sources import files
 from topicmill.sources.batch_table import BatchTable
 from topicmill.streaming.job import StreamJob, batch_label
 
-_EVENTS = "topic string, key binary, request_id bigint, at bigint, state string"
+_EVENTS = "topic string, key binary, request_id bigint, at bigint, batch_id bigint, kind string"
 _ALERTS = (
     "message_id string, topic string, request_id bigint, started_at timestamp, deadline timestamp"
 )
-# An event is a sighting of a record, or an acknowledged write in one of three states.
-_SIGHTING, _WAITING, _OVERDUE, _SETTLED = "sighting", "waiting", "overdue", "settled"
+# An event is a sighting of a record, an acknowledged write, or the mere time of any other write.
+_SIGHTING, _WRITE, _TICK = "sighting", "write", "tick"
 _CLOSING_LABEL = "closed"
+_ETERNITY = 2**62
+
+
+class _Clocks(NamedTuple):
+    """How far either stream has come, and the first batch whose events can still matter."""
+
+    writes: int = -_ETERNITY
+    records: int = -_ETERNITY
+    first_batch: int = 0
 
 
 class DeliveryDeadlines(StreamJob):
     """Match send outcomes, arriving by start time, with records, arriving by fetch time.
 
     A write is met by a record of its topic with its id as key, fetched at most ``limit``
-    microseconds after its start. Either stream may run ahead of the other. Each micro-batch hands
-    the next only the writes still waiting and the records that a coming write could need.
+    microseconds after its start. Either stream may run ahead of the other, or stand still. Events
+    are stored once, as they arrive. A write is judged once, when the records have passed its
+    deadline, and a batch that both streams have left behind is never read again.
 
     Spark's stream-stream outer join would hold every copy of a frequent key in one task's state,
     and could not give up its last rows when the streams end.
@@ -32,7 +45,7 @@ class DeliveryDeadlines(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, limit: int = MINUTE):
         super().__init__(spark, folder)
         self.limit = limit
-        self._carried = BatchTable(spark, f"{folder}/carried", _EVENTS)
+        self._events = BatchTable(spark, f"{folder}/events", _EVENTS)
         self._alerts = BatchTable(spark, f"{folder}/alerts", _ALERTS)
 
     def result(self) -> DataFrame:
@@ -42,81 +55,90 @@ class DeliveryDeadlines(StreamJob):
     def close(self) -> None:
         """Declare the stopped streams ended for good: whatever still waits is overdue."""
         super().close()
-        for label in self._carried.labels()[-1:]:
-            self._raise_alerts(_OVERDUE, label)
-        self._raise_alerts(_WAITING, _CLOSING_LABEL)
+        batches = self._events.batch_count()
+        if batches:
+            self._judge_batch(batches - 1)
+        last = self._clocks_after(batches - 1)
+        alerts = self._overdue(last, last._replace(records=_ETERNITY), batches)
+        self._alerts.append(alerts, _CLOSING_LABEL)
 
     def _writer(self, outcomes: DataFrame, records: DataFrame) -> DataStreamWriter:
-        if _CLOSING_LABEL in self._alerts.labels():
+        if self._alerts.has(_CLOSING_LABEL):
             raise RuntimeError(f"the streams in {self.folder} were closed and cannot go on")
-        writes = outcomes.where("ok").select(
+        writes = outcomes.select(
             "topic",
-            F.col("message_id").cast("binary").alias("key"),
+            F.when(F.col("ok"), F.col("message_id").cast("binary")).alias("key"),
             "request_id",
             F.unix_micros("started_at").alias("at"),
-            F.lit(_WAITING).alias("state"),
+            F.when(F.col("ok"), _WRITE).otherwise(_TICK).alias("kind"),
         )
         sightings = records.select(
             "topic",
             F.col("record_key").alias("key"),
             F.unix_micros("fetched_at").alias("at"),
-            F.lit(_SIGHTING).alias("state"),
+            F.lit(_SIGHTING).alias("kind"),
         )
         events = writes.unionByName(sightings, allowMissingColumns=True)
-        return events.writeStream.foreachBatch(self._match_batch)
+        return events.writeStream.foreachBatch(self._take_batch)
+
+    def _take_batch(self, arrived: DataFrame, batch_id: int) -> None:
+        events = arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._events.append(events, batch_label(batch_id))
+        self._judge_batch(batch_id)
+
+    def _judge_batch(self, batch_id: int) -> None:
+        before, now = self._clocks_after(batch_id - 1), self._clocks_after(batch_id)
+        self._alerts.append(self._overdue(before, now, batch_id), batch_label(batch_id))
 
-    def _match_batch(self, arrived: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        self._carried.replace(self._advance(arrived.unionByName(self._carried.read())), label)
-        self._raise_alerts(_OVERDUE, label)
+    def _clocks_after(self, batch_id: int) -> _Clocks:
+        """Worked out from the batch's own events, once."""
+        if batch_id < 0:
+            return _Clocks()
+        path = f"{self.folder}/clocks/{batch_id}"
+        if noted := files.read_note(self.spark, path):
+            return _Clocks(*noted)
+        events = self._events.read_numbers([batch_id])
+        newest = dict(events.groupBy(F.col("kind") == _SIGHTING).max("at").collect())
+        writes, records, first = self._clocks_after(batch_id - 1)
+        writes = max(writes, newest.get(False, writes))
+        records = max(records, newest.get(True, records))
+        horizon = min(writes, records - self.limit)
+        while first < batch_id and max(self._clocks_after(first)[:2]) < horizon:
+            first += 1
+        files.write_note(self.spark, path, [writes, records, first])
+        return _Clocks(writes, records, first)
 
-    def _advance(self, events: DataFrame) -> DataFrame:
-        """The writes that have just become overdue, and the events that still matter."""
-        at, state = F.col("at"), F.col("state")
-        is_sighting = state == _SIGHTING
-        clocks = events.agg(F.max(F.when(~is_sighting, at)), F.max(F.when(is_sighting, at))).first()
-        write_clock, record_clock = (-BIGINT_MAX if clock is None else clock for clock in clocks)
+    def _overdue(self, before: _Clocks, now: _Clocks, batch_id: int) -> DataFrame:
+        """The unmet writes whose deadline has just passed, or which arrived after it had."""
+        at, kind, is_new = F.col("at"), F.col("kind"), F.col("batch_id") == batch_id
+        events = self._events.read_numbers(range(before.first_batch, self._events.batch_count()))
+        # The newest writes may be delivered once more, and must then be recognised.
+        recent = (at >= min(before.writes, before.records - self.limit)) | is_new
+        due = (
+            events.where((kind == _WRITE) & recent & (at < now.records - self.limit))
+            .groupBy("key", "topic", "request_id", "at")
+            .agg(F.min("batch_id").alias("batch_id"))
+            .where((at >= before.records - self.limit) | is_new)
+        )
 
         # A span of `limit` that holds any record of a slot holds the slot's first or last one.
         slots = (
-            events.where(is_sighting)
+            events.where((kind == _SIGHTING) & recent & (at <= now.writes + self.limit))
             .groupBy("key", "topic", floor_div(at, self.limit))
             .agg(F.min(at).alias("first"), F.max(at).alias("last"))
         )
         deadline = at + self.limit
         in_time = F.col("first").between(at, deadline) | F.col("last").between(at, deadline)
-        new_state = (
-            F.when(F.bool_or(F.col("settled") | in_time), _SETTLED)
-            .when(deadline < record_clock, _OVERDUE)
-            .otherwise(_WAITING)
-        )
-        writes = (
-            events.where(~is_sighting)
-            .groupBy("key", "topic")
-            .agg(
-                F.max("request_id").alias("request_id"),
-                F.max(at).alias("at"),
-                F.bool_or(state != _WAITING).alias("settled"),
-            )
-            .join(slots, ["key", "topic"], "left")
+        return (
+            due.join(slots, ["key", "topic"], "left")
             .groupBy("key", "topic", "request_id", "at")
-            .agg(new_state.alias("state"))
-            # The newest writes may be delivered once more, and must then be recognised.
-            .where((state != _SETTLED) | (at >= write_clock))
-        )
-        recent = events.where(is_sighting & (at >= min(write_clock, record_clock)))
-        return writes.unionByName(recent)
-
-    def _raise_alerts(self, state: str, label: str) -> None:
-        alerts = (
-            self._carried.read()
-            .where(F.col("state") == state)
+            .agg(F.bool_or(in_time).alias("met"))
+            .where("met IS NOT TRUE")
             .select(
                 F.col("key").cast("string").alias("message_id"),
                 "topic",
                 "request_id",
-                F.timestamp_micros("at").alias("started_at"),
-                F.timestamp_micros(F.col("at") + self.limit).alias("deadline"),
+                F.timestamp_micros(at).alias("started_at"),
+                F.timestamp_micros(deadline).alias("deadline"),
             )
         )
-        self._alerts.append(alerts, label)

@@ -2,19 +2,20 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from topicmill.functions.numbers import BIGINT_MAX
 from topicmill.functions.text import byte_length
-from topicmill.functions.times import MINUTE, SECOND, micros_between, period_start
+from topicmill.functions.times import MINUTE, SECOND, micros_between, period_number, period_start
 from topicmill.operators.decode import decode_records, messages, timed_messages
-from topicmill.schemas import column_names
+from topicmill.schemas import TOPIC_LOG, column_names
 from topicmill.sources.batch_table import BatchTable, MergeTable
-from topicmill.streaming.job import StreamJob, labelled_batches
+from topicmill.streaming.job import StreamJob, batch_label, labelled_batches
 
 # How far fetch times may run backwards between micro-batches before a record counts as late.
-DEFAULT_DELAY = "1 minute"
+DEFAULT_DELAY = MINUTE
 
 
 class Throughput(StreamJob):
@@ -58,104 +59,120 @@ class Throughput(StreamJob):
 class LatencyWindows(StreamJob):
     """Each topic's latency over ten minutes of fetch time, sliding by five.
 
-    A window is stored whenever it changes, so the newest ones show while they are still filling.
+    Like ``Throughput`` it adds to its output table. So the newest windows show while they are
+    still filling, and a record counts however late it comes.
     """
 
     _SCHEMA = (
         "topic string, window_start timestamp, messages bigint, slow_messages bigint, "
-        "mean_us double, max_us bigint"
+        "total_us double, max_us bigint"
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, slow_above: int = SECOND, delay: str = DEFAULT_DELAY
-    ):
+    def __init__(self, spark: SparkSession, folder: str, slow_above: int = SECOND):
         super().__init__(spark, folder)
         self.slow_above = slow_above
-        self.delay = delay
-        self._windows = MergeTable(spark, f"{folder}/windows", self._SCHEMA, self._fullest)
+        self._windows = MergeTable(spark, f"{folder}/windows", self._SCHEMA, self._add_up)
 
     def result(self) -> DataFrame:
         """One row per topic and window with timed messages."""
-        return self._windows.read()
+        counts = "topic", "window_start", "messages", "slow_messages"
+        return self._windows.read().selectExpr(*counts, "total_us / messages AS mean_us", "max_us")
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
         latency = F.col("latency_us")
-        windows = (
-            timed_messages(records)
-            .withWatermark("fetched_at", self.delay)
-            .groupBy("topic", F.window("fetched_at", "10 minutes", "5 minutes"))
-            .agg(
-                F.count("*").alias("messages"),
-                F.count_if(latency > self.slow_above).alias("slow_messages"),
-                F.avg(latency).alias("mean_us"),
-                F.max(latency).alias("max_us"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .select(*column_names(self._SCHEMA))
-        )
-        return windows.writeStream.outputMode("update").foreachBatch(
-            labelled_batches(self._windows.merge)
+        windows = timed_messages(records).select(
+            "topic",
+            F.window("fetched_at", "10 minutes", "5 minutes")["start"].alias("window_start"),
+            F.lit(1).alias("messages"),
+            (latency > self.slow_above).cast("bigint").alias("slow_messages"),
+            latency.cast("double").alias("total_us"),
+            latency.alias("max_us"),
         )
-
-    def _settings(self) -> dict[str, str]:
-        # Without new records no window changes, and eviction can wait for the next batch.
-        return super()._settings() | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        return windows.writeStream.foreachBatch(labelled_batches(self._windows.merge))
 
     @staticmethod
-    def _fullest(windows: DataFrame) -> DataFrame:
-        """A window only gains messages, so its fullest version is its newest."""
-        newest = F.max(F.struct("messages", "slow_messages", "mean_us", "max_us")).alias("newest")
-        keys = ["topic", "window_start"]
-        return windows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+    def _add_up(windows: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ["messages", "slow_messages", "total_us"])
+        slowest = F.max("max_us").alias("max_us")
+        return windows.groupBy("topic", "window_start").agg(*totals, slowest)
 
 
 class _FinalWindows(StreamJob):
     """A job that writes each window once, when the watermark has passed it.
 
-    The last windows of a stream never see that happen. ``close`` takes them from Spark's state.
+    The watermark trails the latest fetch time by ``delay`` microseconds. Spark's own would drop
+    the records behind it without a trace. Here they go to a table of ``late_records``, and the open
+    windows are handed from one micro-batch to the next with the watermark.
     """
 
     _SCHEMA: str
     _CLOSING_LABEL = "closed"
 
-    def __init__(self, spark: SparkSession, folder: str, delay: str):
+    def __init__(self, spark: SparkSession, folder: str, delay: int):
         super().__init__(spark, folder)
         self.delay = delay
         self._output = BatchTable(spark, f"{folder}/output", self._SCHEMA)
+        self._windows = BatchTable(spark, f"{folder}/windows", f"{self._SCHEMA}, watermark bigint")
+        self._late = BatchTable(spark, f"{folder}/late", TOPIC_LOG)
 
     def result(self) -> DataFrame:
         """The rows of all finished windows."""
         return self._output.read()
 
-    def close(self) -> None:
-        """Declare the stopped stream ended for good, and write the windows that are still open.
+    def late_records(self) -> DataFrame:
+        """The records that came too late to count, as they were."""
+        return self._late.read()
 
-        After a crash this fails until the job has run again.
-        """
+    def close(self) -> None:
+        """Declare the stopped stream ended for good, and write the windows that are still open."""
         super().close()
-        labels = self._output.labels()
-        if labels and self._CLOSING_LABEL not in labels:
-            # An older state would still hold windows that the last batch has written.
-            state = self.spark.read.load(self.checkpoint, "statestore", batchId=len(labels) - 1)
-            self._output.append(self._report(self._open_windows(state)), self._CLOSING_LABEL)
+        if batches := self._windows.batch_count():
+            self._write_finished(self._windows.label_of(batches - 1))
+        still_open = self._windows.read().where(self._last_instant() >= self._watermark())
+        self._output.append(self._report(still_open.drop("watermark")), self._CLOSING_LABEL)
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        if self._CLOSING_LABEL in self._output.labels():
+        if self._output.has(self._CLOSING_LABEL):
             raise RuntimeError(f"the stream in {self.folder} was closed and cannot go on")
-        finished = self._report(self._windows(records.withWatermark("fetched_at", self.delay)))
-        return finished.writeStream.foreachBatch(labelled_batches(self._output.append))
+        return records.writeStream.foreachBatch(self._take_batch)
+
+    def _take_batch(self, records: DataFrame, batch_id: int) -> None:
+        label, watermark = batch_label(batch_id), self._watermark()
+        is_late = self._due_by(F.col("fetched_at")) < watermark
+        self._late.append(records.where(is_late), label)
+        timely = records.where(~is_late)
+        timely = timely.withColumn("watermark", F.unix_micros("fetched_at") - self.delay)
+        still_open = self._windows.read().where(self._last_instant() >= watermark)
+        self._windows.replace(self._merged(self._pieces(timely).unionByName(still_open)), label)
+        self._write_finished(label)
+
+    def _write_finished(self, label: str) -> None:
+        finished = self._windows.read().where(self._last_instant() < self._watermark())
+        self._output.append(self._report(finished.drop("watermark")), label)
+
+    def _watermark(self) -> int:
+        latest = F.coalesce(F.max("watermark"), F.lit(-BIGINT_MAX))
+        return self._windows.read().agg(latest).first()[0]
+
+    @abstractmethod
+    def _pieces(self, records: DataFrame) -> DataFrame:
+        """What the records add to their windows, in the columns of a window."""
 
     @abstractmethod
-    def _windows(self, records: DataFrame) -> DataFrame:
-        """The streaming aggregation."""
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        """One row per window."""
 
     @abstractmethod
-    def _open_windows(self, state: DataFrame) -> DataFrame:
-        """The state's rows in the columns of ``_windows``."""
+    def _last_instant(self) -> Column:
+        """The last microsecond at which a window can take a record."""
 
     @abstractmethod
+    def _due_by(self, fetched_at: Column) -> Column:
+        """The highest watermark at which no window that this record could join is finished."""
+
     def _report(self, windows: DataFrame) -> DataFrame:
         """The output rows for finished windows."""
+        return windows
 
 
 class RejectAlerts(_FinalWindows):
@@ -168,6 +185,7 @@ class RejectAlerts(_FinalWindows):
         "topic string, window_start timestamp, records bigint, rejects bigint, "
         "first_reject_at timestamp"
     )
+    _LENGTH = 5 * MINUTE
 
     def __init__(
         self,
@@ -175,40 +193,45 @@ class RejectAlerts(_FinalWindows):
         folder: str,
         min_rejects: int = 3,
         one_in: int = 5,
-        delay: str = DEFAULT_DELAY,
+        delay: int = DEFAULT_DELAY,
     ):
         super().__init__(spark, folder, delay)
         self.min_rejects = min_rejects
         self.one_in = one_in
 
-    def _windows(self, records: DataFrame) -> DataFrame:
-        rejected_at = F.when(F.col("error").isNotNull(), F.col("fetched_at"))
-        return (
-            decode_records(records)
-            .groupBy("topic", F.window("fetched_at", "5 minutes"))
-            .agg(
-                F.count("*").alias("records"),
-                F.count("error").alias("rejects"),
-                F.min(rejected_at).alias("first_reject_at"),
-            )
+    def _pieces(self, records: DataFrame) -> DataFrame:
+        is_reject = F.col("error").isNotNull()
+        return decode_records(records).select(
+            "topic",
+            period_start("fetched_at", self._LENGTH).alias("window_start"),
+            F.lit(1).alias("records"),
+            is_reject.cast("bigint").alias("rejects"),
+            F.when(is_reject, F.col("fetched_at")).alias("first_reject_at"),
+            "watermark",
+        )
+
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("topic", "window_start").agg(
+            F.sum("records").alias("records"),
+            F.sum("rejects").alias("rejects"),
+            F.min("first_reject_at").alias("first_reject_at"),
+            F.max("watermark").alias("watermark"),
         )
 
-    def _open_windows(self, state: DataFrame) -> DataFrame:
-        values = _state_values("records bigint, rejects bigint, first_reject_at timestamp")
-        return state.select("key", values).select("key.*", "value.*")
+    def _last_instant(self) -> Column:
+        return self._due_by(F.col("window_start"))
+
+    def _due_by(self, fetched_at: Column) -> Column:
+        return F.unix_micros(period_start(fetched_at, self._LENGTH)) + self._LENGTH - 1
 
     def _report(self, windows: DataFrame) -> DataFrame:
         rejects = F.col("rejects")
-        return (
-            windows.where(rejects >= self.min_rejects)
-            .where(rejects * self.one_in >= F.col("records"))
-            .withColumn("window_start", F.col("window.start"))
-            .select(*column_names(self._SCHEMA))
-        )
+        is_large_share = rejects * self.one_in >= F.col("records")
+        return windows.where((rejects >= self.min_rejects) & is_large_share)
 
 
 class TrafficBursts(_FinalWindows):
-    """Bursts of messages per topic and source; a pause longer than ``gap`` ends one."""
+    """Bursts of messages per topic and source; a pause of over ``gap`` microseconds ends one."""
 
     _SCHEMA = (
         "topic string, source string, first_at timestamp, last_at timestamp, messages bigint, "
@@ -216,40 +239,43 @@ class TrafficBursts(_FinalWindows):
     )
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap: str = "30 seconds", delay: str = DEFAULT_DELAY
+        self, spark: SparkSession, folder: str, gap: int = 30 * SECOND, delay: int = DEFAULT_DELAY
     ):
         super().__init__(spark, folder, delay)
         self.gap = gap
 
-    def _windows(self, records: DataFrame) -> DataFrame:
-        return (
-            messages(records)
-            .groupBy(F.session_window("fetched_at", self.gap), "topic", "source")
-            .agg(
-                F.min("fetched_at").alias("first_at"),
-                F.max("fetched_at").alias("last_at"),
-                F.count("*").alias("messages"),
-                F.count_if(F.col("seq_number") == 0).alias("sequence_starts"),
-                F.max("seq_number").alias("max_seq"),
-            )
+    def _pieces(self, records: DataFrame) -> DataFrame:
+        """No pause fits inside a slot as long as the gap, so a busy source shrinks to few rows."""
+        single = messages(records).select(
+            "topic",
+            "source",
+            F.col("fetched_at").alias("first_at"),
+            F.col("fetched_at").alias("last_at"),
+            F.lit(1).alias("messages"),
+            (F.col("seq_number") == 0).cast("bigint").alias("sequence_starts"),
+            F.col("seq_number").alias("max_seq"),
+            "watermark",
         )
+        return self._add_up(single.withColumn("burst", period_number("last_at", self.gap)))
 
-    def _open_windows(self, state: DataFrame) -> DataFrame:
-        session = "session_window struct<start timestamp, end timestamp>"
-        return state.select(_state_values(f"{session}, {self._SCHEMA}")).select("value.*")
-
-    def _report(self, windows: DataFrame) -> DataFrame:
-        return windows.drop("session_window")
-
-    def _settings(self) -> dict[str, str]:
-        # Each task merges its own sessions first, so a busy source is not shuffled row by row.
-        merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-        return super()._settings() | {merge_early: "true"}
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("topic", "source").orderBy("first_at")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        after_pause = F.unix_micros("first_at") > F.max(self._last_instant()).over(earlier)
+        marked = pieces.withColumn("after_pause", after_pause)
+        return self._add_up(marked.withColumn("burst", F.count_if("after_pause").over(in_order)))
 
+    @staticmethod
+    def _add_up(pieces: DataFrame) -> DataFrame:
+        totals = pieces.groupBy("topic", "source", "burst").agg(
+            F.min("first_at").alias("first_at"),
+            *(F.max(name).alias(name) for name in ["last_at", "max_seq", "watermark"]),
+            *(F.sum(name).alias(name) for name in ["messages", "sequence_starts"]),
+        )
+        return totals.drop("burst")
 
-def _state_values(fields: str) -> Column:
-    """Name the fields of a state row by position; Spark names them all after their function.
+    def _last_instant(self) -> Column:
+        return F.unix_micros("last_at") + self.gap
 
-    For counts, minima and maxima the state holds just the aggregates' values, in their order.
-    """
-    return F.col("value").cast(f"struct<{fields}>").alias("value")
+    def _due_by(self, fetched_at: Column) -> Column:
+        return F.unix_micros(fetched_at)
