@@ -47,8 +47,8 @@ class LanguageModel(NamedTuple):
 
 def train_language_model(
     labelled: DataFrame,
-    max_documents: int = 8_000,
-    max_chars: int = 20_000_000,
+    max_documents: int = 5_000,
+    max_chars: int = 10_000_000,
     learner: Ftrl = Ftrl(),
 ) -> LanguageModel:
     """Learn the values of ``lang`` from at most ``max_documents`` texts with ``max_chars`` in all.

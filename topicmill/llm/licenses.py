@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.columns import ascii_lower, constant, let, matches, whole_text
+from topicmill.functions.evaluation import let
+from topicmill.llm.columns import ascii_lower, constant, matches, whole_text
 from topicmill.llm.license_templates import TEMPLATES, Template
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

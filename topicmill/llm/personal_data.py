@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.evaluation import fenced
-from topicmill.llm.columns import let, matches, packed, whole_text, with_text
+from topicmill.functions.evaluation import fenced, let
+from topicmill.llm.columns import matches, packed, whole_text, with_text
 from topicmill.llm.identifiers import IDENTIFIERS, Identifier, find_identifiers
 from topicmill.llm.spans import Slicer, covered_before, locate, replace_spans, slicing
 from topicmill.operators.joins import join_lookup, narrowed_to

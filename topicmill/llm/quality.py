@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.evaluation import fenced
-from topicmill.llm.columns import WORD, count_matches, let, matches, packed, whole_text, with_text
+from topicmill.functions.evaluation import fenced, let
+from topicmill.llm.columns import WORD, count_matches, matches, packed, whole_text, with_text
 
 SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?:\s|$)|[。！？]"""

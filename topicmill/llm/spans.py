@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicmill.llm.columns import let, matches, running
+from topicmill.functions.evaluation import let
+from topicmill.llm.columns import matches, running
 
 Slicer = Callable[[Column, Column], Column]
 _TO_THE_END = 2**28

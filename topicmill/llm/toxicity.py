@@ -23,7 +23,7 @@ _SCORE_BINS = 100
 
 
 def assess_toxicity(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_chars: int = 40_000_000
+    docs: DataFrame, labels: DataFrame, max_documents: int = 8_000, max_chars: int = 16_000_000
 ) -> DataFrame:
     """For every row: ``doc_id``, ``lang``, ``score``, its language's ``threshold`` and ``flagged``.
 
@@ -46,7 +46,7 @@ def assess_toxicity(
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_chars: int = 40_000_000
+    docs: DataFrame, labels: DataFrame, max_documents: int = 8_000, max_chars: int = 16_000_000
 ) -> TextCnn:
     """Fit the network on at most ``max_documents`` whole texts with ``max_chars`` in all."""
     texts, toxic = training_sample(docs, _one_label_each(labels), max_documents, max_chars)
