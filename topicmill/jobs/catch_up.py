@@ -30,7 +30,7 @@ class GroupCatchUp:
         The starts, the outcomes and the new positions are written in that order under the run's
         number. A run that stopped between them is finished by the next, which repeats nothing.
         """
-        label = f"run-{len(self.positions.labels()) + 1}"
+        label = f"run-{self.positions.batch_count() + 1}"
         self._starts.replace(self._find_starts(log, groups, commits), label)
         starts = self._starts.read()
 
