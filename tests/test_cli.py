@@ -116,3 +116,15 @@ def test_a_command_gives_the_result_of_its_query(spark, command, tmp_path, odd_d
 def test_a_result_is_shown_unless_it_is_written(command, odd_dir, capsys):
     cli.main(["query", "end_offsets", odd_dir])
     assert "|start_offset|" in capsys.readouterr().out
+
+
+def test_a_query_takes_topics_groups_and_its_own_parameters(command, data_dir, spark):
+    group, topic = rows(QUERIES["consumer_lag"](spark, data_dir), "group_id", "topic")[0]
+    peek = command("query", "peek_topics", data_dir, "--topic", topic, "--count", 2)
+    assert rows(peek, "topic", "place") == [(topic, 1), (topic, 2)]
+    lag = command("query", "consumer_lag", data_dir, "--group", group)
+    assert set(rows(lag, "group_id")) == {(group,)}
+    found = rows(command("query", "search_messages", data_dir, "--phrase", "payload 12"), "payload")
+    assert found and all("payload 12" in payload for (payload,) in found)
+    with pytest.raises(SystemExit, match="--count"):
+        command("query", "end_offsets", data_dir, "--count", 2)
