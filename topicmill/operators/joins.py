@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from topicmill.functions.numbers import or_zero
 from topicmill.functions.text import byte_length
 from topicmill.session import shuffle_partitions
 
@@ -39,14 +41,31 @@ def narrowed_to(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether its hash table takes at most ``MAX_BROADCAST_BYTES``. Arrays must hold numbers."""
-    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(lookup.columns))
-    for name, kind in lookup.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += byte_length(name)
-        elif kind.startswith("array"):
-            row_bytes += F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") * _BYTES_PER_FIELD
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    """Whether its hash table takes at most ``MAX_BROADCAST_BYTES``."""
+    row_bytes = _BYTES_PER_ROW + sum(_bytes(lookup[f.name], f.dataType) for f in lookup.schema)
+    return (lookup.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    """At least the room that a value takes in a row, with all that is nested in it."""
+
+    def of_all(values: Column, element: DataType) -> Column:
+        zero = F.lit(0).cast("bigint")
+        return or_zero(F.aggregate(values, zero, lambda total, one: total + _bytes(one, element)))
+
+    match kind:
+        case StringType() | BinaryType():
+            content = byte_length(value)
+        case StructType():
+            content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            content = of_all(value, kind.elementType)
+        case MapType():
+            keys, values = F.map_keys(value), F.map_values(value)
+            content = of_all(keys, kind.keyType) + of_all(values, kind.valueType)
+        case _:
+            content = 0
+    return _BYTES_PER_FIELD + content
 
 
 def join_salted(
