@@ -2,7 +2,7 @@
 
 import json
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +29,33 @@ def row_key() -> Column:
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
-    """Each row as one struct ``doc`` beside working columns, whose names thus cannot clash."""
-    named = (value.alias(name) for name, value in columns.items())
-    return docs.select(F.struct("*").alias("doc"), *named)
-
-
-def with_text(rows: DataFrame, text: Column) -> DataFrame:
-    """Give packed documents a new text and ``n_chars``, except where ``text`` is null."""
-    doc = F.col("doc").withField("text", F.coalesce("new_text", "doc.text"))
-    fields = rows.schema["doc"].dataType
-    if "n_chars" in fields.names:
-        length = F.length("new_text").cast(fields["n_chars"].dataType)
-        doc = doc.withField("n_chars", F.coalesce(length, "doc.n_chars"))
-    return rows.select("*", fenced(new_text=text)).withColumn("doc", doc).drop("new_text")
+    """Add working columns, and number the documents' own so that no names can clash."""
+    return docs.select("*", *columns.values()).toDF(*_numbered(docs).values(), *columns)
+
+
+def original(docs: DataFrame, name: str) -> Column:
+    """One of the documents' own columns, while they are packed."""
+    return F.col(_numbered(docs)[name])
+
+
+def unpacked(
+    rows: DataFrame, docs: DataFrame, text: Column | None = None, added: Sequence[str] = ()
+) -> DataFrame:
+    """Packed rows in the columns of ``docs``, with a new text and ``n_chars`` unless it is null.
+
+    The ``added`` working columns follow, in place of any that the documents have of their names.
+    """
+    columns = {name: original(docs, name) for name in docs.columns if name.lower() not in added}
+    if text is not None:
+        rows = rows.select("*", fenced(new_text=text))
+        columns["text"] = F.coalesce("new_text", columns["text"].cast("string"))
+        if "n_chars" in columns:
+            columns["n_chars"] = F.coalesce(F.length("new_text"), columns["n_chars"])
+    return rows.select(*(value.alias(name) for name, value in columns.items()), *added)
+
+
+def _numbered(docs: DataFrame) -> dict[str, str]:
+    return {name: f"original_{number}" for number, name in enumerate(docs.columns)}
 
 
 def matches(text: Column, pattern: str) -> Column:

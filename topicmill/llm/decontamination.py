@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm import hashing
-from topicmill.llm.columns import packed, row_key, whole_text
+from topicmill.llm.columns import packed, row_key, unpacked, whole_text
 from topicmill.llm.hashing import Ragged
 from topicmill.operators.joins import join_lookup
 from topicmill.sources.scratch import stage
@@ -86,7 +86,7 @@ def drop_contaminated(
     found = _contained_items(docs, benchmark, min_containment, shingle_words, miss_rate)
     marks = found.select("row", F.lit(True).alias("contaminated"))
     rows = join_lookup(packed(docs, row=row_key()), marks, ["row"], "left")
-    return rows.where("contaminated IS NULL").select("doc.*")
+    return unpacked(rows.where("contaminated IS NULL"), docs)
 
 
 def _contained_items(

@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import div, or_zero
-from topicmill.llm.columns import WORD, WORD_END, count_matches, packed, whole_text, with_text
+from topicmill.llm.columns import (
+    WORD,
+    WORD_END,
+    count_matches,
+    original,
+    packed,
+    unpacked,
+    whole_text,
+)
 from topicmill.operators.joins import join_lookup
 from topicmill.session import shuffle_partitions
 from topicmill.sources.scratch import checkpoint
@@ -61,9 +69,8 @@ def mix_sources(
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(taken - 1) div size"))))
         .withColumn("taken", F.least("size", F.col("taken") - F.col("epoch") * F.col("size")))
     )
-    cut = F.when(F.col("taken") < F.col("size"), _first_words(F.col("doc.text"), F.col("taken")))
-    doc = F.col("doc").withField("epoch", F.col("epoch")).withField("taken", F.col("taken"))
-    return with_text(uses, cut).select(doc.alias("doc")).select("doc.*")
+    cut = _first_words(original(docs, "text").cast("string"), F.col("taken"))
+    return unpacked(uses, docs, F.when(F.col("taken") < F.col("size"), cut), ["epoch", "taken"])
 
 
 def _measures(seed: int) -> dict[str, Column]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm import hashing, lsh_forest
-from topicmill.llm.columns import packed, row_key, whole_text
+from topicmill.llm.columns import packed, row_key, unpacked, whole_text
 from topicmill.llm.hashing import Ragged
 from topicmill.llm.region_sweep import bitmap, likely_partners, open_regions
 from topicmill.operators.components import connected_components
@@ -64,7 +64,7 @@ def drop_near_duplicates(
     kept = join_lookup(rows, exceptions, ["row"], "left").where("leads IS NULL")
     if not (repeated := exceptions.where("leads")).isEmpty():
         kept = kept.union(join_lookup(rows, repeated, ["row"]).dropDuplicates(["row"]))
-    return kept.select("doc.*")
+    return unpacked(kept, docs)
 
 
 def _grouped(docs: DataFrame, similarity: float, width: int, miss_rate: float) -> DataFrame:

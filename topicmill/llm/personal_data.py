@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.evaluation import fenced, let
-from topicmill.llm.columns import matches, packed, whole_text, with_text
+from topicmill.llm.columns import matches, packed, unpacked, whole_text
 from topicmill.llm.identifiers import IDENTIFIERS, Identifier, find_identifiers
 from topicmill.llm.spans import Slicer, covered_before, locate, replace_spans, slicing
 from topicmill.operators.joins import join_lookup, narrowed_to
@@ -65,7 +65,7 @@ def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     """All rows and columns, with the spans of ``find_personal_data`` replaced in the texts."""
     found = _with_spans(packed(docs, text=whole_text()), policy)
     masked = F.when(F.size("spans") > 0, replace_spans(F.col("text"), F.col("spans")))
-    return with_text(found, masked).select("doc.*")
+    return unpacked(found, docs, masked)
 
 
 def _with_spans(rows: DataFrame, policy: PrivacyPolicy) -> DataFrame:

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.evaluation import fenced, let
-from topicmill.llm.columns import WORD, count_matches, matches, packed, whole_text, with_text
+from topicmill.functions.evaluation import let
+from topicmill.llm.columns import WORD, count_matches, matches, packed, unpacked, whole_text
 
 SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?:\s|$)|[。！？]"""
@@ -88,24 +88,20 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with their clean text and all other columns."""
     kept = _assessed(packed(docs, text=whole_text()), rules).where("kept")
-    return with_text(kept, F.nullif("clean_text", "text")).select("doc.*")
+    return unpacked(kept, docs, F.nullif("clean_text", "text"))
 
 
 def _assessed(rows: DataFrame, rules: QualityRules) -> DataFrame:
     text = F.col("text")
-    measured = rows.select(
-        "*",
-        fenced(
-            of_words=let(matches(text, WORD), _word_statistics),
-            n_symbols=count_matches(text, SYMBOL),
-            of_lines=let(F.split(text, "\n"), lambda lines: _line_statistics(lines, rules)),
-        ),
-    )
+    of_words = let(matches(text, WORD), _word_statistics)
+    of_lines = let(F.split(text, "\n"), lambda lines: _line_statistics(lines, rules))
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     lost = F.length(text) - F.length("clean_text")
     return (
-        measured.select(*rows.columns, "of_words.*", "n_symbols", "of_lines.*")
+        rows.select("*", F.inline(F.array(of_words)))
+        .select("*", F.inline(F.array(of_lines)))
+        .withColumn("n_symbols", count_matches(text, SYMBOL))
         .withColumn("lost_share", lost / F.greatest(F.length(text), F.lit(1)))
         .withColumn("base_failed", (n_words < rules.min_words) | repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= rules.max_lost_share))

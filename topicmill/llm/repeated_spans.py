@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.evaluation import let
 from topicmill.functions.numbers import BIGINT_MAX, or_zero
 from topicmill.llm import hashing
-from topicmill.llm.columns import let, packed, whole_text, with_text
+from topicmill.llm.columns import original, packed, unpacked, whole_text
 from topicmill.operators.joins import join_lookup
 from topicmill.sources.scratch import stage
 
@@ -48,18 +49,18 @@ def find_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     full. A null id ranks after all others. Rows with the same id tie for first and take nothing
     from each other. Other columns are ignored, and no rows give no rows.
     """
-    rows = _with_cuts(docs.select("doc_id", "text"), rule).withColumn("left", _text_left())
+    rows = _with_cuts(docs, rule).withColumn("left", _text_left())
     return rows.select(
-        "doc.doc_id",
+        original(docs, "doc_id").alias("doc_id"),
         or_zero(F.array_size("cuts")).alias("n_repeated_spans"),
         or_zero(F.length("text") - F.length("left")).alias("removed_chars"),
-        F.coalesce("left", "doc.text").alias("text"),
+        F.coalesce("left", original(docs, "text").cast("string")).alias("text"),
     )
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """All rows and columns, with the texts that ``find_repeated_spans`` leaves."""
-    return with_text(_with_cuts(docs, rule), _text_left()).select("doc.*")
+    return unpacked(_with_cuts(docs, rule), docs, _text_left())
 
 
 def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
@@ -72,7 +73,7 @@ def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
             for chunk in hashing.chunks(batch["text"]):
                 yield _spans(batch[chunk], rule)
 
-    spans = stage(rows.drop("doc").mapInArrow(hash_spans, _SPAN_SCHEMA))
+    spans = stage(rows["rank", "variant", "text"].mapInArrow(hash_spans, _SPAN_SCHEMA))
     owners = spans.groupBy("span").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     shared = stage(owners.where("first < last").drop("last"))
     cuts = (
