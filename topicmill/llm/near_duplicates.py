@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from topicmill.llm import hashing, lsh_forest
 from topicmill.llm.columns import packed, row_key, unpacked, whole_text
 from topicmill.llm.hashing import Ragged
-from topicmill.llm.region_sweep import bitmap, likely_partners, open_regions
+from topicmill.llm.region_sweep import bitmap, likely_partners, linkable_nodes, open_regions
 from topicmill.operators.components import connected_components
 from topicmill.operators.joins import join_lookup
 from topicmill.sources.scratch import checkpoint, stage
 
 LINKS_PER_TASK = 2**19
 NEIGHBOURS = 2
-_QUOTA_GROWTH = 8
+_QUOTA_GROWTH = 64
 
 
 def find_near_duplicates(
@@ -100,13 +100,12 @@ def _components(
     texts: DataFrame, nodes: DataFrame, similarity: Fraction, width: int, trees: int
 ) -> DataFrame:
     entries = stage(lsh_forest.shared_entries(nodes.select("node", "signature"), trees))
-    involved = nodes.join(entries.select("node").distinct(), "node").select("row", "node", "size")
-    involved = checkpoint(involved)
+    involved = checkpoint(entries.select("node").distinct().join(nodes["node", "row"], "node"))
     sets = stage(_sets(join_lookup(texts, involved, ["row"]).dropDuplicates(["node"]), width))
     neighbours = lsh_forest.nearest_neighbours(entries, NEIGHBOURS)
     components = _connected(_confirmed(neighbours, sets, similarity))
 
-    members = join_lookup(entries, involved.drop("row"), ["node"])
+    members = join_lookup(entries, linkable_nodes(sets, components, similarity), ["node"])
     bitmaps, quota, exhausted = sets.select("node", "bitmap"), NEIGHBOURS, False
     while not exhausted:
         members = open_regions(members, components)
@@ -151,12 +150,13 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
                 sets = _shingle_sets(batch["text"][chunk], width).lists()
                 columns = {
                     "node": batch["node"][chunk],
+                    "size": [len(shingles) for shingles in sets],
                     "shingles": [shingles.view(np.int64) for shingles in sets],
                     "bitmap": [bitmap(shingles) for shingles in sets],
                 }
                 yield pa.record_batch(columns)
 
-    schema = "node bigint, shingles array<bigint>, bitmap binary"
+    schema = "node bigint, size bigint, shingles array<bigint>, bitmap binary"
     return texts.select("node", "text").mapInArrow(expand, schema)
 
 

@@ -4,6 +4,9 @@ Once all sets of a region are in one component, no link inside it can change the
 other region, the *strays* outside its largest component are compared with all members. That
 happens in tiles of bounded size, so a crowded region is shared among many tasks.
 
+A passage that many documents share fills regions with sets that are otherwise unrelated. Those are
+ruled out beforehand, in linear time, by the shingles that no other component has.
+
 Tiles compare bitmaps in which each shingle flips one bit (Sandes et al., "Bitmap Filter", 2017).
 Two bitmaps differ in at most as many bits as their sets do in shingles, so the test rules out
 nearly all dissimilar pairs and never a similar one.
@@ -30,6 +33,28 @@ def bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(flips & 1).tobytes()
 
 
+def linkable_nodes(sets: DataFrame, components: DataFrame, similarity: Fraction) -> DataFrame:
+    """``(node, size)`` of the sets that share enough with other components to link to one.
+
+    A shingle that is private to a component is counted for only two of its holders. That spares a
+    join, and at worst keeps a set that could have gone.
+    """
+    holders = F.array_distinct(F.array(F.min("node"), F.max("node")))
+    counted = (
+        _with_component(sets, components)
+        .select("node", "component", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.when(F.min("component") == F.max("component"), holders).alias("holders"))
+        .select(F.explode("holders").alias("node"), F.lit(0).alias("size"))
+        .union(sets.select("node", "size"))
+        .groupBy("node")
+        .agg(F.max("size").alias("size"), (F.count("*") - 1).alias("private"))
+    )
+    shared = F.col("size") - F.col("private")
+    is_linkable = similarity.denominator * shared >= similarity.numerator * F.col("size")
+    return checkpoint(counted.where(is_linkable).drop("private"))
+
+
 def open_regions(members: DataFrame, components: DataFrame) -> DataFrame:
     """The ``(region, node, size)`` members of regions that span several components.
 
@@ -73,6 +98,11 @@ def likely_partners(
     )
 
 
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    rooted = join_lookup(nodes, components, ["node"], "left")
+    return rooted.withColumn("component", F.coalesce("root", "node")).drop("root")
+
+
 def _tiles() -> Column:
     """A member goes to one column of its region's tiles, and a stray also ``seeks`` in one row."""
 
