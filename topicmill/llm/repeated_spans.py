@@ -17,7 +17,7 @@ from topicmill.functions.evaluation import let
 from topicmill.functions.numbers import BIGINT_MAX, or_zero
 from topicmill.llm import hashing
 from topicmill.llm.columns import original, packed, unpacked, whole_text
-from topicmill.operators.joins import join_lookup
+from topicmill.operators.joins import join_lookup, join_salted
 from topicmill.sources.scratch import stage
 
 _SPAN_SCHEMA = "rank bigint, variant int, span bigint, start int, end int, again boolean"
@@ -52,7 +52,7 @@ def find_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     rows = _with_cuts(docs, rule).withColumn("left", _text_left())
     return rows.select(
         original(docs, "doc_id").alias("doc_id"),
-        or_zero(F.array_size("cuts")).alias("n_repeated_spans"),
+        or_zero("n_spans").alias("n_repeated_spans"),
         or_zero(F.length("text") - F.length("left")).alias("removed_chars"),
         F.coalesce("left", original(docs, "text").cast("string")).alias("text"),
     )
@@ -64,7 +64,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Packed documents with the byte ranges of their repeated spans, in order; null for none."""
+    """Packed documents with the byte ranges to cut out of them, in order; null for none."""
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(BIGINT_MAX))
     rows = packed(docs, rank=rank, variant=F.hash(whole_text()), text=whole_text())
 
@@ -77,14 +77,29 @@ def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
     owners = spans.groupBy("span").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     shared = stage(owners.where("first < last").drop("last"))
     cuts = (
-        join_lookup(spans, shared, ["span"], "left")
+        join_salted(spans, shared, ["span"], "left")
         .where("again OR rank > first")
         .groupBy("rank", "variant")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        .select("rank", "variant", F.size("spans").alias("n_spans"), _merged(F.col("spans")))
     )
     return join_lookup(rows, stage(cuts), ["rank", "variant"], "left")
 
 
+def _merged(spans: Column) -> Column:
+    """Overlapping spans as one cut. A span that starts later never ends earlier."""
+
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(earlier["end"] < later["start"], F.lit(True))
+
+    def cut(first: Column, last: Column) -> Column:
+        return F.struct(first["start"].alias("start"), last["end"].alias("end"))
+
+    firsts = F.filter(spans, lambda span, at: apart(F.get(spans, at - 1), span))
+    lasts = F.filter(spans, lambda span, at: apart(span, F.get(spans, at + 1)))
+    return F.zip_with(firsts, lasts, cut).alias("cuts")
+
+
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     content, offsets = hashing.text_bytes(batch["text"])
     words = hashing.spaced_words(batch["text"])
@@ -126,7 +141,6 @@ def _sentence_edges(content: np.ndarray, words: hashing.Words) -> np.ndarray:
 
 
 def _text_left() -> Column:
-    """A span that starts later never ends earlier, so what stays lies between successive cuts."""
     cuts = F.col("cuts")
 
     def between_cuts(raw: Column) -> Column:
