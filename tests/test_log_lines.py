@@ -29,6 +29,10 @@ def test_printed_durations(spark):
         61_500_000: "1m1.5s",
         3_600_000_000: "1h0m0s",
         -90_000_000_000: "-25h0m0s",
+        9_223_372_036_854_775: "2562047h47m16.854775s",
+        9_223_372_036_854_776: "2562047h47m16.854775807s",
+        -9_223_372_036_854_775: "-2562047h47m16.854775s",
+        -9_223_372_036_854_776: "-2562047h47m16.854775808s",
     }
     durations = frame(spark, "micros bigint", [(micros,) for micros in expected])
     assert dict(rows(durations.withColumn("text", format_duration(F.col("micros"))))) == expected

@@ -8,6 +8,8 @@ from topicmill.functions.times import HOUR, MILLISECOND, MINUTE, SECOND
 
 # The longest printable duration, 2^63 - 1 ns, which stands for a message without a time.
 NO_DURATION_TEXT = "2562047h47m16.854775807s"
+# The lowest one, -2^63 ns.
+LOWEST_DURATION_TEXT = "-2562047h47m16.854775808s"
 # The units and their lengths in nanoseconds. "ms" precedes "m" so that patterns try it first.
 _UNIT_NANOS = {"ns": 1, "µs": 10**3, "ms": 10**6, "s": 10**9, "m": 60 * 10**9, "h": 3600 * 10**9}
 
@@ -16,10 +18,14 @@ DURATION = f"-?(?:{_TERM})++"
 _ONE_SHORT_TERM = r"\A-?[0-9]{1,9}(?:\.[0-9]{1,9})?[nµm]?s\z"
 _NANOS = "decimal(38,0)"
 _GROUP_DIGITS = 18
+_MAX_MICROS = BIGINT_MAX // 1000
 
 
 def format_duration(micros: Column) -> Column:
-    """The text for a signed number of microseconds, and ``NO_DURATION_TEXT`` for null."""
+    """The text for a signed number of microseconds, and ``NO_DURATION_TEXT`` for null.
+
+    Durations end at about 292 years either way; a longer one prints as the end that it passed.
+    """
 
     def decimal_term(amount: Column, length: int, unit: str) -> Column:
         fraction = F.substring((amount % length + length).cast("string"), 2, 6)
@@ -37,13 +43,16 @@ def format_duration(micros: Column) -> Column:
         decimal_term(size % MINUTE, SECOND, "s"),
     )
     unsigned = (
-        F.when(micros.isNull(), NO_DURATION_TEXT)
-        .when(size == 0, "0s")
+        F.when(size == 0, "0s")
         .when(size < MILLISECOND, leading_term(size, 1, "µs"))
         .when(size < SECOND, decimal_term(size, MILLISECOND, "ms"))
         .otherwise(from_a_second)
     )
-    return F.concat(F.when(micros < 0, "-").otherwise(""), unsigned)
+    return (
+        F.when(micros.isNull() | (micros > _MAX_MICROS), NO_DURATION_TEXT)
+        .when(micros < -_MAX_MICROS, LOWEST_DURATION_TEXT)
+        .otherwise(F.concat(F.when(micros < 0, "-").otherwise(""), unsigned))
+    )
 
 
 def duration_micros(text: Column) -> Column:
