@@ -50,7 +50,8 @@ def estimated_latency_percentiles(
     """Latency percentiles per topic and, under a null topic, overall. Shuffles only sketches.
 
     Each group of tasks boils a topic's latencies down to evenly ranked points, weighted by its
-    number of messages. The estimates are percentiles of those points.
+    number of messages. The estimates are percentiles of those points. The overall figures have
+    sketches of their own, so they rest on no more points than one topic's do.
     """
     fractions = F.expr(f"array({', '.join(f'{(n + 0.5) / _POINTS}D' for n in range(_POINTS))})")
     topic = Window.partitionBy("topic")
@@ -65,12 +66,12 @@ def estimated_latency_percentiles(
     )
     return (
         timed_messages(log)
+        .select("latency_us", F.explode(F.array("topic", F.lit(None))).alias("topic"))
         .groupBy("topic", task_group())
         .agg(
             F.count("*").alias("weight"),
             F.percentile_approx("latency_us", fractions, _SKETCH_ACCURACY).alias("points"),
         )
-        .withColumn("topic", F.explode(F.array("topic", F.lit(None))))
         .select("topic", "weight", F.explode("points").alias("point"))
         .withColumn("reached", reached)
         .groupBy("topic")
