@@ -18,8 +18,11 @@ from topicmill.operators.log_lines import (
     says,
 )
 from topicmill.operators.ordered import (
+    earlier_max,
+    earlier_min,
     earlier_sum,
     first_distinct_rows,
+    offset_block,
     sampled_block,
     with_earlier,
 )
@@ -133,39 +136,58 @@ def read_outages(logs: DataFrame, max_pause: int = 10 * SECOND) -> DataFrame:
     """Each pod's series of read errors at most ``max_pause`` apart, and its next receipt.
 
     Time is cut into slots of one pause, in each of which at most one outage ends. Lines shrink to
-    a row or two per slot before any window sees them.
+    a row or two per slot, and a pod's slots are then put in order block by block.
     """
     at, lines = F.col("logged_at"), consumer_lines(logs)
     slot = period_number(at, max_pause).alias("slot")
-    in_time = Window.partitionBy("pod").orderBy("slot")
-    outages = checkpoint(
-        once_per_line(lines.where(says(log_lines.READ_FAILED)), "pod", at)
-        .groupBy("pod", slot)
-        .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("failures"))
-        .withColumn("pause", micros_between(F.lag("last").over(in_time), "first"))
-        .withColumn("outage", F.count_if(F.col("pause") > max_pause).over(in_time))
-        .groupBy("pod", "outage")
-        .agg(
-            F.min("first").alias("started_at"),
-            F.max("last").alias("ended_at"),
-            F.sum("failures").alias("failures"),
-        )
-    ).withColumn("logged_at", F.col("ended_at"))
+    failures = once_per_line(lines.where(says(log_lines.READ_FAILED)), "pod", at)
+    outages = checkpoint(_outages(failures.select("pod", at, slot), max_pause))
 
     received = lines.where(is_receipt()).select("pod", at, slot)
     earliest_receipts = (
-        join_lookup(received, outages.select("pod", slot, "ended_at"), ["slot", "pod"], "left")
+        join_lookup(received, outages.select("pod", "slot", "ended_at"), ["slot", "pod"], "left")
         .groupBy("pod", "slot", at > F.col("ended_at"))
-        .agg(F.min(at).alias("logged_at"))
-        .select("pod", at, at.alias("received_at"))
+        .agg(F.min(at).alias("received_at"))
+        .select("pod", "slot", "received_at")
     )
-    # An outage sorts before a receipt at its very end, which therefore doesn't count as later.
-    later = Window.partitionBy("pod").orderBy(at.desc(), "received_at")
-    return (
+    events = checkpoint(
         outages.unionByName(earliest_receipts, allowMissingColumns=True)
-        .withColumn("recovered_at", F.min("received_at").over(later))
-        .where("failures IS NOT NULL")
-        .select("pod", "started_at", "ended_at", "failures", "recovered_at")
+        .withColumn("at", F.coalesce("received_at", "ended_at"))
+        .withColumn("is_outage", F.col("received_at").isNull())
+    )
+    # Going back in time, an outage comes before a receipt at its very end, so that doesn't count.
+    recovered = with_earlier(
+        events,
+        ["pod"],
+        ["at", "is_outage"],
+        offset_block("slot"),
+        descending=True,
+        recovered_at=earlier_min("received_at"),
+    )
+    return recovered.where("is_outage").select(
+        "pod", "started_at", "ended_at", "failures", "recovered_at"
+    )
+
+
+def _outages(failures: DataFrame, max_pause: int) -> DataFrame:
+    """The series among ``(pod, logged_at, slot)`` rows, each with the ``slot`` in which it ends."""
+    in_time = ["pod"], ["slot"], offset_block("slot")
+    slots = failures.groupBy("pod", "slot").agg(
+        F.min("logged_at").alias("first"),
+        F.max("logged_at").alias("last"),
+        F.count("*").alias("failures"),
+    )
+    slots = checkpoint(with_earlier(slots, *in_time, previous=earlier_max("last")))
+    opens = or_zero((micros_between("previous", "first") > max_pause).cast("int"))
+    return (
+        with_earlier(slots, *in_time, opened=earlier_sum(opens))
+        .groupBy("pod", (F.col("opened") + opens).alias("outage"))
+        .agg(
+            F.min("first").alias("started_at"),
+            F.max("last").alias("ended_at"),
+            F.sum("failures").alias("failures"),
+            F.max("slot").alias("slot"),
+        )
     )
 
 

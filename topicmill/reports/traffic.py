@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.evaluation import task_group
-from topicmill.functions.numbers import or_zero
+from topicmill.functions.numbers import floor_div, or_zero
 from topicmill.functions.times import SECOND, period_number, utc_day, utc_hour_of_day
 from topicmill.operators.decode import messages
 from topicmill.operators.joins import join_lookup
@@ -18,6 +18,7 @@ from topicmill.sources.scratch import checkpoint
 # 2^14 registers: at most 16 KB per summary, and a standard error of 0.8 percent.
 _SKETCH_LOG_REGISTERS = 14
 _BUCKETS_PER_HEAVY_KEY = 64
+BLOCK_SECONDS = 2**16
 
 
 def throughput_rollup(log: DataFrame) -> DataFrame:
@@ -103,12 +104,17 @@ def _edges_of_possible_peaks(times: DataFrame, span_seconds: Sequence[int]) -> D
     """The seconds in which a peak may start or end, judging by the counts per second.
 
     The best span of ``n`` seconds that starts in a given second holds at least the records of the
-    next ``n`` whole seconds, and at most those of ``n + 1``. The windows grow with the calendar.
+    next ``n`` whole seconds, and at most those of ``n + 1``. A topic's seconds are summed in
+    blocks, each with a copy of those after it that its spans can reach.
     """
-    topic = Window.partitionBy("topic")
+    second, reach = F.col("second"), max(span_seconds)
+    block_seconds = max(BLOCK_SECONDS, reach)
+    own_block = floor_div(second, block_seconds)
+    blocks_in_reach = F.sequence(floor_div(second - reach, block_seconds), own_block)
+    in_block = Window.partitionBy("topic", "block").orderBy(second)
 
     def records_within(seconds: int) -> Column:
-        frame = topic.orderBy("second").rangeBetween(Window.unboundedPreceding, seconds - 1)
+        frame = in_block.rangeBetween(Window.unboundedPreceding, seconds - 1)
         return or_zero(F.sum("count").over(frame))
 
     bounds = {
@@ -116,16 +122,23 @@ def _edges_of_possible_peaks(times: DataFrame, span_seconds: Sequence[int]) -> D
         for length in span_seconds
         for seconds in (length, length + 1)
     }
-    lengths_in_reach = (
-        F.when(F.col(f"next_{length + 1}") >= F.max(f"next_{length}").over(topic), length)
-        for length in span_seconds
-    )
-    second = F.col("second")
-    return (
+    starts = checkpoint(
         times.groupBy("topic", second)
         .count()
+        .withColumn("block", F.explode(blocks_in_reach))
         .withColumns(bounds)
-        .withColumn("lengths", F.array(*lengths_in_reach))
+        .where(F.col("block") == own_block)
+    )
+    assured = starts.groupBy("topic").agg(
+        *(F.max(f"next_{length}").alias(f"assured_{length}") for length in span_seconds)
+    )
+    possible_lengths = (
+        F.when(F.col(f"next_{length + 1}") >= F.col(f"assured_{length}"), length)
+        for length in span_seconds
+    )
+    return (
+        join_lookup(starts, assured, ["topic"])
+        .withColumn("lengths", F.array(*possible_lengths))
         .withColumn("length", F.explode("lengths"))
         .where("length IS NOT NULL")
         .select("topic", F.explode(F.array(second, second + F.col("length"))).alias("second"))
