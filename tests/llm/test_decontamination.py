@@ -1,11 +1,12 @@
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 
 from tests.llm.corpora import documents, frame, prose
 from tests.support.compare import in_order, rows
-from topicmill.llm import decontamination
+from topicmill.llm import decontamination, hashing
 from topicmill.llm.decontamination import drop_contaminated, find_contamination
 
 ITEM = "Wo liegt Überlingen, und wie heißt der große See daneben?"
@@ -60,3 +61,20 @@ def test_without_items_or_documents(spark):
     found = find_contamination(documents(spark, [(1, ITEM)]), benchmark(spark, []))
     assert rows(found) == [(1, [])]
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
+
+
+def test_a_prompt_that_all_items_and_texts_share_takes_little_memory():
+    prompt = prose("prompt", 16)
+    items = [f"{prompt} {prose(number, 16)}" for number in range(4000)]
+    index = decontamination._build_index(list(range(len(items))), items, 0.8, 5, 1e-6)
+    texts = pa.array([f"{prompt} {prose(-number, 40)}" for number in range(1, 300)] + [items[7]])
+    shingles = hashing.shingles(hashing.plain_words(texts).hashes(), 5)
+
+    tracemalloc.start()
+    try:
+        with_item = [text for text, of in decontamination._candidates(shingles, index) if 7 in of]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(texts) - 1 in with_item
+    assert peak_bytes < 16 * 2**20

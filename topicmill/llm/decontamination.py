@@ -36,13 +36,16 @@ _SCREEN_BITS = 22
 
 
 class _Partition(NamedTuple):
-    """The sorted MinHashes of items of similar size, behind a bitmap that spares most lookups."""
+    """The distinct MinHashes of items of similar size, in order, and the items that have each.
+
+    The ``screen`` is a bitmap that spares most lookups.
+    """
 
     window: int
     n_hashes: int
     screen: np.ndarray
     minima: np.ndarray
-    items: np.ndarray
+    postings: Ragged
 
 
 class _Index(NamedTuple):
@@ -133,7 +136,9 @@ def _build_index(
         screen = np.zeros(2**_SCREEN_BITS, bool)
         screen[_screen_slots(minima)] = True
         by_value = np.argsort(minima)
-        return _Partition(window, n_hashes, screen, minima[by_value], items[by_value % len(items)])
+        distinct, firsts = np.unique(minima[by_value], return_index=True)
+        postings = Ragged(items[by_value % len(items)], np.append(firsts, len(minima)))
+        return _Partition(window, n_hashes, screen, distinct, postings)
 
     return _Index(item_ids, sets, [partition(size) for size in np.unique(windows[windows > 0])])
 
@@ -162,7 +167,23 @@ def _search(texts: DataFrame, index: _Index, threshold: float, width: int) -> Da
 
 
 def _candidates(shingles: Ragged, index: _Index) -> Iterator[tuple[int, np.ndarray]]:
-    """Each text with the items that share a MinHash with one of its windows."""
+    """Each text with the items that share a MinHash with one of its windows.
+
+    Postings are read for one text at a time. So a prompt that all items and texts have in common
+    takes no more memory than the index does.
+    """
+    hits = list(_hits(shingles, index))
+    for text in np.flatnonzero(sum(shared.sizes() for shared in hits)):
+        postings = [
+            partition.postings.take(minima).values
+            for partition, shared in zip(index.partitions, hits)
+            if len(minima := shared.of(text))
+        ]
+        yield text, hashing.sorted_set(np.concatenate(postings))
+
+
+def _hits(shingles: Ragged, index: _Index) -> Iterator[Ragged]:
+    """For each partition: the numbers of its MinHashes that the windows of each text have."""
     # Filling up with a text's last shingle changes no minimum and makes all windows equally long.
     sizes = shingles.sizes()
     padded = -(-sizes // _SMALLEST_WINDOW) * _SMALLEST_WINDOW
@@ -173,17 +194,14 @@ def _candidates(shingles: Ragged, index: _Index) -> Iterator[tuple[int, np.ndarr
     sketches = np.stack([(columns * order).min(axis=0) for order in orders], axis=1)
     counts, window = padded // _SMALLEST_WINDOW, _SMALLEST_WINDOW
 
-    pairs = []
     for partition in index.partitions:
         while window < partition.window:
             sketches, counts = _merged_in_twos(sketches, counts)
             window *= 2
-        windows, items = _collisions(sketches[:, : partition.n_hashes], partition)
-        texts = np.repeat(np.arange(len(counts)), counts)[windows]
-        pairs.append(texts * len(index.item_ids) + items)
-    texts, items = np.divmod(hashing.sorted_set(np.concatenate(pairs)), len(index.item_ids))
-    distinct, firsts = np.unique(texts, return_index=True)
-    return zip(distinct, np.split(items, firsts[1:]))
+        windows, minima = _collisions(sketches[:, : partition.n_hashes], partition)
+        texts, n_minima = np.repeat(np.arange(len(counts)), counts)[windows], len(partition.minima)
+        texts, minima = np.divmod(hashing.sorted_set(texts * n_minima + minima), n_minima)
+        yield Ragged(minima, hashing.bounds_of(np.bincount(texts, minlength=len(counts))))
 
 
 def _merged_in_twos(sketches: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,10 +215,9 @@ def _merged_in_twos(sketches: np.ndarray, counts: np.ndarray) -> tuple[np.ndarra
 def _collisions(sketches: np.ndarray, partition: _Partition) -> tuple[np.ndarray, np.ndarray]:
     windows, hashes = np.nonzero(partition.screen[_screen_slots(sketches)])
     values = sketches[windows, hashes]
-    first = np.searchsorted(partition.minima, values)
-    counts = np.searchsorted(partition.minima, values, "right") - first
-    postings = np.repeat(first, counts) + hashing.places_within(counts)
-    return np.repeat(windows, counts), partition.items[postings]
+    minima = np.searchsorted(partition.minima, values) % len(partition.minima)
+    listed = partition.minima[minima] == values
+    return windows[listed], minima[listed]
 
 
 def _screen_slots(minima: np.ndarray) -> np.ndarray:
@@ -208,9 +225,6 @@ def _screen_slots(minima: np.ndarray) -> np.ndarray:
 
 
 def _containment(sets: Ragged, items: np.ndarray, document: np.ndarray) -> np.ndarray:
-    starts = sets.bounds[items]
-    sizes = sets.bounds[items + 1] - starts
-    wanted = sets.values[np.repeat(starts, sizes) + hashing.places_within(sizes)]
-    held = np.sort(document)
-    present = held[np.searchsorted(held, wanted) % len(held)] == wanted
-    return np.add.reduceat(present, hashing.bounds_of(sizes)[:-1], dtype=np.int64) / sizes
+    wanted, held = sets.take(items), np.sort(document)
+    present = held[np.searchsorted(held, wanted.values) % len(held)] == wanted.values
+    return np.add.reduceat(present, wanted.bounds[:-1], dtype=np.int64) / wanted.sizes()

@@ -34,6 +34,13 @@ class Ragged(NamedTuple):
         """The lists of all texts."""
         return [self.of(text) for text in range(len(self.bounds) - 1)]
 
+    def take(self, texts: np.ndarray) -> "Ragged":
+        """The lists of these texts, in their order."""
+        starts = self.bounds[texts]
+        sizes = self.bounds[texts + 1] - starts
+        places = np.repeat(starts, sizes) + places_within(sizes)
+        return Ragged(self.values[places], bounds_of(sizes))
+
     def sizes(self) -> np.ndarray:
         """The lengths of the lists."""
         return np.diff(self.bounds)
