@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import cycle
 
 import pyarrow as pa
 import pytest
@@ -84,6 +85,19 @@ def test_a_source_without_weight_gets_nothing(spark):
     assert rows(plan_mix(docs, weights).where("taken > 0"), "source", "taken") == [("a", 6)]
 
 
+def test_as_many_sources_as_a_crawl_has_sites(spark):
+    sizes = {f"site{number:06}": 1 + number % 50 for number in range(100_000)}
+    docs = spark.range(len(sizes)).selectExpr(
+        "id AS doc_id",
+        "format_string('site%06d', id) AS source",
+        "repeat('word ', 1 + int(id % 50)) AS text",
+    )
+    targets = reshared_targets(sizes, dict(zip(sizes, cycle((5, 2, 1)))))
+    planned = plan_mix(docs, cyclic_weights(docs, (5, 2, 1)))
+    taken = dict(planned.select("source", "taken").collect())
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, (1,))).collect() == []

@@ -114,9 +114,11 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     """
     given = weights.where("weight > 0").groupBy(_source_key().alias("source_key"))
     sources = sizes.join(given.agg(F.max("weight").alias("weight")), "source_key", "left")
-    order = (F.col("capacity") / F.col("weight"), "source_key")
+    order = (F.col("capacity") / F.col("weight"), F.col("source_key"))
     everything = Window.partitionBy()
-    from_here = Window.orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Spark adds up a frame that reaches to the end anew for each row, so this one runs backwards.
+    backwards = Window.orderBy(*(part.desc() for part in order))
+    from_here = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     left = share * F.sum("source_size").over(everything) - _sum_before("capacity", [], *order)
     wanted = F.coalesce(F.col("weight") * F.max("level").over(everything), F.lit(0.0))
     capacity = F.when(F.col("weight").isNotNull(), max_epochs * F.col("source_size")).otherwise(0)
