@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import or_zero
-from topicmill.functions.times import format_rfc3339, wall_clock
-from topicmill.operators.encode import encode_plain_records, encode_records
+from topicmill.functions.times import format_rfc3339
+from topicmill.operators.encode import encode_plain_records, encode_records, encode_stamped_records
 from topicmill.operators.joins import broadcast_if_small, narrowed_to
 from topicmill.operators.log_lines import PRODUCE_COMPLETE
 from topicmill.operators.ordered import earlier_sum, sampled_block, with_earlier
@@ -67,7 +67,7 @@ def send(
     """
     started, errors = time.monotonic(), 0
     messages = counted_messages(spark, topic, count, seed=new_label())
-    records = _stamped_records(messages.withColumn("number", F.col("seq_number")))
+    records = encode_stamped_records(messages.withColumn("number", F.col("seq_number")))
     if isinstance(target, TopicLog):
         partitions = DEFAULT_PARTITIONS if partitions is None else partitions
         records, ends = route_one_topic(records, count, partitions, target.ends_of(topic))
@@ -96,7 +96,7 @@ def produce(
     started = time.monotonic()
     checked = checkpoint(validate_requests(requests))
     messages = _numbered_messages(whole_requests(checked), seed=label)
-    encode = _stamped_records if by_wall_clock else encode_plain_records
+    encode = encode_stamped_records if by_wall_clock else encode_plain_records
     log.append(encode(route_records(messages, partitions, log.end_offsets())), label)
     duration_ms = _millis_since(started)
 
@@ -127,7 +127,7 @@ def produce_to_broker(
     failed_topics = []
     for (topic,) in ranges.select("topic").distinct().toLocalIterator():
         messages = _numbered_messages(ranges.where(F.col("topic") == topic))
-        if not _try_write(broker, _stamped_records(messages), topic, partitions):
+        if not _try_write(broker, encode_stamped_records(messages), topic, partitions):
             failed_topics.append(topic)
     written = F.when(~F.col("topic").isin(failed_topics), F.col("requested_count"))
     return _results(checked.withColumn("written", written), _millis_since(started))
@@ -200,16 +200,6 @@ def _numbered_messages(ranges: DataFrame, seed: str = "") -> DataFrame:
     )
 
 
-def _stamped_records(messages: DataFrame) -> DataFrame:
-    """Encode the messages with a reading of the clock for each."""
-    return (
-        messages.withColumn("produced_at", wall_clock())
-        .withColumn("time_text", format_rfc3339(F.col("produced_at")))
-        .transform(encode_plain_records)
-        .withColumn("fetched_at", F.col("produced_at"))
-    )
-
-
 def _try_write(broker: Broker, records: DataFrame, topic: str, partitions: int | None) -> bool:
     if partitions is not None:
         # The topic's ends are not known here, so a random start keeps small sends from piling up.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.json_escapes import escape_quotes, escape_unsafe
-from topicmill.functions.times import NO_TIME_TEXT, format_rfc3339
+from topicmill.functions.times import NO_TIME_TEXT, format_rfc3339, wall_clock
 
 # Values of ts_type: whose clock a record's time comes from.
 WRITER_CLOCK, LOG_CLOCK = 0, 1
@@ -31,6 +31,11 @@ def encode_plain_records(messages: DataFrame) -> DataFrame:
     return messages.withColumns(_plain_record())
 
 
+def encode_stamped_records(messages: DataFrame) -> DataFrame:
+    """Encode messages that hold nothing to escape, with a reading of the clock for each."""
+    return messages.withColumns(_stamp()).withColumns(_stamped_record())
+
+
 @cache
 def _escaped_record() -> dict[str, Column]:
     time_text = F.coalesce(format_rfc3339(F.col("produced_at")), F.lit(NO_TIME_TEXT))
@@ -43,6 +48,19 @@ def _plain_record() -> dict[str, Column]:
     return _record(_document(F.col, F.col("time_text")))
 
 
+@cache
+def _stamp() -> dict[str, Column]:
+    return {"produced_at": wall_clock()}
+
+
+@cache
+def _stamped_record() -> dict[str, Column]:
+    """Free of the query's own time, so that Spark compiles it only once for all requests."""
+    stamp = F.col("produced_at")
+    times = {"record_ts": stamp, "fetched_at": stamp}
+    return _record(_document(F.col, format_rfc3339(stamp))) | times
+
+
 def _document(text: Callable[[str], Column], time_text: Column) -> Column:
     return F.concat(
         F.lit('{"id":"'),

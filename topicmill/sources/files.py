@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -60,5 +61,11 @@ def read_note(spark: SparkSession, path: str) -> object:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    as_location, settings = _hadoop(spark)
+    location = as_location(path)
+    return location.getFileSystem(settings), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
