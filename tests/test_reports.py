@@ -8,11 +8,12 @@ import pytest
 from tests.support.builders import at, commit, line, message, outcome, receipt, record, request
 from tests.support.compare import in_order, rows
 from tests.support.odd_tables import write_tables
+from topicmill.functions.durations import NO_DURATION_TEXT
 from topicmill.plans.catalog import QUERIES
 from topicmill.schemas import TABLES
 
 HOUR, DAY = 3600, 86_400
-TODAY = date(2025, 3, 6)
+EARLIER, YESTERDAY, TODAY, TOMORROW = (date(2025, 3, day) for day in range(4, 8))
 
 # Partition 0 of "t" has a gap and a reject, 1 has no commit, and 2 is empty. "T" is not listed.
 CLUSTER = {
@@ -70,6 +71,19 @@ CLUSTER_ANSWERS = {
         ("t", 3, 1, 3, pytest.approx(1.8)),
         ("T", 1, 0, 1, 1.0),
     ],
+    "throughput_rollup: grain topic record_day record_hour records total_bytes active_partitions": [
+        ("hour", "t", EARLIER, 0, 3, 5, 2),
+        ("hour", "t", YESTERDAY, 23, 1, 2, 1),
+        ("hour", "t", TODAY, 0, 1, 1, 1),
+        ("hour", "T", TODAY, 0, 1, 0, 1),
+        ("day", "t", EARLIER, None, 3, 5, 2),
+        ("day", "t", YESTERDAY, None, 1, 2, 1),
+        ("day", "t", TODAY, None, 1, 1, 1),
+        ("day", "T", TODAY, None, 1, 0, 1),
+        ("topic", "t", None, None, 5, 8, 2),
+        ("topic", "T", None, None, 1, 0, 1),
+        ("all", None, None, None, 6, 8, 3),
+    ],
     "offset_gaps: partition_no from_offset to_offset missing ts_before ts_after": [
         (0, 12, 13, 2, at(-2 * DAY), at(0)),
     ],
@@ -213,8 +227,141 @@ CROWD_ANSWERS = {
     "tail_pod_logs: line_id": [(n,) for n in range(11, 61)],
 }
 
-SCENARIOS = [(CLUSTER, CLUSTER_ANSWERS), (DELIVERY, DELIVERY_ANSWERS), (CROWD, CROWD_ANSWERS)]
-ANSWERS = CLUSTER_ANSWERS | DELIVERY_ANSWERS | CROWD_ANSWERS
+# Pod "p" crashes once and shares a partition with "q", which shares another with "r". The clock of
+# "s" is behind. Of the ids, only "168" is in the sample of traces.
+PRODUCER = {"app": "producer", "pod": "w"}
+PODS = {
+    "service_logs": [
+        line(1, "starting consumer"),
+        *[line(2, receipt("a", latency="-1µs"), at(1))] * 2,
+        line(3, "failed to read message", at(2)),
+        line(4, "starting consumer", at(3)),
+        line(5, receipt("b", offset=1), at(4), pod="q"),
+        line(6, receipt("b", offset=1), at(4)),
+        line(7, "shutting down consumer", at(5)),
+        line(8, None, at(6)),
+        line(9, "starting consumer", at(7), pod="q"),
+        line(10, receipt("168", partition=1, latency="1h0m0s"), at(8), pod="q"),
+        line(11, receipt("x", partition=1, offset=1, latency=NO_DURATION_TEXT), at(9), pod="r"),
+        line(12, receipt("a", latency="999µs"), at(-1), pod="s", group_id="h"),
+        line(13, "failed to unmarshal message at offset 7", pod="r"),
+        line(14, "failed to unmarshal message at offset 8: empty", pod="r"),
+        line(15, f"failed to unmarshal message at offset {2**63}", pod="r"),
+        *[line(16, "produce complete: sent=10 errors=0 duration=5ms", **PRODUCER)] * 2,
+        line(17, "produce complete: sent=20 errors=2 duration=10ms", **PRODUCER),
+        line(18, "produce complete: sent=20 errors=2", **PRODUCER),
+        line(19, "produce complete: sent=1 errors=0 duration=0ms", at(DAY), **PRODUCER),
+    ],
+    "send_outcomes": [
+        *[outcome("a", finished_at=at(micros=1000))] * 2,
+        outcome("b", seq_number=1, finished_at=at(micros=3000)),
+        outcome("168", request_id=2, finished_at=at(micros=2000)),
+        outcome("d", False, request_id=3),
+    ],
+    "topic_log": [
+        record(0, message("168"), at(2), partition_no=1),
+        record(7, b"[]"),
+        record(8, None),
+        record(8, b"", partition_no=1),
+    ],
+}
+PODS_ANSWERS = {
+    "pod_runs: start_line_id pod last_at receipts read_errors ending": [
+        (1, "p", at(2), 1, 1, "crash"),
+        (4, "p", at(6), 1, 0, "clean"),
+        (9, "q", at(8), 1, 0, "open"),
+    ],
+    "partition_ownership: group_id partition_no stint_no pod receipts": [
+        *(("g", 0, stint, pod, 1) for stint, pod in enumerate("pqp", 1)),
+        *(("g", 1, stint, pod, 1) for stint, pod in enumerate("qr", 1)),
+        ("h", 0, 1, "s", 1),
+    ],
+    "pod_handover_groups: pod set_id set_pods set_partitions set_receipts": [
+        *((pod, "p", 3, 2, 5) for pod in "pqr"),
+        ("s", "s", 1, 1, 1),
+    ],
+    "pod_clock_skew: pod receipts impossible min_gap_us median_gap_us clock_behind": [
+        ("p", 2, 0, 1e6, 1e6, False),
+        ("q", 2, 0, 4e6, 4e6, False),
+        ("s", 1, 1, -1e6, -1e6, True),
+    ],
+    "latency_histogram: group_id bucket receipts cumulative_share": [
+        *zip("g" * 8, range(8), [1, 0, 2, 0, 0, 0, 0, 1], [0.25, 0.25, *[0.75] * 5, 1]),
+        *zip("h" * 8, range(8), [0, 1, 0, 0, 0, 0, 0, 0], [0, *[1] * 7]),
+    ],
+    "slowest_receipts: group_id place line_id latency_us": [
+        ("g", 1, 10, HOUR * 10**6),
+        ("g", 2, 5, 1000),
+        ("g", 3, 6, 1000),
+        ("g", 4, 2, -1),
+        ("h", 1, 12, 999),
+    ],
+    "latency_stages: group_id messages write_p50_us write_p99_us read_p50_us read_p99_us": [
+        ("g", 3, 2000, 3000, 3_997_000, 7_998_000),
+        ("h", 1, 1000, 1000, -1_001_000, -1_001_000),
+    ],
+    "request_drain_time: request_id group_id acknowledged received drain_us": [
+        (1, "g", 2, 2, 4e6),
+        (1, "h", 2, 1, None),
+        (2, "g", 1, 1, 8e6),
+        (2, "h", 1, 0, None),
+    ],
+    "fit_produce_duration: requests base_ms per_message_ms r_squared": [
+        (2, *[pytest.approx(1)] * 3),
+    ],
+    "sample_message_traces: id stage event_at partition_no line_id": [
+        ("168", "sent", at(0), None, None),
+        ("168", "stored", at(2), 1, None),
+        ("168", "received", at(8), 1, 10),
+    ],
+    "reject_records: partition_no record_offset value_bytes value_hex": [
+        (0, 7, 2, "5B5D"),
+        (0, 8, None, None),
+        (1, 8, 0, ""),
+    ],
+    "locate_decode_failures: line_id record_offset candidates partition_no": [
+        (13, 7, 1, 0),
+        (14, 8, 2, None),
+        (15, None, 0, None),
+    ],
+    "produce_results_from_logs: log_day runs runs_with_errors max_ms messages_per_second": [
+        (TODAY, 2, 1, 10, 2000),
+        (TOMORROW, 1, 0, 0, None),
+    ],
+}
+
+# A message an hour: the third is late and out of order, and the fourth from the future.
+UUID = "00000000-0000-4000-8000-000000000000"
+CONTENT = {
+    "topic_log": [
+        record(0, message(UUID, "é"), at(1), record_key=UUID.encode()),
+        record(1, message("odd", produced_at=at(HOUR)), at(HOUR + 1)),
+        record(2, message("odd", produced_at=at(HOUR - 61)), at(2 * HOUR), record_key=b"odd"),
+        record(3, message("", produced_at=at(3 * HOUR + 1)), at(3 * HOUR), record_key=b""),
+        record(4, b"{}", partition_no=1),
+    ],
+}
+CONTENT_ANSWERS = {
+    "message_quality: source empty_ids odd_ids key_mismatches missing_times future_times": [
+        ("producer", 1, 2, 1, 0, 1),
+        ("", 1, 0, 1, 1, 0),
+    ],
+    "message_disorder: partition_no messages out_of_order over_minute max_delay_us": [
+        (0, 4, 1, 1, 61e6),
+    ],
+    "latency_anomalies: hour_start messages median_us usual_us spread_us": [
+        (at(2 * HOUR), 1, 3661e6, 1e6, 0),
+    ],
+}
+
+SCENARIOS = [
+    (CLUSTER, CLUSTER_ANSWERS),
+    (DELIVERY, DELIVERY_ANSWERS),
+    (CROWD, CROWD_ANSWERS),
+    (PODS, PODS_ANSWERS),
+    (CONTENT, CONTENT_ANSWERS),
+]
+ANSWERS = {question: answer for _, answers in SCENARIOS for question, answer in answers.items()}
 
 
 @pytest.fixture(scope="module")
