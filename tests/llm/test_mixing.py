@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpora import documents, frame, prose, words_of
 from tests.support.compare import rows
 from topicmill.llm.mixing import cyclic_weights, mix_sources, plan_mix
+from topicmill.session import default_settings
 
 DOCUMENTS_BY_SOURCE = {"": 2, "B": 150, "a": 40, "b": 12, "é": 25, None: 30}
 ROWS = [
@@ -98,6 +99,22 @@ def test_as_many_sources_as_a_crawl_has_sites(spark):
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
+def test_the_cycle_runs_on_across_ranges_of_sources(spark):
+    sources = [*sorted(f"{letter}{number}" for letter in "aZé" for number in range(40)), None]
+    docs = documents(spark, [(n, "", None, source) for n, source in enumerate(sources[::-1])])
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dealt = dict(cyclic_weights(docs, range(1, 8)).collect())
+    assert dealt == dict(zip(sources, cycle(range(1, 8))))
+
+
+def test_an_excess_that_fills_one_source_after_another(spark):
+    sizes, weights = {"a": 1, "b": 10, "c": 50, "d": 939}, {"a": 1, "b": 1e-2, "c": 1e-4, "d": 1e-6}
+    docs = documents(spark, [(0, "word " * size, None, source) for source, size in sizes.items()])
+    table = frame(spark, list(weights.items()), {"source": pa.string(), "weight": pa.float64()})
+    taken = dict(rows(plan_mix(docs, table), "source", "taken"))
+    assert taken == {"a": 3, "b": 30, "c": 150, "d": 817}
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, (1,))).collect() == []

@@ -27,13 +27,22 @@ from topicmill.session import shuffle_partitions
 from topicmill.sources.scratch import checkpoint
 
 _RANGES_PER_TASK = 4
+# Unlike a sum of doubles, a sum of these does not depend on the order in which tasks finish.
+_EXACT_WEIGHT = "decimal(38,20)"
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the cycle dealt to the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    order = F.asc_nulls_last("source")
+    sources = docs.select("source").distinct().repartitionByRange(order)
+    # The ranges come from a sample, so they are fixed before they are used twice.
+    ranged = checkpoint(sources.withColumn("name_range", F.spark_partition_id()))
+    counts = ranged.groupBy("name_range").count()
+    starts = counts.withColumn("range_start", _sum_before("count", [], "name_range"))
+    in_range = F.row_number().over(Window.partitionBy("name_range").orderBy(order))
+    place = F.col("range_start") + in_range - 1
     weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    return ranged.join(starts, "name_range").select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -107,26 +116,33 @@ def _allotted(measured: DataFrame, weights: DataFrame, share: float, max_epochs:
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Water-filling in closed form, on one row per source.
-
-    Sources fill up in the order of capacity per weight. Each row works out the words per unit of
-    weight if exactly the sources before it were full, and the true level is the highest of these.
-    """
+    """Each source gets the same words per unit of weight, as far as its capacity goes."""
     given = weights.where("weight > 0").groupBy(_source_key().alias("source_key"))
-    sources = sizes.join(given.agg(F.max("weight").alias("weight")), "source_key", "left")
-    order = (F.col("capacity") / F.col("weight"), F.col("source_key"))
-    everything = Window.partitionBy()
-    # Spark adds up a frame that reaches to the end anew for each row, so this one runs backwards.
-    backwards = Window.orderBy(*(part.desc() for part in order))
-    from_here = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    left = share * F.sum("source_size").over(everything) - _sum_before("capacity", [], *order)
-    wanted = F.coalesce(F.col("weight") * F.max("level").over(everything), F.lit(0.0))
-    capacity = F.when(F.col("weight").isNotNull(), max_epochs * F.col("source_size")).otherwise(0)
-    return (
-        sources.withColumn("capacity", capacity)
-        .withColumn("level", left / F.sum("weight").over(from_here))
-        .select("source_key", "source_size", F.least(wanted, "capacity").alias("target"))
+    sources = checkpoint(
+        sizes.join(given.agg(F.max("weight").cast("double").alias("weight")), "source_key", "left")
+        .fillna(0.0, "weight")
+        .withColumn("capacity", max_epochs * F.col("source_size"))
     )
+    target = F.least(F.col("weight") * _words_per_weight(sources, share), "capacity")
+    return sources.select("source_key", "source_size", target.alias("target"))
+
+
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """Reshare what the full sources cannot take until no further one fills up.
+
+    A pass is one aggregate. It halves the excess or the weight that is still open, so even
+    millions of sources take few of them.
+    """
+    level = 0.0
+    while True:
+        full = F.col("weight") * level > F.col("capacity")
+        left, open_weight = sources.agg(
+            share * F.sum("source_size") - or_zero(F.sum(F.when(full, F.col("capacity")))),
+            F.sum(F.when(~full, F.col("weight").cast(_EXACT_WEIGHT))).cast("double"),
+        ).first()
+        if not open_weight or left / open_weight <= level:
+            return level
+        level = left / open_weight
 
 
 def _sum_before(value: str, keys: list[str], *order: Column | str) -> Column:
