@@ -149,10 +149,10 @@ def test_resending_keeps_ids_and_skips_what_was_stored(spark, tmp_path, two_part
 def test_sends_continue_each_other_and_other_writers(spark, log, crash_before, monkeypatch):
     send(spark, log, "t", 4, partitions=3)
     produce(frame(spark, "produce_requests", [request(1, 4)]), log, partitions=3)
-    with crash_before("_noted_ends"):
-        send(spark, log, "t", 2, partitions=3)
-    send(spark, log, "t", 1, partitions=3)
+    send(spark, log, "t", 3, partitions=3)
     monkeypatch.delattr(TopicLog, "end_offsets")
+    with crash_before("log"):
+        send(spark, log, "t", 2, partitions=3)
     send(spark, TopicLog(spark, log.path), "t", 2989, partitions=3)
 
     assert_gapless(log)

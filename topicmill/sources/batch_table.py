@@ -24,6 +24,13 @@ from topicmill.sources import files
 from topicmill.sources.tables import empty_table
 
 _PREFIX = "batch="
+_WRITE_OPTIONS = {
+    # A batch's name already says that it is whole.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Keys and values hardly ever repeat, so their dictionaries would be built and thrown away.
+    "parquet.enable.dictionary#record_key": "false",
+    "parquet.enable.dictionary#record_value": "false",
+}
 
 
 def new_label() -> str:
@@ -70,13 +77,20 @@ class BatchTable:
         """Whether the label is taken."""
         return self.number_of(label) is not None
 
-    def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> bool:
+    def append(
+        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), note: object = None
+    ) -> bool:
         """Add rows to the table. Returns False, having done nothing, if the label is taken."""
-        return self._write(rows, label, partition_by, replaces=False)
+        return self._write(rows, label, partition_by, replaces=False, note=note)
+
+    def last_note(self) -> object:
+        """The small JSON value that was appended together with the newest batch, if any."""
+        count = self.batch_count()
+        return self._about(count - 1).get("note") if count else None
 
     def replace(self, rows: DataFrame, label: str) -> bool:
         """Make these rows the table's whole content. They may be computed from the old content."""
-        return self._write(rows, label, (), replaces=True)
+        return self._write(rows, label, (), replaces=True, note=None)
 
     def read(self) -> DataFrame:
         """The current content: the last replacement and all that was appended since."""
@@ -106,15 +120,15 @@ class BatchTable:
         return range(self._about(count - 1)["first_live"] if count else 0, count)
 
     def _write(
-        self, rows: DataFrame, label: str, partition_by: Sequence[str], replaces: bool
+        self, rows: DataFrame, label: str, partition_by: Sequence[str], replaces: bool, note: object
     ) -> bool:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label may hold only letters, digits, - and _, not {label!r}")
         if self.has(label):
             return False
         live, pending = self._live_batches(), f"{self.path}/_pending/{new_label()}"
-        rows.write.partitionBy(*partition_by).save(pending, self.file_format)
-        about = {"label": label, "first_live": live.stop if replaces else live.start}
+        rows.write.partitionBy(*partition_by).save(pending, self.file_format, **_WRITE_OPTIONS)
+        about = {"label": label, "first_live": live.stop if replaces else live.start, "note": note}
         files.write_note(self.spark, f"{pending}/_about", about)
         files.make_folder(self.spark, f"{self.path}/_labels/{label}/{live.stop}")
         # This fails, and adds nothing, if another writer has taken the number meanwhile.

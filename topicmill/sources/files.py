@@ -1,11 +1,14 @@
 """Folders and small notes on any file system that Hadoop supports. Nothing here deletes."""
 
 import json
+import re
 import uuid
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+_SCHEME_AND_HOST = re.compile(r"([^:/]+:)?(//[^/]*)?")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -61,11 +64,11 @@ def read_note(spark: SparkSession, path: str) -> object:
 
 
 def _locate(spark: SparkSession, path: str):
-    as_location, settings = _hadoop(spark)
-    location = as_location(path)
-    return location.getFileSystem(settings), location
+    file_system, as_location = _file_system(spark, _SCHEME_AND_HOST.match(path)[0])
+    return file_system, as_location(path)
 
 
-@lru_cache(maxsize=1)
-def _hadoop(spark: SparkSession):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
+@lru_cache(maxsize=16)
+def _file_system(spark: SparkSession, root: str):
+    as_location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return as_location(f"{root}/").getFileSystem(spark._jsc.hadoopConfiguration()), as_location

@@ -39,8 +39,7 @@ class TopicLog:
 
         Columns that belong neither to a record nor to its origin are left out.
         """
-        stored = [name for name in column_names(self.appended.schema) if name in records.columns]
-        self.appended.append(records.select(*stored), label)
+        self.appended.append(self._stored_columns(records), label)
 
     def batch(self, label: str) -> DataFrame:
         """The records that were appended under this label, with their origins."""
@@ -82,16 +81,16 @@ class TopicLog:
     def append_dealt(self, records: DataFrame, topic: str, new_ends: list[int]) -> None:
         """Append records of one topic, and note the ends that the caller knows they lead to."""
         others = [noted for noted in self._noted_ends().items() if noted[0] != topic]
-        self.append(records, new_label())
         recent = dict([(topic, new_ends), *others[: _NOTED_TOPICS - 1]])
-        files.write_note(self.spark, self._note_path(), recent)
+        self.appended.append(self._stored_columns(records), new_label(), note=recent)
 
     def _noted_ends(self) -> dict[str, list[int]]:
-        return files.read_note(self.spark, self._note_path()) or {}
+        """Only the newest batch's note counts, so any other append makes it obsolete."""
+        return self.appended.last_note() or {}
 
-    def _note_path(self) -> str:
-        """Named for the number of batches, so that any other append makes the note obsolete."""
-        return f"{self.path}/_noted_ends/{self.appended.batch_count()}"
+    def _stored_columns(self, records: DataFrame) -> DataFrame:
+        known = column_names(self.appended.schema)
+        return records.select(*(name for name in known if name in records.columns))
 
     def store_end_offsets(self, ends: DataFrame) -> None:
         """Record each partition's highest ``end_offset``, which outlasts its records."""
