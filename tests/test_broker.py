@@ -4,6 +4,7 @@ import json
 import os
 import signal
 import threading
+import time
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from tests.support.builders import frame, request
 from tests.support.compare import rows
 from topicmill import cli
 from topicmill.jobs.produce import produce_to_broker, send
+from topicmill.operators import requests as generation
 from topicmill.operators.decode import messages
 from topicmill.sources.broker import Broker
 from topicmill.streaming.consumer import EARLIEST, ConsumerGroup
@@ -28,14 +30,20 @@ from topicmill.streaming.service import keep_running, stop_on_signals
 
 @pytest.fixture
 def broker(spark, tmp_path):
-    """A file named ``down`` makes the next read, and every write to the topic it names, fail."""
-    down = tmp_path / "down"
+    """A file named ``down`` makes the next read, and every write to the topic it names, fail.
+
+    A value that contains the text of a file named ``stuck`` times out.
+    """
+    down, stuck = tmp_path / "down", tmp_path / "stuck"
 
     class Writer(DataSourceWriter):
         def write(self, records):
             for row in records:
                 if down.exists() and down.read_text() == row.topic:
                     raise ConnectionError("the broker is down")
+                if stuck.exists() and stuck.read_bytes() in row.value:
+                    time.sleep(4)
+                    raise TimeoutError("the partition has no leader")
                 with open(tmp_path / "records", "a") as file:
                     partition = row.asDict().get("partition")
                     sent = [row.key.decode(), row.value.decode(), row.topic, partition]
@@ -115,6 +123,30 @@ def test_a_single_request_counts_its_writes_too(spark, tmp_path, broker):
     assert rows(broker.read(spark, "t"), "partition_no") == [(None,), (0,), (1,), (2,)]
 
 
+def test_all_topics_share_one_write(spark, broker, monkeypatch):
+    writes, write = [], Broker.write
+    monkeypatch.setattr(Broker, "write", lambda *arguments: writes.append(write(*arguments)))
+    requests = [request(number, 2, topic=f"t{number}") for number in range(20)]
+    results = produce_to_broker(frame(spark, "produce_requests", requests), broker)
+    assert rows(results, "total_sent", "total_errors") == [(2, 0)] * 20
+    assert len(writes) == 1
+
+
+def test_a_failed_task_costs_only_its_own_messages(spark, tmp_path, broker, monkeypatch):
+    monkeypatch.setattr(generation, "_CHUNK_MESSAGES", 3)
+    monkeypatch.setattr(generation, "_MAX_TASK_MESSAGES", 3)
+    (tmp_path / "stuck").write_text("message payload 3")
+
+    assert send(spark, broker, "t", 6)[:2] == (3, 3)
+    results = produce_to_broker(frame(spark, "produce_requests", [request(1, 5)]), broker)
+    assert rows(results, "total_sent", "total_errors") == [(3, 2)]
+    assert rows(messages(broker.read(spark, "t")), "seq_number") == sorted([(0,), (1,), (2,)] * 2)
+
+
+def test_a_write_that_cannot_start_fails_all_of_its_messages(spark):
+    assert send(spark, Broker("broker.example.test:9092", connector="absent"), "t", 2)[:2] == (0, 2)
+
+
 def test_a_snapshot_shows_messages_stamped_by_the_wall_clock(spark, broker):
     before = datetime.now(UTC)
     produce_to_broker(frame(spark, "produce_requests", [request(1)]), broker)

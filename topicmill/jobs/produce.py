@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import or_zero
@@ -31,13 +31,14 @@ from topicmill.operators.routing import (
 from topicmill.reports.writes import missing_sequence_ranges
 from topicmill.sources.batch_table import BatchTable, new_label
 from topicmill.sources.broker import Broker
-from topicmill.sources.scratch import checkpoint, stage
+from topicmill.sources.scratch import checkpoint, scratch_folder, stage
 from topicmill.sources.topic_log import TopicLog
 
 _RESULTS = (
     "request_id bigint, topic string, error string, total_sent bigint, total_errors bigint, "
     "first_partition int, first_offset bigint, duration_ms bigint"
 )
+_FAILURES = "request_id bigint, failed bigint"
 _IN_REQUEST = ["request_id", "seq_number"]
 
 logger = logging.getLogger(__name__)
@@ -67,13 +68,13 @@ def send(
     """
     started, errors = time.monotonic(), 0
     messages = counted_messages(spark, topic, count, seed=new_label())
-    records = encode_stamped_records(messages.withColumn("number", F.col("seq_number")))
+    messages = messages.withColumn("number", F.col("seq_number"))
     if isinstance(target, TopicLog):
         partitions = DEFAULT_PARTITIONS if partitions is None else partitions
-        records, ends = route_one_topic(records, count, partitions, target.ends_of(topic))
-        target.append_dealt(records, topic, ends)
-    elif not _try_write(target, records, topic, partitions):
-        errors = count
+        routed, ends = route_one_topic(messages, count, partitions, target.ends_of(topic))
+        target.append_dealt(encode_stamped_records(routed), topic, ends)
+    elif (unacknowledged := _try_write(target, messages, partitions)) is not None:
+        errors = unacknowledged.count()
     result = SendResult(count - errors, errors, _millis_since(started))
     logger.info(PRODUCE_COMPLETE, *result)
     return result
@@ -117,20 +118,16 @@ def produce_to_broker(
 ) -> DataFrame:
     """Serve the requests into a live broker, by the wall clock; return one result per request.
 
-    Spark acknowledges a write as a whole, so each topic gets its own. If that fails after the
-    client's and Spark's retries, all its messages count as errors although some may have been
-    stored. Sending the requests again repeats the same ids, so readers can drop the copies.
+    A task's messages count as sent once the broker has acknowledged all of them. The others count
+    as errors, although some may have been stored. Every retry repeats the same ids, and so does
+    sending the requests again, so readers can drop the copies.
     """
     started = time.monotonic()
     checked = stage(validate_requests(requests))
-    ranges = whole_requests(checked)
-    failed_topics = []
-    for (topic,) in ranges.select("topic").distinct().toLocalIterator():
-        messages = _numbered_messages(ranges.where(F.col("topic") == topic))
-        if not _try_write(broker, encode_stamped_records(messages), topic, partitions):
-            failed_topics.append(topic)
-    written = F.when(~F.col("topic").isin(failed_topics), F.col("requested_count"))
-    return _results(checked.withColumn("written", written), _millis_since(started))
+    failures = _deliver(broker, _numbered_messages(whole_requests(checked)), partitions)
+    written = F.col("requested_count") - or_zero("failed")
+    served = checked.join(failures, "request_id", "left").withColumn("written", written)
+    return _results(served, _millis_since(started))
 
 
 def resend_unacknowledged(
@@ -200,7 +197,29 @@ def _numbered_messages(ranges: DataFrame, seed: str = "") -> DataFrame:
     )
 
 
-def _try_write(broker: Broker, records: DataFrame, topic: str, partitions: int | None) -> bool:
+def _deliver(broker: Broker, messages: DataFrame, partitions: int | None) -> DataFrame:
+    """Write all topics in one job, and return how many messages ``failed`` per request.
+
+    One broken topic ends that job for all, so what it leaves is tried again topic by topic.
+    """
+    spark = messages.sparkSession
+    failures = BatchTable(spark, scratch_folder(spark, "failures"), _FAILURES)
+    if (left := _try_write(broker, messages, partitions)) is not None:
+        left = stage(left)
+        for (topic,) in left.select("topic").distinct().toLocalIterator():
+            failed = _try_write(broker, left.where(F.col("topic") == topic), partitions)
+            if failed is not None:
+                counts = failed.groupBy("request_id").agg(F.count("*").alias("failed"))
+                failures.append(counts, new_label())
+    return failures.read()
+
+
+def _try_write(broker: Broker, messages: DataFrame, partitions: int | None) -> DataFrame | None:
+    """None if the write succeeds, and else the messages of the tasks that did not finish."""
+    task, finished = F.spark_partition_id(), Observation()
+    tasks = F.collect_set("task").alias("tasks")
+    observed = messages.withColumn("task", task).observe(finished, tasks)
+    records = encode_stamped_records(observed)
     if partitions is not None:
         # The topic's ends are not known here, so a random start keeps small sends from piling up.
         turn = F.col("number") + random.getrandbits(32)
@@ -208,9 +227,19 @@ def _try_write(broker: Broker, records: DataFrame, topic: str, partitions: int |
     try:
         broker.write(records)
     except (Py4JJavaError, PythonException):
-        logger.exception("failed to write messages to %s", topic)
-        return False
-    return True
+        logger.exception("failed to write messages")
+        return messages.where(~task.isin(_finished_tasks(observed, finished)))
+    return None
+
+
+def _finished_tasks(observed: DataFrame, finished: Observation) -> list[int]:
+    """Spark observes only tasks that succeed, and nothing at all if the write could not start."""
+    # In that case the observation is still waiting for its first action.
+    observed.limit(0).collect()
+    try:
+        return finished.get.get("tasks", [])
+    except Py4JJavaError:
+        return []
 
 
 def _results(checked: DataFrame, duration_ms: int, *details: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from topicmill.functions import strict_json
 from topicmill.functions.evaluation import fenced
 from topicmill.functions.ids import uuid_from
+from topicmill.functions.numbers import div
 
 MAX_COUNT = 1_000_000
 # The replies to a refused request, and the fixed parts of a generated message.
@@ -57,15 +58,17 @@ def generate_messages(ranges: DataFrame, seed: str = "", total: int | None = Non
     """One row per sequence number in each range: the range's columns and the message's fields.
 
     Ranges are cut into chunks, and only the chunks are shuffled, so one huge request is shared by
-    many tasks. Pass the ``total`` number of messages, if known, to save counting them.
+    many tasks. A message is made by the same task whenever the result is computed. Pass the
+    ``total`` number of messages, if known, to save counting them.
     """
     if total is None:
         total = ranges.agg(F.expr("sum(to_seq - from_seq + 1)")).first()[0] or 0
     tasks = _tasks_for(ranges.sparkSession, total)
     chunk_starts = F.sequence("from_seq", "to_seq", F.lit(_CHUNK_MESSAGES))
+    turn = F.hash("request_id", "from_seq") + div(F.col("_first"), _CHUNK_MESSAGES)
     chunks = (
         ranges.withColumn("_first", F.explode(chunk_starts))
-        .repartition(tasks)
+        .repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
         # Sorting the chunks costs next to nothing, and lets readers of a topic skip the others.
         .sortWithinPartitions("topic", "request_id", "_first")
     )
