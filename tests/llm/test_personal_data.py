@@ -71,7 +71,7 @@ def test_words_that_give_an_entity_away_are_generalised_or_removed(spark, as_if_
     expected = [
         *public,
         *((n, letter(n, "mar*", "[REDACTED]", "[EMAIL]")) for n in range(3)),
-        *[(3, letter(3, "Lonely", "Once", "[CARD]"))] * 3,
+        *[(3, letter(3, "lon*", "[REDACTED]", "[CARD]"))] * 3,
         (None, "Host [IP]"),
         *odd[1:],
     ]
@@ -80,6 +80,15 @@ def test_words_that_give_an_entity_away_are_generalised_or_removed(spark, as_if_
     )
 
 
+def test_a_name_beside_its_address_in_a_single_document_is_hidden(spark):
+    public = [(n, f"Write to the market of town {n} at noon.") for n in range(1, 100)]
+    public.append((100, "A rare word, posthaste."))
+    private = (0, "Write posthaste to Marzipanov of Qxbury at m@example.org")
+    assert rows(sanitize(documents(spark, [private, *public])), "doc_id", "text") == in_order(
+        [(0, "Write posthaste to mar* of [REDACTED] at [EMAIL]"), *public]
+    )
+
+
 def test_overlaps_long_runs_and_very_many_mentions(spark):
     runs = f"{'1' * 200_000}.5 {'a' * 200_000} @ "
     addresses = " é ".join(f"u{n}@example.org" for n in range(5_000))

@@ -8,7 +8,7 @@ information content::
     log(P(entity | term) / P(entity)) / -log(P(entity))
 
 It is 1 if the term pins the entity down and 0 if it tells nothing. The probabilities are shares
-of all the corpus's documents.
+of all the corpus's documents, and ``P(entity | term)`` is smoothed towards ``P(entity)``.
 """
 
 from dataclasses import dataclass
@@ -32,15 +32,17 @@ _TERM = f"{_LETTER}+"
 class PrivacyPolicy:
     """What is protected, and how much may be left to point to it.
 
-    A term occurs with an entity if it stands within ``context_chars`` of a mention. That counts as
-    evidence once it has happened in ``min_texts`` different texts; otherwise every rare word would
-    seem revealing. A term's generalisation is its first ``general_chars`` characters and a star.
+    A term occurs with an entity if it stands within ``context_chars`` of a mention.
+    Each term is credited with ``smoothing`` imagined documents that hold the entity only by chance,
+    which weighs most on rare words. With the defaults, a word and an entity that share their only
+    document pass the limit in a corpus of about 50 documents or more.
+    A term's generalisation is its first ``general_chars`` characters and a star.
     """
 
     identifiers: tuple[Identifier, ...] = IDENTIFIERS
     max_disclosure: float = 0.9
     context_chars: int = 80
-    min_texts: int = 3
+    smoothing: float = 0.5
     general_chars: int = 3
 
 
@@ -54,8 +56,8 @@ def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy())
     identifiers therefore has no spans.
 
     A null text counts as empty, and a long one is searched in full. Rows with equal texts get
-    equal spans, whatever their ids; they all count in the probabilities, but as one piece of
-    evidence. Other columns are ignored, and no rows give no rows.
+    equal spans, whatever their ids; they all count in the probabilities. Other columns are ignored,
+    and no rows give no rows.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     return _with_spans(texts, policy).select("doc_id", "spans")
@@ -130,17 +132,13 @@ def _contexts(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
 
 
 def _disclosures(texts: DataFrame, contexts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """``(entity, term, disclosure)`` for the terms and general forms with enough evidence."""
-    with_entity = contexts.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), F.count("*").alias("texts")
-    )
-    with_entity = stage(with_entity.where(F.col("texts") >= policy.min_texts).drop("texts"))
+    """``(entity, term, disclosure)`` for the terms and general forms of every entity."""
+    with_entity = stage(contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
     pairs = stage(
         join_lookup(contexts, with_entity, ["entity"])
         .withColumn("term", F.explode(_with_general_forms(F.col("terms"), policy)))
         .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.sum("copies").alias("with_both"))
     )
     used = texts.select(F.explode(_with_general_forms(_terms(F.col("text")), policy)).alias("term"))
     with_term = narrowed_to(used, pairs, ["term"]).groupBy("term").count()
@@ -148,7 +146,8 @@ def _disclosures(texts: DataFrame, contexts: DataFrame, policy: PrivacyPolicy) -
 
     # One imagined document without the entity keeps its information content above zero.
     prior = F.col("with_entity") / (texts.count() + 1)
-    disclosure = F.log(F.col("with_both") / F.col("count") / prior) / -F.log(prior)
+    with_both = F.col("with_both") + policy.smoothing * prior
+    disclosure = F.log(with_both / (F.col("count") + policy.smoothing) / prior) / -F.log(prior)
     return join_lookup(pairs, with_term, ["term"]).withColumn("disclosure", disclosure)
 
 
