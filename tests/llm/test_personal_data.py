@@ -1,10 +1,12 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, invented_words, prose
 from tests.support.compare import in_order, rows
 from topicmill.llm.personal_data import find_personal_data, sanitize
 from topicmill.llm.queries import personal_data_spans
@@ -89,6 +91,52 @@ def test_a_name_beside_its_address_in_a_single_document_is_hidden(spark):
     )
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_its_address(spark):
+    body = prose("body", 60)
+
+    def letters(surname: str, town: str, address: str) -> list[tuple]:
+        near = [(n, f"{surname}: {body} {town} {address}{'.' * n}") for n in range(3)]
+        return near + [(n, f"{surname}, {town}: {body} {address}{'.' * n}") for n in range(3, 10)]
+
+    public = [(n, f"The market: {body}") for n in range(10, 100)]
+    docs = documents(spark, letters("Marzipanov", "Qxbury", "m@example.org") + public)
+    expected = letters("mar*", "[REDACTED]", "[EMAIL]") + public
+    assert rows(sanitize(docs), "doc_id", "text") == in_order(expected)
+
+
+def test_revealing_terms_match_brute_force(spark):
+    rng = random.Random(0)
+    vocabulary = invented_words("terms", 400, "abcdefg") + ["ab", "abc"]
+    addresses = [f"u{n}@example.org" for n in range(60)]
+    listed, holders = [], defaultdict(set)
+    for _ in range(200):
+        people = rng.sample(range(len(addresses)), rng.choice([0, 0, 0, 1, 2]))
+        words = rng.sample(vocabulary[:350], 5) + [vocabulary[-1 - n] for n in people]
+        listed += [(words, [addresses[n] for n in people])] * rng.choice([1, 1, 1, 2])
+    for doc_id, (words, entities) in enumerate(listed):
+        for held in [*words, *entities, *(f"{word[:3]}*" for word in words if len(word) > 3)]:
+            holders[held].add(doc_id)
+
+    def reveals(term: str, entity: str) -> bool:
+        prior = len(holders[entity]) / (len(listed) + 1)
+        given_term = (len(holders[term] & holders[entity]) + prior / 2) / (len(holders[term]) + 0.5)
+        return math.log(given_term / prior) / -math.log(prior) > 0.9
+
+    def hidden(word: str, entities: list[str]) -> str:
+        forms = [word, f"{word[:3]}*"] if len(word) > 3 else [word]
+        safe = (form for form in forms if not any(reveals(form, entity) for entity in entities))
+        return next(safe, "[REDACTED]")
+
+    texts = [" ".join(words + entities) for words, entities in listed]
+    expected = [
+        " ".join([hidden(word, entities) for word in words] + ["[EMAIL]"] * len(entities))
+        for words, entities in listed
+    ]
+    sanitised = sanitize(documents(spark, list(enumerate(texts))))
+    assert rows(sanitised, "doc_id", "text") == in_order(enumerate(expected))
+    assert all(mark in " ".join(expected) for mark in ["*", "[REDACTED]"])
+
+
 def test_overlaps_long_runs_and_very_many_mentions(spark):
     runs = f"{'1' * 200_000}.5 {'a' * 200_000} @ "
     addresses = " é ".join(f"u{n}@example.org" for n in range(5_000))

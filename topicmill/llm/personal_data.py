@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.evaluation import fenced, let
 from topicmill.llm.columns import matches, packed, unpacked, whole_text
 from topicmill.llm.identifiers import IDENTIFIERS, Identifier, find_identifiers
-from topicmill.llm.spans import Slicer, covered_before, locate, replace_spans, slicing
+from topicmill.llm.spans import covered_before, locate, replace_spans
 from topicmill.operators.joins import join_lookup, narrowed_to
 from topicmill.sources.scratch import stage
 
@@ -32,7 +32,7 @@ _TERM = f"{_LETTER}+"
 class PrivacyPolicy:
     """What is protected, and how much may be left to point to it.
 
-    A term occurs with an entity if it stands within ``context_chars`` of a mention.
+    A term occurs with an entity if a document holds both, however far apart.
     Each term is credited with ``smoothing`` imagined documents that hold the entity only by chance,
     which weighs most on rare words. With the defaults, a word and an entity that share their only
     document pass the limit in a corpus of about 50 documents or more.
@@ -41,7 +41,6 @@ class PrivacyPolicy:
 
     identifiers: tuple[Identifier, ...] = IDENTIFIERS
     max_disclosure: float = 0.9
-    context_chars: int = 80
     smoothing: float = 0.5
     general_chars: int = 3
 
@@ -50,8 +49,8 @@ def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy())
     """For every row: ``doc_id`` and its ``spans`` of ``(start, end, kind, replacement)``.
 
     Spans are in code points, ordered by start and then as the policy lists the kinds. An identifier
-    is generalised to its kind, such as ``[EMAIL]``. A word that stands near one and discloses it by
-    more than the limit becomes a span of kind ``term``, wherever it occurs in that text. It is
+    is generalised to its kind, such as ``[EMAIL]``. A word that discloses one by more than the
+    limit becomes a span of kind ``term``, wherever it occurs in a text with that identifier. It is
     generalised if the general form stays within the limit, and else removed. A text without
     identifiers therefore has no spans.
 
@@ -80,75 +79,86 @@ def _with_spans(rows: DataFrame, policy: PrivacyPolicy) -> DataFrame:
 
 def _revealing_terms(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """For the texts that have any: a map of ``replacements`` by term."""
-    contexts = stage(_contexts(texts, policy))
-    risky = _disclosures(texts, contexts, policy).where(F.col("disclosure") > policy.max_disclosure)
-    risky = stage(risky.select("entity", "term"))
-    too_precise = risky.select("entity", F.col("term").alias("general"), F.lit(True).alias("risky"))
-
-    nearby = contexts.select("text_key", "entity", F.explode("terms").alias("term"))
-    revealing = join_lookup(nearby, risky, ["entity", "term"])
-    revealing = revealing.withColumn("general", _generalised(F.col("term"), policy))
-    replacement = F.when(F.bool_or("risky").isNull(), F.col("general"))
+    n_documents, term, general = texts.count(), F.col("term"), F.col("general")
+
+    def reveals(with_both: Column) -> Column:
+        return _disclosure(with_both, n_documents, policy) > policy.max_disclosure
+
+    holders = stage(_holders(texts, policy))
+    held_terms = holders.select("text_key", "copies", F.explode("terms").alias("term"))
+    counted = join_lookup(held_terms, stage(_term_counts(texts, held_terms, policy)), ["term"])
+    pairs = join_lookup(counted, stage(_held_entities(holders)), ["text_key"])
+    # A pair is in no more documents than the rarer of the two, so this drops no revealing one.
+    pairs = stage(pairs.where(reveals(F.least("with_entity", "with_term"))))
+    risky = stage(
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("with_both"))
+        .where(reveals(F.col("with_both")))
+        .select("entity", "term")
+    )
+
+    # A general form is its own generalisation, so a revealing one meets the terms it stands for.
+    replacement = F.when(~F.bool_or(term == general), general).otherwise(REMOVED)
     entries = F.collect_list(F.struct("term", "replacement"))
     return (
-        join_lookup(revealing, too_precise, ["entity", "general"], "left")
-        .groupBy("text_key", "term", "general")
-        .agg(F.coalesce(replacement, F.lit(REMOVED)).alias("replacement"))
+        join_lookup(pairs, risky, ["entity", "term"])
+        .withColumn("general", _generalised(term, policy))
+        .groupBy("text_key", "general")
+        .agg(F.collect_set("term").alias("terms"), replacement.alias("replacement"))
+        .withColumn("term", F.explode("terms"))
+        .where(~term.eqNullSafe(general))
         .groupBy("text_key")
         .agg(F.map_from_entries(entries).alias("replacements"))
     )
 
 
-def _contexts(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """Per distinct text and entity: the ``terms`` near its mentions, and the text's ``copies``."""
-    text, reach = F.col("text"), policy.context_chars
-
-    def context(between: Slicer, mention: Column) -> Column:
-        # One more character is taken at each side, so that a word reaching it is known to be cut.
-        first, last = mention["start"] - reach - 1, mention["end"] + reach + 1
-        before = between(F.greatest(first, F.lit(0)), mention["start"])
-        after = between(mention["end"], last)
-        sides = F.concat_ws(" ", F.lpad(before, reach + 1, " "), F.rpad(after, reach + 1, " "))
-        whole_words = F.regexp_replace(sides, rf"^{_TERM}|{_TERM}\z", "")
-        return F.struct(
-            mention["entity"].alias("entity"),
-            mention["start"].alias("start"),
-            whole_words.alias("context"),
+def _holders(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """Per distinct text with an identifier: its ``copies``, ``entities`` and ``terms``."""
+    text = F.col("text")
+    entities = F.array_distinct(find_identifiers(text, policy.identifiers)["entity"])
+    return (
+        texts.select("*", fenced(entities=entities))
+        .where(F.size("entities") > 0)
+        .groupBy("text_key")
+        .agg(
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ["entities", "text"]),
         )
+        .withColumn("terms", _with_general_forms(_terms(text), policy))
+        .drop("text")
+    )
 
-    def contexts(between: Slicer) -> Column:
-        return F.transform("mentions", lambda mention: context(between, mention))
 
-    terms = F.array_distinct(F.flatten(F.collect_list(_terms(F.col("context")))))
-    return (
-        texts.select("*", fenced(mentions=find_identifiers(text, policy.identifiers)))
-        .where(F.size("mentions") > 0)
-        .select("text_key", F.inline(slicing(text, contexts)))
-        .groupBy("text_key", "entity", "start", "context")
-        .count()
-        .groupBy("text_key", "entity")
-        .agg(F.max("count").alias("copies"), terms.alias("terms"))
-    )
+def _term_counts(texts: DataFrame, wanted: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """For each wanted ``term``: the number of documents ``with_term`` in the whole corpus."""
+    wanted = stage(wanted.select("term").distinct())
+    used = texts.select(F.explode(_with_general_forms(_terms(F.col("text")), policy)).alias("term"))
+    by_term = narrowed_to(used, wanted, ["term"]).groupBy("term")
+    return by_term.agg(F.count("*").alias("with_term")).join(wanted, "term")
 
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """``(entity, term, disclosure)`` for the terms and general forms of every entity."""
-    with_entity = stage(contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-    pairs = stage(
-        join_lookup(contexts, with_entity, ["entity"])
-        .withColumn("term", F.explode(_with_general_forms(F.col("terms"), policy)))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"))
+def _held_entities(holders: DataFrame) -> DataFrame:
+    """``(text_key, entity, with_entity)``, with one entity for all that are in the same texts.
+
+    Those have equal disclosures, so a long list of addresses need not pair each with every word.
+    """
+    held = holders.select("text_key", "copies", F.explode("entities").alias("entity"))
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "text_key")) for half in range(2)))
+    standing_in = stage(
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), fingerprint.alias("texts"))
+        .groupBy("texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("texts")
     )
-    used = texts.select(F.explode(_with_general_forms(_terms(F.col("text")), policy)).alias("term"))
-    with_term = narrowed_to(used, pairs, ["term"]).groupBy("term").count()
-    with_term = stage(with_term.join(pairs.select("term").distinct(), "term"))
+    return join_lookup(held.drop("copies"), standing_in, ["entity"])
+
 
+def _disclosure(with_both: Column, n_documents: int, policy: PrivacyPolicy) -> Column:
     # One imagined document without the entity keeps its information content above zero.
-    prior = F.col("with_entity") / (texts.count() + 1)
-    with_both = F.col("with_both") + policy.smoothing * prior
-    disclosure = F.log(with_both / (F.col("count") + policy.smoothing) / prior) / -F.log(prior)
-    return join_lookup(pairs, with_term, ["term"]).withColumn("disclosure", disclosure)
+    prior = F.col("with_entity") / (n_documents + 1)
+    given_term = (with_both + policy.smoothing * prior) / (F.col("with_term") + policy.smoothing)
+    return F.log(given_term / prior) / -F.log(prior)
 
 
 def _terms(text: Column) -> Column:
