@@ -1,5 +1,7 @@
 import random
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 from tests.llm.corpora import ascii_lower, documents, prose, words_of
 from tests.support.compare import in_order, rows
@@ -12,18 +14,27 @@ def brute_force(listed: list[tuple]) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in listed:
         sentences = re.findall(r""".+?(?:[.!?]["')\]]?\s+|\n\s*|\Z)""", text, re.S)
-        removed, repeats = set(), 0
+        words = words_of(ascii_lower(text))
+        edges = [0, *accumulate(len(words_of(sentence)) for sentence in sentences)]
+        spans, removed, repeats = set(), set(), set()
         for first in range(len(sentences)):
             for end in range(first + 1, len(sentences) + 1):
-                span = tuple(words_of(ascii_lower("".join(sentences[first:end]))))
-                if len(span) >= 30 or (len(span) >= 25 and end - first >= 3):
-                    if span in seen:
-                        removed.update(range(first, end))
-                        repeats += 1
-                    seen.add(span)
+                size = edges[end] - edges[first]
+                if size >= 30 or (size >= 25 and end - first >= 3):
+                    spans.add((edges[first], size, first, end))
                     break
+        for start in range(len(words) - 24):
+            first, end = bisect_left(edges, start), bisect_right(edges, start + 25) - 1
+            if end - first >= 3:
+                spans.add((start, 25, first, end))
+        for start, size, first, end in sorted(spans):
+            span = tuple(words[start : start + size])
+            if span in seen:
+                removed.update(range(first, end))
+                repeats.add(first)
+            seen.add(span)
         left = "".join(sentence for at, sentence in enumerate(sentences) if at not in removed)
-        results.append((doc_id, repeats, len(text) - len(left), left))
+        results.append((doc_id, len(repeats), len(text) - len(left), left))
     return results
 
 
@@ -52,5 +63,18 @@ def test_the_lowest_id_keeps_a_passage_and_all_columns_stay(spark, as_if_large):
     )
 
 
+def test_a_short_run_is_cut_if_the_words_around_it_repeat_too(spark):
+    before, run, after = prose("before", 20, 20), prose("run", 12, 4), prose("after", 20, 20)
+    edited_before, edited_after = f"New {before}", f"{after[:-1]} too."
+    other = prose("other", 20, 20)
+    unchanged = [(1, f"{before} {run} {after}"), (2, f"{prose(2, 20)} {run} {prose(-2, 20)}")]
+    edited = [(3, f"{edited_before} {run} {edited_after}"), (4, f"{other} {run} {after[:-1]} so.")]
+    assert rows(find_repeated_spans(documents(spark, unchanged + edited)), "doc_id", "text") == [
+        *unchanged,
+        (3, f"{edited_before} {edited_after}"),
+        (4, f"{other} {after[:-1]} so."),
+    ]
+
+
 def test_no_rows(spark):
     assert find_repeated_spans(documents(spark, [])).collect() == []

@@ -17,6 +17,7 @@ from topicmill.functions.evaluation import let
 from topicmill.functions.numbers import BIGINT_MAX, or_zero
 from topicmill.llm import hashing
 from topicmill.llm.columns import original, packed, unpacked, whole_text
+from topicmill.llm.spans import covered_before
 from topicmill.operators.joins import join_lookup, join_salted
 from topicmill.sources.scratch import stage
 
@@ -30,6 +31,8 @@ class SpanRule:
 
     Short sentences repeat by chance, so a span takes in more of them until it has ``min_words``.
     Long ones do not, so it ends early with the sentence that brings it to ``enough_words``.
+    A run of ``sentences`` or more that falls short of ``min_words`` is a span too, but is compared
+    together with the words around it: it repeats if any ``min_words`` words that hold it do.
     """
 
     sentences: int = 3
@@ -43,7 +46,7 @@ def find_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     A sentence ends at a line break, or at white space after ``.``, ``!`` or ``?`` and perhaps a
     closing quote or bracket. Spans are compared word by word, ignoring ASCII case and the kind of
     white space. The first occurrence is the earliest in the document with the lowest id. A removed
-    sentence takes the white space after it along.
+    sentence takes the white space after it along. Spans that start together count as one.
 
     A null text stays null, one too short for a span stays as it is, and a long one is searched in
     full. A null id ranks after all others. Rows with the same id tie for first and take nothing
@@ -81,23 +84,26 @@ def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
         .where("again OR rank > first")
         .groupBy("rank", "variant")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        .select("rank", "variant", F.size("spans").alias("n_spans"), _merged(F.col("spans")))
+        .withColumn("n_spans", F.size(F.array_distinct("spans.start")))
+        .select("rank", "variant", "n_spans", _merged(F.col("spans")))
     )
     return join_lookup(rows, stage(cuts), ["rank", "variant"], "left")
 
 
 def _merged(spans: Column) -> Column:
-    """Overlapping spans as one cut. A span that starts later never ends earlier."""
+    """Overlapping spans as one cut. They come in order of start."""
 
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier["end"] < later["start"], F.lit(True))
+    def cut(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
 
-    def cut(first: Column, last: Column) -> Column:
-        return F.struct(first["start"].alias("start"), last["end"].alias("end"))
+    def cuts(covered: Column) -> Column:
+        def before_gap(end: Column, at: Column) -> Column:
+            return (at > 0) & F.coalesce(end < F.get(spans, at)["start"], F.lit(True))
 
-    firsts = F.filter(spans, lambda span, at: apart(F.get(spans, at - 1), span))
-    lasts = F.filter(spans, lambda span, at: apart(span, F.get(spans, at + 1)))
-    return F.zip_with(firsts, lasts, cut).alias("cuts")
+        firsts = F.filter(spans, lambda span, at: (at == 0) | (covered[at] < span["start"]))
+        return F.zip_with(firsts["start"], F.filter(covered, before_gap), cut)
+
+    return let(covered_before(spans), cuts).alias("cuts")
 
 
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
@@ -105,16 +111,11 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     words = hashing.spaced_words(batch["text"])
     edges = _sentence_edges(content, words)
 
-    first_word = edges[:-1]
-    by_count = np.arange(len(first_word)) + rule.sentences
-    shortest = np.searchsorted(edges, first_word + rule.min_words)
-    sufficient = np.searchsorted(edges, first_word + rule.enough_words)
-    last_edge = np.maximum(shortest, np.minimum(by_count, sufficient))
+    runs = np.hstack([find(edges, words.bounds, rule) for find in (_long_runs, _short_runs)])
+    first_compared, end_compared, first_word, end_word = runs[:, np.argsort(runs[0], stable=True)]
     text = np.searchsorted(words.bounds, first_word, "right") - 1
-    fits = last_edge <= np.searchsorted(edges, words.bounds[text + 1])
-    text, first_word, end_word = text[fits], first_word[fits], edges[last_edge[fits]]
 
-    hashes = hashing.run_hashes(words.hashes().values, first_word, end_word)
+    hashes = hashing.run_hashes(words.hashes().values, first_compared, end_compared)
     end = np.minimum(np.append(words.starts, offsets[-1])[end_word], offsets[text + 1])
     again = np.ones(len(hashes), bool)
     again[np.unique(hashes + text.astype(np.uint64), return_index=True)[1]] = False
@@ -129,6 +130,27 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
+def _long_runs(edges: np.ndarray, bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """A column per span: where the words to compare start and end, and where those to cut do."""
+    first_word = edges[:-1]
+    by_count = np.arange(len(first_word)) + rule.sentences
+    shortest = np.searchsorted(edges, first_word + rule.min_words)
+    sufficient = np.searchsorted(edges, first_word + rule.enough_words)
+    last_edge = np.maximum(shortest, np.minimum(by_count, sufficient))
+    fits = last_edge <= np.searchsorted(edges, bounds[np.searchsorted(bounds, first_word, "right")])
+    return np.stack([first_word[fits], edges[last_edge[fits]]] * 2)
+
+
+def _short_runs(edges: np.ndarray, bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """Likewise for the whole sentences among any ``min_words`` words, if there are enough."""
+    text_ends = np.repeat(bounds[1:], np.diff(bounds))
+    start = np.flatnonzero(np.arange(bounds[-1]) + rule.min_words <= text_ends)
+    end = start + rule.min_words
+    first, last = np.searchsorted(edges, start), np.searchsorted(edges, end, "right") - 1
+    is_short = (last - first >= rule.sentences) & (edges[last] - edges[first] < rule.min_words)
+    return np.stack([start, end, edges[first], edges[last]])[:, is_short]
+
+
 def _sentence_edges(content: np.ndarray, words: hashing.Words) -> np.ndarray:
     """The numbers of the words that start a sentence, and last the number of all words."""
     last, second_last = words.data[words.ends - 1], words.data[words.ends - 2]
