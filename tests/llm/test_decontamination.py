@@ -3,6 +3,7 @@ import re
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import documents, frame, prose
 from tests.support.compare import in_order, rows
@@ -21,7 +22,8 @@ def shingles(text: str | None) -> set:
     return set(zip(*(words[shift:] for shift in range(5))))
 
 
-def test_items_of_all_sizes_match_brute_force_across_shards(spark, monkeypatch):
+@pytest.mark.parametrize("joined", [False, True])
+def test_items_of_all_sizes_match_brute_force(spark, monkeypatch, request, joined):
     rng = random.Random(0)
     items = [(n, prose(f"item {n}", rng.choice([5, 9, 20, 21, 37, 70, 400]))) for n in range(60)]
     listed = []
@@ -35,7 +37,10 @@ def test_items_of_all_sizes_match_brute_force_across_shards(spark, monkeypatch):
     listed += [(201, None), (202, ""), (203, "too short")]
     items += [items[0], (60, items[1][1]), (61, None), (62, ""), (63, "too short")]
 
-    monkeypatch.setattr(decontamination, "MAX_SHARD_CHARS", 30_000)
+    if joined:
+        # An index too large for a broadcast must never be gathered in one process.
+        request.getfixturevalue("as_if_large")
+        monkeypatch.delattr(decontamination, "_build_index")
     found = find_contamination(documents(spark, listed), benchmark(spark, items)).collect()
     sets = {item_id: shingles(text) for item_id, text in items if shingles(text)}
 
@@ -66,7 +71,10 @@ def test_without_items_or_documents(spark):
 def test_a_prompt_that_all_items_and_texts_share_takes_little_memory():
     prompt = prose("prompt", 16)
     items = [f"{prompt} {prose(number, 16)}" for number in range(4000)]
-    index = decontamination._build_index(list(range(len(items))), items, 0.8, 5, 1e-6)
+    batch = pa.record_batch({"item_id": list(range(len(items))), "text": items})
+    tuning = {32: decontamination._n_hashes(32, 28, 0.8, 1e-6)}
+    sketched = decontamination._with_minima(decontamination._item_sets(batch, 5), tuning)
+    index = decontamination._build_index(pa.Table.from_batches(sketched), tuning)
     texts = pa.array([f"{prompt} {prose(-number, 40)}" for number in range(1, 300)] + [items[7]])
     shingles = hashing.shingles(hashing.plain_words(texts).hashes(), 5)
 

@@ -10,29 +10,35 @@ of ``w`` shingles with probability at least ``k / (s + w)``. That holds however
 is and however the shingles are scattered in it, and it fixes each partition's number of hashes.
 Every candidate is then verified on the full sets of shingles.
 
-The index goes to the documents, which are scanned without a shuffle.
+The items are sketched in tasks. If their index fits a broadcast, it goes to the documents, which
+are scanned once without a shuffle. Otherwise the two sides' MinHashes are joined.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm import hashing
 from topicmill.llm.columns import packed, row_key, unpacked, whole_text
 from topicmill.llm.hashing import Ragged
-from topicmill.operators.joins import join_lookup
+from topicmill.operators.joins import (
+    fits_broadcast,
+    join_lookup,
+    join_salted,
+    key_sample,
+    narrowed_to,
+)
 from topicmill.sources.scratch import stage
 
-MAX_SHARD_CHARS = 2**24
-_SKETCH_COST_IN_CHARS = 256
+_ITEM_SCHEMA = "item_id bigint, window bigint, shingles array<bigint>"
 _SMALLEST_WINDOW = 16
-_SCREEN_BITS = 22
+_SCREEN_BITS, _JOIN_SCREEN_BITS = 22, 27
 
 
 class _Partition(NamedTuple):
@@ -65,8 +71,8 @@ def find_contamination(
 
     Containment is the share of an item's distinct word shingles that the document has too, ignoring
     case and punctuation. The search misses an item at ``min_containment`` with a probability of
-    about ``miss_rate``, and reports none below it. A large benchmark is indexed in shards of
-    ``MAX_SHARD_CHARS``, with one scan of the documents for each.
+    about ``miss_rate``, and reports none below it. The number of scans of the documents does not
+    grow with the benchmark.
 
     An item that is null or shorter than a shingle would match by chance and is ignored. A repeated
     item counts once, and equal items with different ids are all reported. A null or empty document
@@ -96,56 +102,75 @@ def _contained_items(
     docs: DataFrame, benchmark: DataFrame, threshold: float, width: int, miss_rate: float
 ) -> DataFrame:
     texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
-    indexes = (_build_index(*shard, threshold, width, miss_rate) for shard in _shards(benchmark))
-    found = [stage(_search(texts, index, threshold, width)) for index in indexes]
-    items = F.sort_array(F.collect_set(F.struct("item_id", "containment")))
-    return stage(reduce(DataFrame.union, found).groupBy("row").agg(items.alias("items")))
-
-
-def _shards(benchmark: DataFrame) -> Iterator[tuple[list[int | None], list[str]]]:
-    """The items' ids and texts, a bounded amount at a time."""
-    ids, texts, chars = [], [], 0
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
-    for item_id, text in items.toLocalIterator():
-        if chars >= MAX_SHARD_CHARS:
-            yield ids, texts
-            ids, texts, chars = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        chars += len(text) + _SKETCH_COST_IN_CHARS
-    yield ids, texts
-
-
-def _build_index(
-    item_ids: list[int | None], texts: list[str], threshold: float, width: int, miss_rate: float
-) -> _Index:
-    words = hashing.plain_words(pa.array(texts, pa.string())).hashes()
+    items, tuning = _sketched_items(benchmark, threshold, width, miss_rate)
+    if not tuning or fits_broadcast(items):
+        found = _search(texts, _build_index(items.toArrow(), tuning), threshold, width)
+    else:
+        found = _search_by_join(texts, items, tuning, threshold, width)
+    matches = F.sort_array(F.collect_set(F.struct("item_id", "containment")))
+    return stage(found.groupBy("row").agg(matches.alias("items")))
+
+
+def _sketched_items(
+    benchmark: DataFrame, threshold: float, width: int, miss_rate: float
+) -> tuple[DataFrame, dict[int, int]]:
+    """The items with their ``minima``, and the number of hashes for each window, smallest first."""
+    texts = benchmark.select(F.col("item_id").cast("bigint"), whole_text()).toDF("item_id", "text")
+    sets = stage(_map_chunks(texts, lambda batch: [_item_sets(batch, width)], _ITEM_SCHEMA))
+    smallest = sorted(sets.groupBy("window").agg(F.min(F.size("shingles"))).collect())
+    tuning = {window: _n_hashes(window, size, threshold, miss_rate) for window, size in smallest}
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _with_minima(batch, tuning)
+
+    return stage(sets.mapInArrow(sketch, f"{_ITEM_SCHEMA}, minima array<bigint>")), tuning
+
+
+def _item_sets(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    words = hashing.plain_words(batch["text"]).hashes()
     sets = hashing.shingles(words, width).distinct()
-    sizes = sets.sizes()
-    windows = 2 ** np.ceil(np.log2(np.maximum(sizes, _SMALLEST_WINDOW))).astype(np.int64)
-    windows[words.sizes() < width] = 0
+    windows = 2 ** np.ceil(np.log2(np.maximum(sets.sizes(), _SMALLEST_WINDOW))).astype(np.int64)
+    columns = {"item_id": batch["item_id"], "window": windows, "shingles": _as_lists(sets)}
+    return pa.record_batch(columns).filter(pa.array(words.sizes() >= width))
+
+
+def _n_hashes(window: int, smallest_item: int, threshold: float, miss_rate: float) -> int:
+    chance = threshold * smallest_item / (smallest_item + window)
+    return math.ceil(math.log(miss_rate) / math.log1p(-chance))
+
 
-    def partition(window: int) -> _Partition:
+def _with_minima(batch: pa.RecordBatch, tuning: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    windows = batch["window"].to_numpy()
+    for window in np.unique(windows):
+        items = batch.filter(pa.array(windows == window))
+        values, bounds = _as_ragged(items["shingles"])
+        orders = hashing.permutations(tuning[window])
+        minima = np.stack([np.minimum.reduceat(values * order, bounds[:-1]) for order in orders])
+        by_item = Ragged(minima.T.ravel(), len(orders) * np.arange(len(bounds)))
+        yield items.append_column("minima", _as_lists(by_item))
+
+
+def _build_index(sketched: pa.Table, tuning: dict[int, int]) -> _Index:
+    windows, sketches = sketched["window"].to_numpy(), _as_ragged(sketched["minima"])
+
+    def partition(window: int, n_hashes: int) -> _Partition:
         items = np.flatnonzero(windows == window)
-        chance = threshold * sizes[items].min() / (sizes[items].min() + window)
-        n_hashes = math.ceil(math.log(miss_rate) / math.log1p(-chance))
-        values = sets.values[np.repeat(windows == window, sizes)]
-        starts = hashing.bounds_of(sizes[items])[:-1]
-        orders = hashing.permutations(n_hashes)
-        minima = np.concatenate([np.minimum.reduceat(values * order, starts) for order in orders])
+        minima = sketches.take(items).values
         screen = np.zeros(2**_SCREEN_BITS, bool)
         screen[_screen_slots(minima)] = True
         by_value = np.argsort(minima)
         distinct, firsts = np.unique(minima[by_value], return_index=True)
-        postings = Ragged(items[by_value % len(items)], np.append(firsts, len(minima)))
+        postings = Ragged(items[by_value // n_hashes], np.append(firsts, len(minima)))
         return _Partition(window, n_hashes, screen, distinct, postings)
 
-    return _Index(item_ids, sets, [partition(size) for size in np.unique(windows[windows > 0])])
+    partitions = [partition(*tuned) for tuned in tuning.items()]
+    return _Index(sketched["item_id"].to_pylist(), _as_ragged(sketched["shingles"]), partitions)
 
 
 def _search(texts: DataFrame, index: _Index, threshold: float, width: int) -> DataFrame:
     def matches_in(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shingles = hashing.shingles(hashing.plain_words(batch["text"]).hashes(), width)
+        shingles = _shingles(batch, width)
         rows, item_ids, shares = [], [], []
         for row, items in _candidates(shingles, index):
             containment = _containment(index.shingles, items, shingles.of(row))
@@ -157,13 +182,87 @@ def _search(texts: DataFrame, index: _Index, threshold: float, width: int) -> Da
         columns = [keys, pa.array(item_ids, pa.int64()), pa.array(shares, pa.float64())]
         return pa.record_batch(columns, ["row", "item_id", "containment"])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = _keyed_schema(texts, "item_id bigint, containment double")
+    return _map_chunks(texts, lambda batch: [matches_in(batch)] if index.partitions else [], schema)
+
+
+def _search_by_join(
+    texts: DataFrame, items: DataFrame, tuning: dict[int, int], threshold: float, width: int
+) -> DataFrame:
+    def sets_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        held = _as_lists(_shingles(batch, width).distinct())
+        yield pa.record_batch({"row": batch["row"], "held": held})
+
+    items = items.withColumn("item", F.xxhash64("shingles"))
+    postings = items.select("item", "window", F.explode("minima").alias("minimum"))
+    probes = stage(_probes(texts, _packed_screen(postings), tuning, width))
+    pairs = join_salted(probes, postings, ["window", "minimum"]).select("row", "item")
+    pairs = stage(pairs.distinct())
+
+    wanted = join_salted(pairs, items.select("item", "item_id", "shingles"), ["item"])
+    schema = _keyed_schema(texts, "held array<bigint>")
+    sets = _map_chunks(narrowed_to(texts, pairs, ["row"]), sets_of, schema)
+    containment = F.size(F.array_intersect("held", "shingles")) / F.size("shingles")
+    return (
+        join_salted(wanted, sets, ["row"], sample=key_sample(pairs))
+        .select("row", "item_id", containment.alias("containment"))
+        .where(F.col("containment") >= threshold)
+    )
+
+
+def _packed_screen(postings: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that keeps most MinHashes of no item out of the shuffle."""
+    slots = postings.select(F.pmod("minimum", F.lit(2**_JOIN_SCREEN_BITS)).alias("slot"))
+    bits = F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits")
+    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(bits).toArrow()
+    screen = np.zeros(2**_JOIN_SCREEN_BITS // 64, np.int64)
+    screen[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return screen
+
+
+def _probes(texts: DataFrame, screen: np.ndarray, tuning: dict[int, int], width: int) -> DataFrame:
+    """``(row, window, minimum)`` for the MinHashes of all windows that pass the screen."""
+
+    def probes_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for window, (sketches, owners) in zip(tuning, _sketches(_shingles(batch, width), tuning)):
+            slots = _screen_slots(sketches, _JOIN_SCREEN_BITS)
+            windows, hashes = np.nonzero((screen[slots >> 6] >> (slots & 63)) & 1)
+            columns = {
+                "row": batch["row"].take(owners[windows]),
+                "window": np.full(len(windows), window, np.int64),
+                "minimum": sketches[windows, hashes].view(np.int64),
+            }
+            yield pa.record_batch(columns)
+
+    return _map_chunks(texts, probes_of, _keyed_schema(texts, "window bigint, minimum bigint"))
+
+
+def _map_chunks(
+    texts: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in hashing.chunks(batch["text"]) if index.partitions else ():
-                yield matches_in(batch[chunk])
+            for chunk in hashing.chunks(batch["text"]):
+                yield from work(batch[chunk])
+
+    return texts.mapInArrow(in_chunks, schema)
+
+
+def _keyed_schema(texts: DataFrame, fields: str) -> str:
+    return f"row {texts.schema['row'].dataType.simpleString()}, {fields}"
+
+
+def _shingles(batch: pa.RecordBatch, width: int) -> Ragged:
+    return hashing.shingles(hashing.plain_words(batch["text"]).hashes(), width)
+
 
-    row = texts.schema["row"].dataType.simpleString()
-    return texts.mapInArrow(search, f"row {row}, item_id bigint, containment double")
+def _as_lists(hashes: Ragged) -> pa.Array:
+    return pa.ListArray.from_arrays(hashes.bounds.astype(np.int32), hashes.values.view(np.int64))
+
+
+def _as_ragged(lists: pa.Array | pa.ChunkedArray) -> Ragged:
+    sizes = pc.list_value_length(lists).to_numpy()
+    return Ragged(pc.list_flatten(lists).to_numpy().view(np.uint64), hashing.bounds_of(sizes))
 
 
 def _candidates(shingles: Ragged, index: _Index) -> Iterator[tuple[int, np.ndarray]]:
@@ -184,24 +283,32 @@ def _candidates(shingles: Ragged, index: _Index) -> Iterator[tuple[int, np.ndarr
 
 def _hits(shingles: Ragged, index: _Index) -> Iterator[Ragged]:
     """For each partition: the numbers of its MinHashes that the windows of each text have."""
+    tuning = {partition.window: partition.n_hashes for partition in index.partitions}
+    n_texts = len(shingles.sizes())
+    for partition, (sketches, owners) in zip(index.partitions, _sketches(shingles, tuning)):
+        windows, minima = _collisions(sketches, partition)
+        texts, n_minima = owners[windows], len(partition.minima)
+        texts, minima = np.divmod(hashing.sorted_set(texts * n_minima + minima), n_minima)
+        yield Ragged(minima, hashing.bounds_of(np.bincount(texts, minlength=n_texts)))
+
+
+def _sketches(shingles: Ragged, tuning: dict[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each partition: the MinHashes of all windows, and the text that each window is of."""
     # Filling up with a text's last shingle changes no minimum and makes all windows equally long.
     sizes = shingles.sizes()
     padded = -(-sizes // _SMALLEST_WINDOW) * _SMALLEST_WINDOW
     places = np.minimum(hashing.places_within(padded), np.repeat(sizes - 1, padded))
     filled = shingles.values[np.repeat(shingles.bounds[:-1], padded) + places]
     columns = np.ascontiguousarray(filled.reshape(-1, _SMALLEST_WINDOW).T)
-    orders = hashing.permutations(max(partition.n_hashes for partition in index.partitions))
+    orders = hashing.permutations(max(tuning.values()))
     sketches = np.stack([(columns * order).min(axis=0) for order in orders], axis=1)
     counts, window = padded // _SMALLEST_WINDOW, _SMALLEST_WINDOW
 
-    for partition in index.partitions:
-        while window < partition.window:
+    for length, n_hashes in tuning.items():
+        while window < length:
             sketches, counts = _merged_in_twos(sketches, counts)
             window *= 2
-        windows, minima = _collisions(sketches[:, : partition.n_hashes], partition)
-        texts, n_minima = np.repeat(np.arange(len(counts)), counts)[windows], len(partition.minima)
-        texts, minima = np.divmod(hashing.sorted_set(texts * n_minima + minima), n_minima)
-        yield Ragged(minima, hashing.bounds_of(np.bincount(texts, minlength=len(counts))))
+        yield sketches[:, :n_hashes], np.repeat(np.arange(len(counts)), counts)
 
 
 def _merged_in_twos(sketches: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -220,8 +327,8 @@ def _collisions(sketches: np.ndarray, partition: _Partition) -> tuple[np.ndarray
     return windows[listed], minima[listed]
 
 
-def _screen_slots(minima: np.ndarray) -> np.ndarray:
-    return minima.view(np.int64) & (2**_SCREEN_BITS - 1)
+def _screen_slots(minima: np.ndarray, bits: int = _SCREEN_BITS) -> np.ndarray:
+    return minima.view(np.int64) & (2**bits - 1)
 
 
 def _containment(sets: Ragged, items: np.ndarray, document: np.ndarray) -> np.ndarray:
