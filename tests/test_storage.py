@@ -1,6 +1,7 @@
 """Output tables and the jobs that keep copies of a log, including stops half way."""
 
 import json
+from contextlib import nullcontext
 from datetime import date
 from unittest.mock import Mock
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import at, frame, message, record, request
 from tests.support.compare import rows
+from tests.support.large_data import paths_of_large_data
 from topicmill.jobs.archive import Archive
 from topicmill.jobs.backup import UnreadableBackup, dump_log, restore_log
 from topicmill.jobs.inspection import INPUT_TABLES, inspect_cluster
@@ -18,6 +20,7 @@ from topicmill.jobs.quarantine import Quarantine
 from topicmill.jobs.republish import republish
 from topicmill.jobs.retention import expire_records
 from topicmill.operators.decode import messages, rejects
+from topicmill.operators.joins import join_lookup
 from topicmill.plans.catalog import QUERIES
 from topicmill.schemas import POSITION
 from topicmill.sources import files, scratch
@@ -188,6 +191,87 @@ def test_the_store_writes_each_payload_once(spark, tmp_path):
     assert rows(store.read(), "payload", "first_fetched") == [("newer", at(5))]
 
 
+def test_a_merge_reads_its_records_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    log = frame(spark, "topic_log", [record(0, message("a")), record(1, b"{")])
+    store = MessageStore(spark, str(tmp_path))
+    store.merge(log.mapInArrow(counted, log.schema))
+    assert rows(store.read(), "id") == [("a",)]
+    assert reads.value == 2
+
+
+def test_the_store_looks_up_and_revises_only_the_ids_that_need_it(spark, tmp_path, monkeypatch):
+    joined = Mock(wraps=join_lookup)
+    monkeypatch.setattr("topicmill.jobs.message_store.join_lookup", joined)
+    first = [record(n, message(id)) for n, id in enumerate("aabcde")]
+    more = [record(8, message("b", "newer"), at(9)), record(9, message("f"))]
+    store = MessageStore(spark, str(tmp_path))
+    for records in (first, first, first + more):
+        store.merge(frame(spark, "topic_log", records))
+
+    looked_up = [rows(call.args[1], "id") for call in joined.call_args_list]
+    assert looked_up == [[("a",)], [("b",), ("f",)]]
+    revisions = spark.read.parquet(f"{tmp_path}/messages").where("is_revision")
+    assert rows(revisions, "id", "first_fetched") == [("b", at(0))]
+    assert rows(store.read(), "id", "record_offset") == list(zip("abcdef", [1, 8, 3, 4, 5, 9]))
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_store_with_nulls_copies_and_no_records(spark, tmp_path, is_large):
+    first = [
+        *[record(0, message("copied"))] * 2,
+        record(1, message("no topic"), topic=None),
+        record(2, message("no partition"), partition_no=None),
+        record(None, message("a", "loses", at(1)), at(3)),
+        record(3, message("a", "stays", at(2)), at(4)),
+        record(4, message("unfetched"), None),
+        record(5, None),
+    ]
+    second = [
+        record(None, message("a", "has no place", at(9)), at(1)),
+        record(6, message("unfetched", "older", at(-1))),
+        *[record(7, message("copied", "newer"), at(5))] * 2,
+    ]
+    store = MessageStore(spark, str(tmp_path))
+    with paths_of_large_data(spark) if is_large else nullcontext():
+        for records in ([], first, [record(8, b"")], second):
+            store.merge(frame(spark, "topic_log", records))
+        assert rows(store.read(), "id", "payload", "first_fetched") == [
+            ("a", "stays", at(3)),
+            *[("copied", "newer", at(0))] * 2,
+            ("unfetched", "p", None),
+        ]
+    assert rows(store.set_aside.read(), "record_offset", "error") == [(5, "empty"), (8, "empty")]
+
+
+def test_a_store_whose_batches_mark_no_revisions_is_continued(spark, tmp_path):
+    schema = "id string, payload string, record_offset bigint, first_fetched timestamp"
+    stored = [
+        ("a", "old", 0, at(1)),
+        ("a", "new", 1, at(2)),
+        ("b", "only", 3, at(4)),
+        ("b", None, 2, at(3)),
+        ("c", "old", 4, at(5)),
+    ]
+    place = {"topic": F.lit("t"), "partition_no": F.lit(0)}
+    table = BatchTable(spark, f"{tmp_path}/messages", schema)
+    table.append(frame(spark, schema, stored).withColumns(place), "unmarked")
+
+    store = MessageStore(spark, str(tmp_path))
+    store.merge(frame(spark, "topic_log", [record(5, message("c", "new"), at(6))]))
+    assert rows(store.read(), "id", "payload", "first_fetched") == [
+        ("a", "new", at(1)),
+        ("b", "only", at(3)),
+        ("c", "new", at(5)),
+    ]
+
+
 def test_expiry_cuts_only_heads_and_an_emptied_partition_keeps_its_end(spark, tmp_path):
     old, on_the_limit = at(-61), at(-60)
     records = [

upsert_message_store: decode a merge's records once and reuse them

Symptom: Merging 0.8M records day by day read 13.4M rows in 117 stages.
Evidence: Each merge scanned and decoded its records twice, read the staged headers four times, and staged, measured and broadcast every winner; reading the store then shuffled all of it (50 MB) to find 7,192 revised ids again.
Fix: Stage the decoded records once, split by status and counted while written; look up only known or repeated ids, and append a revision row when a known id changes, so that reading aggregates only those rows. Existing stores stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1024 -> 794 s, shuffle 2.85 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 4.28 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 140 -> 140 MB; at 6 GB of input CPU 3784 -> 2928 s, shuffle 28.85 -> 20.47 GB, spill 0.00 -> 0.00 GB, read 30.28 -> 24.45 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 893 -> 736 s, shuffle 2.85 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 4.28 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 140 -> 140 MB.

@@ -1,29 +1,38 @@
 """A table with the newest version of every message id."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.jobs.quarantine import Quarantine
 from topicmill.operators.decode import decode_records
-from topicmill.operators.joins import broadcast_if_small, narrowed_to
-from topicmill.operators.outcomes import raw_bytes_where
+from topicmill.operators.joins import broadcast_if_small, join_lookup, narrowed_to
+from topicmill.operators.outcomes import RECEIVED, raw_bytes_where, record_status
 from topicmill.schemas import BY_POSITION, TOPIC_LOG, column_names
-from topicmill.session import concurrently
+from topicmill.session import concurrently, default_settings
 from topicmill.sources.batch_table import BatchTable, new_label
 from topicmill.sources.scratch import stage
 
-_STORE = (
+_MESSAGES = (
     "topic string, id string, payload string, source string, seq_number bigint, "
     "produced_at timestamp, partition_no int, record_offset bigint, first_fetched timestamp"
 )
+_STORE = f"{_MESSAGES}, is_revision boolean"
 _KEY = ["id", "topic"]
+_FIELDS = ["id", "payload", "source", "seq_number", "produced_at"]
+# A task keeps a file open per status instead of sorting its payloads by it. With row groups of half
+# the usual size, the two files buffer no more than one would.
+_UNSORTED_WRITE = {
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    "parquet.block.size": str(64 * 2**20),
+}
 
 
 class MessageStore:
     """One row per topic and id under ``path/messages``; unusable records in ``path/set_aside``.
 
     Versions are compared without their payloads. A merge appends only what changes the store, so a
-    payload is written once. A row without a payload just moves its id's first fetch back.
+    payload is stored once. A change to a known id also adds a revision, a row without a payload
+    that holds the id's first fetch and supersedes its older versions.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,53 +45,91 @@ class MessageStore:
 
         Rejects are set aside, and so are messages without an id, with the error ``no_id``.
         """
-        headers = stage(
-            decode_records(records)
-            .withColumn("error", F.coalesce("error", F.when(F.col("id") == "", "no_id")))
-            .withColumns(raw_bytes_where(F.col("error").isNotNull()))
-            .select(*column_names(TOPIC_LOG), "error", "id", "produced_at")
-        )
-        usable = headers.where("error IS NULL").withColumnRenamed("fetched_at", "first_fetched")
-        unusable = headers.where("error IS NOT NULL").drop("id", "produced_at")
+        is_usable, counted = F.col("status") == RECEIVED, Observation()
+        with default_settings(self.spark, _UNSORTED_WRITE):
+            decoded = stage(
+                decode_records(records)
+                .withColumn("error", F.coalesce("error", F.when(F.col("id") == "", "no_id")))
+                .withColumns(raw_bytes_where(F.col("error").isNotNull()))
+                .select(*column_names(TOPIC_LOG), "error", *_FIELDS, record_status())
+                .observe(counted, F.count_if(is_usable).alias("usable")),
+                "status",
+            )
+        usable = decoded.where(is_usable).withColumnRenamed("fetched_at", "first_fetched")
+        unusable = decoded.where(~is_usable).drop(*_FIELDS, "status")
+        compared = self._compared(usable, counted.get.get("usable"))
         concurrently(
             self.spark,
-            lambda: self._table.append(self._changes(records, usable), new_label()),
+            lambda: self._append_changes(usable, compared),
             lambda: self.set_aside.add(unusable),
         )
 
     def compact(self) -> None:
         """Rewrite the store without superseded versions, once these are a large share of it."""
-        self._table.replace(self.read(), new_label())
+        self._table.replace(self.read().withColumn("is_revision", F.lit(False)), new_label())
 
     def read(self) -> DataFrame:
         """The newest version of each id, and when the id was first fetched."""
         stored = self._table.read()
-        revised = stage(_summaries(stored).where("versions > 1"))
+        # In batches that were written without ``is_revision``, any row may revise another.
+        revisions = stored.where("is_revision IS NOT FALSE")
+        revised = stage(
+            _summaries(revisions, F.bool_or("is_revision").alias("is_revised"))
+            .where("is_revised OR versions > 1")
+            .select(*_KEY, "newest", "earliest")
+        )
         return (
             stored.where("payload IS NOT NULL")
             .join(broadcast_if_small(revised), _KEY, "left")
-            .where(F.col("newest").isNull() | (F.col("newest") == _version()))
+            .where(F.col("newest").isNull() | (F.col("newest") <= _version()))
             .withColumn("first_fetched", F.coalesce("earliest", "first_fetched"))
-            .select(*column_names(_STORE))
+            .select(*column_names(_MESSAGES))
         )
 
-    def _changes(self, records: DataFrame, headers: DataFrame) -> DataFrame:
-        known = _summaries(narrowed_to(self._table.read(), headers, _KEY))
+    def _compared(self, arrived: DataFrame, count: int | None) -> DataFrame:
+        """The newest version in which each id arrived, and what that does to the store."""
+        known = _summaries(narrowed_to(self._table.read(), arrived, _KEY, count))
         known = known.select(*_KEY, F.struct("newest", "earliest").alias("known"))
-        wins = F.col("known").isNull() | (F.col("newest") > F.col("known.newest"))
-        changes = stage(
-            _summaries(headers)
+        is_known = F.col("known").isNotNull()
+        wins = ~is_known | (F.col("newest") > F.col("known.newest"))
+        return (
+            _summaries(arrived)
             .join(known, _KEY, "left")
-            .withColumn("wins", wins)
-            .where("wins OR earliest < known.earliest")
-            .select("topic", "newest.partition_no", "newest.record_offset", "wins", "earliest")
+            .select(
+                *_KEY,
+                "newest",
+                F.least("earliest", "known.earliest").alias("earliest"),
+                is_known.alias("is_known"),
+                wins.alias("wins"),
+                (wins | (F.col("earliest") < F.col("known.earliest"))).alias("changed"),
+                (is_known | (F.col("versions") > 1)).alias("contested"),
+            )
         )
-        return (
-            decode_records(records.join(broadcast_if_small(changes), BY_POSITION))
-            .withColumn("payload", F.when(F.col("wins"), F.col("payload")))
-            .withColumnRenamed("earliest", "first_fetched")
-            .select(*column_names(_STORE))
+
+    def _append_changes(self, arrived: DataFrame, compared: DataFrame) -> None:
+        """An id that is new and comes once is simply kept, so only contested ids are looked up.
+
+        If a merge mostly repeats earlier ones, the changed ids are fewer and are looked up instead.
+        """
+        counted = Observation()
+        counts = (F.count_if(name).alias(name) for name in ["changed", "contested"])
+        listed, how = stage(compared.observe(counted, *counts).where("contested")), "left"
+        if not counted.get.get("changed"):
+            return
+        if counted.get["changed"] < counted.get["contested"]:
+            listed, how = stage(compared.where("changed")), "inner"
+
+        winners = (
+            join_lookup(arrived, listed.select(*_KEY, "newest", "earliest", "wins"), _KEY, how)
+            .where(F.col("newest").isNull() | (F.col("wins") & (F.col("newest") == _version())))
+            .withColumn("first_fetched", F.coalesce("earliest", "first_fetched"))
+            .select(*column_names(_MESSAGES), F.lit(False).alias("is_revision"))
+        )
+        revisions = listed.where("is_known AND changed").selectExpr(
+            *_KEY, "newest.*", "earliest AS first_fetched", "true AS is_revision"
         )
+        changes = winners.unionByName(revisions, allowMissingColumns=True)
+        self._table.append(changes.dropna(subset=BY_POSITION), new_label())
 
 
 def _version() -> Column:
@@ -90,9 +137,10 @@ def _version() -> Column:
     return F.struct("produced_at", "partition_no", "record_offset")
 
 
-def _summaries(versions: DataFrame) -> DataFrame:
+def _summaries(versions: DataFrame, *more: Column) -> DataFrame:
     return versions.groupBy(*_KEY).agg(
         F.max(_version()).alias("newest"),
         F.min("first_fetched").alias("earliest"),
         F.count("*").alias("versions"),
+        *more,
     )

@@ -32,10 +32,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
 
 
-def narrowed_to(rows: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
-    """Drop, if that needs no shuffle, rows that a later join with ``other`` would not match."""
+def narrowed_to(
+    rows: DataFrame, other: DataFrame, on: list[str], other_count: int | None = None
+) -> DataFrame:
+    """Drop, if that needs no shuffle, rows that a later join with ``other`` would not match.
+
+    Pass ``other_count`` if it is known how many rows ``other`` has; that saves a pass over them.
+    """
     hashes = other.select(F.xxhash64(*on).alias("_hash"))
-    if not fits_broadcast(hashes):
+    if other_count is None:
+        fits = fits_broadcast(hashes)
+    else:
+        fits = other_count * (_BYTES_PER_ROW + _BYTES_PER_FIELD) <= MAX_BROADCAST_BYTES
+    if not fits:
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
 
