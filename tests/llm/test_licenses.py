@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpora import ascii_lower, documents, prose
 from tests.support.compare import in_order, rows
 from topicmill.llm.license_templates import NOTICES, Template
-from topicmill.llm.licenses import scan_licenses
+from topicmill.llm.licenses import _WORD, scan_licenses
 from topicmill.llm.queries import license_labels
 
 PHRASES = {
@@ -47,6 +47,15 @@ def test_every_place_of_a_mention_matches_brute_force(spark, tmp_path):
     assert rows(labelled.drop("labels", "score")) == expected
 
 
+def test_a_class_without_ranges_splits_words_at_the_same_characters(spark, tmp_path):
+    assert "-" not in _WORD
+    codes = [*range(0x180), 0x2028, 0x212A, 0xFFFD, 0x1F600]
+    listed = [(code, f"CC{chr(code)}BY NC {chr(code)}") for code in codes]
+    documents(spark, listed).write.parquet(f"{tmp_path}/documents.parquet")
+    labelled = license_labels(spark, str(tmp_path)).drop("labels", "score")
+    assert rows(labelled) == [(code, *base_columns(text)) for code, text in listed]
+
+
 def test_notices_survive_small_edits_but_need_their_key_phrases(spark):
     edited = NOTICE["mit"].replace("any person", "any natural or legal person")
     edited = edited.replace("copy", "print")

license_labels: split words with a table lookup per character

Symptom: Labelling licences took 827 CPU seconds a GB, nearly all in the two passes that split texts into words.
Evidence: The word pattern was a negated union of ranges, which Java tests one range after the other for every character; the two passes took 210 and 207 s of JVM CPU on 0.51 GB.
Fix: List the separators one by one, so that Java tests the class with one table lookup. The words are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 688 -> 206 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5861 -> 924 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.11 GB, longest task 73 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 299 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,7 +20,9 @@ from topicmill.functions.evaluation import let
 from topicmill.llm.columns import ascii_lower, constant, matches, whole_text
 from topicmill.llm.license_templates import TEMPLATES, Template
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one: Java tests such a class with one table lookup, but ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _POSTINGS_SCHEMA = "map<string, array<struct<template int, offset int>>>"
 _WORDING_SCHEMA = """array<struct<label string, length int, slack int, phrases array<string>,
     words array<struct<word string, weight double>>>>"""
