@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -73,6 +74,42 @@ def test_notices_survive_small_edits_but_need_their_key_phrases(spark):
         assert {(match.label, match.score) for match in row.licenses} == {(label, 1.0)}
 
 
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [(1, "under the MIT License"), (2, None)]).select("doc_id", "text")
+    scanned = scan_licenses(docs.mapInArrow(counted, docs.schema))
+    assert rows(scanned, "doc_id", "n_words", "licenses.label") == [(1, 4, ["mit"]), (2, 0, [])]
+    assert reads.value == 2
+
+
+def test_weights_count_all_rows_also_those_that_cannot_match(spark):
+    # The key phrase has a word that the template's text lacks.
+    template = Template("own", "free to share widely", ("to share alike",))
+    listed = [
+        *[(1, "so free to share alike")] * 2,
+        (None, "free to share, not alike"),
+        (2, "widely"),
+        (2, None),
+        (3, ""),
+    ]
+    common, rare = (1 + math.log((1 + 6) / (1 + count)) for count in (3, 1))
+    score = pytest.approx(3 * common / (3 * common + rare))
+    scanned = scan_licenses(documents(spark, listed), [template], min_score=0.5)
+    assert rows(scanned, "doc_id", "n_words", "licenses.start", "licenses.score") == [
+        (None, 5, [], []),
+        *[(1, 5, [1], [score])] * 2,
+        (2, 0, [], []),
+        (2, 1, [], []),
+        (3, 0, [], []),
+    ]
+
+
 def test_a_template_needs_two_words_to_agree_on_a_place(spark):
     with pytest.raises(ValueError, match="two words"):
         scan_licenses(documents(spark, []), [Template("mit", "MIT")])

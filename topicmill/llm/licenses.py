@@ -5,7 +5,8 @@ then indexed under its words of highest inverse document frequency (IDF), with t
 document, each occurrence of such a word votes for the places where its templates would start.
 Only where two votes agree is the wording compared and the key phrases checked.
 
-The index depends on the templates alone for its size, and texts never leave their task.
+The index depends on the templates alone for its size. Texts are split into words once and never
+leave their task: both passes work on a staged table that holds only the templates' words.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.evaluation import let
 from topicmill.llm.columns import ascii_lower, constant, matches, whole_text
 from topicmill.llm.license_templates import TEMPLATES, Template
+from topicmill.sources.scratch import stage
 
 # Listed one by one: Java tests such a class with one table lookup, but ranges one after the other.
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
@@ -50,9 +52,11 @@ def scan_licenses(
     """
     if not templates or any(len(_words_of(template.text)) < 2 for template in templates):
         raise ValueError("there must be templates, and each needs at least two words")
-    words = matches(ascii_lower(whole_text()), _WORD)
-    vocabulary = sorted({word for template in templates for word in _words_of(template.text)})
-    idf = _inverse_document_frequencies(docs, words, vocabulary)
+    vocabulary = _distinct_words(
+        [text for template in templates for text in (template.text, *_phrases(template))]
+    )
+    split = stage(_template_words(docs, templates, vocabulary))
+    idf = _inverse_document_frequencies(split, vocabulary)
     postings = _postings(templates, idf, rare_words)
     wordings = constant([_wording(template, idf, slack) for template in templates], _WORDING_SCHEMA)
 
@@ -60,24 +64,59 @@ def scan_licenses(
         places = let(_sorted_votes(words, postings), _agreed_places)
         scored = F.transform(places, lambda place: _compared(words, place, wordings))
         accepted = F.filter(scored, lambda match: match["score"] >= min_score)
-        return F.struct(
-            F.size(words).cast("bigint").alias("n_words"),
-            let(accepted, lambda found: _without_echoes(found, wordings)).alias("licenses"),
-        )
+        return let(accepted, lambda found: _without_echoes(found, wordings))
 
-    return docs.select("doc_id", F.inline(F.array(let(words, scan))))
+    return split.select("doc_id", "n_words", scan(F.col("words")).alias("licenses"))
 
 
 def _words_of(text: str) -> list[str]:
     return re.findall(_WORD, text.encode().lower().decode())
 
 
-def _inverse_document_frequencies(
-    docs: DataFrame, words: Column, vocabulary: list[str]
-) -> dict[str, float]:
-    known = F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
-    found = docs.select(F.explode_outer(known).alias("word"))
-    counts, total = dict(found.groupBy("word").count().collect()), docs.count()
+def _distinct_words(texts: Sequence[str]) -> list[str]:
+    return sorted({word for text in texts for word in _words_of(text)})
+
+
+def _phrases(template: Template) -> Sequence[str]:
+    """What must stand in a text word for word."""
+    return template.key_phrases or (template.text,)
+
+
+def _template_words(
+    docs: DataFrame, templates: Sequence[Template], vocabulary: list[str]
+) -> DataFrame:
+    """For every row: ``n_words``, the vocabulary's words that are ``present``, and its ``words``.
+
+    Words outside the vocabulary become dashes, which keeps the places of the rest. A text that
+    lacks a word of every template's phrases cannot match, so its ``words`` are left out.
+    """
+    needed = [_distinct_words(_phrases(template)) for template in templates]
+
+    def summary(words: Column, present: Column) -> Column:
+        may_match = F.exists(
+            constant(needed, "array<array<string>>"),
+            lambda of_template: F.forall(of_template, lambda word: F.array_contains(present, word)),
+        )
+        masked = F.transform(words, lambda word: F.when(word.isin(vocabulary), word).otherwise("-"))
+        return F.struct(
+            F.size(words).cast("bigint").alias("n_words"),
+            present.alias("present"),
+            F.when(may_match, masked).otherwise(F.array()).alias("words"),
+        )
+
+    def summarise(words: Column) -> Column:
+        known = F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+        return let(known, lambda present: summary(words, present))
+
+    words = matches(ascii_lower(whole_text()), _WORD)
+    return docs.select("doc_id", F.inline(F.array(let(words, summarise))))
+
+
+def _inverse_document_frequencies(split: DataFrame, vocabulary: list[str]) -> dict[str, float]:
+    """A blank word in every document counts the documents in the same pass."""
+    found = split.select(F.explode(F.array_append("present", "")).alias("word"))
+    counts = dict(found.groupBy("word").count().collect())
+    total = counts.get("", 0)
     return {word: 1 + math.log((1 + total) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
@@ -100,12 +139,11 @@ def _wording(template: Template, idf: dict[str, float], slack: int) -> dict:
     words = _words_of(template.text)
     distinct = sorted(set(words))
     total = sum(idf[word] for word in distinct)
-    phrases = template.key_phrases or (template.text,)
     return {
         "label": template.label,
         "length": len(words),
         "slack": slack if template.key_phrases else 0,
-        "phrases": [f" {' '.join(_words_of(phrase))} " for phrase in phrases],
+        "phrases": [f" {' '.join(_words_of(phrase))} " for phrase in _phrases(template)],
         "words": [{"word": f" {word} ", "weight": idf[word] / total} for word in distinct],
     }
 
