@@ -6,6 +6,7 @@ from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.builders import at, frame, message, record, request
@@ -138,6 +139,36 @@ def test_a_backup_is_json_lines_by_topic_and_restores_every_byte(spark, tmp_path
     assert rows(restore_log(spark, f"{tmp_path}/backup", f"{tmp_path}/log")) == rows(odd_log)
 
 
+@pytest.mark.parametrize(("compression", "sorts"), [("none", False), ("gzip", True)])
+def test_only_a_compressed_dump_sorts_its_records(spark, tmp_path, monkeypatch, compression, sorts):
+    table, plans = f"lines_{compression}", []
+    spark.sql(f"CREATE TABLE {table} (id bigint, folder string) USING json PARTITIONED BY (folder)")
+
+    def plan_write(*_, **__):
+        insert = f"INSERT INTO {table} SELECT id, string(id % 2) FROM range(4)"
+        plans.append(spark.sql(f"EXPLAIN {insert}").first().plan)
+
+    monkeypatch.setattr(DataFrameWriter, "json", plan_write)
+    dump_log(frame(spark, "topic_log", [record(0)]), f"{tmp_path}/backup", compression)
+    plan_write()
+    assert ["Sort" in plan for plan in plans] == [sorts, True]
+
+
+@pytest.mark.parametrize("topic_count", [3, 100])
+def test_a_backup_keeps_interleaved_topics_and_odd_records(spark, tmp_path, topic_count):
+    topics = [None, "", "a b/%", *(f"t{number}" for number in range(topic_count))]
+    values = [(0, None), (1, b""), (2, b"\xff\n"), (2, b"\xff\n")]
+    records = [record(offset, value, topic=topic) for offset, value in values for topic in topics]
+    log = frame(spark, "topic_log", records).coalesce(1)
+    dump_log(log, f"{tmp_path}/backup")
+    # The null topic shares the folder of the empty one.
+    assert len(list((tmp_path / "backup").glob("*=*"))) == len(topics) - 1
+
+    with pytest.raises(UnreadableBackup, match="^4 unreadable lines"):
+        restore_log(spark, f"{tmp_path}/backup", f"{tmp_path}/log")
+    assert rows(spark.read.parquet(f"{tmp_path}/log")) == rows(log.where("topic IS NOT NULL"))
+
+
 def test_unreadable_backup_lines_are_reported_and_the_rest_restored(spark, tmp_path):
     log = frame(spark, "topic_log", [record(0)])
     dump_log(log, f"{tmp_path}/backup")
